@@ -1,0 +1,55 @@
+"""Requests to the live sales feed."""
+
+import time
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from http.client import HTTPException
+from urllib import error, request
+
+import pyarrow as pa
+
+Get = Callable[[str, float], tuple[int, str | None]]
+
+CONCURRENT_REQUESTS = 16
+
+
+def http_get(url: str, timeout: float) -> tuple[int, str | None]:
+    """The status and body of one GET request, given up after ``timeout`` seconds."""
+    if not url.lower().startswith(("http://", "https://")):
+        raise ValueError(f"not an HTTP address: {url}")
+    deadline = time.monotonic() + timeout
+    try:
+        with request.urlopen(url, timeout=timeout) as response:
+            body = bytearray()
+            while piece := response.read1():
+                if time.monotonic() > deadline:
+                    raise TimeoutError(url)
+                body += piece
+            return response.status, body.decode(errors="replace")
+    except error.HTTPError as refusal:
+        return refusal.code, None
+
+
+def answer_calls(
+    get: Get, timeout: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Request each row's ``url`` once, and add ``http_status``, ``wait_ms`` and ``body``."""
+    with ThreadPoolExecutor(CONCURRENT_REQUESTS) as pool:
+        for batch in filter(len, batches):
+            answers = pool.map(partial(_timed, get, timeout), batch["url"].to_pylist())
+            statuses, waits, bodies = zip(*answers)
+            yield (
+                batch.append_column("http_status", pa.array(statuses, pa.int32()))
+                .append_column("wait_ms", pa.array(waits, pa.int32()))
+                .append_column("body", pa.array(bodies, pa.string()))
+            )
+
+
+def _timed(get: Get, timeout: float, url: str) -> tuple[int | None, int | None, str | None]:
+    started = time.monotonic()
+    try:
+        status, body = get(url, timeout)
+    except (OSError, HTTPException, ValueError):
+        return None, None, None
+    return status, round((time.monotonic() - started) * 1000), body

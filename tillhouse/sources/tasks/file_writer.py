@@ -1,0 +1,37 @@
+"""Writing rows as files under names of their own, which Spark's writers cannot do."""
+
+import re
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+
+
+def stored_name(name: str) -> str:
+    """The name with percent escapes for what would leave the folder or hide the file from Spark."""
+    escaped = quote(name, safe=" ()[]+,&'")
+    return re.sub(r"^[._]|_$", lambda edge: f"%{ord(edge[0]):X}", escaped)
+
+
+def write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each run of rows that share a ``file_name`` as one file; yield the number of files.
+
+    A file is written under a hidden name and then moved into place, so a lost or repeated task
+    never leaves half a file for a reader.
+    """
+    uri = quote(re.sub(r"^s3a:", "s3:", folder_uri), safe=":/@")
+    file_system, folder = FileSystem.from_uri(uri)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    written = 0
+    for name, pieces in groupby(rows, itemgetter("file_name")):
+        draft = f"{folder}/_{uuid.uuid4().hex}"
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            for piece in pieces:
+                stream.write(piece["body"])
+        file_system.move(draft, f"{folder}/{stored_name(name)}")
+        written += 1
+    yield pa.record_batch({"files": [written]})

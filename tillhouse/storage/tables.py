@@ -14,6 +14,7 @@ from tillhouse.storage.folders import exists, shared_folder, work_folder
 Result = TypeVar("Result")
 
 MONTH_PARTITIONS = ("year", "month")
+BYTES_PER_TASK = 64 * 2**20
 
 # RFC 4180, with padding kept. A null is an empty field and empty text is a pair of quotes.
 _CSV_FORMAT = {
@@ -96,6 +97,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for a scan is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to keep all cores busy, before costly work per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * BYTES_PER_TASK else rows
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
