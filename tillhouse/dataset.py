@@ -1,12 +1,13 @@
 """A folder of raw Parquet tables, and the sales that are derived from it."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.dedup import first_copies
 from tillhouse.operators.fact import priced_sales, with_costs
-from tillhouse.operators.star import Star
+from tillhouse.operators.star import Star, labelled
 from tillhouse.schemas import DIMENSIONS, FACT, RAW_TABLES
 from tillhouse.storage.folders import work_folder
 from tillhouse.storage.processed import ProcessedFolder
@@ -35,13 +36,17 @@ class Dataset:
         """The sales fact."""
         return with_costs(self.sales(), self.table("dim_products")).select(FACT.names)
 
+    def labelled(self) -> DataFrame:
+        """The fact with the labels that dashboards show."""
+        return labelled(self.fact(), self.table("dim_stores"))
+
     def star(self) -> Star:
         """The fact with its dimensions."""
         return Star(self.fact(), self.dimensions())
 
-    def empty_processed_folder(self) -> ProcessedFolder:
+    def empty_processed_folder(self, as_csv: Collection[str] = ()) -> ProcessedFolder:
         """A new processed folder in the session's shared folder."""
-        return ProcessedFolder(self.spark, work_folder(self.spark, "processed"))
+        return ProcessedFolder(self.spark, work_folder(self.spark, "processed"), as_csv)
 
     def processed(self) -> ProcessedFolder:
         """A new processed folder with all six tables built."""

@@ -26,12 +26,26 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def period(day: Column | str | None = None) -> Column:
+    """A month as a number such as 202403, or 0 for undated rows, named ``period``.
+
+    Without ``day`` it is taken from ``year`` and ``month``, which partition a stored fact.
+    """
+    year, month = (F.col("year"), F.col("month")) if day is None else (F.year(day), F.month(day))
+    return F.coalesce(year * 100 + month, F.lit(0)).alias("period")
+
+
 def shop_micros(moment: Column) -> Column:
     """Microseconds on the shop's clock since 1970, for distances between zoneless timestamps."""
     elapsed = moment - F.lit("1970-01-01").cast("timestamp_ntz")
     return (elapsed.cast("decimal(19,6)") * MICROS_PER_SECOND).cast("long")
 
 
+def is_dated() -> Column:
+    """Whether a sale has a timestamp."""
+    return F.col("sale_date").isNotNull()
+
+
 def sold_between(start: date | None, end: date | None) -> Column:
     """Dated sales within inclusive bounds, of which ``None`` leaves a side open.
 
@@ -39,7 +53,7 @@ def sold_between(start: date | None, end: date | None) -> Column:
     Spark skip the other partitions of a stored fact.
     """
     month = F.col("year") * 12 + F.col("month")
-    within = F.col("sale_date").isNotNull()
+    within = is_dated()
     if start is not None:
         within &= (F.col("sale_date") >= date_literal(start)) & (month >= _month_of(start))
     if end is not None:

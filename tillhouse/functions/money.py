@@ -20,6 +20,11 @@ def line_revenue() -> Column:
     return F.round(F.col("quantity") * net_unit_price(), 2).cast(MONEY)
 
 
+def is_priced() -> Column:
+    """Whether a sale's revenue is known."""
+    return F.col("calculated_total").isNotNull()
+
+
 def money_sum(amount: Column | str) -> Column:
     """The sum of the known amounts, null if there are none."""
     return F.sum(amount).cast(MONEY)

@@ -46,6 +46,19 @@ def first_copies_counted(lines: DataFrame) -> DataFrame:
     return transactions.select("transaction_id", "sale.*", "delivery.*", "copies", "versions")
 
 
+def unseen(transactions: DataFrame, known: DataFrame) -> DataFrame:
+    """The transactions whose id is not among the ``known`` ones. A null id, too, is new only once.
+
+    The history is first narrowed to the ids that have come again. While the new ids are few
+    enough for Spark to broadcast, the history is therefore only scanned, never shuffled.
+    """
+    known = known.select("transaction_id")
+    repeats = known.join(transactions.select("transaction_id"), "transaction_id", "left_semi")
+    is_null = F.col("transaction_id").isNull()
+    fresh = transactions.join(repeats, "transaction_id", "left_anti")
+    return fresh.where(~(is_null & known.where(is_null).exists())).select(transactions.columns)
+
+
 def split_delivery(delivery: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split a dimension delivery into its members and the rows to set aside, with a ``reason``.
 

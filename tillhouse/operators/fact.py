@@ -34,14 +34,15 @@ def priced_sales(transactions: DataFrame, short_weekdays: bool = False) -> DataF
 def with_costs(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Set category, cost and profit from ``products``; they are null for an unlisted product.
 
-    The result has the fact's columns, followed by any others that ``sales`` has.
+    The fact's columns come first and in its order, followed by any others that ``sales`` has.
     """
     costs = products.select("product_id", "category", "cost_price")
     total_cost = (F.col("quantity") * F.col("cost_price")).cast(MONEY)
     profit = (F.col("calculated_total") - total_cost).cast(MONEY)
-    return (
+    costed = (
         sales.drop("category", "cost_price")
         .join(costs, "product_id", "left")
         .withColumns({"total_cost": total_cost, "gross_profit": profit})
-        .select(*FACT.names, *(name for name in sales.columns if name not in FACT.names))
     )
+    places = {name: place for place, name in enumerate(FACT.names)}
+    return costed.select(sorted(costed.columns, key=lambda name: places.get(name, len(places))))

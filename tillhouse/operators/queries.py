@@ -18,11 +18,13 @@ def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures per day, store and channel, exported as CSV in that order and read back."""
-    data = Dataset(spark, data_dir)
-    return data.empty_processed_folder().write_summary("agg_daily_sales", data.fact())
+    return _exported(Dataset(spark, data_dir), "agg_daily_sales")
 
 
 def agg_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures per category and month, exported as CSV by falling revenue and read back."""
-    data = Dataset(spark, data_dir)
-    return data.empty_processed_folder().write_summary("agg_category_performance", data.fact())
+    return _exported(Dataset(spark, data_dir), "agg_category_performance")
+
+
+def _exported(data: Dataset, summary: str) -> DataFrame:
+    return data.empty_processed_folder(as_csv=[summary]).write_summary(summary, data.fact())

@@ -5,8 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.labels import FACETS, label
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.fact import priced_sales, with_costs
+from tillhouse.operators.joins import look_up
 
 
 @dataclass(frozen=True)
@@ -31,3 +33,9 @@ def build_star(
     """
     products = first_per_key(dimensions["dim_products"], "product_id", ["cost_price", "category"])
     return Star(with_costs(priced_sales(transactions, short_weekdays), products), dimensions)
+
+
+def labelled(fact: DataFrame, stores: DataFrame) -> DataFrame:
+    """The fact with its store's name, region and city, and stand-ins for missing labels."""
+    located = look_up(fact, stores, "store_name", "region", "city")
+    return located.withColumns({facet: label(facet) for facet in FACETS})

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import period
 from tillhouse.functions.money import money_sum, rounded_mean
 from tillhouse.schemas import LONG, MONEY, table
 
@@ -24,12 +25,18 @@ def subtotals(fact: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def periods_in(rows: DataFrame, month: Column | str) -> list[int]:
+    """The distinct values of a :func:`period` column, of which there is at most one per month."""
+    return sorted(value for (value,) in rows.select(month).distinct().collect())
+
+
 @dataclass(frozen=True)
 class Summary:
-    """A summary's grain, its figures in terms of subtotals, and the order it is read in."""
+    """A summary's grain, its figures in terms of subtotals, a row's month and the reading order."""
 
     keys: tuple[str, ...]
     figures: Callable[[], list[Column]]
+    period: Callable[[], Column]
     leading_order: Callable[[], list[Column]] = list
 
     def of(self, fact: DataFrame) -> DataFrame:
@@ -41,9 +48,9 @@ class Summary:
         sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in SUBTOTALS)
         return parts.groupBy(*self.keys).agg(*sums).select(*self.keys, *self.figures())
 
-    def in_order(self, fact: DataFrame) -> DataFrame:
-        """The summary sorted for export; the keys break ties."""
-        return self.of(fact).orderBy(*self.leading_order(), *self.keys)
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """The summary's rows sorted for export; the keys break ties."""
+        return rows.orderBy(*self.leading_order(), *self.keys)
 
 
 def _daily_figures() -> list[Column]:
@@ -64,8 +71,15 @@ def _category_figures() -> list[Column]:
     ]
 
 
-DAILY = Summary(("sale_date", "store_id", "sales_channel"), _daily_figures)
+DAILY = Summary(
+    keys=("sale_date", "store_id", "sales_channel"),
+    figures=_daily_figures,
+    period=lambda: period("sale_date"),
+)
 BY_CATEGORY = Summary(
-    ("category", "year", "month"), _category_figures, lambda: [F.desc("category_revenue")]
+    keys=("category", "year", "month"),
+    figures=_category_figures,
+    period=period,
+    leading_order=lambda: [F.desc("category_revenue")],
 )
 SUMMARIES = {"agg_daily_sales": DAILY, "agg_category_performance": BY_CATEGORY}

@@ -63,35 +63,42 @@ class Findings:
         return not self.issues
 
 
-def check_tables(processed: ProcessedFolder) -> Findings:
-    """Check that all six tables are there and, if so, every sale of the stored fact in one pass."""
-    if missing := processed.missing():
-        log.error("Missing tables in %s: %s", processed.folder, ", ".join(missing))
+def check_for_publishing(processed: ProcessedFolder) -> Findings:
+    """Check that all six tables are there and, if so, every sale and every dimension key.
+
+    ``repeated_keys`` counts the ids that a dimension lists twice: they would multiply sales in
+    the views.
+    """
+    if missing := _missing_tables(processed):
         return Findings({"tables_present": len(missing)}, missing)
-    counts = _count_faults(processed.read("fact_sales"))
+    repeated = stack(
+        repeated_keys(processed.read(name).dropna(subset=key), [key]).select("copies")
+        for name, key in DIMENSION_KEYS.items()
+    )
+    faults = _fault_counts(processed.read("fact_sales"))
+    fault_counts, repeats = run_together(processed.spark, [faults.first, repeated.count])
+    counts = {"tables_present": 0, **fault_counts.asDict(), "repeated_keys": repeats}
     total_records, bad_sales = counts.pop("total_records"), counts.pop("bad_sales")
-    return Findings({"tables_present": 0, **counts}, [], total_records, bad_sales)
-
-
-def check_for_publishing(processed: ProcessedFolder) -> Findings:
-    """As :func:`check_tables`, plus ``repeated_keys``: these would multiply sales in the views."""
-    findings = check_tables(processed)
-    if not findings.missing_tables:
-        repeated = stack(
-            repeated_keys(processed.read(name).dropna(subset=key), [key]).select("copies")
-            for name, key in DIMENSION_KEYS.items()
-        )
-        findings.violations["repeated_keys"] = repeated.count()
-    return findings
+    return Findings(counts, [], total_records, bad_sales)
 
 
 def quality_report(processed: ProcessedFolder) -> DataFrame:
-    """One row per check of :func:`check_tables` and one ``overall``. Failures are rows, not errors."""
-    findings = check_tables(processed)
-    counts = {**findings.violations, "overall": sum(findings.violations.values())}
-    rows = [(check, count, findings.total_records) for check, count in counts.items()]
-    schema = table(check_name=TEXT, violations=LONG, total_records=LONG)
-    return literal_table(processed.spark, rows, schema).withColumn("passed", F.col("violations") == 0)
+    """One row per check and one ``overall``. Failures are rows, not errors.
+
+    If tables are missing, they are logged and the fact is left unchecked.
+    """
+    if missing := _missing_tables(processed):
+        counts = literal_table(processed.spark, [(0,)], table(total_records=LONG))
+    else:
+        counts = _fault_counts(processed.read("fact_sales")).drop("bad_sales")
+    counts = counts.withColumn("tables_present", F.lit(len(missing)))
+    overall = sum(F.col(check) for check in counts.columns if check != "total_records")
+    return (
+        counts.withColumn("overall", overall)
+        .unpivot("total_records", None, "check_name", "violations")
+        .select("check_name", "violations", "total_records")
+        .withColumn("passed", F.col("violations") == 0)
+    )
 
 
 def publish_with_quarantine(
@@ -107,19 +114,24 @@ def publish_with_quarantine(
     published, _ = run_together(
         processed.spark,
         [
-            partial(processed.write_fact, sales.where(~is_faulty())),
+            partial(processed.write, "fact_sales", sales.where(~is_faulty())),
             partial(write_parquet, held_back, quarantine_path),
         ],
     )
-    if remaining := _count_faults(published)["bad_sales"]:
+    if remaining := _fault_counts(published).first().bad_sales:
         raise QualityError(f"{remaining} faulty sales are still in {processed.folder}")
     return read_parquet(processed.spark, quarantine_path, held_back.schema)
 
 
-def _count_faults(fact: DataFrame) -> dict[str, int]:
-    counts = fact.agg(
+def _missing_tables(processed: ProcessedFolder) -> list[str]:
+    if missing := processed.missing():
+        log.error("Missing tables in %s: %s", processed.folder, ", ".join(missing))
+    return missing
+
+
+def _fault_counts(fact: DataFrame) -> DataFrame:
+    return fact.agg(
         F.count("*").alias("total_records"),
         F.count_if(is_faulty()).alias("bad_sales"),
         *(F.count_if(hit).alias(name) for name, hit in sale_faults().items()),
     )
-    return counts.first().asDict()

@@ -55,6 +55,12 @@ def dq_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(rows.select(F.lit(name).alias("key_name"), "*") for name, rows in findings.items())
 
 
+def dq_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the six tables and tell for each whether a database could enforce its primary key."""
+    processed = Dataset(spark, data_dir).processed()
+    return keys.key_report({name: processed.read(name) for name in keys.PRIMARY_KEYS})
+
+
 def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store, product and customer ids that sales use and no dimension lists."""
     data = Dataset(spark, data_dir)
@@ -64,7 +70,8 @@ def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_profit_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact and verify, per month, that stored profit is revenue minus cost."""
     data = Dataset(spark, data_dir)
-    return reconcile.profit_integrity(data.empty_processed_folder().write_fact(data.fact()))
+    stored = data.empty_processed_folder().write("fact_sales", data.fact())
+    return reconcile.profit_integrity(stored)
 
 
 def dq_amount_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

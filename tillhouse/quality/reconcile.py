@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_start, sold_between
+from tillhouse.functions.dates import is_dated, month_start
 from tillhouse.functions.money import money_sum, or_zero
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.summaries import DAILY
@@ -85,7 +85,7 @@ def feed_gaps(sales: DataFrame, stores: DataFrame, min_days: int = 3) -> DataFra
     A trading day is one on which any store sold. Other days neither count nor break a run.
     """
     store_days = checkpoint(
-        sales.where(sold_between(None, None)).select("store_id", "sale_date").distinct()
+        sales.where(is_dated()).select("store_id", "sale_date").distinct()
     )
     # One array of dates, so its length is bounded by the calendar.
     trading_days = store_days.select(F.sort_array(F.collect_set("sale_date")).alias("days"))

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_literal, month_start, sold_between, weekday_name
+from tillhouse.functions.dates import date_literal, is_dated, month_start, weekday_name
 from tillhouse.functions.money import growth, money_sum, ratio_or_zero
 from tillhouse.operators.star import Star
 from tillhouse.reports.measures import BASIC_MEASURES, evaluate
@@ -84,7 +84,7 @@ def monthly_growth(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     The rows end with the latest month in which anything was sold.
     """
     monthly = checkpoint(
-        sales.where(sold_between(None, None))
+        sales.where(is_dated())
         .groupBy(*by, month_start())
         .agg(money_sum("calculated_total").alias("revenue"))
     )
@@ -103,7 +103,7 @@ def monthly_growth(sales: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def monthly_category_measures(star: Star) -> DataFrame:
     """All twelve BI measures per month and category with dated sales."""
-    dated = {"fact_sales": sold_between(None, None)}
+    dated = {"fact_sales": is_dated()}
     return (
         evaluate(star, BASIC_MEASURES, [month_start(), "category"], dated)
         .transform(with_prior_year, ["category"], "month_start")
@@ -128,7 +128,7 @@ def _whole_years(day: Column) -> Column:
 
 
 def _daily_revenue(sales: DataFrame, by: Sequence[str]) -> DataFrame:
-    dated = sales.where(sold_between(None, None))
+    dated = sales.where(is_dated())
     days = dated.groupBy(*by, F.col("sale_date").alias("calendar_date"))
     return checkpoint(days.agg(money_sum("calculated_total").alias("revenue")))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.dataset import Dataset
-from tillhouse.functions.dates import sold_between
+from tillhouse.functions.dates import is_dated
 from tillhouse.operators.joins import look_up
 from tillhouse.reports import dashboard, extracts, periods, views
 from tillhouse.reports.dashboard import Selection
@@ -53,7 +53,8 @@ def extract_fact_date_range(
 ) -> DataFrame:
     """Store the fact by month, and serve the BI extract of a date range from the stored copy."""
     data = Dataset(spark, data_dir)
-    return extracts.fact_extract(data.empty_processed_folder().write_fact(data.fact()), start, end)
+    stored = data.empty_processed_folder().write("fact_sales", data.fact())
+    return extracts.fact_extract(stored, start, end)
 
 
 def monthly_from_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,15 +70,15 @@ def dashboard_page(
     """Publish the fact and the stores, and compute all panels of one dashboard page from them."""
     data = Dataset(spark, data_dir)
     processed = data.empty_processed_folder()
-    write_stores = partial(processed.write_csv, "dim_stores", data.table("dim_stores"))
-    run_together(spark, [partial(processed.write_fact, data.fact()), write_stores])
+    tables = {"fact_sales": data.fact(), "dim_stores": data.table("dim_stores")}
+    run_together(spark, [partial(processed.write, *named) for named in tables.items()])
     return dashboard.published_page(processed, selection)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI figures and record counts of all saved selections."""
     data = Dataset(spark, data_dir)
-    return dashboard.kpis(_labelled(data), data.table("dashboard_filters"))
+    return dashboard.kpis(data.labelled(), data.table("dashboard_filters"))
 
 
 def dashboard_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,23 +88,23 @@ def dashboard_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels and date bounds that the dashboard offers as filters."""
-    return dashboard.filter_options(_labelled(Dataset(spark, data_dir)))
+    return dashboard.filter_options(Dataset(spark, data_dir).labelled())
 
 
 def dashboard_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled sales behind each saved selection."""
     data = Dataset(spark, data_dir)
-    return dashboard.detail_rows(_labelled(data), data.table("dashboard_filters"))
+    return dashboard.detail_rows(data.labelled(), data.table("dashboard_filters"))
 
 
 def payment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by region and channel against payment method, with a subtotal per region."""
-    return dashboard.payment_matrix(_labelled(Dataset(spark, data_dir)))
+    return dashboard.payment_matrix(Dataset(spark, data_dir).labelled())
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers and revenue for every combination of the dashboard's four slicers."""
-    return dashboard.slicer_cube(_labelled(Dataset(spark, data_dir)))
+    return dashboard.slicer_cube(Dataset(spark, data_dir).labelled())
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,10 +173,6 @@ def category_revenue_share(
 ) -> DataFrame:
     """Some categories' share in all of a channel's revenue, per year and region."""
     by = ["year", Attribute("dim_stores", "region"), "category"]
-    where = {"fact_sales": sold_between(None, None) & (F.col("sales_channel") == channel)}
+    where = {"fact_sales": is_dated() & (F.col("sales_channel") == channel)}
     totals = evaluate(Dataset(spark, data_dir).star(), ["revenue"], by, where)
     return periods.with_share(totals, ["year", "region"]).where(F.col("category").isin(*categories))
-
-
-def _labelled(data: Dataset) -> DataFrame:
-    return dashboard.labelled(data.fact(), data.table("dim_stores"))

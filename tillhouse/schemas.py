@@ -1,5 +1,7 @@
 """Declared schemas of every table that the jobs read or write. Nothing is inferred."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -30,6 +32,11 @@ def table(*bases: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def columns_of(schema: StructType, names: Iterable[str]) -> StructType:
+    """The named columns of a schema."""
+    return StructType([schema[name] for name in names])
+
+
 SALE = table(
     transaction_id=TEXT,
     transaction_timestamp=SHOP_TIME,

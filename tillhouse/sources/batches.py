@@ -1,13 +1,15 @@
 """The stores' CSV sales batches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.schemas import SALE
-from tillhouse.sources.delimited import read_records
+from tillhouse.sources.delimited import read_records, records_of_bodies
 from tillhouse.sources.files import InputFolder
 from tillhouse.sources.headers import BATCH_HEADERS
 from tillhouse.sources.intake import take_in
 from tillhouse.sources.tabular import batch_entries
+from tillhouse.storage.tables import spread
 
 BATCH_PATTERN = "sales_batch_*.csv"
 
@@ -17,6 +19,14 @@ def read_batches(spark: SparkSession, folder: str, pattern: str = BATCH_PATTERN)
     return batch_entries(read_records(InputFolder(spark, folder, pattern), BATCH_HEADERS))
 
 
+def received_batches(files: DataFrame) -> DataFrame:
+    """The entries of the batch files in a table of ``(file_name, body)``."""
+    prefix, suffix = BATCH_PATTERN.split("*")
+    name = F.col("file_name")
+    batches = files.where(name.startswith(prefix) & name.endswith(suffix))
+    return batch_entries(records_of_bodies(spread(batches), BATCH_HEADERS))
+
+
 def ingest_batches(spark: SparkSession, folder: str, report_folder: str) -> DataFrame:
     """Each transaction of a folder's batches once, typed, with the ``file_name`` it came from."""
     intake = take_in(read_batches(spark, folder), report_folder)

@@ -1,6 +1,7 @@
 """The store, product and customer files."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillhouse.functions.parsing import parse_text
+from tillhouse.operators.joins import stack
 from tillhouse.schemas import DIMENSIONS
 from tillhouse.sources.delimited import read_records
 from tillhouse.sources.files import InputFolder
@@ -18,20 +20,34 @@ from tillhouse.storage.tables import materialize, run_together
 log = logging.getLogger(__name__)
 
 
-def ingest_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Parse ``<dimension>.csv``, a file or a folder of part files, for all three dimensions.
-
-    Master data is taken whole or not at all: a missing file, a missing column or a row that
-    cannot be read fails the job.
-    """
+def dimension_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Each dimension's ``<name>.csv``, a file or a folder of part files. All three must exist."""
     paths = {name: f"{folder}/{name}.csv" for name in DIMENSIONS}
-    absent = [path for path in paths.values() if not exists(spark, path)]
-    if absent:
+    if absent := [path for path in paths.values() if not exists(spark, path)]:
         raise FileNotFoundError(f"Missing dimension files: {', '.join(absent)}")
+    return paths
+
+
+def ingest_dimensions(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Parse the files of the named dimensions with their declared types, and log their rows.
+
+    Master data is taken whole or not at all: a missing column or a row that cannot be read fails
+    the job.
+    """
     tables = run_together(spark, [partial(_ingest, spark, *named) for named in paths.items()])
     return dict(zip(paths, tables))
 
 
+def all_members(dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The members of all dimensions in one list, by ``dimension``, ``member_id`` and name."""
+
+    def listed(name: str, members: DataFrame) -> DataFrame:
+        named = members.toDF("member_id", "member_name", *members.columns[2:])
+        return named.select(F.lit(name).alias("dimension"), "*")
+
+    return stack(listed(*named) for named in dimensions.items())
+
+
 def _ingest(spark: SparkSession, name: str, path: str) -> DataFrame:
     rules = HeaderRules(DIMENSIONS[name])
     whole = (F.size("cells") == F.col("width")) & ~F.array_contains("positions", 0)

@@ -11,7 +11,7 @@ from tillhouse.functions.parsing import parse_text
 from tillhouse.schemas import FEED_ANSWER, LONG, SALE, TEXT, table
 from tillhouse.sources.files import InputFolder
 from tillhouse.sources.intake import ENTRY, Intake, take_in, to_entries
-from tillhouse.sources.tasks import feed_client
+from tillhouse.tasks import feed_client
 from tillhouse.storage.tables import materialize, run_together, spread, write_parquet
 
 TIMEOUT_SECONDS = 10

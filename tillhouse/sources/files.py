@@ -1,5 +1,6 @@
 """Folders of raw files as tables of ``(file_name, body)``, and the way back."""
 
+import re
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, TimestampType
 
 from tillhouse.schemas import LONG, TEXT, table
-from tillhouse.sources.tasks import file_writer
+from tillhouse.tasks import file_writer
 from tillhouse.storage.folders import exists, make_folder, qualified
-from tillhouse.storage.tables import BYTES_PER_TASK, estimated_bytes, literal_table
+from tillhouse.storage.tables import estimated_bytes, listed_files, literal_table, tasks_for
 
 BINARY_FILE = table(path=TEXT, modificationTime=TimestampType(), length=LONG, content=BinaryType())
 
@@ -28,24 +29,22 @@ def save_files(files: DataFrame, folder: str) -> int:
     return sum(task.files for task in pieces.mapInArrow(write, "files long").collect())
 
 
-def name_of(path: Column) -> Column:
-    """The last part of a path, without the escapes that :func:`save_files` adds."""
-    return _unescaped(F.substring_index(path, "/", -1)).alias("file_name")
-
+def bodies_of(files: DataFrame) -> DataFrame:
+    """The rows of Spark's ``binaryFile`` source as ``(file_name, body)``."""
+    return files.select(_name_of(F.col("path")), F.col("content").alias("body"))
 
-def _unescaped(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-
-def read_lines(spark: SparkSession, paths: list[str], pattern: str, over_bytes: int) -> DataFrame:
+def read_lines(
+    spark: SparkSession, paths: list[str], pattern: str = "*", over_bytes: int = 0
+) -> DataFrame:
     """The lines of the text files over a size, which Spark reads in blocks on many tasks.
 
     Within a file, ``block`` and then ``serial`` give the lines' order, and within a block
     ``serial`` has no gaps. Both can change from one evaluation to the next.
     """
-    lines = spark.read.text(paths, lineSep="\n", pathGlobFilter=pattern)
+    lines = spark.read.text([*map(_without_wildcards, paths)], lineSep="\n", pathGlobFilter=pattern)
     return lines.where(F.col("_metadata.file_size") > over_bytes).select(
-        name_of(_unescaped(F.col("_metadata.file_name"))),
+        _name_of(_unescaped(F.col("_metadata.file_name"))),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("text"),
@@ -65,8 +64,11 @@ class InputFolder:
         files = self._files
         if up_to_bytes is not None:
             files = files.where(F.col("length") <= up_to_bytes)
-        bodies = files.select(name_of(F.col("path")), F.col("content").alias("body"))
-        return bodies.unionByName(self._empty_files()).coalesce(self._tasks)
+        return bodies_of(files).unionByName(self._empty_files()).coalesce(self._tasks)
+
+    def names(self) -> DataFrame:
+        """The ``file_name`` of every file. No file is opened for this."""
+        return listed_files(self._files).select(_name_of(_unescaped(F.col("uri"))))
 
     def has_file_over(self, size: int) -> bool:
         """Whether a file is larger than ``size`` bytes. No file is opened for this."""
@@ -78,22 +80,27 @@ class InputFolder:
     def _files(self) -> DataFrame:
         if not exists(self.spark, self.path):
             return literal_table(self.spark, [], BINARY_FILE)
-        return self.spark.read.load(self.path, "binaryFile", pathGlobFilter=self.pattern)
+        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", self.pattern)
+        return reader.load(_without_wildcards(self.path))
 
     @cached_property
     def _tasks(self) -> int:
-        """Spark would give each few dozen files a task, however tiny they are."""
-        by_size = estimated_bytes(self._files) // BYTES_PER_TASK
-        return max(by_size, self.spark.sparkContext.defaultParallelism)
+        return tasks_for(self._files)
 
     def _empty_files(self) -> DataFrame:
         """Scans pass over files of no bytes, but an intake has to report them."""
-        jvm = self.spark._jvm
-        addresses = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(
-            self._files._jdf.inputFiles()
-        )
-        strings = jvm.org.apache.spark.sql.Encoders.STRING()
-        listing = self.spark._jsparkSession.createDataset(addresses, strings).toDF()
-        listed = DataFrame(listing, self.spark).select(name_of(_unescaped(F.col("value"))))
-        scanned = self._files.select(name_of(F.col("path"))).coalesce(self._tasks)
-        return listed.join(scanned, "file_name", "left_anti").withColumn("body", F.lit(b""))
+        scanned = self._files.select(_name_of(F.col("path"))).coalesce(self._tasks)
+        return self.names().join(scanned, "file_name", "left_anti").withColumn("body", F.lit(b""))
+
+
+def _name_of(path: Column) -> Column:
+    """The last part of a path, without the escapes that :func:`save_files` adds."""
+    return _unescaped(F.substring_index(path, "/", -1)).alias("file_name")
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -3,17 +3,16 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.dataset import Dataset
 from tillhouse.operators.joins import stack
 from tillhouse.schemas import SALE
 from tillhouse.sources import audit, feed, uploads
-from tillhouse.sources.batches import BATCH_PATTERN
+from tillhouse.sources.batches import received_batches
 from tillhouse.sources.delimited import records_of_bodies
-from tillhouse.sources.headers import BATCH_HEADERS, UPLOAD_HEADERS
+from tillhouse.sources.headers import UPLOAD_HEADERS
 from tillhouse.sources.intake import Intake, take_in
-from tillhouse.sources.tabular import batch_entries, upload_entries, workbook_entries
+from tillhouse.sources.tabular import upload_entries, workbook_entries
 from tillhouse.storage.folders import work_folder
 from tillhouse.storage.tables import materialize, spread
 
@@ -74,13 +73,10 @@ def _save_and_conform(
 
 
 def _text_entries(data: Dataset) -> DataFrame:
-    prefix, suffix = BATCH_PATTERN.split("*")
-    name = F.col("file_name")
-    batches = data.table("batch_files").where(name.startswith(prefix) & name.endswith(suffix))
     csv_uploads = uploads.latest_versions(data.table("upload_files"), uploads.CSV_SUFFIX)
     return stack(
         [
-            batch_entries(records_of_bodies(spread(batches), BATCH_HEADERS)),
+            received_batches(data.table("batch_files")),
             feed.document_entries(spread(data.table("api_documents"))),
             upload_entries(records_of_bodies(csv_uploads, UPLOAD_HEADERS)),
         ]

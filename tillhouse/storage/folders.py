@@ -8,6 +8,11 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's work happens in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which every executor reaches and which outlives them.
 
@@ -17,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
     if context.getCheckpointDir() is None:
@@ -48,9 +53,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many paths in a folder match a glob pattern."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
     matches = file_system.globStatus(location)
     return 0 if matches is None else len(matches)
 

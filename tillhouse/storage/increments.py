@@ -1,35 +1,31 @@
 """Parquet tables that grow by numbered batches, so that repeating a batch never repeats rows."""
 
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import LONG, table
-from tillhouse.storage.folders import exists
-from tillhouse.storage.tables import clustered, read_parquet, read_parquet_or_empty, write_parquet
+from tillhouse.storage.folders import count_matches
+from tillhouse.storage.tables import read_parquet, read_parquet_or_empty, write_parquet
 
 
+@dataclass(frozen=True)
 class BatchLog:
     """An append-only table with one partition per batch. A replayed batch replaces its own."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
-    ):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.partition_by = partition_by
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of one batch and return the stored copy."""
-        rows = rows.select(self.schema.names)
-        if self.partition_by:
-            rows = clustered(rows, self.partition_by)
-        write_parquet(rows, self._partition(batch_id), self.partition_by)
-        return read_parquet(self.spark, self._partition(batch_id), self.schema)
+        partition = f"{self.path}/batch_id={batch_id}"
+        write_parquet(rows.select(self.schema.names), partition, self.partition_by)
+        return read_parquet(self.spark, partition, self.schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one."""
@@ -40,36 +36,43 @@ class BatchLog:
         rows = read_parquet_or_empty(self.spark, self.path, table(self.schema, batch_id=LONG))
         return rows if before is None else rows.where(F.col("batch_id") < before)
 
-    def next_batch_id(self) -> int:
-        """The first batch number that has not been written to its end."""
-        return next(n for n in count() if not exists(self.spark, f"{self._partition(n)}/_SUCCESS"))
-
-    def _partition(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={batch_id}"
+    def finished_batches(self) -> int:
+        """How many batches were written to their end."""
+        return count_matches(self.spark, self.path, "batch_id=*/_SUCCESS")
 
 
 class ChangeLog:
-    """A keyed table whose batches add and withdraw rows, so an update rewrites no other row."""
+    """A keyed table whose batches add and withdraw rows, so an update rewrites no other row.
+
+    In ``changes``, an inserted row has a ``change`` of 1 and a deleted one of -1. An update is
+    one of each.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
         self.schema = schema
         self.key = key
         self.changes = BatchLog(spark, path, table(schema, change=LONG))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows in force now, or just before the given batch."""
-        changes = self.changes.read_numbered(before)
+    def read(self) -> DataFrame:
+        """The rows in force."""
+        changes = self.changes.read_numbered()
         added = changes.where(F.col("change") > 0).alias("added")
         withdrawn = changes.where(F.col("change") < 0).alias("withdrawn")
         same_row = [F.col(f"added.{k}").eqNullSafe(F.col(f"withdrawn.{k}")) for k in self.key]
         later = F.col("withdrawn.batch_id") > F.col("added.batch_id")
         return added.join(withdrawn, [*same_row, later], "left_anti").select(self.schema.names)
 
+    def read_part(self, pick: Callable[[DataFrame], DataFrame], before: int) -> DataFrame:
+        """Of the rows in force before a batch, those that the filter ``pick`` lets through."""
+        net = self._net(pick(self.changes.read(before)))
+        return net.where(F.col("change") > 0).drop("change")
+
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Withdraw ``old`` and add ``new``. Rows that are in both are left alone."""
-        columns = self.schema.names
-        signed = old.select(*columns, F.lit(-1).alias("change")).unionByName(
-            new.select(*columns, F.lit(1).alias("change"))
-        )
-        net = signed.groupBy(columns).agg(F.sum("change").alias("change"))
+        withdrawn = old.select(*self.schema.names, F.lit(-1).alias("change"))
+        added = new.select(*self.schema.names, F.lit(1).alias("change"))
+        net = self._net(withdrawn.unionByName(added))
         self.changes.write(net.where(F.col("change") != 0), batch_id)
+
+    def _net(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(self.schema.names).agg(F.sum("change").alias("change"))

@@ -1,9 +1,12 @@
 """The processed folder: the six tables that a build hands to checks, loads and reports."""
 
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.dates import period
 from tillhouse.operators.star import Star
 from tillhouse.operators.summaries import SUMMARIES
 from tillhouse.schemas import DIMENSIONS, FACT, WAREHOUSE_TABLES
@@ -11,6 +14,7 @@ from tillhouse.storage.folders import count_matches, exists
 from tillhouse.storage.tables import (
     MONTH_PARTITIONS,
     clustered,
+    materialize,
     read_csv,
     read_parquet,
     run_together,
@@ -25,12 +29,17 @@ def by_month(fact: DataFrame) -> DataFrame:
     return months.sortWithinPartitions(*MONTH_PARTITIONS, "sale_date")
 
 
+@dataclass(frozen=True)
 class ProcessedFolder:
-    """One subfolder per table, holding either Parquet or headed CSV."""
+    """One subfolder per table.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+    The tables named in ``as_csv`` are written as headed CSV and all others as Parquet. Reading
+    finds out for itself which of the two a table is.
+    """
+
+    spark: SparkSession
+    folder: str
+    as_csv: Collection[str] = ()
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -48,43 +57,69 @@ class ProcessedFolder:
         """A stored table with its declared types."""
         if not self.has(name):
             raise FileNotFoundError(f"{name} has not been built in {self.folder}")
-        is_csv = count_matches(self.spark, f"{self.path(name)}/*.csv") > 0
-        read = read_csv if is_csv else read_parquet
+        read = read_csv if self._holds_csv(name) else read_parquet
         return read(self.spark, self.path(name), WAREHOUSE_TABLES[name])
 
     def star(self) -> Star:
         """The stored fact and dimensions."""
         return Star(self.read("fact_sales"), {name: self.read(name) for name in DIMENSIONS})
 
-    def write_csv(self, name: str, rows: DataFrame) -> None:
-        """Replace a table by headed CSV."""
-        write_csv(rows.select(WAREHOUSE_TABLES[name].names), self.path(name))
+    def for_updating(self) -> "ProcessedFolder":
+        """The same folder, writing each table in the format that it has now."""
+        if self._holds_csv("fact_sales"):
+            raise ValueError(f"The fact in {self.folder} is CSV; only Parquet can be updated.")
+        return replace(self, as_csv=[name for name in WAREHOUSE_TABLES if self._holds_csv(name)])
 
-    def write_fact(self, fact: DataFrame) -> DataFrame:
-        """Replace the fact by Parquet partitioned by year and month; return the stored copy."""
-        write_parquet(by_month(fact), self.path("fact_sales"), MONTH_PARTITIONS)
-        return self.read("fact_sales")
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table and return the stored copy.
 
-    def write_summary(self, name: str, fact: DataFrame) -> DataFrame:
-        """Replace a summary by that of ``fact``, in its reading order; return the stored copy."""
-        self.write_csv(name, SUMMARIES[name].in_order(fact))
+        A Parquet fact is partitioned by year and month. A CSV summary is sorted for reading.
+        """
+        rows = rows.select(WAREHOUSE_TABLES[name].names)
+        if name in self.as_csv:
+            ordered = SUMMARIES[name].in_order(rows) if name in SUMMARIES else rows
+            write_csv(ordered, self.path(name))
+        elif name == "fact_sales":
+            write_parquet(by_month(rows), self.path(name), MONTH_PARTITIONS)
+        else:
+            write_parquet(rows, self.path(name))
         return self.read(name)
 
-    def write_summaries(self, fact: DataFrame) -> None:
-        """Replace both summaries."""
-        run_together(self.spark, [partial(self.write_summary, name, fact) for name in SUMMARIES])
+    def write_summary(self, name: str, fact: DataFrame) -> DataFrame:
+        """Replace a summary by that of ``fact`` and return the stored copy."""
+        return self.write(name, SUMMARIES[name].of(fact))
 
-    def write_all(self, star: Star, fact_as_csv: bool = False) -> None:
+    def write_all(self, star: Star) -> None:
         """Replace all six tables.
 
         Summaries are taken from the stored Parquet fact, so the sales are cleaned only once.
-        With ``fact_as_csv`` they are taken from ``star.fact``, which should be materialized.
+        Beside a CSV fact they are taken from ``star.fact``, which should then be materialized.
         """
 
         def write_fact_and_summaries() -> None:
-            if fact_as_csv:
-                self.write_csv("fact_sales", star.fact)
-            self.write_summaries(star.fact if fact_as_csv else self.write_fact(star.fact))
+            stored = self.write("fact_sales", star.fact)
+            fact = star.fact if "fact_sales" in self.as_csv else stored
+            run_together(self.spark, [partial(self.write_summary, s, fact) for s in SUMMARIES])
 
-        dimensions = [partial(self.write_csv, *named) for named in star.dimensions.items()]
+        dimensions = [partial(self.write, *named) for named in star.dimensions.items()]
         run_together(self.spark, [write_fact_and_summaries, *dimensions])
+
+    def refresh_summaries(self, periods: Collection[int]) -> None:
+        """Bring both summaries up to date, reading only the given months of the fact.
+
+        A summary that is missing is built from the whole fact.
+        """
+        fact = self.read("fact_sales")
+
+        def refresh(name: str) -> DataFrame:
+            if not self.has(name):
+                return self.write_summary(name, fact)
+            summary = SUMMARIES[name]
+            kept = self.read(name).where(~summary.period().isin(list(periods)))
+            renewed = summary.of(fact.where(period().isin(list(periods))))
+            return self.write(name, materialize(kept.unionByName(renewed), name))
+
+        run_together(self.spark, [partial(refresh, name) for name in SUMMARIES])
+
+    def _holds_csv(self, name: str) -> bool:
+        return count_matches(self.spark, self.path(name), "*.csv") > 0

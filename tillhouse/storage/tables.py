@@ -25,7 +25,7 @@ _CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # Spark reads a pair of quotes as null unless some other text is declared to stand for null.
-_UNUSED_NULL_MARKER = "﷐null﷐"
+_UNUSED_NULL_MARKER = "\ufdd0null\ufdd0"
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
@@ -56,7 +56,7 @@ def write_parquet(
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that occur in ``rows`` and leave all others untouched."""
-    writer = clustered(rows, partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
@@ -108,6 +108,20 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * BYTES_PER_TASK else rows
 
 
+def tasks_for(files: DataFrame) -> int:
+    """How many tasks a scan is worth. Spark would start one for every few dozen tiny files."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return min(max(estimated_bytes(files) // BYTES_PER_TASK, cores), 2**31 - 1)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """``scan.inputFiles()`` as a table of ``uri``, without fetching each name into Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, text).toDF(), spark).toDF("uri")
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones don't idle the cluster."""
     with ThreadPoolExecutor() as pool:

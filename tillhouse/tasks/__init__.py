@@ -1,4 +1,4 @@
-"""The little Python that runs inside Spark tasks, for I/O that Spark has no built-in for.
+"""The little Python that runs inside Spark tasks, for what Spark has no built-in for.
 
 These modules import nothing else from the package and travel with the tasks, so executors need
 no installation of it.
@@ -6,8 +6,9 @@ no installation of it.
 
 from pyspark import cloudpickle
 
-from tillhouse.sources.tasks import feed_client, file_writer, xlsx
+from tillhouse.tasks import feed_client, file_writer, tastes, xlsx
 
 cloudpickle.register_pickle_by_value(feed_client)
 cloudpickle.register_pickle_by_value(file_writer)
+cloudpickle.register_pickle_by_value(tastes)
 cloudpickle.register_pickle_by_value(xlsx)
