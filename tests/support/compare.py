@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillhouse.definitions import with_shared_relations
 from tillhouse.schemas import RAW_TABLES
 
 
@@ -21,6 +22,11 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def exact(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use ``sales`` and ``labelled_sales``."""
+    return run_sql(data_dir, with_shared_relations(statement))[1]
+
+
 def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
     """The table has the statement's columns and rows."""
     columns, rows = run_sql(data_dir, statement)

@@ -17,10 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.operators.fact import priced_sales
+from tillhouse.operators.star import Star, build_star
 from tillhouse.schemas import RAW_TABLES, SALE
 from tillhouse.sources.headers import UPLOAD_SYNONYMS
 
 NOON = datetime(2024, 3, 15, 12)
+MEMBERS = {
+    "dim_stores": {"store_id": "S1", "store_name": "Hub", "region": "Coast"},
+    "dim_products": {"product_id": "P1", "category": "Pantry", "cost_price": Decimal(6)},
+    "dim_customers": {"customer_id": "C1", "join_date": date(2021, 5, 5)},
+}
 ODD_TEXTS = [
     "",
     " padded ",
@@ -86,6 +92,12 @@ def sales(spark: SparkSession, *changes: Mapping) -> DataFrame:
     return priced_sales(lines(spark, *changes))
 
 
+def star(spark: SparkSession, *changes: Mapping) -> Star:
+    """The same as a star schema with the :data:`MEMBERS`."""
+    dimensions = {name: frame(spark, name, [member]) for name, member in MEMBERS.items()}
+    return build_star(lines(spark, *changes), dimensions)
+
+
 def csv_text(rows: Iterable[Sequence], line_end: str = "\n") -> str:
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows(rows)

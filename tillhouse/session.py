@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. The jobs run on any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a setting a value for a while, unless the session has chosen one itself."""
+    is_unset = spark.conf.get(name, None) is None
+    if is_unset:
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(name)

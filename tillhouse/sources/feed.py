@@ -124,7 +124,7 @@ def collect_answers(
 
     def sales(entries: DataFrame, origin: str) -> DataFrame:
         accepted = Intake(entries).accepted()
-        return accepted.select("call_id", F.lit(origin).alias("origin"), *SALE.names)
+        return accepted.select("call_id", F.lit(origin).alias("origin"), "position", *SALE.names)
 
     substitutes = sales(failed.join(saved, "fallback_file"), "fallback")
     write_parquet(sales(live, "live").unionByName(substitutes), sales_path)

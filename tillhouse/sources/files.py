@@ -26,7 +26,7 @@ def save_files(files: DataFrame, folder: str) -> int:
     make_folder(spark, folder)
     write = partial(file_writer.write_files, qualified(spark, folder))
     pieces = files.select("file_name", F.col("body").cast("binary"))
-    return sum(task.files for task in pieces.mapInArrow(write, "files long").collect())
+    return pieces.mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
 
 
 def bodies_of(files: DataFrame) -> DataFrame:

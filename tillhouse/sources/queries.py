@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.dataset import Dataset
 from tillhouse.operators.joins import stack
@@ -42,9 +43,9 @@ def ingest_upload_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, feed document and CSV upload, its records by outcome. Rejects are stored."""
-    entries = _text_entries(Dataset(spark, data_dir))
-    return take_in(entries, work_folder(spark, "intake")).files().drop("problem")
+    """Per batch, feed document and usable CSV upload, its records by outcome. Rejects are kept."""
+    files = take_in(_text_entries(Dataset(spark, data_dir)), work_folder(spark, "intake")).files()
+    return files.where(~F.col("problem").eqNullSafe("missing_fields")).drop("problem")
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

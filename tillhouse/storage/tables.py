@@ -102,10 +102,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out a table that is too small to keep all cores busy, before costly work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * BYTES_PER_TASK else rows
+    is_small = estimated_bytes(rows) < cores * BYTES_PER_TASK
+    return rows.repartition(cores, *keys) if is_small else rows
 
 
 def tasks_for(files: DataFrame) -> int:

@@ -21,7 +21,7 @@ from tillhouse.sources.intake import ENTRY, REJECT, Intake
 from tillhouse.sources.tabular import batch_entries
 from tillhouse.storage.increments import BatchLog
 from tillhouse.storage.processed import by_month
-from tillhouse.storage.tables import MONTH_PARTITIONS, run_together, tasks_for
+from tillhouse.storage.tables import MONTH_PARTITIONS, run_together, spread
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.ledger import Ledger
 
@@ -55,10 +55,11 @@ class LandingFolder(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Parse the new files and file their records. Large files are read by many tasks."""
-        files, is_large = batch.coalesce(tasks_for(batch)), F.col("content").isNull()
-        records = records_of_bodies(bodies_of(files.where(~is_large)), BATCH_HEADERS)
-        if large := [path for (path,) in files.where(is_large).select("path").collect()]:
-            lines = read_lines(self.spark, large)
+        is_large = F.col("content").isNull()
+        small = _each_file_once(bodies_of(batch.where(~is_large)))
+        records = records_of_bodies(small, BATCH_HEADERS)
+        if large := {path for (path,) in batch.where(is_large).select("path").collect()}:
+            lines = read_lines(self.spark, sorted(large))
             records = records.unionByName(records_of_lines(lines, BATCH_HEADERS))
         entries = batch_entries(records).where(F.col("position") > 0)
         outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
@@ -92,8 +93,7 @@ class FeedToFact(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Parse the documents, and price the sales that are new."""
-        entries = document_entries(batch.coalesce(tasks_for(batch)))
-        intake = Intake(self.entries.write(entries, batch_id))
+        intake = Intake(self.entries.write(document_entries(_each_file_once(batch)), batch_id))
         new = self.ledger.admit(intake.accepted(), batch_id, order=["file_name", "position"])
         self.fact.write(by_month(with_costs(priced_sales(new), self.products)), batch_id)
 
@@ -176,3 +176,8 @@ def batch_verdicts(lines: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
         )
         .withColumn("passed", flawless & (F.col("total_rows") >= min_rows))
     )
+
+
+def _each_file_once(files: DataFrame) -> DataFrame:
+    """If one file of a micro-batch has brackets in its name, Spark hands the others over twice."""
+    return spread(files, "file_name").dropDuplicates(["file_name"])

@@ -8,12 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.dedup import DELIVERY_ORDER
 from tillhouse.operators.fact import priced_sales
 from tillhouse.schemas import BATCH_LINE, SALE, columns_of
+from tillhouse.session import default_setting
 from tillhouse.sources.files import BINARY_FILE
 from tillhouse.storage.folders import make_folder
 from tillhouse.streaming.ledger import Ledger
 
 # By default Spark passes over a file that was last changed a week before the newest one.
 _ANY_AGE = "36500d"
+# By default Spark starts a task per file just to look up the files of a backlog.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _PRICING_COLUMNS = (
     "transaction_id",
@@ -58,7 +61,9 @@ class StreamJob(ABC):
 
     def catch_up(self) -> None:
         """Process what has arrived since the last run, and stop."""
-        self.start().awaitTermination()
+        cores = self.spark.sparkContext.defaultParallelism
+        with default_setting(self.spark, _LISTING_TASKS, cores):
+            self.start().awaitTermination()
 
     def arriving_lines(self) -> DataFrame:
         """Typed batch lines from Parquet files. A batch's files must appear together."""
