@@ -20,7 +20,7 @@ _TIER_SLOTS = 32
 def return_scores(sales: DataFrame, customers: DataFrame, start: date, end: date) -> DataFrame:
     """For each customer before ``start``, the probability that they buy from then through ``end``.
 
-    The model learns from periods of the same length that were over by ``start``, each judged by
+    The model learns from periods of the same length that were over by ``start``, each with only
     what was known when it began. Later sales only tell whether the customer really ``returned``.
     """
     examples = look_up(_examples(sales, start, (end - start).days + 1), customers, "loyalty_tier")

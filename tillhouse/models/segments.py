@@ -33,8 +33,8 @@ def customer_segments(
     logs = [F.log1p(name) for name in VALUES]
     moments = (F.struct(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in logs)
     count, *scales = customers.agg(F.count("*"), *moments).first()
-    if not count:
-        return customers.withColumn("segment", F.lit(None).cast(INT))
+    if not any(deviation for _, deviation in scales):
+        return customers.withColumn("segment", F.lit(1))
 
     standardised = [
         (x - mean) / deviation if deviation else F.lit(0.0)

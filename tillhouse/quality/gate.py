@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import stack
 from tillhouse.quality.keys import repeated_keys
-from tillhouse.schemas import DIMENSION_KEYS, LONG, TEXT, table
+from tillhouse.schemas import DIMENSION_KEYS, LONG, table
 from tillhouse.storage.processed import ProcessedFolder
 from tillhouse.storage.tables import (
     literal_table,

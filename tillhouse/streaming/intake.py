@@ -1,4 +1,4 @@
-"""Streams that take sales in: landed files, feed documents, and batches to filter or to judge."""
+"""Streams that take sales in: landed files, feed documents, and batches to filter or to check."""
 
 from functools import partial
 
@@ -127,9 +127,9 @@ class FirstCopies(StreamJob):
 
 
 class BatchGate(StreamJob):
-    """Judges each batch on its own, and files its lines whole as ``accepted`` or in ``quarantine``.
+    """Checks each batch on its own, and files its lines whole as ``accepted`` or in ``quarantine``.
 
-    A batch whose name has been judged before is passed over.
+    A batch whose name has been checked before is passed over.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, min_rows: int = MIN_ROWS):
@@ -145,8 +145,8 @@ class BatchGate(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Log the verdicts, and route the lines by them."""
-        judged = self.verdicts.read(before=batch_id)
-        new = batch_verdicts(batch, self.min_rows).join(judged, "file_name", "left_anti")
+        checked = self.verdicts.read(before=batch_id)
+        new = batch_verdicts(batch, self.min_rows).join(checked, "file_name", "left_anti")
         verdicts = self.verdicts.write(new, batch_id)
 
         def route(target: BatchLog, passed: bool) -> None:
