@@ -235,6 +235,7 @@ class _OddRows(Random):
             for product in self.sample(self.products, 35)
         ]
         names = ["b 1.csv", "b_10.csv", "b_2", "b_2.csv", "B", "b/3%20", "é", "\N{SHOPPING BAGS}"]
+        usual = [self.sale() for _ in range(1200)]
         rows = [
             sale
             | {
@@ -242,7 +243,7 @@ class _OddRows(Random):
                 "line_no": number,
                 "delivered_on": date(2025, self.randrange(3, 11), 1),
             }
-            for number, sale in enumerate([self.sale() for _ in range(1200)] + hot_id + bulk_baskets)
+            for number, sale in enumerate(usual + hot_id + bulk_baskets)
         ]
         rows += self.sample(rows, 60) + [line(5000 + n, file_name="clean") for n in range(10)]
         return self.sample(rows, len(rows))
@@ -259,15 +260,18 @@ class _OddRows(Random):
     def grid(self, free_form: bool) -> list[list]:
         columns = [c for c in SALE.names if self.random() < (0.98 if c in SALE.names[:7] else 0.7)]
         columns = self.sample([*columns, "note", self.choice(columns)], len(columns) + 2)
-        rows = [[self.cells().get(name, "x") for name in columns] for _ in range(self.randrange(25))]
+        length = self.randrange(25)
+        rows = [[self.cells().get(name, "x") for name in columns] for _ in range(length)]
         if free_form:
             columns = [self.choice([name, *UPLOAD_SYNONYMS.get(name, ())]) for name in columns]
             columns = [self.choice([name, name.upper(), f" {name}\t"]) for name in columns]
         return [columns, *rows]
 
     def text_of(self, grid: list[list]) -> str:
-        rows = [grid[0], *(self.usually([row], [row[1:], row * 2, grid[0]]) or [] for row in grid[1:])]
-        text = self.choice(["", "\N{BYTE ORDER MARK}"]) + csv_text(rows, self.choice(["\n", "\r\n"]))
+        header, *records = grid
+        rows = [header, *(self.usually([row], [row[1:], row * 2, header]) or [] for row in records)]
+        mark, line_end = self.choice(["", "\N{BYTE ORDER MARK}"]), self.choice(["\n", "\r\n"])
+        text = mark + csv_text(rows, line_end)
         return self.usually([text, text.rstrip("\r\n")]) or ""
 
     def batch_files(self) -> list[dict]:
@@ -301,13 +305,14 @@ class _OddRows(Random):
     def uploads(self, suffixes: Sequence[str], body) -> list[dict]:
         stems = ["a", "A", "_hidden", ".dot", "b (1) [x]", "../up", "50% é", *map(str, range(9))]
         names = (self.choice(stems) + self.choice(suffixes) for _ in range(30))
-        return [{"upload_id": 3 * n, "file_name": name, "body": body()} for n, name in enumerate(names)]
+        return [dict(upload_id=3 * n, file_name=name, body=body()) for n, name in enumerate(names)]
 
     def upload_text(self) -> str:
         return self.text_of(self.grid(True))
 
     def upload_workbook(self) -> bytes:
-        numeric = {"0.25": 0.25000000000000006, "2": 2, "2.5": 2.5, "soon": 45351.99999999, "007": 7}
+        numeric = {"0.25": 0.25000000000000006, "2": 2, "2.5": 2.5, "007": 7}
+        numeric["soon"] = 45351.99999999
         rows = [[numeric.get(cell, cell) for cell in row] for row in self.grid(True)]
         body = workbook([*rows, [None, ""]], shared_strings=self.random() < 0.5)
         return self.usually([body]) or body[:-40]
@@ -319,7 +324,9 @@ class _OddRows(Random):
             "city": self.usually(["Avon", "Avon ", "Bree"]),
             "region": self.choice(["Coast", "Coast", "Lakes", None]),
             "square_feet": self.choice([10_000, 20_000, 20_000, 500, 0, None]),
-            "opened_date": self.choice([date(2020, 1, 1), date(2023, 6, 1), date(2023, 6, 2), None]),
+            "opened_date": self.choice(
+                [date(2020, 1, 1), date(2023, 6, 1), date(2023, 6, 2), None]
+            ),
         }
 
     def product(self, key: str | None) -> dict:

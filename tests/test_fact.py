@@ -21,7 +21,7 @@ def test_revenue_is_rounded_once_and_away_from_zero(spark):
         {"unit_price": Decimal("0.25"), "discount_pct": half},
         {"unit_price": Decimal("-0.25"), "discount_pct": half},
         {"unit_price": Decimal("0.99"), "discount_pct": half, "quantity": 5},
-        {"unit_price": Decimal("99999999.99"), "discount_pct": Decimal(-999), "quantity": 2 * 10**9},
+        {"unit_price": Decimal("99999999.99"), "discount_pct": -999, "quantity": 2 * 10**9},
         {"discount_pct": None},
     )
     revenues = [str(sale.calculated_total) for sale in sales.collect()]
@@ -29,7 +29,8 @@ def test_revenue_is_rounded_once_and_away_from_zero(spark):
 
 
 def test_a_void_first_copy_keeps_its_transaction_out(spark):
-    lines = made_up.lines(spark, {"quantity": 0}, {"transaction_id": "T0"}, {"transaction_id": "t0"})
+    ids = [{"transaction_id": "T0"}, {"transaction_id": "t0"}]
+    lines = made_up.lines(spark, {"quantity": 0}, *ids)
     assert_same_rows(priced_sales(first_copies(lines)).select("transaction_id"), [("t0",)])
 
 
@@ -40,7 +41,7 @@ def test_calendar_ignores_the_hour_that_the_clock_skips(spark):
 
 
 def test_an_unknown_product_keeps_its_revenue(spark):
-    products = made_up.frame(spark, "dim_products", [{"product_id": "P1", "cost_price": Decimal(12)}])
+    products = made_up.frame(spark, "dim_products", [{"product_id": "P1", "cost_price": 12}])
     fact = with_costs(made_up.sales(spark, {}, {"product_id": "p1"}), products)
     assert_same_rows(fact.select("calculated_total", "gross_profit"), [(10, -2), (10, None)])
 
@@ -76,10 +77,12 @@ def test_exported_summaries_are_in_reading_order(spark, odd_dir, tmp_path):
 
     def exported(name: str, column: str) -> list[str]:
         processed.write_summary(name, Dataset(spark, odd_dir).fact())
-        parts = (part.read_text().splitlines(True) for part in sorted(tmp_path.glob(f"{name}/*.csv")))
+        files = sorted(tmp_path.glob(f"{name}/*.csv"))
+        parts = (file.read_text().splitlines(keepends=True) for file in files)
         return [row[column] for part in parts for row in csv.DictReader(part)]
 
     days = exported("agg_daily_sales", "sale_date")
-    revenues = [*map(Decimal, filter(None, exported("agg_category_performance", "category_revenue")))]
+    amounts = exported("agg_category_performance", "category_revenue")
+    revenues = [Decimal(amount) for amount in amounts if amount]
     assert len(set(days)) > 1 and days == sorted(days)
     assert len(set(revenues)) > 1 and revenues == sorted(revenues, reverse=True)

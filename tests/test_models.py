@@ -118,7 +118,8 @@ def test_forecast_continues_a_steady_week_and_never_looks_ahead(spark):
         return {"transaction_timestamp": moment, "product_id": category, "quantity": units}
 
     lines = [sold(day, "old", 1) for day in range(-70, 0)]
-    lines += [sold(day, "new", 2) for day in range(-14, 0)] + [sold(3, "old", 99), sold(3, "late", 1)]
+    lines += [sold(day, "new", 2) for day in range(-14, 0)]
+    lines += [sold(3, "old", 99), sold(3, "late", 1)]
     sales = made_up.sales(spark, *lines).withColumnRenamed("product_id", "category")
     assert_same_rows(
         forecast_revenue(sales, start.date(), 7).drop("actual"),
@@ -165,7 +166,8 @@ def test_return_scores_without_a_past_are_even(spark):
 def purchases(data_dir: str) -> tuple[dict[str, set], dict[str, set]]:
     """What each customer bought before July, and from then on."""
     statement = """
-        SELECT customer_id, product_id, sale_date FROM sales SEMI JOIN dim_products USING (product_id)
+        SELECT customer_id, product_id, sale_date
+        FROM sales SEMI JOIN dim_products USING (product_id)
         WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL
     """
     earlier, later = defaultdict(set), defaultdict(set)
@@ -175,7 +177,7 @@ def purchases(data_dir: str) -> tuple[dict[str, set], dict[str, set]]:
 
 
 def checked_lists(recommendations, earlier: dict[str, set]) -> dict[str, set]:
-    """Each customer's recommended products, once they are known to be new, complete and in order."""
+    """Each customer's products, once they are known to be new, complete and in order."""
     lists, sold = {customer: [] for customer in earlier}, set().union(*earlier.values())
     for row in sorted(recommendations.collect(), key=lambda row: (-row.score, row.product_id)):
         lists[row.customer_id].append(row.product_id)

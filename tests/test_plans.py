@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -71,7 +72,8 @@ def test_a_missing_dimension_fails_before_anything_is_written(spark, raw, tmp_pa
 def test_a_failed_check_leaves_the_warehouse_untouched(spark, warehouse, tmp_path):
     def night(name: str, *sales: dict):
         star = made_up.star(spark, *sales)
-        return nightly_refresh(spark, lambda out: out.write_all(star), warehouse, f"{tmp_path}/{name}")
+        build = partial(ProcessedFolder.write_all, star=star)
+        return nightly_refresh(spark, build, warehouse, f"{tmp_path}/{name}")
 
     assert night("monday", {}).loaded == dict.fromkeys(WAREHOUSE_TABLES, 1)
     blocked = night("tuesday", {}, {"product_id": None})

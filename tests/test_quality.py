@@ -58,4 +58,5 @@ def test_absent_and_mistyped_columns_are_reported(spark):
     stores = made_up.frame(spark, "dim_stores", []).drop("city")
     stores = stores.withColumns({"region": F.lit(1), "square_feet": F.lit(1).cast("long")})
     failed = columns.limit_violations({"dim_stores": stores}).where("NOT passed")
-    assert_same_rows(failed.select("column_name", "rule"), [("city", "present"), ("region", "type")])
+    expected = [("city", "present"), ("region", "type")]
+    assert_same_rows(failed.select("column_name", "rule"), expected)

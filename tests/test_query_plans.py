@@ -11,7 +11,8 @@ from tests.support import made_up
 from tillhouse.cli import named_queries
 from tillhouse.operators.dedup import unseen
 from tillhouse.schemas import BATCH_LINE
-from tillhouse.streaming.ledger import Ledger
+from tillhouse.session import setting
+from tillhouse.streaming.ledger import BUCKETS_SETTING, Ledger
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -62,8 +63,16 @@ def test_a_date_range_reads_only_its_months(spark, odd_dir):
 
 
 def test_a_streams_history_is_not_shuffled(spark, tmp_path):
-    ledger, lines = Ledger(spark, str(tmp_path), BATCH_LINE, buckets=5), made_up.lines(spark, {})
-    ledger.admit(lines, 0)
+    lines = made_up.lines(spark, *[{}] * 100)
+    ledger = Ledger(spark, str(tmp_path), BATCH_LINE)
+    with setting(spark, BUCKETS_SETTING, 5):
+        assert len(ledger.admit(lines, 0).inputFiles()) == 5
     plan = plan_of(unseen(lines, spark.table(ledger.name)))
-    above_history = plan[plan.index("LeftSemi") : plan.index("Bucketed: true")]
-    assert "Exchange" not in above_history
+    assert re.search(r"Sort \[transaction_id.*\n(.*(Project|Filter).*\n)*.*Bucketed: true", plan)
+
+
+def test_a_long_history_is_narrowed_to_the_delivered_ids(spark):
+    known = spark.range(1, 100_000).selectExpr("concat('T', id) AS transaction_id")
+    new = unseen(made_up.lines(spark, {}, {}), known)
+    assert "LeftSemi" in plan_of(new)
+    assert [sale.transaction_id for sale in new.collect()] == ["T0"]

@@ -13,7 +13,7 @@ from tests.support import made_up
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import batch_text, line
 from tillhouse.schemas import DIMENSIONS, SALE
-from tillhouse.session import default_setting
+from tillhouse.session import setting
 from tillhouse.sources import feed
 from tillhouse.sources.batches import ingest_batches
 from tillhouse.sources.delimited import read_records
@@ -36,7 +36,7 @@ def test_any_file_size_gives_the_records_that_were_written(spark, tmp_path, whol
         (tmp_path / name).write_bytes(made_up.csv_text([[], *rows], line_end).encode("utf-8-sig"))
         expected += [(name, row) for row in rows]
 
-    with default_setting(spark, "spark.sql.files.maxPartitionBytes", 700):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 700):
         records = read_records(InputFolder(spark, str(tmp_path)), BATCH_HEADERS, whole_file_bytes)
         found = sorted(records.select("file_name", "position", "cells", "width").collect())
     assert [(record.file_name, record.cells) for record in found] == expected
@@ -80,7 +80,8 @@ def test_json_numbers_keep_their_digits(spark, tmp_path):
     sale = '{"transaction_id": 1.50, "unit_price": 1.0049999999999999999, "store_id": "no. \\"7"}'
     (tmp_path / "feed.json").write_text(f'{{"data": [{sale}]}}')
     sales = Intake(feed.read_documents(spark, str(tmp_path))).accepted()
-    assert_same_rows(sales.select("transaction_id", "unit_price", "store_id"), [("1.50", 1, 'no. "7')])
+    found = sales.select("transaction_id", "unit_price", "store_id")
+    assert_same_rows(found, [("1.50", 1, 'no. "7')])
 
 
 def test_unusable_uploads_are_reported_and_the_rest_load(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Streams that are restarted, made to replay a batch and sent a batch twice lose and repeat nothing."""
+"""Restarts, replays and batches that are sent twice make a stream lose and repeat nothing."""
 
 from collections.abc import Callable
 from datetime import date, timedelta
@@ -86,7 +86,8 @@ def test_a_late_sale_corrects_its_seven_windows(spark, job_of):
     crash_and_resume(deliver(made_up.lines(spark, {}, {}, late), job))
     assert job.read().count() == 13
     assert_same_rows(
-        job.read().where("orders > 1"), [(date(2024, 3, 9), "Coast", date(2024, 3, 16), 2, 4, 40, 30)]
+        job.read().where("orders > 1"),
+        [(date(2024, 3, 9), "Coast", date(2024, 3, 16), 2, 4, 40, 30)],
     )
 
 

@@ -18,7 +18,7 @@ from tillhouse.functions.dates import (
 from tillhouse.functions.labels import label
 from tillhouse.functions.money import money_sum, or_zero
 from tillhouse.operators.ranks import ranked_values
-from tillhouse.storage.tables import checkpoint
+from tillhouse.storage.tables import materialize
 
 SCORES = 5
 _MICROS_PER_DAY = MICROS_PER_SECOND * SECONDS_PER_DAY
@@ -31,15 +31,12 @@ def customer_sales(sales: DataFrame) -> DataFrame:
 
 def rfm_values(sales: DataFrame) -> DataFrame:
     """Per customer, the days since their last sale, their days with sales, and their spending."""
-    customers = checkpoint(
-        customer_sales(sales)
-        .groupBy("customer_id")
-        .agg(
-            F.max("sale_date").alias("last_sale"),
-            F.count_distinct("sale_date").alias("frequency"),
-            or_zero(F.sum("calculated_total")).alias("monetary"),
-        )
+    totals = customer_sales(sales).groupBy("customer_id").agg(
+        F.max("sale_date").alias("last_sale"),
+        F.count_distinct("sale_date").alias("frequency"),
+        or_zero(F.sum("calculated_total")).alias("monetary"),
     )
+    customers = materialize(totals, "customer-totals")
     recency = F.datediff(customers.select(F.max("last_sale")).scalar(), "last_sale")
     return customers.select("customer_id", recency.alias("recency_days"), "frequency", "monetary")
 

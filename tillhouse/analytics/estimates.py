@@ -99,7 +99,8 @@ def preview_sample(
     """
     sales = sales.where(is_priced())
     rate = F.least(F.greatest(wanted / F.count("*"), F.lit(min_rate)), F.lit(1.0))
-    rates = checkpoint(sales.groupBy("category").agg(F.count("*").alias("orders"), rate.alias("rate")))
+    counted = sales.groupBy("category").agg(F.count("*").alias("orders"), rate.alias("rate"))
+    rates = checkpoint(counted)
 
     draw = F.pmod(F.xxhash64("transaction_id"), F.lit(2**53)) / 2**53
     # This bound is on the id alone, so Spark applies it before it shuffles lines to deduplicate.

@@ -38,7 +38,10 @@ def top_products(sales: DataFrame, products: DataFrame, count: int = 5) -> DataF
 
 
 def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
-    """Class each store's products by how much of its revenue the better-selling ones make up."""
+    """Class each store's products by how much of its revenue the better-selling ones make up.
+
+    A store's window holds one row per product, however many sales the store has.
+    """
     totals = (
         sales.dropna(subset=["store_id", "product_id"])
         .groupBy("store_id", "product_id")
@@ -67,7 +70,8 @@ def margin_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
     terms = products.withColumnRenamed("unit_price", "list_price")
     terms = terms.dropna(subset=["list_price", "cost_price"])
     quantity, revenue = F.col("quantity"), F.col("calculated_total")
-    listed, charged, cost = (quantity * F.col(p) for p in ("list_price", "unit_price", "cost_price"))
+    listed, charged = quantity * F.col("list_price"), quantity * F.col("unit_price")
+    cost = quantity * F.col("cost_price")
     counted = sales.where(is_dated() & is_priced())
     return (
         look_up(counted, terms, "supplier", "list_price", "cost_price", how="inner")

@@ -16,7 +16,7 @@ BASELINE_DAYS = 28
 
 
 def productivity(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Every listed store's exact median sale, revenue per square foot and regional rank, by year."""
+    """Each listed store's exact median sale, revenue per square foot and regional rank, by year."""
     amount = F.col("calculated_total")
 
     def at_rank(rank: Column) -> Column:
@@ -81,7 +81,7 @@ def same_store_growth(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def rolling_revenue(sales: DataFrame) -> DataFrame:
-    """Each store's gapless daily revenue, its 7-day sum, and its z-score against 28 earlier days."""
+    """Each store's gapless daily revenue, its 7-day sum and its z-score against 28 earlier days."""
     day = F.col("sale_date")
     next_sale = F.lead(day).over(Window.partitionBy("store_id").orderBy(day))
     days = (

@@ -159,7 +159,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    return 1 if args.run(build_session(), args) is False else 0
+    # Without a metastore, a database of the catalog would be gone when the command ends.
+    settings = {"spark.sql.catalogImplementation": "hive"} if vars(args).get("database") else {}
+    return 1 if args.run(build_session(settings=settings), args) is False else 0
 
 
 def _parser() -> ArgumentParser:
@@ -209,7 +211,7 @@ def _parser() -> ArgumentParser:
     named.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
     named.add_argument("data_dir")
     for report in (page, named):
-        report.add_argument("--output", help="write all rows here as Parquet instead of showing some")
+        report.add_argument("--output", help="new folder to write all rows to, as Parquet")
     return parser
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_literal, sold_between
@@ -20,49 +20,60 @@ def forecast_revenue(sales: DataFrame, start: date, days: int = 28) -> DataFrame
     whole chain's revenue was in the last year. Days on which nothing at all was sold count for
     neither. Sales from ``start`` on only fill ``actual``.
     """
-    first, last = date_literal(start), start + timedelta(days - 1)
-    day = F.col("calendar_date")
+    end, day = start + timedelta(days - 1), F.col("calendar_date")
     daily = checkpoint(
-        sales.where(sold_between(None, last))
+        sales.where(sold_between(None, end))
         .groupBy("category", F.col("sale_date").alias("calendar_date"))
         .agg(money_sum("calculated_total").alias("revenue"))
     )
-    age, weekday = F.datediff(first, day), F.weekday(day).alias("weekday")
-    chain = daily.where(age.between(1, PATTERN_DAYS)).groupBy(day, weekday)
-    chain = chain.agg(F.sum("revenue").cast("double").alias("takings"))
-    pattern = checkpoint(
-        chain.groupBy("weekday").agg(
-            F.avg("takings").alias("usual"),
-            F.collect_list(F.when(age <= LEVEL_DAYS, day)).alias("recent_days"),
-        )
-    )
-
-    recent = F.sum(F.when(age <= LEVEL_DAYS, F.col("revenue")))
-    categories = daily.where(age > 0).groupBy("category")
-    categories = categories.agg(F.min(day).alias("first_sale"), recent.alias("recent"))
-    weekdays = pattern.select(F.collect_list(F.struct("usual", "recent_days"))).scalar()
-
-    def add_days_on_sale(total, weekday):
-        on_sale = F.filter(weekday["recent_days"], lambda recent: recent >= F.col("first_sale"))
-        return total + F.coalesce(weekday["usual"], F.lit(0.0)) * F.size(on_sale)
-
-    share = ratio_or_zero("recent", F.aggregate("weekdays", F.lit(0.0), add_days_on_sale))
+    past = daily.withColumn("age", F.datediff(date_literal(start), day)).where(F.col("age") > 0)
+    week = _usual_week(past)
     return (
-        categories.withColumn("weekdays", weekdays)
-        .withColumn("share", share)
-        .withColumn("calendar_date", F.explode(F.sequence(first, date_literal(last))))
-        .select("category", day, weekday, "share")
-        .join(pattern, "weekday", "left")
+        _levels(past, week)
+        .withColumn("calendar_date", F.explode(F.sequence(date_literal(start), date_literal(end))))
+        .join(week, F.weekday(day) == F.col("weekday"), "left")
         .join(daily, ["category", "calendar_date"], "left")
         .select(
             "category",
             day,
             or_zero("revenue").alias("actual"),
-            F.greatest(F.col("share") * F.col("usual"), F.lit(0.0)).alias("forecast"),
+            F.greatest(F.col("level") * F.col("usual"), F.lit(0.0)).alias("forecast"),
+        )
+    )
+
+
+def _usual_week(past: DataFrame) -> DataFrame:
+    """Per weekday, the chain's ``usual`` revenue and the ``ages`` of its recent trading days."""
+    age = F.col("age")
+    return checkpoint(
+        past.where(age <= PATTERN_DAYS)
+        .groupBy(age, F.weekday("calendar_date").alias("weekday"))
+        .agg(or_zero(F.sum("revenue")).cast("double").alias("takings"))
+        .groupBy("weekday")
+        .agg(
+            F.avg("takings").alias("usual"),
+            F.collect_list(F.when(age <= LEVEL_DAYS, age)).alias("ages"),
         )
     )
 
 
+def _levels(past: DataFrame, week: DataFrame) -> DataFrame:
+    """Each category's recent revenue over the chain's usual one for the days it was on sale."""
+    recent = F.sum(F.when(F.col("age") <= LEVEL_DAYS, F.col("revenue")))
+
+    def add_weekday(total: Column, weekday: Column) -> Column:
+        on_sale = F.filter(weekday["ages"], lambda age: age <= F.col("first_age"))
+        return total + weekday["usual"] * F.size(on_sale)
+
+    usual = F.aggregate("week", F.lit(0.0), add_weekday)
+    return (
+        past.groupBy("category")
+        .agg(F.max("age").alias("first_age"), recent.alias("recent"))
+        .withColumn("week", week.select(F.collect_list(F.struct("usual", "ages"))).scalar())
+        .select("category", ratio_or_zero("recent", usual).alias("level"))
+    )
+
+
 def discount_response(sales: DataFrame) -> DataFrame:
     """Per category, the least-squares line of quantity on discount, for discounts below 100%.
 

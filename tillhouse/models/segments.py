@@ -29,7 +29,8 @@ def customer_segments(
 
     Features are the standardised logarithms of the three values. Negative spending counts as 0.
     """
-    customers = rfm_values(sales).withColumn("monetary", F.greatest("monetary", F.lit(0)).cast(MONEY))
+    spent = F.greatest("monetary", F.lit(0)).cast(MONEY)
+    customers = rfm_values(sales).withColumn("monetary", spent)
     logs = [F.log1p(name) for name in VALUES]
     moments = (F.struct(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in logs)
     count, *scales = customers.agg(F.count("*"), *moments).first()

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.storage.tables import checkpoint
@@ -26,14 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _in_both_directions(edges: DataFrame) -> DataFrame:
-    def arrow(start: str, end: str):
+    def arrow(start: str, end: str) -> Column:
         return F.struct(F.col(start).alias("node"), F.col(end).alias("neighbour"))
 
     return edges.select(F.inline(F.array(arrow("a", "b"), arrow("b", "a"))))
 
 
 def _merges(graph: DataFrame, step: int) -> DataFrame:
-    def draw(name: str):
+    def draw(name: str) -> Column:
         return F.struct(F.xxhash64(name, F.lit(step)).alias("lot"), F.col(name).alias("holder"))
 
     winner = F.min(F.least(draw("node"), draw("neighbour")))["holder"]

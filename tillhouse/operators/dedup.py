@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import SALE
+from tillhouse.storage.tables import estimated_bytes
 
 DELIVERY_ORDER = ("file_name", "line_no")
 
+# A history counts as long from this many times the size of a delivery.
+_LONG_HISTORY = 10
+
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row in the given order.
@@ -49,11 +53,13 @@ def first_copies_counted(lines: DataFrame) -> DataFrame:
 def unseen(transactions: DataFrame, known: DataFrame) -> DataFrame:
     """The transactions whose id is not among the ``known`` ones. A null id, too, is new only once.
 
-    The history is first narrowed to the ids that have come again. While the new ids are few
-    enough for Spark to broadcast, the history is therefore only scanned, never shuffled.
+    A long history is first narrowed to the ids that have come again. While the new ids are few
+    enough for Spark to broadcast, it is then only scanned, and neither shuffled nor sorted.
     """
-    known = known.select("transaction_id")
-    repeats = known.join(transactions.select("transaction_id"), "transaction_id", "left_semi")
+    new_ids = transactions.select("transaction_id")
+    repeats = known = known.select("transaction_id")
+    if estimated_bytes(known) > _LONG_HISTORY * estimated_bytes(new_ids):
+        repeats = known.join(new_ids, "transaction_id", "left_semi")
     is_null = F.col("transaction_id").isNull()
     fresh = transactions.join(repeats, "transaction_id", "left_anti")
     return fresh.where(~(is_null & known.where(is_null).exists())).select(transactions.columns)

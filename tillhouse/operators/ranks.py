@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.storage.tables import checkpoint
+from tillhouse.storage.tables import materialize
 
 # Each band of values is about 6% wider than the one before it.
 _BANDS_PER_E_FOLD = 16
@@ -21,7 +21,7 @@ def ranked_values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     number = F.col(value).cast("double")
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
     counted = rows.where(number.isNotNull()).groupBy(*by, value).agg(F.count("*").alias("at"))
-    values = checkpoint(counted).withColumn("band", band)
+    values = materialize(counted, "value-counts").withColumn("band", band)
 
     group, in_band = Window.partitionBy(*by), Window.partitionBy(*by, "band").orderBy(value)
     offsets = values.groupBy(*by, "band").agg(

@@ -10,7 +10,7 @@ from tillhouse.functions.dates import date_literal
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies
 from tillhouse.operators.fact import priced_sales, with_costs
 from tillhouse.operators.joins import stack
-from tillhouse.quality import columns, gate, keys, reconcile
+from tillhouse.quality import columns, gate, keys, reconcile, spellings
 from tillhouse.schemas import CUSTOMERS, PRODUCTS, SALE
 from tillhouse.storage.folders import work_folder
 
@@ -67,6 +67,18 @@ def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphans(data.sales(), data.dimensions())
 
 
+def dq_misspelt_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orphan ids that differ from a listed one only in case or white space."""
+    data = Dataset(spark, data_dir)
+    return spellings.misspelt_ids(data.sales(), data.dimensions())
+
+
+def dq_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings that split a payment method, channel or category in reports."""
+    fact = Dataset(spark, data_dir).fact()
+    return spellings.label_variants(fact, ["payment_method", "sales_channel", "category"])
+
+
 def dq_profit_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact and verify, per month, that stored profit is revenue minus cost."""
     data = Dataset(spark, data_dir)

@@ -26,7 +26,8 @@ def profit_integrity(fact: DataFrame) -> DataFrame:
         or_zero(F.sum(cost)).alias("cost"),
         or_zero(F.sum(profit)).alias("profit"),
     )
-    return months.withColumn("gap", (F.col("revenue") - F.col("cost") - F.col("profit")).cast(MONEY))
+    gap = F.col("revenue") - F.col("cost") - F.col("profit")
+    return months.withColumn("gap", gap.cast(MONEY))
 
 
 def amount_mismatches(sales: DataFrame) -> DataFrame:
@@ -51,21 +52,22 @@ def amount_mismatches(sales: DataFrame) -> DataFrame:
 
 
 def control_totals(sales: DataFrame) -> DataFrame:
-    """``orders`` and ``revenue`` per day, store and channel, for comparing two states of the fact."""
+    """``orders`` and ``revenue`` per day, store and channel, to compare two states of the fact."""
     return sales.groupBy(*DAILY.keys).agg(
         F.count("*").alias("orders"), money_sum("calculated_total").alias("revenue")
     )
 
 
 def stale_groups(stored: DataFrame, current: DataFrame) -> DataFrame:
-    """The groups in which stored :func:`control_totals` are ``missing``, ``surplus`` or ``changed``."""
+    """The stored :func:`control_totals` that are ``missing``, ``surplus`` or ``changed``."""
 
     def side(totals: DataFrame, name: str) -> DataFrame:
         return totals.withColumnsRenamed({f: f"{name}_{f}" for f in ("orders", "revenue")})
 
     both = side(stored, "stored").unionByName(side(current, "current"), allowMissingColumns=True)
     figures = [name for name in both.columns if name not in DAILY.keys]
-    same = F.struct("stored_orders", "stored_revenue") == F.struct("current_orders", "current_revenue")
+    as_stored = F.struct("stored_orders", "stored_revenue")
+    same = as_stored == F.struct("current_orders", "current_revenue")
     status = (
         F.when(F.col("stored_orders").isNull(), "missing")
         .when(F.col("current_orders").isNull(), "surplus")
@@ -90,7 +92,8 @@ def feed_gaps(sales: DataFrame, stores: DataFrame, min_days: int = 3) -> DataFra
     # One array of dates, so its length is bounded by the calendar.
     trading_days = store_days.select(F.sort_array(F.collect_set("sale_date")).alias("days"))
     day_number = F.col("day_number")
-    numbered = trading_days.select("days", F.posexplode("days").alias("day_number", "sale_date")).select(
+    each_day = F.posexplode("days").alias("day_number", "sale_date")
+    numbered = trading_days.select("days", each_day).select(
         "sale_date",
         day_number,
         F.get("days", day_number - 1).alias("day_before"),

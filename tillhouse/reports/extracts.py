@@ -10,7 +10,7 @@ from tillhouse.functions.money import money_sum, ratio
 
 
 def fact_extract(fact: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
-    """The BI columns of all sales, or of those within inclusive dates, reading only their months."""
+    """The BI columns of all sales, or of those within inclusive dates, from their months alone."""
     if start or end:
         fact = fact.where(sold_between(start, end))
     return fact.select(
@@ -32,7 +32,7 @@ def fact_extract(fact: DataFrame, start: date | None = None, end: date | None =
 
 
 def monthly_store_figures(daily_sales: DataFrame) -> DataFrame:
-    """Roll the daily summary up to months and stores. Averages come from sums, not from averages."""
+    """Roll the daily summary up to months and stores. Means come from sums, not from means."""
     return (
         daily_sales.groupBy(month_start(), "store_id")
         .agg(

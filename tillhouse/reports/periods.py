@@ -26,7 +26,7 @@ def with_year_to_date(totals: DataFrame, by: Sequence[str], period: str) -> Data
 
 
 def with_prior_year(totals: DataFrame, by: Sequence[str], period: str) -> DataFrame:
-    """Add ``prior_year_revenue``: that of the same date a year earlier, or of 28 for 29 February."""
+    """Add ``prior_year_revenue``, of the same date a year earlier (for 29 February, the 28th)."""
     digits = F.year(period) * 10_000 + F.month(period) * 100 + F.dayofmonth(period)
     by_date = Window.partitionBy(*by).orderBy(digits)
 
@@ -134,7 +134,7 @@ def _daily_revenue(sales: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _on_every_day(daily: DataFrame, by: Sequence[str], first: Column, last: Column) -> DataFrame:
-    """Give each group a row, with null revenue, for the days in a range on which it sold nothing."""
+    """Give each group a row with null revenue for the days in a range on which it sold nothing."""
     groups = daily.select(*by).distinct().withColumn("days", F.sequence(first, last))
     blanks = groups.select(*by, F.explode("days").alias("calendar_date"))
     return (

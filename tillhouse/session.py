@@ -27,13 +27,14 @@ def build_session(
 
 
 @contextmanager
-def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Give a setting a value for a while, unless the session has chosen one itself."""
-    is_unset = spark.conf.get(name, None) is None
-    if is_unset:
-        spark.conf.set(name, str(value))
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change one of the session's settings for a while."""
+    earlier = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        if is_unset:
+        if earlier is None:
             spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)

@@ -1,8 +1,10 @@
 """Reconciling what the sources sent with what reached the fact."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import is_dated
+from tillhouse.functions.money import money_sum
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_per_key
 from tillhouse.operators.fact import is_sound
 from tillhouse.operators.joins import join_null_safe
@@ -19,7 +21,8 @@ def stage_counts(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> Da
     ``late_rows`` are loaded sales that were delivered more than ``late_after_days`` after the day.
     """
     age = F.datediff("delivered_on", F.col("transaction_timestamp").cast("date"))
-    line = F.struct(*DELIVERY_ORDER, is_sound().alias("sound"), (age > late_after_days).alias("late"))
+    is_late = age > late_after_days
+    line = F.struct(*DELIVERY_ORDER, is_sound().alias("sound"), is_late.alias("late"))
     transactions = lines.groupBy("transaction_id").agg(
         F.min(line).alias("first"), F.max(is_sound()).alias("has_sound_copy")
     )
@@ -39,6 +42,22 @@ def stage_counts(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> Da
     )
 
 
+def delivery_delays(sales: DataFrame) -> DataFrame:
+    """Per store, the sales by the weeks that they took to arrive, and the share there by then.
+
+    This tells for how long after a day its figures are still going to change.
+    """
+    weeks = F.ceil(F.datediff("delivered_on", "sale_date") / 7).alias("weeks_to_delivery")
+    store = Window.partitionBy("store_id")
+    so_far = F.sum("orders").over(store.orderBy("weeks_to_delivery"))
+    return (
+        sales.where(is_dated())
+        .groupBy("store_id", weeks)
+        .agg(F.count("*").alias("orders"), money_sum("calculated_total").alias("revenue"))
+        .withColumn("share_delivered", so_far / F.sum("orders").over(store))
+    )
+
+
 def overlap_between_sources(accepted: DataFrame) -> DataFrame:
     """How many records each source loses to which other, and how many of them equal the winner."""
     records = accepted.select(
@@ -47,7 +66,8 @@ def overlap_between_sources(accepted: DataFrame) -> DataFrame:
     winners = first_per_key(records, "transaction_id", precedence()).select(
         "transaction_id", F.col("source").alias("winner_source"), F.col("sale").alias("winner")
     )
-    versions = records.groupBy("transaction_id", F.col("source").alias("copy_source"), "sale").count()
+    copy_source = F.col("source").alias("copy_source")
+    versions = records.groupBy("transaction_id", copy_source, "sale").count()
     agrees = F.col("sale") == F.col("winner")
     holds_winner = agrees & (F.col("copy_source") == F.col("winner_source"))
     copies = F.col("count") - holds_winner.cast("long")

@@ -64,7 +64,7 @@ class InputFolder:
         files = self._files
         if up_to_bytes is not None:
             files = files.where(F.col("length") <= up_to_bytes)
-        return bodies_of(files).unionByName(self._empty_files()).coalesce(self._tasks)
+        return bodies_of(files).coalesce(self._tasks).unionByName(self._empty_files())
 
     def names(self) -> DataFrame:
         """The ``file_name`` of every file. No file is opened for this."""
@@ -90,7 +90,8 @@ class InputFolder:
     def _empty_files(self) -> DataFrame:
         """Scans pass over files of no bytes, but an intake has to report them."""
         scanned = self._files.select(_name_of(F.col("path"))).coalesce(self._tasks)
-        return self.names().join(scanned, "file_name", "left_anti").withColumn("body", F.lit(b""))
+        passed_over = self.names().join(scanned, "file_name", "left_anti").hint("rebalance")
+        return passed_over.withColumn("body", F.lit(b""))
 
 
 def _name_of(path: Column) -> Column:

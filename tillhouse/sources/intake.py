@@ -68,7 +68,8 @@ def to_entries(
 
 def precedence() -> list[Column]:
     """The order in which copies of a transaction rank: by source, file name and position."""
-    return [F.array_position(F.lit(list(SOURCES)), F.col("source")), F.col("file_name"), F.col("position")]
+    source_rank = F.array_position(F.lit(list(SOURCES)), F.col("source"))
+    return [source_rank, F.col("file_name"), F.col("position")]
 
 
 @dataclass(frozen=True)

@@ -63,6 +63,11 @@ def load_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.stage_counts(Dataset(spark, data_dir).table("sales_batches"))
 
 
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many weeks each store's sales take to be delivered."""
+    return audit.delivery_delays(Dataset(spark, data_dir).sales())
+
+
 def _save_and_conform(
     received: DataFrame, suffix: str, read: Callable[[SparkSession, str], DataFrame]
 ) -> DataFrame:

@@ -25,7 +25,7 @@ class BatchLog:
         """Store the rows of one batch and return the stored copy."""
         partition = f"{self.path}/batch_id={batch_id}"
         write_parquet(rows.select(self.schema.names), partition, self.partition_by)
-        return read_parquet(self.spark, partition, self.schema)
+        return read_parquet(rows.sparkSession, partition, self.schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one."""

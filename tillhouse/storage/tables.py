@@ -36,7 +36,8 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructT
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table, with its partition columns where ``schema`` has them."""
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+    rows = spark.read.schema(schema).parquet(path)
+    return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -92,7 +93,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute an aggregate once and cut its lineage with a reliable checkpoint."""
+    """Compute a small aggregate once and cut its lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

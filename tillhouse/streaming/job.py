@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.dedup import DELIVERY_ORDER
 from tillhouse.operators.fact import priced_sales
 from tillhouse.schemas import BATCH_LINE, SALE, columns_of
-from tillhouse.session import default_setting
+from tillhouse.session import setting
 from tillhouse.sources.files import BINARY_FILE
 from tillhouse.storage.folders import make_folder
 from tillhouse.streaming.ledger import Ledger
@@ -62,7 +62,7 @@ class StreamJob(ABC):
     def catch_up(self) -> None:
         """Process what has arrived since the last run, and stop."""
         cores = self.spark.sparkContext.defaultParallelism
-        with default_setting(self.spark, _LISTING_TASKS, cores):
+        with setting(self.spark, _LISTING_TASKS, cores):
             self.start().awaitTermination()
 
     def arriving_lines(self) -> DataFrame:

@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies, unseen
+from tillhouse.session import setting
 from tillhouse.storage.folders import exists, qualified, read_note, write_note
 from tillhouse.storage.tables import read_parquet_or_empty
 
+# How many buckets a new ledger gets, by default one per core. It keeps that number for good.
+BUCKETS_SETTING = "spark.tillhouse.ledger.buckets"
+
 
 class Ledger:
     """A Parquet table of the columns in ``schema``, partitioned by batch and bucketed by id.
 
     A small batch is broadcast to a scan of the stored ids, and a large one is shuffled to their
-    buckets. Either way the history itself stays where it is. ``buckets`` is fixed when the ledger
-    is first written, by default at the cluster's number of cores.
+    buckets. Either way the history itself stays where it is.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, buckets: int | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = qualified(spark, path)
         self.schema = schema
-        self.buckets = buckets
         self.name = f"ledger_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
 
     def read(self) -> DataFrame:
@@ -41,18 +41,18 @@ class Ledger:
         session.catalog.refreshTable(self.name)
         earlier = session.table(self.name).where(F.col("batch_id") < batch_id)
         new = unseen(first_copies(records, order).select(self.schema.names), earlier)
-        session.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION (batch_id) SELECT *, {batch_id} FROM {{new}}",
-            new=new.repartition(buckets, "transaction_id"),
-        )
+        insert = f"INSERT OVERWRITE {self.name} SELECT *, {batch_id} FROM {{new}}"
+        # With one shuffle partition per bucket, deduplicating, joining and writing share a shuffle.
+        with setting(session, "spark.sql.shuffle.partitions", buckets):
+            session.sql(insert, new=new)
         return read_parquet_or_empty(self.spark, f"{self.path}/batch_id={batch_id}", self.schema)
 
     def _declare(self) -> int:
         """Spark knows of buckets only through its catalog, which may be new after a restart."""
         note = f"{self.path}/_buckets"
         if not exists(self.spark, note):
-            chosen = self.buckets or self.spark.sparkContext.defaultParallelism
-            write_note(self.spark, note, str(chosen))
+            cores = self.spark.sparkContext.defaultParallelism
+            write_note(self.spark, note, self.spark.conf.get(BUCKETS_SETTING, str(cores)))
         buckets = int(read_note(self.spark, note))
         if not self.spark.catalog.tableExists(self.name):
             self.spark.sql(
