@@ -137,5 +137,6 @@ def test_the_sample_is_fair_and_the_same_in_any_row_order(spark, data_dir, tmp_p
 
     shuffled = Dataset(spark, data_dir).labelled().repartition(3, "customer_id")
     assert_same_rows(preview_sample(shuffled, str(tmp_path)), preview)
-    weighted = spark.read.parquet(str(tmp_path)).selectExpr("sum(weight * calculated_total)")
+    sample = spark.read.parquet(f"{tmp_path}/preview_sample")
+    weighted = sample.selectExpr("sum(weight * calculated_total)")
     assert weighted.first()[0] == pytest.approx(sum(row.estimated_revenue for row in preview))

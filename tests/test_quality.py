@@ -40,7 +40,7 @@ def test_missing_tables_are_named_and_stop_the_suite(spark, tmp_path, caplog):
 def test_every_sale_is_published_or_quarantined_also_after_a_rerun(spark, odd_dir, tmp_path):
     fact, processed = Dataset(spark, odd_dir).fact(), ProcessedFolder(spark, str(tmp_path))
     for _ in range(2):
-        held_back = gate.publish_with_quarantine(fact, processed, f"{tmp_path}/quarantine")
+        held_back = gate.publish_with_quarantine(fact, processed)
     assert_same_rows(processed.read("fact_sales").union(held_back.select(FACT.names)), fact)
 
 

@@ -153,7 +153,7 @@ def test_failed_requests_fall_back_without_stopping_the_others(spark, tmp_path):
     )
     assert outcomes.where("call_id = 4").first().origin == "none"
     assert_same_rows(
-        spark.read.parquet(str(tmp_path)).select("call_id", "origin", "transaction_id"),
+        spark.read.parquet(f"{tmp_path}/feed_sales").select("call_id", "origin", "transaction_id"),
         [(1, "live", "live"), (2, "fallback", "old"), (3, "fallback", "old")],
     )
 

@@ -23,12 +23,13 @@ _TRACKED_VALUES = 10_000
 _MERGING_TASKS = 256
 
 
-def store_customer_sketches(sales: DataFrame, path: str) -> DataFrame:
+def store_customer_sketches(sales: DataFrame, folder: str) -> DataFrame:
     """Store orders and a HyperLogLog sketch of customers per day and region; return the copy."""
     # Ids are hashed first, since a sketch would pass over an id that is empty text.
     customer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
     sketch = F.hll_sketch_agg(customer, _SKETCH_BITS).alias("customers")
     days = sales.where(is_dated()).groupBy("sale_date", "region")
+    path = f"{folder}/customer_sketches"
     write_parquet(days.agg(F.count("*").alias("orders"), sketch), path)
     return read_parquet(sales.sparkSession, path, DAILY_SKETCH)
 
@@ -90,7 +91,7 @@ def frequent_values(rows: DataFrame, columns: list[str], min_share: float = 0.00
 
 
 def preview_sample(
-    sales: DataFrame, path: str, wanted: int = 200, min_rate: float = 0.02
+    sales: DataFrame, folder: str, wanted: int = 200, min_rate: float = 0.02
 ) -> DataFrame:
     """Store a sample of each category's priced sales with a ``weight``, and estimate its revenue.
 
@@ -107,6 +108,7 @@ def preview_sample(
     in_reach = sales.where(draw < F.lit(rates.agg(F.max("rate")).first()[0]))
     drawn = in_reach.join(rates, "category").where(draw < F.col("rate"))
     sample = drawn.select(*sales.columns, (1 / F.col("rate")).alias("weight"))
+    path = f"{folder}/preview_sample"
     write_parquet(sample, path)
 
     stored = read_parquet(sales.sparkSession, path, sample.schema).groupBy("category")

@@ -68,8 +68,8 @@ def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches of customers, and estimate their number at three grains from those."""
-    sales, path = Dataset(spark, data_dir).labelled(), work_folder(spark, "customer-sketches")
-    return estimates.distinct_customers(estimates.store_customer_sketches(sales, path))
+    sales, folder = Dataset(spark, data_dir).labelled(), work_folder(spark, "sketches")
+    return estimates.distinct_customers(estimates.store_customer_sketches(sales, folder))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,14 +101,12 @@ def quality_report(processed: ProcessedFolder) -> DataFrame:
     )
 
 
-def publish_with_quarantine(
-    fact: DataFrame, processed: ProcessedFolder, quarantine_path: str
-) -> DataFrame:
-    """Write the faulty sales to a quarantine and all others as the fact; return the quarantine.
+def publish_with_quarantine(fact: DataFrame, processed: ProcessedFolder) -> DataFrame:
+    """Write the faulty sales as ``quarantine`` and all others as the fact; return the former.
 
     Each quarantined sale keeps all its columns and gets the ``reasons`` that apply.
     """
-    sales = materialize(fact, "unchecked-sales")
+    sales, quarantine_path = materialize(fact, "unchecked-sales"), processed.path("quarantine")
     reasons = F.array_compact(F.array(*(F.when(hit, name) for name, hit in sale_faults().items())))
     held_back = sales.where(is_faulty()).withColumn("reasons", reasons)
     published, _ = run_together(

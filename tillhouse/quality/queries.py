@@ -12,7 +12,6 @@ from tillhouse.operators.fact import priced_sales, with_costs
 from tillhouse.operators.joins import stack
 from tillhouse.quality import columns, gate, keys, reconcile, spellings
 from tillhouse.schemas import CUSTOMERS, PRODUCTS, SALE
-from tillhouse.storage.folders import work_folder
 
 
 def quality_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +104,7 @@ def dq_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales that pass the gate, and list the others from their quarantine."""
     data = Dataset(spark, data_dir)
     traceable = with_costs(data.sales(), data.table("dim_products"))
-    quarantine = gate.publish_with_quarantine(
-        traceable, data.empty_processed_folder(), work_folder(spark, "quarantine")
-    )
+    quarantine = gate.publish_with_quarantine(traceable, data.empty_processed_folder())
     revenue = F.col("calculated_total").alias("revenue")
     return quarantine.select(
         "transaction_id", *DELIVERY_ORDER, "store_id", "product_id", revenue, "reasons"

@@ -96,9 +96,9 @@ def request_feeds(
 
 
 def collect_answers(
-    calls: DataFrame, documents: DataFrame, sales_path: str, timeout: float = TIMEOUT_SECONDS
+    calls: DataFrame, documents: DataFrame, folder: str, timeout: float = TIMEOUT_SECONDS
 ) -> DataFrame:
-    """Write the sales of answered calls, falling back to a saved document where a call failed.
+    """Write the calls' ``feed_sales`` to a folder, using a saved document where a call failed.
 
     A call is ``live`` if a complete JSON object came in time under status 200, even one without
     sales. Otherwise its ``origin`` is ``fallback`` if ``documents`` has its ``fallback_file``,
@@ -127,7 +127,7 @@ def collect_answers(
         return accepted.select("call_id", F.lit(origin).alias("origin"), "position", *SALE.names)
 
     substitutes = sales(failed.join(saved, "fallback_file"), "fallback")
-    write_parquet(sales(live, "live").unionByName(substitutes), sales_path)
+    write_parquet(sales(live, "live").unionByName(substitutes), f"{folder}/feed_sales")
 
     substituted = failed.join(_outcome(saved, "fallback_file", "fallback"), "fallback_file", "left")
     substituted = substituted.fillna({"origin": "none", "accepted": 0, "rejected": 0})

@@ -21,8 +21,8 @@ from tillhouse.storage.tables import materialize, spread
 def ingest_api_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recorded feed request, where its sales came from and what they amount to."""
     data = Dataset(spark, data_dir)
-    sales_path = work_folder(spark, "feed-sales")
-    return feed.collect_answers(data.table("api_calls"), data.table("api_documents"), sales_path)
+    folder = work_folder(spark, "feed")
+    return feed.collect_answers(data.table("api_calls"), data.table("api_documents"), folder)
 
 
 def upload_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`work_folder` that is removed when the application ends."""
+    path = work_folder(spark, purpose)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with the scheme of its file system."""
     file_system, location = _locate(spark, path)

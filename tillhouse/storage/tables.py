@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillhouse.storage.folders import exists, shared_folder, work_folder
+from tillhouse.storage.folders import exists, scratch_folder, shared_folder
 
 Result = TypeVar("Result")
 
@@ -87,7 +87,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into the shared folder, for several readers that each prune columns."""
-    path = work_folder(rows.sparkSession, purpose)
+    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
     rows.write.parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
