@@ -235,6 +235,13 @@ class _OddRows(Random):
             for product in self.sample(self.products, 35)
         ]
         names = ["b 1.csv", "b_10.csv", "b_2", "b_2.csv", "B", "b/3%20", "é", "\N{SHOPPING BAGS}"]
+        extremes = [
+            line(6000, transaction_timestamp=NOON + timedelta(minutes=30, microseconds=1)),
+            line(6001, transaction_timestamp=datetime(2023, 12, 31, 23, 59, 59, 999_999)),
+            line(6002, quantity=2**31 - 1, unit_price=Decimal("0.01")),
+            line(6003, quantity=2**31 - 1, unit_price=Decimal("0.01")),
+            line(6004, unit_price=Decimal("99999999.99"), discount_pct=Decimal("-999.9999")),
+        ]
         usual = [self.sale() for _ in range(1200)]
         rows = [
             sale
@@ -243,7 +250,7 @@ class _OddRows(Random):
                 "line_no": number,
                 "delivered_on": date(2025, self.randrange(3, 11), 1),
             }
-            for number, sale in enumerate(usual + hot_id + bulk_baskets)
+            for number, sale in enumerate(usual + hot_id + bulk_baskets + extremes)
         ]
         rows += self.sample(rows, 60) + [line(5000 + n, file_name="clean") for n in range(10)]
         return self.sample(rows, len(rows))

@@ -13,6 +13,7 @@ from tillhouse.schemas import DATE, INT, LONG, SHOP_TIME, TEXT
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_PRECISE_TIMESTAMP = rf"{_DAY}(?:[ T]{_TIME}(?:\.\d{{1,6}})?)?"
 _WHOLE_NUMBER = r"-?\d++(?:\.0++)?"
 _DECIMAL_NUMBER = r"-?\d++(?:\.\d++)?"
 _SPELLINGS = {
@@ -27,11 +28,16 @@ _SERIAL_EPOCH = "1899-12-30"
 _SERIAL_SECONDS = (-693_593 * SECONDS_PER_DAY, 2_958_466 * SECONDS_PER_DAY - 1)
 
 
-def parse_text(text: Column, kind: DataType) -> Column:
-    """Text as a date, timestamp, whole number or decimal, rounded to the scale of ``kind``."""
+def parse_text(text: Column, kind: DataType, microseconds: bool = False) -> Column:
+    """Text as a date, timestamp, whole number or decimal, rounded to the scale of ``kind``.
+
+    A timestamp may have a fraction of a second only with ``microseconds``.
+    """
     if kind == TEXT:
         return text
     spelling = _SPELLINGS.get(kind, _DECIMAL_NUMBER)
+    if microseconds and kind == SHOP_TIME:
+        spelling = _PRECISE_TIMESTAMP
     digits = F.substring_index(text, ".", 1) if kind in (INT, LONG) else text
     return F.when(text.rlike(rf"\A{spelling}\z"), digits.try_cast(kind))
 

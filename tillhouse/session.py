@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs a later stage its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A build or a micro-batch has more than the default 100 generated classes to reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

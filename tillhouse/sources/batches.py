@@ -14,9 +14,12 @@ from tillhouse.storage.tables import spread
 BATCH_PATTERN = "sales_batch_*.csv"
 
 
-def read_batches(spark: SparkSession, folder: str, pattern: str = BATCH_PATTERN) -> DataFrame:
-    """The entries of the batch files in a folder."""
-    return batch_entries(read_records(InputFolder(spark, folder, pattern), BATCH_HEADERS))
+def read_batches(
+    spark: SparkSession, folder: str, pattern: str = BATCH_PATTERN, microseconds: bool = False
+) -> DataFrame:
+    """The entries of the batch files in a folder. ``microseconds`` admits split seconds."""
+    records = read_records(InputFolder(spark, folder, pattern), BATCH_HEADERS)
+    return batch_entries(records, microseconds)
 
 
 def received_batches(files: DataFrame) -> DataFrame:

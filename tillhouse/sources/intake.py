@@ -33,11 +33,16 @@ ENTRY = table(REJECT, SALE, declared_count=LONG)
 Parser = Callable[[Column, StructField], Column]
 
 
+def parse_cell(text: Column, column: StructField, microseconds: bool = False) -> Column:
+    """The usual :data:`Parser`, for cells that hold text."""
+    return parse_text(text, column.dataType, microseconds)
+
+
 def to_entries(
     records: DataFrame,
     source: str,
     cells: Mapping[str, Column],
-    parse: Parser = lambda text, column: parse_text(text, column.dataType),
+    parse: Parser = parse_cell,
 ) -> DataFrame:
     """Type the ``cells`` of each sale column, and refuse the records that have unreadable ones.
 
@@ -94,13 +99,15 @@ class Intake:
     def files(self) -> DataFrame:
         """Per file, its number of records by outcome, and the ``problem`` that had it skipped."""
         is_record, reason = F.col("position") > 0, F.col("reason")
-        return self.entries.groupBy("source", "file_name").agg(
+        file = ["source", "file_name"]
+        counts = self.entries.groupBy(file).agg(
             F.count_if(is_record).alias("records"),
             *(F.count_if(reason == fault).alias(fault) for fault in RECORD_FAULTS),
             F.count_if(is_record & reason.isNull()).alias("accepted"),
             F.max("declared_count").alias("declared_count"),
-            F.max(F.when(~is_record, reason)).alias("problem"),
         )
+        skipped = self.rejected().where(~is_record).select(*file, reason.alias("problem"))
+        return counts.join(skipped, file, "left")
 
     def totals(self) -> dict[str, dict[str, int]]:
         """Per source, the numbers of files, skipped files, and accepted and rejected records."""
