@@ -16,7 +16,7 @@ from tillhouse.schemas import DIMENSIONS, SALE
 from tillhouse.session import setting
 from tillhouse.sources import feed
 from tillhouse.sources.batches import ingest_batches
-from tillhouse.sources.delimited import read_records
+from tillhouse.sources.delimited import MAX_RECORD_LINES, read_records
 from tillhouse.sources.dimensions import dimension_files, ingest_dimensions
 from tillhouse.sources.files import InputFolder, save_files
 from tillhouse.sources.headers import BATCH_HEADERS
@@ -43,12 +43,18 @@ def test_any_file_size_gives_the_records_that_were_written(spark, tmp_path, whol
     assert {record.width for record in found} == {2}
 
 
-def test_a_stray_quote_costs_no_other_record(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('a,b\n5" nail,1\n"open,2\nfine,3\n')
-    for whole_file_bytes in (1, 2**20):
-        records = read_records(InputFolder(spark, str(tmp_path)), BATCH_HEADERS, whole_file_bytes)
-        firsts = records.select(F.col("cells")[0])
-        assert_same_rows(firsts, [("a",), ('5" nail',), ('"open',), ("fine",)])
+@pytest.mark.parametrize("whole_file_bytes", [1, 2**20])
+def test_stray_quotes_cost_no_other_record(spark, tmp_path, whole_file_bytes):
+    firsts = ["a", '5" nail', 'nail 5"', "fine", 'nail 6"', '"open', "fine"]
+    (tmp_path / "a.csv").write_text("".join(f"{first},b\n" for first in firsts))
+    records = read_records(InputFolder(spark, str(tmp_path)), BATCH_HEADERS, whole_file_bytes)
+    assert_same_rows(records.select("position", F.col("cells")[0]), enumerate(firsts))
+
+
+def test_quotes_far_apart_do_not_make_one_giant_record(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a\n"open\n' + "fine\n" * MAX_RECORD_LINES + 'nail 5"\n')
+    records = read_records(InputFolder(spark, str(tmp_path)), BATCH_HEADERS, whole_file_bytes=1)
+    assert records.where("text = 'fine'").count() == MAX_RECORD_LINES
 
 
 def test_batches_are_aligned_by_name_and_accounted_for(spark, tmp_path):

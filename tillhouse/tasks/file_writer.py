@@ -7,6 +7,7 @@ from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
@@ -18,20 +19,20 @@ def stored_name(name: str) -> str:
 
 
 def write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each run of rows that share a ``file_name`` as one file; yield the number of files.
+    """Write each run of ``(file_name, body)`` rows of one name as a file; yield their number.
 
     A file is written under a hidden name and then moved into place, so a lost or repeated task
     never leaves half a file for a reader.
     """
     uri = quote(re.sub(r"^s3a:", "s3:", folder_uri), safe=":/@")
     file_system, folder = FileSystem.from_uri(uri)
-    rows = (row for batch in batches for row in batch.to_pylist())
+    rows = (row for batch in batches for row in zip(*map(np.asarray, batch.columns)))
     written = 0
-    for name, pieces in groupby(rows, itemgetter("file_name")):
+    for name, pieces in groupby(rows, itemgetter(0)):
         draft = f"{folder}/_{uuid.uuid4().hex}"
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            for piece in pieces:
-                stream.write(piece["body"])
+        with file_system.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
+            for _, body in pieces:
+                stream.write(body)
         file_system.move(draft, f"{folder}/{stored_name(name)}")
         written += 1
     yield pa.record_batch({"files": [written]})
