@@ -139,7 +139,7 @@ def export_bi(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query over a folder of raw Parquet tables."""
+    """Run a named query over a folder of raw Parquet tables or over a processed folder."""
     _deliver(named_queries()[args.name](spark, args.data_dir), args.output)
 
 

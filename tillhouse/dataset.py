@@ -1,12 +1,13 @@
-"""A folder of raw Parquet tables, and the sales that are derived from it."""
+"""The folder of tables that a named query reads, and the sales that are derived from it."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.dedup import first_copies
-from tillhouse.operators.fact import priced_sales, with_costs
+from tillhouse.operators.fact import COST_COLUMNS, priced_sales, with_costs
 from tillhouse.operators.star import Star, labelled
 from tillhouse.schemas import DIMENSIONS, FACT, RAW_TABLES
 from tillhouse.storage.folders import work_folder
@@ -15,13 +16,19 @@ from tillhouse.storage.processed import ProcessedFolder
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables of :data:`tillhouse.schemas.RAW_TABLES`, each at ``<folder>/<name>.parquet``."""
+    """The tables of :data:`tillhouse.schemas.RAW_TABLES`, each at ``<folder>/<name>.parquet``.
+
+    A processed folder will do for whatever needs only sales and dimensions. Its stored fact then
+    saves deduplicating the raw lines again.
+    """
 
     spark: SparkSession
     folder: str
 
     def table(self, name: str) -> DataFrame:
         """A raw table with its declared schema."""
+        if self._stored and name in DIMENSIONS:
+            return self._stored.read(name)
         return self.spark.read.schema(RAW_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def dimensions(self) -> dict[str, DataFrame]:
@@ -30,10 +37,14 @@ class Dataset:
 
     def sales(self) -> DataFrame:
         """Each sound transaction once, dated and priced, for reports that need no costs."""
+        if self._stored:
+            return self._stored.read("fact_sales").drop(*COST_COLUMNS)
         return priced_sales(first_copies(self.table("sales_batches")))
 
     def fact(self) -> DataFrame:
         """The sales fact."""
+        if self._stored:
+            return self._stored.read("fact_sales")
         return with_costs(self.sales(), self.table("dim_products")).select(FACT.names)
 
     def labelled(self) -> DataFrame:
@@ -53,3 +64,8 @@ class Dataset:
         processed = self.empty_processed_folder()
         processed.write_all(self.star())
         return processed
+
+    @cached_property
+    def _stored(self) -> ProcessedFolder | None:
+        processed = ProcessedFolder(self.spark, self.folder)
+        return processed if processed.has("fact_sales") else None

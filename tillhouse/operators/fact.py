@@ -7,6 +7,9 @@ from tillhouse.functions.dates import weekday_name
 from tillhouse.functions.money import line_revenue, net_unit_price
 from tillhouse.schemas import FACT, MONEY
 
+# The columns of the fact that come from the product dimension.
+COST_COLUMNS = ("category", "cost_price", "total_cost", "gross_profit")
+
 
 def is_sound() -> Column:
     """Whether a line is a sale and not a return or a void one. A null amount is unsound."""
@@ -40,7 +43,7 @@ def with_costs(sales: DataFrame, products: DataFrame) -> DataFrame:
     total_cost = (F.col("quantity") * F.col("cost_price")).cast(MONEY)
     profit = (F.col("calculated_total") - total_cost).cast(MONEY)
     costed = (
-        sales.drop("category", "cost_price")
+        sales.drop(*COST_COLUMNS)
         .join(costs, "product_id", "left")
         .withColumns({"total_cost": total_cost, "gross_profit": profit})
     )

@@ -10,6 +10,7 @@ from tillhouse.operators.fact import is_sound
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.schemas import SALE
 from tillhouse.sources.intake import precedence
+from tillhouse.storage.tables import materialize
 
 LATE_AFTER_DAYS = 7
 
@@ -60,9 +61,9 @@ def delivery_delays(sales: DataFrame) -> DataFrame:
 
 def overlap_between_sources(accepted: DataFrame) -> DataFrame:
     """How many records each source loses to which other, and how many of them equal the winner."""
-    records = accepted.select(
-        "transaction_id", "source", "file_name", "position", F.struct(SALE.names).alias("sale")
-    )
+    repeated = accepted.groupBy("transaction_id").count().where(F.col("count") > 1)
+    contested = join_null_safe(accepted, repeated, ["transaction_id"], "left_semi")
+    records = materialize(contested, "contested-records").withColumn("sale", F.struct(SALE.names))
     winners = first_per_key(records, "transaction_id", precedence()).select(
         "transaction_id", F.col("source").alias("winner_source"), F.col("sale").alias("winner")
     )
