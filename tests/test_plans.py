@@ -145,3 +145,11 @@ def test_a_night_on_the_command_line(spark, raw, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/stream/records").count() == 2
     assert main(["query", "dim_date", odd_dir, "--output", f"{tmp_path}/days"]) == 0
     assert spark.read.parquet(f"{tmp_path}/days").count() == 1096
+
+
+def test_an_unreachable_feed_falls_back_on_the_command_line(spark, raw, tmp_path):
+    calls = [{"call_id": 1, "url": "made up, no address", "fallback_file": "feed.json"}]
+    made_up.frame(spark, "api_calls", calls).write.parquet(f"{tmp_path}/calls")
+    assert main(["fetch-feed", f"{tmp_path}/calls", raw.api, str(tmp_path)]) == 0
+    sales = spark.read.parquet(f"{tmp_path}/feed_sales")
+    assert_same_rows(sales.groupBy("origin").count(), [("fallback", 3)])

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from tests.support import made_up
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import batch_text, line
+from tillhouse.dataset import Dataset
 from tillhouse.schemas import DIMENSIONS, SALE
 from tillhouse.session import setting
 from tillhouse.sources import feed
 from tillhouse.sources.batches import ingest_batches
-from tillhouse.sources.delimited import MAX_RECORD_LINES, read_records
+from tillhouse.sources.delimited import MAX_RECORD_LINES, read_records, received_records
 from tillhouse.sources.dimensions import dimension_files, ingest_dimensions
 from tillhouse.sources.files import InputFolder, save_files
-from tillhouse.sources.headers import BATCH_HEADERS
+from tillhouse.sources.headers import BATCH_HEADERS, UPLOAD_HEADERS
 from tillhouse.sources.intake import Intake
-from tillhouse.sources.uploads import read_uploads
+from tillhouse.sources.uploads import latest_versions, read_uploads
 from tillhouse.tasks import feed_client, xlsx
 
 UPLOAD_HEADER = ["id", "Order_ID", "date", "store", "cust_id", "sku", " Quantity ", "price"]
@@ -43,6 +44,15 @@ def test_any_file_size_gives_the_records_that_were_written(spark, tmp_path, whol
     assert {record.width for record in found} == {2}
 
 
+def test_large_received_bodies_give_the_same_records_as_small_ones(spark, odd_dir):
+    uploads = latest_versions(Dataset(spark, odd_dir).table("upload_files"), ".csv")
+    sizes = [size for (size,) in uploads.select(F.octet_length("body")).collect()]
+    assert min(sizes) < 1500 < max(sizes)
+    assert_same_rows(
+        received_records(uploads, UPLOAD_HEADERS, 1500), received_records(uploads, UPLOAD_HEADERS)
+    )
+
+
 @pytest.mark.parametrize("whole_file_bytes", [1, 2**20])
 def test_stray_quotes_cost_no_other_record(spark, tmp_path, whole_file_bytes):
     firsts = ["a", '5" nail', 'nail 5"', "fine", 'nail 6"', '"open', "fine"]

@@ -65,6 +65,18 @@ def test_each_transaction_is_passed_on_once(spark, odd_dir, job_of):
     assert_same_rows(job.read(), first_copies(lines))
 
 
+def test_a_running_stream_remembers_its_earlier_batches(spark, job_of):
+    job = job_of(FirstCopies)
+    stream = job.start(every="100 milliseconds")
+    try:
+        for count in (1, 1, 3):
+            deliver(made_up.lines(spark, *[{"quantity": count}] * count).coalesce(1), job)
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_same_rows(job.read().select("line_no", "quantity"), [(0, 1), (1, 3), (2, 3)])
+
+
 def test_summaries_equal_a_rebuild(spark, odd_dir, job_of, tmp_path):
     data = Dataset(spark, odd_dir)
     lines, job = data.table("sales_batches"), job_of(SummaryRefresh, data.table("dim_products"))

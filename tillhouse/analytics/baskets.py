@@ -89,6 +89,7 @@ def _basket_counts(sales: DataFrame, max_plain_basket: int) -> DataFrame:
 
 
 def _plain_counts(items: DataFrame) -> DataFrame:
+    """The counts of baskets whose size has been checked, each of which makes one short array."""
     products = F.sort_array(F.collect_set("product_id"))
     # The null in front counts the basket itself, and is paired with nothing else.
     baskets = items.groupBy(*BASKET).agg(F.array_prepend(products, F.lit(None)).alias("products"))

@@ -7,13 +7,13 @@ from tillhouse.operators.dedup import first_copies
 from tillhouse.operators.fact import is_sound
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.schemas import LONG, SALE, TEXT, table
-from tillhouse.sources.delimited import records_of_bodies
+from tillhouse.sources.delimited import received_records
 from tillhouse.sources.headers import UPLOAD_HEADERS
 from tillhouse.sources.intake import ENTRY, Intake
 from tillhouse.sources.tabular import upload_entries
 from tillhouse.sources.uploads import CSV_SUFFIX, latest_versions
 from tillhouse.storage.increments import BatchLog, ChangeLog
-from tillhouse.storage.tables import materialize, spread
+from tillhouse.storage.tables import materialize
 
 VERSION = table(file_name=TEXT, upload_id=LONG)
 UPLOADED_SALE = table(SALE, VERSION)
@@ -45,7 +45,7 @@ class UploadedSales:
         The versions are noted last, so an instalment that stopped half way is simply done again.
         """
         instalment = self.versions.finished_batches()
-        records = records_of_bodies(spread(self._newer(uploads, instalment)), UPLOAD_HEADERS)
+        records = received_records(self._newer(uploads, instalment), UPLOAD_HEADERS)
         entries = self.entries.write(upload_entries(records, keep=["upload_id"]), instalment)
         arrived = entries.where(F.col("position") == 0).select(VERSION.names)
         if not arrived.isEmpty():

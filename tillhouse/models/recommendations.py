@@ -11,7 +11,7 @@ from functools import partial
 from math import ceil
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import customer_sales
@@ -41,10 +41,9 @@ def recommend(
     bought = look_up(earlier, products, how="left_semi").select("customer_id", "product_id")
     bought = materialize(bought.distinct(), "purchases")
 
-    shelves = max(1, ceil(products.count() / products_per_shelf))
-    shelf = F.pmod(F.xxhash64("product_id"), F.lit(shelves))
+    shelves = _shelves_needed(products, products_per_shelf)
     number = F.row_number().over(Window.partitionBy("shelf").orderBy("product_id")) - 1
-    stock = bought.groupBy("product_id").agg(F.count("*").alias("buyers"), shelf.alias("shelf"))
+    stock = bought.groupBy("product_id").agg(F.count("*").alias("buyers"), _shelf(shelves))
     stock = materialize(stock.withColumn("product", number), "stock")
 
     candidates = stack(
@@ -56,6 +55,21 @@ def recommend(
     ).where(F.col("position") <= count)
 
 
+def _shelf(shelves: int) -> Column:
+    return F.pmod(F.xxhash64("product_id"), F.lit(shelves)).alias("shelf")
+
+
+def _shelves_needed(products: DataFrame, capacity: int) -> int:
+    """A number of shelves for which counting shows that none holds more than ``capacity``."""
+    shelves = 1
+    while True:
+        sizes = products.groupBy(_shelf(shelves)).agg(F.count_distinct("product_id").alias("size"))
+        fullest = sizes.agg(F.max("size")).first()[0] or 0
+        if fullest <= capacity:
+            return shelves
+        shelves = ceil(shelves * fullest / capacity)
+
+
 def _best_of_shelf(bought: DataFrame, shelf: DataFrame, count: int) -> DataFrame:
     """Score every product of a shelf for every customer, and keep each customer's best."""
     buyers = np.array([buyers for _, buyers in sorted(shelf.select("product", "buyers").collect())])
@@ -64,9 +78,9 @@ def _best_of_shelf(bought: DataFrame, shelf: DataFrame, count: int) -> DataFrame
     histories = bought.join(shelf, "product_id", "left").groupBy("customer_id")
     histories = materialize(histories.agg(F.collect_list("product").alias("bought")), "histories")
 
-    share = bought.sparkSession.sparkContext.broadcast
-    factors = share(_product_factors(histories, len(buyers)))
-    prior = share(POPULARITY_WEIGHT * buyers / buyers.max())
+    context = bought.sparkSession.sparkContext
+    factors = context.broadcast(_product_factors(histories, len(buyers)))
+    prior = context.broadcast(POPULARITY_WEIGHT * buyers / buyers.max())
     best = spread(histories).mapInArrow(
         partial(tastes.best_products, factors, prior, count),
         "customer_id string, product long, score double",

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import SALE
-from tillhouse.sources.delimited import read_records, records_of_bodies
+from tillhouse.sources.delimited import read_records, received_records
 from tillhouse.sources.files import InputFolder
 from tillhouse.sources.headers import BATCH_HEADERS
 from tillhouse.sources.intake import take_in
 from tillhouse.sources.tabular import batch_entries
-from tillhouse.storage.tables import spread
 
 BATCH_PATTERN = "sales_batch_*.csv"
 
@@ -27,7 +26,7 @@ def received_batches(files: DataFrame) -> DataFrame:
     prefix, suffix = BATCH_PATTERN.split("*")
     name = F.col("file_name")
     batches = files.where(name.startswith(prefix) & name.endswith(suffix))
-    return batch_entries(records_of_bodies(spread(batches), BATCH_HEADERS))
+    return batch_entries(received_records(batches, BATCH_HEADERS))
 
 
 def ingest_batches(spark: SparkSession, folder: str, report_folder: str) -> DataFrame:

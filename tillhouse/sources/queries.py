@@ -10,7 +10,7 @@ from tillhouse.operators.joins import stack
 from tillhouse.schemas import SALE
 from tillhouse.sources import audit, feed, uploads
 from tillhouse.sources.batches import received_batches
-from tillhouse.sources.delimited import records_of_bodies
+from tillhouse.sources.delimited import received_records
 from tillhouse.sources.headers import UPLOAD_HEADERS
 from tillhouse.sources.intake import Intake, take_in
 from tillhouse.sources.tabular import upload_entries, workbook_entries
@@ -84,7 +84,7 @@ def _text_entries(data: Dataset) -> DataFrame:
         [
             received_batches(data.table("batch_files")),
             feed.document_entries(spread(data.table("api_documents"))),
-            upload_entries(records_of_bodies(csv_uploads, UPLOAD_HEADERS)),
+            upload_entries(received_records(csv_uploads, UPLOAD_HEADERS)),
         ]
     )
 
