@@ -1,7 +1,8 @@
 """Folders and small notes on the shared file system."""
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,15 +12,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which every executor reaches and which outlives them.
 
-    It is the one that the session names. Only a session on a single machine may do without,
-    and is then given a temporary folder.
+    It is the one that the session names, or else a folder in the session's warehouse.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tillhouse-")
+    folder = (
+        spark.conf.get(CHECKPOINT_SETTING, None)
+        or context.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/tillhouse-work"
+    )
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return qualified(spark, folder)
@@ -39,6 +39,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`work_folder` that is made for a ``with`` block and removed after it."""
+    path = work_folder(spark, purpose)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with the scheme of its file system."""
     file_system, location = _locate(spark, path)
