@@ -48,6 +48,7 @@ _FURNITURE_WORDS = _names(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKED_SECTION = re.compile(r"<!\[")
+_CUT_OFF_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
 
 @dataclass(eq=False)
@@ -226,7 +227,8 @@ class _Reader(HTMLParser):
             self._link_chars += len(data) + 1 if self._open_tags["a"] else 0
 
     def close(self) -> None:
-        super().close()
+        if not _CUT_OFF_MARKUP.match(self.rawdata):
+            super().close()
         while self._open:
             self._end_innermost()
         self._end_element()
