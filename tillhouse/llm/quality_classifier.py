@@ -36,14 +36,14 @@ _N_FEATURES = len(_BYTE_KINDS) + 1 + _WORD_BUCKETS + len(_REPEAT_LENGTHS) + 2
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the network and the settings of AdamW."""
+    """The size of the network and the settings of Adam, with a ridge ``penalty`` on all weights."""
 
     hidden: int = 32
     attention: int = 16
     steps: int = 1200
     batch_documents: int = 64
     learning_rate: float = 0.01
-    weight_decay: float = 0.05
+    penalty: float = 2e-4
     seed: int = 0
 
 
@@ -90,10 +90,11 @@ def fit(examples: pa.Table, label: str = "quality", training: Training = Trainin
         slopes = gradient(network, features, offsets, labels[batch], weights[batch] / len(batch))
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
         for part, slope, mean, square in zip(network, slopes, means, squares):
+            slope += training.penalty * part
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-            part -= rate * (move + training.weight_decay * part)
+            part -= rate * move
     return network
 
 

@@ -88,14 +88,9 @@ def fit(examples: pa.Table, categories: Sequence[str], training: Training = Trai
     for category in categories:
         labels = examples[category].to_numpy() > 0
         chain[category] = _fit_link(bags, earlier, labels, weights, training)
-        if len(chain) == len(categories):
-            break
-        out_of_fold = np.zeros(len(texts))
-        for fold in range(training.folds):
-            unseen = fold_of == fold
-            link = _fit_link(bags, earlier, labels, weights * ~unseen, training)
-            out_of_fold[unseen] = _predict(link, bags, earlier)[unseen]
-        earlier = np.column_stack([earlier, out_of_fold])
+        if len(chain) < len(categories):
+            guesses = _out_of_fold(bags, earlier, labels, weights, fold_of, training)
+            earlier = np.column_stack([earlier, guesses])
     return chain
 
 
@@ -167,6 +162,23 @@ def _predict(link: Link, bags: Sequence[_Bags], earlier: np.ndarray) -> np.ndarr
     return sigmoid(_inputs(bags, link.buckets, earlier) @ link.weights)
 
 
+def _out_of_fold(
+    bags: Sequence[_Bags],
+    earlier: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    fold_of: np.ndarray,
+    training: Training,
+) -> np.ndarray:
+    """Each example's probability by a model that was fitted without the example's fold."""
+    guesses = np.zeros(len(labels))
+    for fold in range(training.folds):
+        unseen = fold_of == fold
+        link = _fit_link(bags, earlier, labels, weights * ~unseen, training)
+        guesses[unseen] = _predict(link, bags, earlier)[unseen]
+    return guesses
+
+
 def _fit_link(
     bags: Sequence[_Bags],
     earlier: np.ndarray,
