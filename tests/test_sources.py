@@ -17,7 +17,7 @@ from tillhouse.schemas import DIMENSIONS, SALE
 from tillhouse.session import setting
 from tillhouse.sources import feed
 from tillhouse.sources.batches import ingest_batches
-from tillhouse.sources.delimited import MAX_RECORD_LINES, read_records, received_records
+from tillhouse.sources.delimited import read_records, received_records
 from tillhouse.sources.dimensions import dimension_files, ingest_dimensions
 from tillhouse.sources.files import InputFolder, save_files
 from tillhouse.sources.headers import BATCH_HEADERS, UPLOAD_HEADERS
@@ -61,10 +61,33 @@ def test_stray_quotes_cost_no_other_record(spark, tmp_path, whole_file_bytes):
     assert_same_rows(records.select("position", F.col("cells")[0]), enumerate(firsts))
 
 
-def test_quotes_far_apart_do_not_make_one_giant_record(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('a\n"open\n' + "fine\n" * MAX_RECORD_LINES + 'nail 5"\n')
-    records = read_records(InputFolder(spark, str(tmp_path)), BATCH_HEADERS, whole_file_bytes=1)
-    assert records.where("text = 'fine'").count() == MAX_RECORD_LINES
+@pytest.mark.parametrize("block_bytes", [97, 1500, 2**20])
+def test_damaged_files_give_the_same_records_at_every_size(spark, tmp_path, block_bytes):
+    draw = Random(block_bytes)
+    pieces = ['"', '""', ",", ",", "\n", "\n", "\r\n", "word", 'nail 5"', ',"two\nlines",']
+    bodies = ["\n\r\n", '\n\ufeff\ra,"b"\n"', 'a\nnail 5"\n' + '"two\nlines",x\n' * 100]
+    for _ in range(25):
+        filler = ["plain,line\n"] * draw.choice((0, 5, 100))
+        bodies.append("".join(draw.choices(pieces + filler, k=draw.randint(1, 100))))
+    for number, body in enumerate(bodies):
+        (tmp_path / str(number)).write_bytes(body.encode())
+
+    folder = InputFolder(spark, str(tmp_path))
+    whole = read_records(folder, BATCH_HEADERS).collect()
+    with setting(spark, "spark.sql.files.maxPartitionBytes", block_bytes):
+        assert_same_rows(read_records(folder, BATCH_HEADERS, whole_file_bytes=1), whole)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1, 2**24])
+def test_a_field_of_very_many_lines_is_one_record(spark, tmp_path, whole_file_bytes):
+    field = "fine\n" * 120_000
+    (tmp_path / "a.csv").write_text(f'a,b\n"{field}",1\nlast,2\n')
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 50_000):
+        records = read_records(InputFolder(spark, str(tmp_path)), BATCH_HEADERS, whole_file_bytes)
+        assert_same_rows(
+            records.select("position", "cells"),
+            [(0, ["a", "b"]), (1, [field, "1"]), (120_002, ["last", "2"])],
+        )
 
 
 def test_batches_are_aligned_by_name_and_accounted_for(spark, tmp_path):
@@ -100,6 +123,36 @@ def test_json_numbers_keep_their_digits(spark, tmp_path):
     assert_same_rows(found, [("1.50", 1, 'no. "7')])
 
 
+SALE_TEXT = '{"transaction_id": "{T1"}'
+DOCUMENT = f'{{"data": [{SALE_TEXT}]}}'
+NOT_ONE_OBJECT = [
+    json.dumps(DOCUMENT),
+    f"[{DOCUMENT}]",
+    DOCUMENT[:-1],
+    *(DOCUMENT + rest for rest in (" text", "]", ', "more"]', '],"x":[1', f",{DOCUMENT}", DOCUMENT)),
+]
+
+
+def test_only_real_json_objects_are_documents_and_sales(spark):
+    posing = [json.dumps(SALE_TEXT), '"{oops"', '"\\u007b}"', f"[{SALE_TEXT}]", "1", "null"]
+    mixed = f'\n {{"data": [{", ".join([*posing, SALE_TEXT])}]}}\n'
+    bodies = [*NOT_ONE_OBJECT, mixed, json.dumps({"data": f"[{SALE_TEXT}]"})]
+    documents = spark.createDataFrame([(it, it) for it in bodies], "file_name string, body string")
+    intake = Intake(feed.document_entries(documents))
+    assert_same_rows(intake.accepted().select("file_name", "transaction_id"), [(mixed, "{T1")])
+    assert_same_rows(
+        intake.rejected().select("file_name", "reason"), [(it, "unreadable") for it in NOT_ONE_OBJECT]
+    )
+
+
+def test_a_call_whose_body_is_not_one_object_falls_back(spark, tmp_path):
+    answered = {"url": "u", "http_status": 200, "wait_ms": 1, "fallback_file": "saved"}
+    calls = [answered | {"call_id": at, "body": body} for at, body in enumerate(NOT_ONE_OBJECT)]
+    saved = made_up.frame(spark, "api_documents", [{"file_name": "saved", "body": DOCUMENT}])
+    outcomes = feed.collect_answers(made_up.frame(spark, "api_calls", calls), saved, str(tmp_path))
+    assert_same_rows(outcomes.select("origin", "accepted"), [("fallback", 1)] * len(calls))
+
+
 def test_unusable_uploads_are_reported_and_the_rest_load(spark, tmp_path):
     sale = ["x", "007", "2024-01-05", "S1", "C1", "P1", 3, 150]
     (tmp_path / "good.csv").write_text(made_up.csv_text([UPLOAD_HEADER, sale]))

@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum
 from tillhouse.functions.parsing import parse_text
+from tillhouse.operators.joins import stack
 from tillhouse.schemas import FEED_ANSWER, LONG, SALE, TEXT, table
 from tillhouse.sources.files import InputFolder
 from tillhouse.sources.intake import ENTRY, Intake, take_in, to_entries
-from tillhouse.storage.tables import materialize, run_together, spread, write_parquet
+from tillhouse.storage.tables import materialize, read_parquet, run_together, spread, write_parquet
 from tillhouse.tasks import feed_client
 
 TIMEOUT_SECONDS = 10
 
+_PLACE = table(call_id=LONG, origin=TEXT, position=LONG)
+FEED_SALE = table(_PLACE, SALE)
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _UP_TO_A_NUMBER = rf'\G((?:[^"\d-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?!\s*:)'
+_OBJECT_START = r"\A[ \t\r\n]*+\{"
+_STRING_POSING_AS_OBJECT = r'([\[,]\s*+")(?=\{|\\u007[bB])'
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,8 +49,10 @@ def document_entries(documents: DataFrame, keep: Sequence[str] = ()) -> DataFram
     # A null in front of the sales becomes the document's own entry.
     items = F.concat(F.array(F.lit(None)), F.coalesce(envelope["data"], F.array()))
     records = (
-        documents.select("file_name", *keep, _frame(F.col("body")).alias("frame"))
-        .withColumn("envelope", _envelope(F.col("frame")))
+        documents.select("file_name", *keep, F.col("body").cast("string").alias("body"))
+        .withColumn("seal", F.md5("body"))
+        .withColumn("values", _sealed_values(F.col("body"), F.col("seal")))
+        .withColumn("envelope", _envelope(F.col("values"), F.col("seal")))
         .select(
             "file_name",
             *keep,
@@ -65,22 +73,24 @@ def document_entries(documents: DataFrame, keep: Sequence[str] = ()) -> DataFram
     return to_entries(records, "api", cells).select(*ENTRY.names, *keep)
 
 
-def _frame(body: Column) -> Column:
-    """Check a body's syntax, with its numbers turned into strings.
+def _sealed_values(body: Column, seal: Column) -> Column:
+    """The JSON texts in ``[body, seal]``, if the body starts as an object and the syntax holds.
 
-    Spark would pass bare numbers through a double, which changes their digits and spelling. It
-    also overlooks whatever follows the first value, hence the marker behind the body.
+    Spark overlooks whatever follows the first value, hence the seal, which no body can forge. It
+    would also pass bare numbers through a double, so they are turned into strings. And it hands
+    over a string without its quotes, so one that would look like an object gets a leading space.
     """
-    text = F.regexp_replace(body.cast("string"), _UP_TO_A_NUMBER, '$1"$2"')
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"reached_end":true}'))
-    return F.from_json(framed, "values array<string>, reached_end boolean", _STRICT_JSON)
+    text = F.regexp_replace(body, _UP_TO_A_NUMBER, '$1"$2"')
+    may_pose = body.contains('"{') | body.contains(r'"\u007')
+    text = F.when(may_pose, F.regexp_replace(text, _STRING_POSING_AS_OBJECT, "$1 ")).otherwise(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    return F.when(body.rlike(_OBJECT_START), F.from_json(sealed, "array<string>", _STRICT_JSON))
 
 
-def _envelope(frame: Column) -> Column:
+def _envelope(values: Column, seal: Column) -> Column:
     """A document's ``count`` and the JSON text of each element of ``data``; null if unreadable."""
-    value = F.get(frame["values"], 0)
-    one_object = frame["reached_end"] & (F.size(frame["values"]) == 1) & value.startswith("{")
-    return F.when(one_object, F.from_json(value, "count string, data array<string>"))
+    fields = F.from_json(F.get(values, 0), "count string, data array<string>")
+    return F.when(F.get(values, 1) == seal, fields)
 
 
 def request_feeds(
@@ -102,8 +112,8 @@ def collect_answers(
 
     A call is ``live`` if a complete JSON object came in time under status 200, even one without
     sales. Otherwise its ``origin`` is ``fallback`` if ``documents`` has its ``fallback_file``,
-    else ``none``. Returns a summary per call. However many calls share a document, it is parsed
-    and summed up once.
+    else ``none``. Unreadable records go to ``feed_rejects``. Returns a summary per call. However
+    many calls share a document, it is parsed and summed up once.
     """
     in_time = (F.col("http_status") == 200) & (F.col("wait_ms") <= timeout * 1000)
     answers = calls.where(in_time).select("call_id", F.col("url").alias("file_name"), "body")
@@ -122,18 +132,25 @@ def collect_answers(
         live.where(F.col("position") == 0), "call_id", "left_anti"
     )
 
-    def sales(entries: DataFrame, origin: str) -> DataFrame:
-        accepted = Intake(entries).accepted()
-        return accepted.select("call_id", F.lit(origin).alias("origin"), "position", *SALE.names)
-
-    substitutes = sales(failed.join(saved, "fallback_file"), "fallback")
-    write_parquet(sales(live, "live").unionByName(substitutes), f"{folder}/feed_sales")
+    substitutes = failed.join(saved, "fallback_file").withColumn("origin", F.lit("fallback"))
+    records = stack([live.withColumn("origin", F.lit("live")), substitutes]).where("position > 0")
+    outputs = {
+        "feed_sales": records.where(F.col("reason").isNull()).select(FEED_SALE.names),
+        "feed_rejects": records.dropna(subset="reason").select(*_PLACE.names, "reason", "detail"),
+    }
+    writes = [partial(write_parquet, rows, f"{folder}/{name}") for name, rows in outputs.items()]
+    run_together(calls.sparkSession, writes)
 
     substituted = failed.join(_outcome(saved, "fallback_file", "fallback"), "fallback_file", "left")
     substituted = substituted.fillna({"origin": "none", "accepted": 0, "rejected": 0})
     return _outcome(live, "call_id", "live").unionByName(substituted.drop("fallback_file"))
 
 
+def collected_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales that :func:`collect_answers` wrote to a folder."""
+    return read_parquet(spark, f"{folder}/feed_sales", FEED_SALE)
+
+
 def _outcome(entries: DataFrame, key: str, origin: str) -> DataFrame:
     is_record = F.col("position") > 0
     accepted = is_record & F.col("reason").isNull()

@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 
 MONTH_PARTITIONS = ("year", "month")
 BYTES_PER_TASK = 64 * 2**20
+NAMES_PER_TASK = 5000
 
 # RFC 4180, with padding kept. A null is an empty field and empty text is a pair of quotes.
 _CSV_FORMAT = {
@@ -103,6 +104,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def known_bytes(rows: DataFrame) -> int:
+    """As :func:`estimated_bytes`, but 0 where Spark has no idea and so assumes exabytes."""
+    size = estimated_bytes(rows)
+    return size if size < 2**56 else 0
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out a table that is too small to keep all cores busy, before costly work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -117,11 +124,16 @@ def tasks_for(files: DataFrame) -> int:
 
 
 def listed_files(scan: DataFrame) -> DataFrame:
-    """``scan.inputFiles()`` as a table of ``uri``, without fetching each name into Python."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, text).toDF(), spark).toDF("uri")
+    """Spark's listing of a scan as a table of ``uri``.
+
+    The names are dealt out to tasks in slices. They enter neither Python nor the query plan.
+    """
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = java.scala.jdk.javaapi.CollectionConverters.asJava(uris)
+    slices = spark._jsc.parallelize(listing, listing.size() // NAMES_PER_TASK + 1).rdd()
+    text = java.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(slices, text).toDF(), spark).toDF("uri")
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
