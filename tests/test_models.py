@@ -2,9 +2,11 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.support import made_up
@@ -17,6 +19,7 @@ from tillhouse.models.demand import discount_response, forecast_revenue
 from tillhouse.models.recommendations import recommend
 from tillhouse.models.returning import return_scores
 from tillhouse.models.segments import customer_segments
+from tillhouse.tasks import tastes
 
 JULY = date(2025, 7, 1)
 
@@ -68,9 +71,8 @@ def test_baseline_settles_where_stores_barely_overlap(spark):
     assert_margins_match(as_pandas(store_month_baseline(made_up.sales(spark, *lines), stores)))
 
 
-@pytest.mark.parametrize("max_single_points", [0, 10**6])
-def test_segments_are_tight_and_ordered(spark, sample_dir, max_single_points):
-    customers = customer_segments(Dataset(spark, sample_dir).sales(), 5, max_single_points)
+def test_segments_are_tight_and_ordered(spark, sample_dir):
+    customers = customer_segments(Dataset(spark, sample_dir).sales())
     _, scored = run_sql(sample_dir, sql_definition("analytics", "customer_rfm"))
     assert_same_rows(customers.drop("segment"), [(*row[:3], max(row[3], 0)) for row in scored])
 
@@ -201,8 +203,27 @@ def test_recommendations_beat_the_best_sellers(spark, sample_dir):
     assert hits >= 1.25 * plain_hits
 
 
-@pytest.mark.parametrize("products_per_shelf", [25, 1000])
-def test_recommendations_are_whole_on_odd_rows(spark, odd_dir, products_per_shelf):
+def test_recommendations_are_whole_on_odd_rows_and_alike_for_any_shelf_size(spark, odd_dir):
     data = Dataset(spark, odd_dir)
-    found = recommend(data.sales(), data.table("dim_products"), JULY, 10, products_per_shelf)
-    checked_lists(found, purchases(odd_dir)[0])
+    on_many, on_one = (
+        recommend(data.sales(), data.table("dim_products"), JULY, 10, size) for size in (25, 1000)
+    )
+    checked_lists(on_one, purchases(odd_dir)[0])
+    assert sorted(on_many.collect()) == sorted(on_one.collect())
+
+
+@pytest.mark.parametrize("at_once", [3, 1000])
+def test_the_best_products_are_exact_and_ties_go_to_the_first(monkeypatch, at_once):
+    monkeypatch.setattr(tastes, "PRODUCTS_AT_ONCE", at_once)
+    random = np.random.default_rng(1)
+    factors = random.integers(-1, 2, (60, 2)) * random.choice([0.0, 1.0, 9.0], (60, 1))
+    prior, wishes = random.integers(0, 2, 60) * 1.0, random.integers(-2, 3, (50, 2)) * 1.0
+    bought = [random.choice(60, random.integers(61), replace=False) for _ in wishes]
+    customers = pa.record_batch({"customer_id": range(50), "tastes": [*wishes], "bought": bought})
+
+    found = tastes.best_products(SimpleNamespace(value=(factors, prior)), 10, [customers])
+    expected = []
+    for customer, scores in enumerate(wishes @ factors.T + prior):
+        candidates = sorted(set(range(60)) - set(bought[customer]), key=lambda it: (-scores[it], it))
+        expected += [(customer, product, scores[product]) for product in candidates[:10]]
+    assert_same_rows([row.values() for batch in found for row in batch.to_pylist()], expected)

@@ -1,9 +1,11 @@
 """Products that a customer hasn't bought but others of the same taste have.
 
 Tastes are the leading singular vectors of the table of who bought what (Cremonesi, Koren and
-Turrin, 2010), found by subspace iteration. A pass over the customers shuffles only one sum per
-task and product, so neither a best seller nor a shared account makes a hot key, and no pairs of
-products or customers are formed.
+Turrin, 2010), found by subspace iteration. One model covers all products: its factors are a table,
+a pass is two joins with the purchases, and only a small square matrix is collected.
+
+Factors are scaled up to whole numbers. Their sums are then exact in any order, so equal products
+get equal scores and nothing depends on how the work is divided.
 """
 
 from datetime import date
@@ -17,17 +19,19 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.customers import customer_sales
 from tillhouse.functions.dates import date_literal
 from tillhouse.operators.joins import look_up, stack
-from tillhouse.storage.tables import materialize, spread
+from tillhouse.storage.tables import materialize
 from tillhouse.tasks import tastes
 
 TASTES = 32
 PASSES = 4
-# The factors of one shelf of products are broadcast, which at this size takes 64 MB. A larger
-# range is cut into several shelves, and the best products of each compete.
+# Products are scored a shelf at a time. Its factors are broadcast, which takes up to 64 MB.
 PRODUCTS_PER_SHELF = 250_000
 # Popularity adds at most this to a score. It decides where a customer's tastes say nothing.
 POPULARITY_WEIGHT = 1e-3
 
+_SCALE = 2.0**22
+_NEGLIGIBLE_STRENGTH = 1e-12
+
 
 def recommend(
     sales: DataFrame,
@@ -36,25 +40,59 @@ def recommend(
     count: int = 10,
     products_per_shelf: int = PRODUCTS_PER_SHELF,
 ) -> DataFrame:
-    """Each customer's ``count`` best listed products that only others had bought before a date."""
+    """Each customer's ``count`` best listed products that only others had bought before a date.
+
+    Equal scores are ordered by ``product_id``. The size of a shelf has no effect on the result.
+    """
     earlier = customer_sales(sales).where(F.col("sale_date") < date_literal(before))
     bought = look_up(earlier, products, how="left_semi").select("customer_id", "product_id")
     bought = materialize(bought.distinct(), "purchases")
-
-    shelves = _shelves_needed(products, products_per_shelf)
-    number = F.row_number().over(Window.partitionBy("shelf").orderBy("product_id")) - 1
-    stock = bought.groupBy("product_id").agg(F.count("*").alias("buyers"), _shelf(shelves))
-    stock = materialize(stock.withColumn("product", number), "stock")
-
-    candidates = stack(
-        _best_of_shelf(bought, stock.where(F.col("shelf") == n), count) for n in range(shelves)
-    )
+    stock = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")), "stock")
+    n_products, most_buyers = stock.agg(F.count("*"), F.max("buyers")).first()
+
+    candidates = bought.withColumn("score", F.lit(0.0))
+    if n_products:
+        # As many tastes as products would only give back what each customer has bought already.
+        width = min(TASTES, ceil(n_products / 4))
+        factors = _product_factors(bought, stock, width)
+        customers = _summed(bought, factors, "customer_id", width)
+
+        shelves = _shelves_needed(stock, products_per_shelf)
+        number = F.row_number().over(Window.partitionBy("shelf").orderBy("product_id")) - 1
+        prior = F.round(POPULARITY_WEIGHT * _SCALE**2 * F.col("buyers") / most_buyers)
+        shelved = stock.join(factors, "product_id").select("*", _shelf(shelves))
+        shelved = materialize(shelved.withColumns({"product": number, "prior": prior}), "shelves")
+        candidates = stack(
+            _best_of_shelf(bought, customers, shelved.where(F.col("shelf") == n), count, width)
+            for n in range(shelves)
+        )
     by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return candidates.select(
         "customer_id", F.row_number().over(by_score).alias("position"), "product_id", "score"
     ).where(F.col("position") <= count)
 
 
+def _product_factors(bought: DataFrame, stock: DataFrame, width: int) -> DataFrame:
+    """Each product's row of orthonormal columns that span the main ``tastes``."""
+    drawn = (F.hash("product_id", F.lit(column)) % _SCALE for column in range(width))
+    factors = stock.select("product_id", F.array(*drawn).alias("tastes"))
+    for _ in range(PASSES):
+        sums = _summed(bought, _summed(bought, factors, "customer_id", width), "product_id", width)
+        parts = sums.select("tastes").mapInArrow(tastes.inner_products, "cell long, value double")
+        cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+        strengths, axes = np.linalg.eigh(cells["value"].to_numpy().reshape(width, width))
+        real = strengths > _NEGLIGIBLE_STRENGTH * strengths[-1]
+        whitening = _SCALE * (axes[:, real] / np.sqrt(strengths[real])) @ axes[:, real].T
+        factors = sums.mapInArrow(partial(tastes.transformed, whitening), sums.schema)
+    return factors
+
+
+def _summed(bought: DataFrame, others: DataFrame, key: str, width: int) -> DataFrame:
+    """Per customer the sum of their products' ``tastes``, or per product that of its buyers'."""
+    sums = F.array(*(F.sum(F.col("tastes")[column]) for column in range(width))).alias("tastes")
+    return materialize(bought.join(others, others.columns[0]).groupBy(key).agg(sums), "tastes")
+
+
 def _shelf(shelves: int) -> Column:
     return F.pmod(F.xxhash64("product_id"), F.lit(shelves)).alias("shelf")
 
@@ -70,36 +108,18 @@ def _shelves_needed(products: DataFrame, capacity: int) -> int:
         shelves = ceil(shelves * fullest / capacity)
 
 
-def _best_of_shelf(bought: DataFrame, shelf: DataFrame, count: int) -> DataFrame:
-    """Score every product of a shelf for every customer, and keep each customer's best."""
-    buyers = np.array([buyers for _, buyers in sorted(shelf.select("product", "buyers").collect())])
-    if not buyers.size:
-        return bought.withColumn("score", F.lit(0.0)).limit(0)
-    histories = bought.join(shelf, "product_id", "left").groupBy("customer_id")
-    histories = materialize(histories.agg(F.collect_list("product").alias("bought")), "histories")
-
-    context = bought.sparkSession.sparkContext
-    factors = context.broadcast(_product_factors(histories, len(buyers)))
-    prior = context.broadcast(POPULARITY_WEIGHT * buyers / buyers.max())
-    best = spread(histories).mapInArrow(
-        partial(tastes.best_products, factors, prior, count),
+def _best_of_shelf(
+    bought: DataFrame, customers: DataFrame, shelf: DataFrame, count: int, width: int
+) -> DataFrame:
+    """Each customer's best products of one shelf."""
+    listed = shelf.select("product", "tastes", "prior").toArrow().sort_by("product")
+    factors = listed["tastes"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    shared = bought.sparkSession.sparkContext.broadcast((factors, listed["prior"].to_numpy()))
+    histories = bought.join(shelf, "product_id").groupBy("customer_id")
+    histories = histories.agg(F.collect_list("product").alias("bought"))
+    best = customers.join(histories, "customer_id", "left").mapInArrow(
+        partial(tastes.best_products, shared, count),
         "customer_id string, product long, score double",
     )
-    return best.join(shelf, "product").select("customer_id", "product_id", "score")
-
-
-def _product_factors(histories: DataFrame, product_count: int) -> np.ndarray:
-    """Orthonormal columns that span the main tastes, with a row for each product."""
-    # As many tastes as products would only give back what each customer has bought already.
-    width = min(TASTES, ceil(product_count / 4))
-    factors = np.random.default_rng(0).standard_normal((product_count, width))
-    sums = [F.sum(F.col("tastes")[column]) for column in range(width)]
-    for _ in range(PASSES):
-        shared = histories.sparkSession.sparkContext.broadcast(factors)
-        parts = histories.select("bought").mapInArrow(
-            partial(tastes.sum_tastes, shared), "product long, tastes array<double>"
-        )
-        totals = parts.groupBy("product").agg(*sums).toArrow().sort_by("product")
-        shared.unpersist()
-        factors, _ = np.linalg.qr(np.column_stack(totals.columns[1:]))
-    return factors
+    score = (F.col("score") / _SCALE**2).alias("score")
+    return best.join(shelf, "product").select("customer_id", "product_id", score)

@@ -16,15 +16,9 @@ FEATURES = tuple(f"{name}_feature" for name in VALUES)
 
 # k-means can settle on a poor split, so it is started several times and the tightest one wins.
 STARTS = 3
-# Beyond this many customers, those within a twentieth of a standard deviation of each other are
-# learned from as one weighted point, so that iterating costs the same for any number of them.
-MAX_SINGLE_POINTS = 100_000
-CELLS_PER_DEVIATION = 20
 
 
-def customer_segments(
-    sales: DataFrame, segments: int = 5, max_single_points: int = MAX_SINGLE_POINTS
-) -> DataFrame:
+def customer_segments(sales: DataFrame, segments: int = 5) -> DataFrame:
     """Each customer's ``segment``, numbered from 1 for the one that spends least.
 
     Features are the standardised logarithms of the three values. Negative spending counts as 0.
@@ -33,7 +27,7 @@ def customer_segments(
     customers = rfm_values(sales).withColumn("monetary", spent)
     logs = [F.log1p(name) for name in VALUES]
     moments = (F.struct(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in logs)
-    count, *scales = customers.agg(F.count("*"), *moments).first()
+    scales = customers.agg(*moments).first()
     if not any(deviation for _, deviation in scales):
         return customers.withColumn("segment", F.lit(1))
 
@@ -43,7 +37,8 @@ def customer_segments(
     ]
     points = customers.withColumns(dict(zip(FEATURES, standardised)))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    model = _fit(assembler.transform(_weighted(points, count > max_single_points)), segments)
+    weighted = points.groupBy(*FEATURES).agg(F.count("*").alias("weight"))
+    model = _fit(assembler.transform(weighted), segments)
 
     assigned = model.transform(assembler.transform(points))
     spending = assigned.groupBy("prediction").agg(F.avg("monetary_feature")).collect()
@@ -52,12 +47,6 @@ def customer_segments(
     return assigned.select(*customers.columns, segment.alias("segment"))
 
 
-def _weighted(points: DataFrame, in_cells: bool) -> DataFrame:
-    place = [F.floor(F.col(name) * CELLS_PER_DEVIATION) if in_cells else name for name in FEATURES]
-    centre = (F.avg(name).alias(name) for name in FEATURES)
-    return points.groupBy(F.array(*place).alias("place")).agg(F.count("*").alias("weight"), *centre)
-
-
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
     points = checkpoint(points.select("features", "weight"))
     starts = (

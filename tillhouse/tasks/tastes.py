@@ -1,7 +1,4 @@
-"""Matrix products of customers' purchases with product factors, a batch of customers at a time.
-
-A customer's ``bought`` lists row numbers of the factor matrix.
-"""
+"""Matrix products on the ``tastes`` of products and of customers, a batch of rows at a time."""
 
 from collections.abc import Iterator
 
@@ -9,48 +6,68 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-SCORES_IN_MEMORY = 4_000_000
+Batches = Iterator[pa.RecordBatch]
+
+CUSTOMERS_AT_ONCE = 2048
+PRODUCTS_AT_ONCE = 256
+
 
+def inner_products(batches: Batches) -> Batches:
+    """The ``value`` of each ``cell`` of a batch's matrix of inner products between columns."""
+    for batch in batches:
+        values = (_tastes(batch).T @ _tastes(batch)).ravel()
+        yield pa.record_batch({"cell": np.arange(len(values)), "value": values})
 
-def sum_tastes(factors: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per ``product``, the sum of its buyers' ``tastes`` in this partition."""
-    totals = np.zeros_like(factors.value)
-    for customers in _slices(batches, len(totals)):
-        buyers, products, tastes = _tastes(customers, factors.value)
-        totals += _sum_rows(tastes[buyers], products, len(totals))
-    (touched,) = np.nonzero(totals.any(axis=1))
-    sums = pa.array(totals[touched].tolist(), pa.list_(pa.float64()))
-    yield pa.record_batch({"product": touched, "tastes": sums})
 
+def transformed(matrix: np.ndarray, batches: Batches) -> Batches:
+    """Products with their ``tastes`` multiplied by a matrix and rounded."""
+    for batch in batches:
+        rows = np.rint(_tastes(batch) @ matrix)
+        yield pa.record_batch({"product_id": batch["product_id"], "tastes": list(rows)})
 
-def best_products(
-    factors: Broadcast, prior: Broadcast, count: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each customer's ``count`` best-scoring products among all that they haven't bought."""
-    count = min(count, len(prior.value))
-    for customers in _slices(batches, len(prior.value)):
-        buyers, products, tastes = _tastes(customers, factors.value)
-        scores = tastes @ factors.value.T + prior.value
-        scores[buyers, products] = -np.inf
-        best = np.argpartition(scores, -count, axis=1)[:, -count:].ravel()
-        rows = np.repeat(np.arange(len(customers)), count)
-        score = scores[rows, best]
-        chosen = {"customer_id": customers["customer_id"].take(rows), "product": best}
-        yield pa.record_batch({**chosen, "score": score}).filter(np.isfinite(score))
 
+def best_products(shelf: Broadcast, count: int, batches: Batches) -> Batches:
+    """Each customer's ``count`` best rows of a shelf's factors, leaving out those ``bought``.
 
-def _slices(batches: Iterator[pa.RecordBatch], products: int) -> Iterator[pa.RecordBatch]:
-    size = max(1, SCORES_IN_MEMORY // products)
-    return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
+    Products are visited from the longest factors down. A customer is done as soon as none of the
+    rest could reach their list, so most of a long tail is never scored. Ties go to the first row.
+    """
+    factors, prior = shelf.value
+    lengths = np.linalg.norm(factors, axis=1)
+    order = np.argsort(-lengths)
+    for batch in batches:
+        for start in range(0, len(batch), CUSTOMERS_AT_ONCE):
+            customers = batch.slice(start, CUSTOMERS_AT_ONCE)
+            best, scores = _best(customers, factors, prior, order, count)
+            ids = customers["customer_id"].take(np.repeat(np.arange(len(customers)), count))
+            chosen = {"customer_id": ids, "product": best.ravel(), "score": scores.ravel()}
+            yield pa.record_batch(chosen).filter(np.isfinite(scores.ravel()))
 
 
-def _tastes(customers: pa.RecordBatch, factors: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each purchase's customer and product, and per customer the sum of their products' factors."""
-    bought = customers["bought"]
-    buyers = np.repeat(np.arange(len(bought)), bought.value_lengths().to_numpy())
-    products = bought.flatten().to_numpy()
-    return buyers, products, _sum_rows(factors[products], buyers, len(bought))
+def _best(
+    customers: pa.RecordBatch, factors: np.ndarray, prior: np.ndarray, order: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    wishes, bought = _tastes(customers), customers["bought"]
+    buyers = np.repeat(np.arange(len(bought)), bought.value_lengths().fill_null(0).to_numpy())
+    places = np.argsort(order)[bought.flatten().to_numpy()]
+    # With a margin for rounding, as a product that can only tie must still be seen.
+    reach, bonus = np.linalg.norm(wishes, axis=1) * (1 + 1e-9), prior.max(initial=0)
+    best, top = np.zeros((len(wishes), count), np.int64), np.full((len(wishes), count), -np.inf)
+    for start in range(0, len(order), PRODUCTS_AT_ONCE):
+        products = order[start : start + PRODUCTS_AT_ONCE]
+        is_open = top[:, -1] <= reach * np.linalg.norm(factors[products[0]]) + bonus
+        if not is_open.any():
+            break
+        scores = wishes[is_open] @ factors[products].T + prior[products]
+        owned = is_open[buyers] & (places >= start) & (places < start + len(products))
+        scores[np.cumsum(is_open)[buyers[owned]] - 1, places[owned] - start] = -np.inf
+        rivals = np.hstack([best[is_open], np.broadcast_to(products, scores.shape)])
+        scores = np.hstack([top[is_open], scores])
+        ranking = np.lexsort((rivals, -scores))[:, :count]
+        best[is_open] = np.take_along_axis(rivals, ranking, axis=1)
+        top[is_open] = np.take_along_axis(scores, ranking, axis=1)
+    return best, top
 
 
-def _sum_rows(rows: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, group_count) for column in rows.T])
+def _tastes(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["tastes"].flatten().to_numpy().reshape(len(batch), -1)
