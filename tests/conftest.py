@@ -38,6 +38,8 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied sample tables, large enough to measure a model's accuracy."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

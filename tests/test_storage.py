@@ -9,7 +9,14 @@ from tests.support import made_up
 from tests.support.compare import assert_same_rows
 from tillhouse.dataset import Dataset
 from tillhouse.schemas import LONG, TEXT, WAREHOUSE_TABLES, table
-from tillhouse.storage.folders import read_note, shared_folder, write_note
+from tillhouse.storage.folders import (
+    CHECKPOINT_SETTING,
+    exists,
+    read_note,
+    shared_folder,
+    temporary_folder,
+    write_note,
+)
 from tillhouse.storage.increments import BatchLog, ChangeLog
 from tillhouse.storage.journal import RunJournal
 from tillhouse.storage.processed import ProcessedFolder
@@ -72,7 +79,19 @@ def test_only_unfinished_stages_run_again(spark, tmp_path):
     assert journal.once("count", lambda: {"rows": 2}) == {"rows": 1}
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+@pytest.mark.parametrize("named, used", [({}, "tables/tillhouse-work"), ({CHECKPOINT_SETTING: "/shared"}, "shared")])
+def test_the_shared_folder_is_the_named_one_or_lies_in_the_warehouse(spark, named, used):
+    session = SimpleNamespace(
+        conf={"spark.sql.warehouse.dir": "/tables", **named},
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None),
+        _jvm=spark._jvm,
+        _jsc=spark._jsc,
+    )
+    assert shared_folder(session) == f"file:/{used}"
+
+
+def test_a_temporary_folder_is_gone_after_a_failure(spark):
+    with pytest.raises(InterruptedError), temporary_folder(spark, "test") as folder:
+        write_note(spark, f"{folder}/note", "text")
+        raise InterruptedError
+    assert not exists(spark, folder)
