@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import distinct, packed, unpacked
+from tillhouse.llm.arrays import distinct, offsets_of, packed, sums, unpacked
 from tillhouse.llm.scratch import Store
 from tillhouse.llm.tokens import chunks
 from tillhouse.operators.joins import stack
@@ -25,6 +25,10 @@ from tillhouse.operators.joins import stack
 Block = pa.RecordBatch | pa.Table
 KeysOf = Callable[[Block], np.ndarray]
 
+# Nearly all counts fit in a byte. The others are marked by its highest value, and listed apart.
+_COUNTS = "counts binary, large_counts binary"
+_LARGE = 255
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -85,8 +89,21 @@ def look_up_counts(
 
 def counts_of(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     """The count of each of a block's keys, from the block's rows of :func:`look_up_counts`."""
-    in_key_order, _ = unpacked(answers.sort_by("shard")["counts"], np.int64)
-    return in_key_order[np.unique(keys, return_inverse=True)[1]]
+    return _unpacked_counts(answers.sort_by("shard"))[np.unique(keys, return_inverse=True)[1]]
+
+
+def _packed_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    is_large = counts >= _LARGE
+    return {
+        "counts": packed(np.minimum(counts, _LARGE).astype(np.uint8), offsets),
+        "large_counts": packed(counts[is_large], offsets_of(sums(is_large, offsets))),
+    }
+
+
+def _unpacked_counts(rows: pa.Table) -> np.ndarray:
+    counts = unpacked(rows["counts"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = unpacked(rows["large_counts"], np.int64)[0]
+    return counts
 
 
 def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -106,7 +123,7 @@ def _runs(blocks: DataFrame, keys_of: KeysOf, shards: range, n_shards: int) -> D
                 "shard": present,
                 "block": np.full(len(present), block["block"][0].as_py()),
                 "keys": packed(keys, offsets),
-                "counts": packed(counts.astype(np.int32), offsets),
+                **_packed_counts(counts, offsets),
             }
         )
 
@@ -115,19 +132,18 @@ def _runs(blocks: DataFrame, keys_of: KeysOf, shards: range, n_shards: int) -> D
             for row in range(len(batch)):
                 yield runs_of(batch.slice(row, 1))
 
-    return blocks.mapInArrow(explode, "shard int, block long, keys binary, counts binary")
+    return blocks.mapInArrow(explode, f"shard int, block long, keys binary, {_COUNTS}")
 
 
 def _count_table(runs: DataFrame, unlisted: int) -> DataFrame:
     def add_up(shard: pa.Table) -> pa.Table:
         keys, numbers = np.unique(unpacked(shard["keys"], np.uint64)[0], return_inverse=True)
-        totals = np.bincount(numbers, unpacked(shard["counts"], np.int32)[0]).astype(np.int64)
+        totals = np.bincount(numbers, _unpacked_counts(shard)).astype(np.int64)
         kept = totals > unlisted
-        return pa.table(
-            {"shard": shard["shard"][:1], "keys": packed(keys[kept]), "counts": packed(totals[kept])}
-        )
+        counts = _packed_counts(totals[kept], np.array([0, kept.sum()]))
+        return pa.table({"shard": shard["shard"][:1], "keys": packed(keys[kept]), **counts})
 
-    return runs.groupBy("shard").applyInArrow(add_up, "shard int, keys binary, counts binary")
+    return runs.groupBy("shard").applyInArrow(add_up, f"shard int, keys binary, {_COUNTS}")
 
 
 def _joined(runs: DataFrame, table: DataFrame, unlisted: int) -> DataFrame:
@@ -136,9 +152,9 @@ def _joined(runs: DataFrame, table: DataFrame, unlisted: int) -> DataFrame:
         listed_keys, _ = unpacked(known["keys"], np.uint64)
         at = np.searchsorted(listed_keys, keys)
         found = np.append(listed_keys, np.uint64(0))[at] == keys
-        totals = np.append(unpacked(known["counts"], np.int64)[0], unlisted)
-        counts = packed(np.where(found, totals[at], unlisted), offsets)
-        return pa.table({"shard": asked["shard"], "block": asked["block"], "counts": counts})
+        totals = np.append(_unpacked_counts(known), unlisted)
+        counts = _packed_counts(np.where(found, totals[at], unlisted), offsets)
+        return pa.table({"shard": asked["shard"], "block": asked["block"], **counts})
 
     shards = runs.groupBy("shard").cogroup(table.groupBy("shard"))
-    return shards.applyInArrow(merge, "shard int, block long, counts binary")
+    return shards.applyInArrow(merge, f"shard int, block long, {_COUNTS}")
