@@ -36,6 +36,18 @@ MARKUP = [
         f"<div class=part><p>{STORY}<p>More.</div><div class=part><p>Last.<p>Words.</div></div>",
         f"Title {STORY} More. Last. Words.",
     ),
+    (
+        f"<div><p>{prose(3, 30)}</div><h1>Title</h1><div><p>By me</div><div><p>{STORY}</div>"
+        f"<div><ul><li>{prose(4, 100)}<li>{prose(5, 100)}</ul></div>",
+        f"Title {STORY}",
+    ),
+    (
+        f"<table><tr><td><a href=/>Home</a> | <a href=/>News</a><td>{STORY}<br>See <a href=/>it</a>."
+        "<td>Weather</table><p>Small print",
+        f"{STORY} See it.",
+    ),
+    (f"<div><div>{STORY}</div><div>End.</div><ul><li><a href=/>Next</a></ul></div>", f"{STORY} End."),
+    ("<h1>Only a title</h1>", "Only a title"),
 ]
 
 
@@ -63,6 +75,9 @@ def test_what_recurs_on_a_host_is_deleted_there_and_only_there(spark, without_br
 
     rows = [(f"https://Big.example:8/{at}", page(at), prose(at)) for at in range(9)]
     rows += [(f"//me@big.example?{at}", page(at, quote), f"{prose(at)} {quote}") for at in range(9, 13)]
+    boxed = "<article><p>{}</p><div>Only on some pages.</div></article>"
+    rows += [(f"http://third.example/{at}", boxed.format(prose(at)), prose(at)) for at in range(3)]
+    rows += [(f"http://third.example/{at}", prose(at), prose(at)) for at in range(3, 9)]
     rows += [("http://other.example/", f"<p>{about}</p><div>{box}</div>", f"{about} {box}")]
     assert_extracted(pages(spark, rows))
 

@@ -45,6 +45,11 @@ _FURNITURE_WORDS = _names(
     "navigation newsletter notice pagination popup promo related replies share sidebar social "
     "sponsor sponsored subscribe"
 )
+_MENU_LINK_SHARE = 0.8
+# How much of the largest body of text an earlier one needs in order to be taken for the article.
+_SHARE_AFTER_TITLE = 0.15
+_SHARE_WITHOUT_TITLE = 0.6
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKED_SECTION = re.compile(r"<!\[")
@@ -56,7 +61,7 @@ class Element:
     """A block-level element, which holds the page's blocks from ``first`` to before ``stop``.
 
     ``digest`` hashes the tags and texts of its subtree. Attributes are left out, as a site's menu
-    differs in them from page to page.
+    differs in them from page to page. Its ``holder`` is the container that it is a paragraph of.
     """
 
     tag: str
@@ -68,6 +73,8 @@ class Element:
     is_furniture: bool = False
     in_article: bool = False
     has_title: bool = False
+    holder: "Element | None" = None
+    n_breaks: int = 0
     parts: list[str] = field(default_factory=list)
 
 
@@ -76,9 +83,25 @@ class Block:
     """A run of text between two block-level tags, with its white space collapsed."""
 
     text: str
+    n_links: int
     link_chars: int
     element: Element
 
+    def is_menu(self) -> bool:
+        """Whether it is nearly all links, and neither a heading nor a paragraph with a link."""
+        is_sentence = self.element.tag in ("p", *_HEADINGS) and self.n_links == 1
+        return self.link_chars >= _MENU_LINK_SHARE * len(self.text) and not is_sentence
+
+    def is_body(self) -> bool:
+        """Whether it is anything but a heading."""
+        return self.element.tag not in _HEADINGS
+
+    def style(self) -> tuple:
+        """What the paragraphs of one article have in common, and a box among them has not."""
+        element, holder = self.element, self.element.holder
+        wrapper = () if element.tag in _PROSE or element is holder else (element.tag, element.names)
+        return holder.tag, holder.names, *wrapper
+
 
 class Outline:
     """The ``elements`` and ``blocks`` of a page, in page order. No markup is too broken for it."""
@@ -89,6 +112,8 @@ class Outline:
         reader.feed(_MARKED_SECTION.sub("<! [", html))
         reader.close()
         self.elements, self.blocks = reader.elements, reader.blocks
+        for element in self.elements:
+            element.holder = element.parent.holder if self._is_paragraph(element) else element
         sizes = _Totals(len(block.text) for block in self.blocks)
         page_size = sizes.of(self.elements[0])
         # A wrapper of the whole page may well be a form, or be called "with-sidebar".
@@ -110,18 +135,42 @@ class Outline:
     def article(self, recurring: Collection[int], site_wide: Collection[int]) -> str:
         """The page's main text, given which subtree digests recur on its site.
 
-        Recurring subtrees and declared furniture are deleted, and the article is where the rest of
-        the text is. Articles do quote and reprint each other, so inside it only what is
-        ``site_wide`` stays deleted.
+        Recurring subtrees, declared furniture and rows of links are deleted, and the article is
+        where the rest of the text is. Articles do quote and reprint each other, so one of its own
+        paragraphs is deleted only if it is ``site_wide``.
         """
         repeated = self._within(it for it in self.elements if it.digest in recurring)
         template = self._within(it for it in self.elements if it.digest in site_wide)
-        gone = [either or other for either, other in zip(template, self._declared)]
-        prose = [0 if out else len(b.text) - b.link_chars for b, out in zip(self.blocks, gone)]
-        own = [0 if out else size for size, out in zip(prose, repeated)]
-        weights = own if any(own) else prose
-        chosen = self._within(self._marked_article(weights, prose) or self._densest_prose(weights))
-        return " ".join(b.text for b, it, out in zip(self.blocks, chosen, gone) if it and not out)
+        sizes = [
+            0 if is_template or is_declared or block.is_menu() else len(block.text)
+            for block, is_template, is_declared in zip(self.blocks, template, self._declared)
+        ]
+        own = [0 if is_repeated else size for size, is_repeated in zip(sizes, repeated)]
+        weights = own if any(own) else sizes
+        if not any(weights):
+            return ""
+
+        chosen = self._marked_article(weights, sizes) or self._first_body_of_text(weights)
+        inside = self._within(chosen)
+        candidates = [at for at, size in enumerate(sizes) if size and inside[at]]
+        styles: Counter[tuple] = Counter()
+        for at in [at for at in candidates if own[at] and self.blocks[at].is_body()] or candidates:
+            styles[self.blocks[at].style()] += sizes[at]
+        [(usual, _)] = styles.most_common(1)
+        blocks = ((self.blocks[at], own[at] > 0) for at in candidates)
+        return " ".join(
+            block.text
+            for block, is_own in blocks
+            if is_own or block.style() == usual or block.element.tag == "h1"
+        )
+
+    def _is_paragraph(self, element: Element) -> bool:
+        """Layout cells and divisions count as paragraphs only if they hold one line of text."""
+        if element.tag in _PROSE and element.tag != "td":
+            return True
+        if element.parent is None or element.stop != element.first + 1:
+            return False
+        return self.blocks[element.first].element is element and element.n_breaks == 0
 
     def _within(self, elements: Iterable[Element]) -> list[bool]:
         depth = [0] * (len(self.blocks) + 1)
@@ -130,9 +179,9 @@ class Outline:
             depth[element.stop] -= 1
         return [level > 0 for level in accumulate(depth[:-1])]
 
-    def _marked_article(self, weights: list[int], prose: list[int]) -> list[Element]:
+    def _marked_article(self, weights: list[int], sizes: list[int]) -> list[Element]:
         """The ``article`` or ``main`` element, unless it is a mere teaser beside the real text."""
-        weight, size = _Totals(weights), _Totals(prose)
+        weight, size = _Totals(weights), _Totals(sizes)
         for tag in ("article", "main"):
             marked = [it for it in self.elements if it.tag == tag and size.of(it)]
             best = max(marked, key=lambda it: (it.has_title, weight.of(it)), default=None)
@@ -140,30 +189,27 @@ class Outline:
                 return [best]
         return []
 
-    def _densest_prose(self, weights: list[int]) -> list[Element]:
-        """The element with the most text in paragraphs of its own, and siblings that continue it."""
-        holders: dict[Element, Element] = {}
-        for element in self.elements:
-            is_paragraph = element.stop - element.first == 1 and (
-                self.blocks[element.first].element is element
-            )
-            passes_on = element.parent and (element.tag in _PROSE or is_paragraph)
-            holders[element] = holders[element.parent] if passes_on else element
+    def _first_body_of_text(self, weights: list[int]) -> list[Element]:
+        """The element that holds the article's paragraphs, with its title and its continuations.
+
+        Readers can write more than the author did, so the first sizeable holder after the title
+        wins over a larger one.
+        """
+        weighed = [(block, size) for block, size in zip(self.blocks, weights) if size]
+        titles = [block.element for block, _ in weighed if block.element.tag == "h1"][:1]
+        start = titles[0].stop if titles else 0
+        body = [(it, size) for it, size in weighed if it.is_body() and it.element.stop > start]
         held: Counter[Element] = Counter()
-        for block, size in zip(self.blocks, weights):
-            held[holders[block.element]] += size
-        if not any(held.values()):
-            return []
-        core = max(held, key=lambda it: held[it] * (3 if it.has_title and it.parent else 1))
-        weight = _Totals(weights)
+        for block, size in body or weighed:
+            held[block.element.holder] += size
+        enough = max(held.values()) * (_SHARE_AFTER_TITLE if titles else _SHARE_WITHOUT_TITLE)
+        core = next(holder for holder, size in held.items() if size >= enough)
 
         def continues(other: Element) -> bool:
-            is_twin = (other.tag, other.names) == (core.tag, core.names) and held[other] > 0
-            is_title = other.has_title and other.stop == core.first == other.first + 1
-            return is_title or other.tag == "p" or is_twin and (core.tag != "div" or core.names != "")
+            is_twin = (other.parent, other.tag, other.names) == (core.parent, core.tag, core.names)
+            return is_twin and (core.tag == "section" or core.names != "")
 
-        siblings = (it for it in self.elements if it.parent is core.parent and weight.of(it))
-        return [core, *filter(continues, siblings)]
+        return [*titles, core, *filter(continues, held)]
 
 
 class _Totals:
@@ -192,13 +238,15 @@ class _Reader(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._hiding = 0
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._n_links = self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID or tag in ("html", "head", "body"):
             if tag in ("br", "hr"):
                 self.handle_data(" ")
+                self._current.n_breaks += 1
             return
+        self._n_links += tag == "a"
         values = {name: value or "" for name, value in attrs}
         names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
         words = {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS
@@ -224,7 +272,9 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._hiding:
             self._pieces.append(data)
-            self._link_chars += len(data) + 1 if self._open_tags["a"] else 0
+            # Separators between links count with them.
+            if self._n_links and (self._open_tags["a"] or not any(map(str.isalnum, data))):
+                self._link_chars += len(" ".join(data.split())) + 1
 
     def close(self) -> None:
         if not _CUT_OFF_MARKUP.match(self.rawdata):
@@ -270,6 +320,6 @@ class _Reader(HTMLParser):
 
     def _flush(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, min(self._link_chars, len(text)), self._current))
+            self.blocks.append(Block(text, self._n_links, self._link_chars, self._current))
             self._current.parts.append(text)
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._n_links, self._link_chars = [], 0, 0
