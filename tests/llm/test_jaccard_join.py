@@ -10,12 +10,14 @@ from hypothesis import strategies as st
 
 from tests.llm.support import documents, prose, split_words, words
 from tests.support.compare import assert_same_rows
-from tillhouse.llm import arrays
+from tillhouse.llm import arrays, jaccard_join
 from tillhouse.llm.count_tables import Layout
 from tillhouse.llm.jaccard_join import Similarity, Tiling, drop_near_duplicates, link_groups
 from tillhouse.llm.parity_sketch import join_keys, shingle_sets, sketch
 
-FINELY_CUT = Tiling(cell_sets=6, layout=Layout(block_bytes=3000, keys_per_shard=200, passes=2))
+FINELY_CUT = Tiling(
+    cell_sets=6, large_crowd_cells=1, layout=Layout(block_bytes=3000, keys_per_shard=200, passes=2)
+)
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -79,6 +81,19 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id in [*firsts, 900, None, None]])
 
 
+def test_a_large_group_of_near_copies_is_dropped_without_pairing_its_cells(spark, monkeypatch):
+    partners, counts = jaccard_join._partners, []
+
+    def counted_partners(*args):
+        counts.append((found := partners(*args)).count())
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_partners", counted_partners)
+    docs = documents(spark, [(at, f"{prose('original', 100)} {at}") for at in range(300)])
+    assert [row.doc_id for row in drop_near_duplicates(docs, tiling=FINELY_CUT).collect()] == [0]
+    assert counts == [0]
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sets(st.integers(0, 40)), min_size=2, max_size=6), st.integers(20, 100))
 def test_similar_sets_always_share_a_join_key(gaps, percent):

@@ -2,13 +2,13 @@
 
 1. Every document is sketched, and offers the rarest parts of its sketches as join keys.
 2. Documents with the same set go on as one representative, so copies make no pairs.
-3. Representatives that share keys are put in the same *cell*, as far as its size allows.
-4. Cells are joined on their keys. Each pair of cells, a *tile*, is verified by one task.
+3. Representatives that share keys form a *crowd*, which is dealt into *cells* of bounded size.
+4. Crowds are joined on their keys. Each pair of their cells, a *tile*, is verified by one task.
 5. A tile gives link counts and a spanning forest, whose union is contracted into components.
 
-Pairs of documents never become rows, and no task holds more than two cells. The number of tiles
-does grow with the square of the cells in a group of *different* texts that all resemble each
-other, as the number of their links does.
+Pairs of documents never become rows, and no task holds more than two cells. Counting the links
+among *different* texts that all resemble each other does take a square number of tiles. Dropping
+near duplicates does not: there, sets that are known to be connected are not compared.
 """
 
 from dataclasses import dataclass
@@ -26,6 +26,7 @@ from tillhouse.llm.documents import KEY, keyed, per_text, unused_name, variant,
 from tillhouse.llm.parity_sketch import Sketches, join_keys, shingle_sets, sketch
 from tillhouse.llm.scratch import Store, stored, workspace
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.joins import stack
 
 _BLOCKS = (
     "n_keys long, keys binary, offsets binary, set_numbers binary, max_distances binary, "
@@ -49,10 +50,15 @@ class Similarity:
 
 @dataclass(frozen=True)
 class Tiling:
-    """About how much a cell holds, and how keys are counted. Neither has an effect on results."""
+    """How the work is cut up, which has no effect on results.
+
+    A cell holds about ``cell_sets`` sets or ``cell_shingles`` shingles, and a crowd counts as large
+    beyond ``large_crowd_cells``.
+    """
 
     cell_sets: int = 512
     cell_shingles: int = 2**19
+    large_crowd_cells: int = 8
     layout: Layout = Layout(passes=1)
 
 
@@ -70,7 +76,7 @@ def link_groups(
     def columns(found: Column) -> dict[str, Column]:
         return {name: found[name] for name in ("n_shingles", "component_id", "n_links")}
 
-    return with_findings(docs, _groups(docs, similarity, tiling), columns)
+    return with_findings(docs, _groups(docs, similarity, tiling, count_links=True), columns)
 
 
 def drop_near_duplicates(
@@ -81,7 +87,7 @@ def drop_near_duplicates(
     If texts tie for that id, the one with the lower hash stays. Rows without an id all stay.
     """
     doc_id, its_variant, copy = (unused_name(docs, name) for name in ("_id", "_variant", "_copy"))
-    later = _groups(docs, similarity, tiling).where(~F.col("is_first")).select(KEY)
+    later = _groups(docs, similarity, tiling, count_links=False).where("NOT is_first").select(KEY)
     key = {doc_id: F.col("doc_id").cast("long"), its_variant: variant()}
     firsts = docs.withColumns(key).join(later.toDF(*key), list(key), "left_anti")
     plain_columns = [
@@ -93,7 +99,9 @@ def drop_near_duplicates(
     return numbered.where((F.col(copy) == 1) | F.col(doc_id).isNull()).drop(copy, *key)
 
 
-def _groups(docs: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFrame:
+def _groups(
+    docs: DataFrame, similarity: Similarity, tiling: Tiling, count_links: bool
+) -> DataFrame:
     texts = keyed(docs)
     with workspace(docs.sparkSession, "near-copies") as store:
         members = _members(texts, similarity, tiling.layout, store)
@@ -107,17 +115,22 @@ def _groups(docs: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFram
                 F.first("keys").alias("keys"),
             )
         )
-        cells = _in_cells(sets, tiling, store)
-        links = store(_verified(cells, store(_tiles(cells, store)), texts, similarity))
-        classes = store(_classes(sets, links, store))
+        cells, forests = _in_cells(store(_in_crowds(sets, store)), tiling, store), []
+        large = cells.where(F.col("n_cells") > tiling.large_crowd_cells)
+        if not count_links and not large.isEmpty():
+            forests.append(store(_around_leaders(_shingled(large, texts, similarity), similarity)))
+            cells = _in_cells(store(_cores_apart(cells, forests[0])), tiling, store)
+        tiled = _shingled(cells, texts, similarity).join(store(_partners(cells, store)), "crowd")
+        forests.append(store(_verified(tiled, similarity)))
+        classes = store(_classes(sets, stack(forests), store))
 
         first = F.coalesce("first", F.struct(*KEY))
         groups = members.join(classes, "set_id", "left").select(
             *KEY,
             "n_shingles",
             first["doc_id"].alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
             (first == F.struct(*KEY)).alias("is_first"),
+            *[F.coalesce("n_links", F.lit(0)).alias("n_links")] * count_links,
         )
         return stored(groups, "near-copy-groups")
 
@@ -160,49 +173,84 @@ def _choose_keys(block: pa.Table, answers: pa.Table) -> pa.Table:
     return docs.append_column("keys", keys)
 
 
-def _in_cells(sets: DataFrame, tiling: Tiling, store: Store) -> DataFrame:
-    """The sets that share a key with another, each with those keys and a ``cell``.
-
-    A set goes with the smallest id that it shares a key with. Crowds are dealt into several cells.
-    """
+def _in_crowds(sets: DataFrame, store: Store) -> DataFrame:
+    """The sets that share a key, with those keys. A ``crowd`` is the smallest id to share one."""
     offers = sets.select("set_id", "first.doc_id", F.explode("keys").alias("key"))
-    holders = offers.groupBy("key").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("n"))
+    holders = offers.groupBy("key").agg(F.min("doc_id").alias("crowd"), F.count("*").alias("n"))
     matched = offers.join(store(holders.where(F.col("n") > 1)), "key").groupBy("set_id")
-    anchors = matched.agg(F.min("anchor").alias("anchor"), F.collect_list("key").alias("keys"))
-    anchored = store(sets.drop("keys").join(anchors, "set_id"))
+    crowds = matched.agg(F.min("crowd").alias("crowd"), F.collect_list("key").alias("keys"))
+    return sets.drop("keys").join(crowds, "set_id").withColumn("is_core", F.lit(False))
 
-    room = F.greatest(F.col("n_shingles") / tiling.cell_shingles, F.lit(1 / tiling.cell_sets))
-    crowds = store(anchored.groupBy("anchor").agg(F.ceil(F.sum(room)).alias("n_cells")))
-    cell = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), F.col("n_cells")))
-    return store(anchored.join(crowds, "anchor").withColumn("cell", cell))
 
+def _in_cells(sets: DataFrame, tiling: Tiling, store: Store) -> DataFrame:
+    """Add each set's ``cell``, and its crowd's ``n_cells`` and ``leader``, who shares most keys."""
+    room = F.greatest(F.col("n_shingles") / tiling.cell_shingles, F.lit(1 / tiling.cell_sets))
+    leader = F.max(F.struct(F.size("keys"), "set_id"))["set_id"].alias("leader")
+    crowds = store(sets.groupBy("crowd").agg(F.ceil(F.sum(room)).alias("n_cells"), leader))
+    cell = F.xxhash64("crowd", F.pmod(F.xxhash64("set_id"), F.col("n_cells")))
+    return store(sets.join(crowds, "crowd").withColumn("cell", cell))
+
+
+def _each_cell(crowd: str) -> Column:
+    numbers = F.sequence(F.lit(0), F.col("n_cells") - 1)
+    return F.explode(F.transform(numbers, lambda number: F.xxhash64(crowd, number)))
+
+
+def _around_leaders(shingled: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links within each cell, with the crowd's leader as a guest in all of them."""
+    leads = F.col("set_id") == F.col("leader")
+    guests = shingled.where(leads).withColumn("cell", _each_cell("crowd"))
+    hosted = shingled.where(~leads).unionByName(guests)
+    return _verified(hosted.withColumn("partner", F.col("cell")), similarity)
+
+
+def _cores_apart(cells: DataFrame, links: DataFrame) -> DataFrame:
+    """Make a crowd of their own, a *core*, of the sets that are connected to their leader."""
+    reached = links.select("set_id", F.col("root").alias("leader"), F.lit(True).alias("is_core"))
+    return (
+        cells.drop("is_core")
+        .join(reached.distinct(), ["set_id", "leader"], "left")
+        .fillna({"is_core": False})
+        .withColumn("crowd", F.xxhash64("crowd", "is_core"))
+        .drop("cell", "n_cells", "leader")
+    )
 
-def _tiles(cells: DataFrame, store: Store) -> DataFrame:
-    """Each ``cell`` with every ``partner`` that has one of its keys, itself included."""
-    held = store(cells.select("cell", F.explode("keys").alias("key")).distinct())
-    return held.join(held.withColumnRenamed("cell", "partner"), "key").drop("key").distinct()
 
+def _partners(cells: DataFrame, store: Store) -> DataFrame:
+    """Each ``crowd`` with every cell of the crowds that have one of its keys. A core has no own."""
+    held = cells.select("crowd", "is_core", "n_cells", F.explode("keys").alias("key"))
+    held = store(held.distinct())
+    others = held.select("key", "n_cells", F.col("crowd").alias("other"))
+    pairs = held.drop("n_cells").join(others, "key").drop("key").distinct()
+    needed = pairs.where(~F.col("is_core") | (F.col("crowd") != F.col("other")))
+    return needed.select("crowd", _each_cell("other").alias("partner"))
 
-def _verified(
-    cells: DataFrame, tiles: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Per tile and linked set, a ``root`` that it is connected to and its ``n_linked`` documents."""
 
+def _shingled(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     def shingles_of(batch: pa.Array) -> pa.Array:
         return arrays.packed(*shingle_sets(batch, similarity.shingle_words))
 
+    chosen = texts.join(cells.select("*", "first.*").drop("first", "keys"), KEY).dropDuplicates(KEY)
+    return chosen.withColumn("shingles", per_text(lambda: shingles_of, "binary"))
+
+
+def _verified(tiled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare each set with its ``partner`` cell.
+
+    One that has links there gets a ``root`` that it is connected to, and its ``n_linked`` documents.
+    """
+
     def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile, similarity.min_percent)
+        in_order = tile.sort_by([("leads", "descending"), ("set_id", "ascending")])
+        return _verify(in_order, similarity.min_percent)
 
-    chosen = texts.join(cells.select("first.*", "set_id", "copies", "cell"), KEY)
-    shingled = chosen.dropDuplicates(KEY).select(
-        "cell", "set_id", "copies", per_text(lambda: shingles_of, "binary").alias("shingles")
-    )
-    tiled = shingled.join(tiles, "cell").withColumns(
-        {"low": F.least("cell", "partner"), "high": F.greatest("cell", "partner")}
-    )
-    by_tile = tiled.groupBy("low", "high")
-    return by_tile.applyInArrow(verify, "set_id binary, root binary, n_linked long")
+    tiles = tiled.select(
+        *["cell", "partner", "set_id", "copies", "shingles"],
+        (F.col("set_id") == F.col("leader")).alias("leads"),
+        F.least("cell", "partner").alias("low"),
+        F.greatest("cell", "partner").alias("high"),
+    ).groupBy("low", "high")
+    return tiles.applyInArrow(verify, "set_id binary, root binary, n_linked long")
 
 
 def _verify(tile: pa.Table, min_percent: int) -> pa.Table:
@@ -239,15 +287,17 @@ def _overlaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _classes(sets: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     """Per set, the ``first`` document of its component and the ``n_links`` of each of its own."""
-    edges = links.where(F.col("set_id") != F.col("root")).select("set_id", "root").toDF("a", "b")
-    components = connected_components(edges).withColumnRenamed("node", "set_id")
-    degrees = links.groupBy("set_id").agg(F.sum("n_linked").alias("n_linked"))
-    joined = sets.join(degrees, "set_id", "left").join(components, "set_id", "left")
+    roots, n_linked = F.collect_set("root").alias("roots"), F.sum("n_linked").alias("n_linked")
+    rooted = sets.drop("keys").join(links.groupBy("set_id").agg(roots, n_linked), "set_id", "left")
+    rooted = store(rooted.withColumn("node", F.coalesce(F.array_min("roots"), "set_id")))
+    # Only a set with several roots joins up trees, so few edges are left to iterate on.
+    bridges = rooted.select(F.col("node").alias("a"), F.explode("roots").alias("b"))
+    components = connected_components(bridges.where(F.col("a") != F.col("b")))
     placed = store(
-        joined.select(
+        rooted.join(components, "node", "left").select(
             "set_id",
             "first",
-            F.coalesce("component", "set_id").alias("component"),
+            F.coalesce("component", "node").alias("component"),
             (F.coalesce("n_linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
