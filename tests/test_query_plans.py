@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tests.support import made_up
 from tillhouse.cli import named_queries
+from tillhouse.dataset import Dataset
 from tillhouse.operators.dedup import unseen
 from tillhouse.schemas import BATCH_LINE
 from tillhouse.session import setting
@@ -51,6 +52,12 @@ def test_repeats_are_thinned_out_before_the_shuffle(spark, odd_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_saved_selections_cost_the_sales_no_shuffle(spark, odd_dir):
+    matched = plan_of(QUERIES["dashboard_detail_rows"](spark, odd_dir))
+    plain = plan_of(Dataset(spark, odd_dir).labelled())
+    assert matched.count("Exchange") == plain.count("Exchange")
+
+
 def test_unused_columns_are_not_read(spark, odd_dir):
     plan = plan_of(QUERIES["view_regional_summary"](spark, odd_dir), "formatted")
     assert "customer_id" not in plan and "payment_method" not in plan

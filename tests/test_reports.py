@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import made_up
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.plain import to_scale
 from tillhouse.definitions import sql_definition
-from tillhouse.reports import periods
-from tillhouse.reports.dashboard import Selection, published_page
-from tillhouse.reports.measures import Attribute, evaluate
+from tillhouse.reports import dashboard, periods, queries, selections
+from tillhouse.reports.dashboard import published_page
+from tillhouse.reports.measures import TIME_MEASURES, Attribute, evaluate
 from tillhouse.reports.queries import dashboard_kpi_cards
+from tillhouse.reports.selections import Selection
+from tillhouse.reports.timeline import Timeline
 from tillhouse.storage.processed import ProcessedFolder
 
 
@@ -73,3 +75,44 @@ def test_own_measures_and_filters_on_any_table(spark):
     assert_same_rows(evaluate(star, ["orders"], where=coast), [(1,)])
     with pytest.raises(ValueError, match="dim_weather"):
         evaluate(star, ["orders"], where={"dim_weather": F.lit(True)})
+
+
+def test_time_measures_at_each_grain_under_filters(spark):
+    sales = [on(2023, 2, 28), on(2024, 1, 5), on(2024, 2, 29), on(2024, 2, 29), on(2025, 1, 1)]
+    left_out = [{"product_id": "other"}, {"sales_channel": "Web"}, {"quantity": 5}]
+    star = made_up.star(spark, *sales, *(on(2024, 2, 29) | change for change in left_out))
+    category = made_up.MEMBERS["dim_products"]["category"]
+    selection = Selection(date(2024, 2, 29), date(2025, 2, 28), ["Shop"], categories=[category])
+    found = evaluate(
+        star,
+        ["orders", *TIME_MEASURES],
+        [Attribute("dim_stores", "region")],
+        where={"fact_sales": F.col("quantity") == 1},
+        over=Timeline(["day", "month", "year"], selection),
+    )
+    rows = {(row.grain, str(row.period_start), row.region): row[3:] for row in found.collect()}
+    leap_day = (2, 30, 10, 1, pytest.approx(2 / 3))
+    assert rows["day", "2024-02-29", "Coast"] == leap_day
+    assert rows["month", "2024-02-01", "Coast"] == rows["year", "2024-01-01", "Coast"] == leap_day
+    assert rows["month", "2024-07-01", "Coast"] == (None, 30, None, 0, 0)
+    assert rows["day", "2025-02-28", "Coast"] == (None, 10, None, 0, 0)
+    assert rows["month", "2025-02-01", "Coast"] == (None, 10, 20, -1, 0)
+    assert rows["year", "2025-01-01", "Coast"] == (1, 10, 30, pytest.approx(-2 / 3), 1)
+    assert len(rows) == 366 + 13 + 2
+    with pytest.raises(ValueError, match="timeline"):
+        evaluate(star, ["ytd_revenue"])
+
+
+@pytest.mark.parametrize(
+    "name, module, limit",
+    [
+        ("dashboard_detail_rows", selections, "MAX_INLINE_SELECTIONS"),
+        ("dashboard_kpis", selections, "MAX_INLINE_BYTES"),
+        ("dashboard_cube", dashboard, "ROWS_PER_GROUP"),
+    ],
+)
+def test_the_plans_for_large_inputs_give_the_same(spark, odd_dir, monkeypatch, name, module, limit):
+    monkeypatch.setattr(module, limit, 50 if module is dashboard else 1)
+    assert_matches_sql(
+        getattr(queries, name)(spark, odd_dir), odd_dir, sql_definition("reports", name)
+    )

@@ -9,7 +9,7 @@ from tillhouse.dataset import Dataset
 from tillhouse.plans.bi_export import export_model
 from tillhouse.plans.upload_refresh import refresh_with_uploads
 from tillhouse.reports.dashboard import channel_figures
-from tillhouse.reports.periods import monthly_category_measures
+from tillhouse.reports.measures import monthly_category_measures
 from tillhouse.sources.uploads import CSV_SUFFIX, WORKBOOK_SUFFIX, save_uploads
 from tillhouse.storage.folders import work_folder
 from tillhouse.storage.tables import materialize, run_together

@@ -1,14 +1,19 @@
 """BI measures at any grain of the star schema, under filters on any of its tables."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money_sum, ratio_or_zero
-from tillhouse.operators.star import Star
+from tillhouse.functions.dates import is_dated, month_start
+from tillhouse.functions.money import growth, money_sum, ratio_or_zero
+from tillhouse.operators.star import Star, labelled
+from tillhouse.reports.periods import whole_years, with_prior_year, with_share, with_year_to_date
+from tillhouse.reports.selections import SELECTION_LISTS
+from tillhouse.reports.timeline import Timeline, span_totals
 from tillhouse.schemas import DIMENSION_KEYS
+from tillhouse.storage.tables import materialize
 
 TOTALS = ("revenue", "cost", "profit", "units", "orders")
 RATIOS = {
@@ -17,6 +22,13 @@ RATIOS = {
     "units_per_order": ("units", "orders"),
 }
 BASIC_MEASURES = (*TOTALS, *RATIOS)
+# The measures that need a timeline, and the sums of which a row must have one to show each.
+TIME_MEASURES = {
+    "ytd_revenue": ("ytd_revenue",),
+    "prior_year_revenue": ("prior_year_revenue",),
+    "yoy_growth": ("revenue", "prior_year_revenue"),
+    "category_share": ("revenue",),
+}
 
 
 @dataclass(frozen=True)
@@ -36,13 +48,23 @@ def evaluate(
     measures: Sequence[Measure],
     by: Sequence[Grouping] = (),
     where: Mapping[str, Column] | None = None,
+    over: Timeline | None = None,
 ) -> DataFrame:
     """One row of measures per group that has sales.
 
-    A measure is a name from :data:`BASIC_MEASURES`, or an expression of your own over the columns
-    in :data:`TOTALS`. ``by`` takes dimension attributes and columns of the fact. ``where`` maps
-    table names to conditions; one on a dimension keeps only the sales of its matching members.
+    A measure is a name from :data:`BASIC_MEASURES` or :data:`TIME_MEASURES`, or an expression of
+    your own over the columns in :data:`TOTALS`. ``by`` takes dimension attributes and columns of
+    the fact. ``where`` maps table names to conditions; one on a dimension keeps only the sales of
+    its matching members.
+
+    ``over`` a timeline, rows are also per ``grain``, ``period_start`` and any ``filter_id``, and
+    are there wherever a measure has something to show. The fact then has the dashboard's labels.
+    Time measures look beyond a selection's dates or categories, but never beyond ``where``.
     """
+    if over is not None:
+        return _evaluate_over(over, star, measures, by, where or {})
+    if timed := [it for it in measures if isinstance(it, str) and it in TIME_MEASURES]:
+        raise ValueError(f"These measures need a timeline: {timed}")
     totals = _totals(star, by, where or {})
     return totals.select(*totals.columns[: len(by)], *map(_measure, measures))
 
@@ -65,10 +87,62 @@ def evaluate_hierarchy(
     return rolled_up.select("grain", *keys, *map(_measure, measures))
 
 
+def monthly_category_measures(star: Star) -> DataFrame:
+    """All twelve BI measures per month and category with dated sales."""
+    dated = {"fact_sales": is_dated()}
+    return (
+        evaluate(star, BASIC_MEASURES, [month_start(), "category"], dated)
+        .transform(with_prior_year, ["category"], "month_start")
+        .transform(with_year_to_date, ["category"], "month_start")
+        .transform(with_share, ["month_start"])
+        .select(
+            "month_start",
+            "category",
+            *BASIC_MEASURES,
+            "ytd_revenue",
+            "prior_year_revenue",
+            growth("revenue", "prior_year_revenue").alias("yoy_growth"),
+            F.col("share").alias("category_share"),
+        )
+    )
+
+
+def _evaluate_over(
+    timeline: Timeline,
+    star: Star,
+    measures: Sequence[Measure],
+    by: Sequence[Grouping],
+    where: Mapping[str, Column],
+) -> DataFrame:
+    labels = ["sale_date", *SELECTION_LISTS.values()]
+    shown = replace(star, fact=labelled(star.fact, star.dimensions["dim_stores"]))
+    cells = _totals(shown, [*by, *labels], where)
+    # A grouping column may have the name of a label, so until the end it goes by its number.
+    names, numbers = cells.columns[: len(by)], [f"key_{number}" for number in range(len(by))]
+    cells = materialize(cells.toDF(*numbers, *labels, *TOTALS), "measure-cells")
+    keys = [name if name == "category" else number for name, number in zip(names, numbers)]
+
+    years = (star.fact if where else cells).select(whole_years(F.col("sale_date"))).scalar()
+    spans = span_totals(cells, TOTALS, keys, years, timeline)
+    filled = spans.dropna("all", subset=[name for it in measures for name in _sums_behind(it)])
+    periods = spans.columns[: spans.columns.index("period_start") + 1]
+    groups = (F.col(key).alias(name) for key, name in zip(keys, names))
+    return filled.select(*periods, *groups, *map(_measure, measures))
+
+
+def _sums_behind(measure: Measure) -> Sequence[str]:
+    if isinstance(measure, str):
+        return (RATIOS | TIME_MEASURES).get(measure, [measure])
+    return TOTALS
+
+
 def _measure(measure: Measure) -> Column | str:
-    if isinstance(measure, str) and measure in RATIOS:
-        return ratio_or_zero(*RATIOS[measure]).alias(measure)
-    return measure
+    quotients = RATIOS | {"category_share": ("revenue", "all_categories_revenue")}
+    if not isinstance(measure, str):
+        return measure
+    if measure == "yoy_growth":
+        return growth("revenue", "prior_year_revenue").alias(measure)
+    return ratio_or_zero(*quotients[measure]).alias(measure) if measure in quotients else measure
 
 
 def _totals(star: Star, by: Sequence[Grouping], where: Mapping[str, Column]) -> DataFrame:

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_literal, is_dated, month_start, weekday_name
 from tillhouse.functions.money import growth, money_sum, ratio_or_zero
-from tillhouse.operators.star import Star
-from tillhouse.reports.measures import BASIC_MEASURES, evaluate
 from tillhouse.schemas import MONEY
 from tillhouse.storage.tables import checkpoint
 
@@ -49,7 +47,7 @@ def calendar(sales: DataFrame) -> DataFrame:
     """Every day of the whole years from the first sale to the last, and whether it has sales."""
     day = F.col("calendar_date")
     sale_days = checkpoint(sales.select(F.col("sale_date").alias("calendar_date")).distinct())
-    bounds = sale_days.select(_whole_years(day).alias("years"))
+    bounds = sale_days.select(whole_years(day).alias("years"))
     days = bounds.select(F.explode(F.sequence("years.first", "years.last")).alias("calendar_date"))
     return days.join(sale_days.withColumn("sold", F.lit(True)), "calendar_date", "left").select(
         day,
@@ -73,7 +71,7 @@ def daily_year_to_date(sales: DataFrame, by: Sequence[str], start: date, end: da
 def daily_prior_year(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's revenue on every day of the calendar, beside that of a year earlier."""
     daily = _daily_revenue(sales, by)
-    years = daily.select(_whole_years(F.col("calendar_date"))).scalar()
+    years = daily.select(whole_years(F.col("calendar_date"))).scalar()
     days = _on_every_day(daily, by, years["first"], years["last"])
     return with_prior_year(days, by, "calendar_date")
 
@@ -101,27 +99,8 @@ def monthly_growth(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def monthly_category_measures(star: Star) -> DataFrame:
-    """All twelve BI measures per month and category with dated sales."""
-    dated = {"fact_sales": is_dated()}
-    return (
-        evaluate(star, BASIC_MEASURES, [month_start(), "category"], dated)
-        .transform(with_prior_year, ["category"], "month_start")
-        .transform(with_year_to_date, ["category"], "month_start")
-        .transform(with_share, ["month_start"])
-        .select(
-            "month_start",
-            "category",
-            *BASIC_MEASURES,
-            "ytd_revenue",
-            "prior_year_revenue",
-            growth("revenue", "prior_year_revenue").alias("yoy_growth"),
-            F.col("share").alias("category_share"),
-        )
-    )
-
-
-def _whole_years(day: Column) -> Column:
+def whole_years(day: Column) -> Column:
+    """An aggregate: the ``first`` day of the earliest year and the ``last`` of the latest."""
     first = F.trunc(F.min(day), "year")
     last = F.last_day(F.add_months(F.trunc(F.max(day), "year"), 11))
     return F.struct(first.alias("first"), last.alias("last"))

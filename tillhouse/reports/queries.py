@@ -11,15 +11,17 @@ from tillhouse.dataset import Dataset
 from tillhouse.functions.dates import is_dated
 from tillhouse.operators.joins import look_up
 from tillhouse.reports import dashboard, extracts, periods, views
-from tillhouse.reports.dashboard import Selection
 from tillhouse.reports.measures import (
     BASIC_MEASURES,
+    TIME_MEASURES,
     Attribute,
     Grouping,
     Measure,
     evaluate,
     evaluate_hierarchy,
 )
+from tillhouse.reports.selections import Selection
+from tillhouse.reports.timeline import GRAINS, Timeline
 from tillhouse.storage.tables import run_together
 
 HOME_PAGE = Selection(
@@ -176,3 +178,10 @@ def category_revenue_share(
     where = {"fact_sales": is_dated() & (F.col("sales_channel") == channel)}
     totals = evaluate(Dataset(spark, data_dir).star(), ["revenue"], by, where)
     return periods.with_share(totals, ["year", "region"]).where(F.col("category").isin(*categories))
+
+
+def time_measures_any_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year to date, prior year, growth and category share per grain and saved selection."""
+    data = Dataset(spark, data_dir)
+    timeline = Timeline(GRAINS, data.table("dashboard_filters"), with_total=True)
+    return evaluate(data.star(), ["revenue", *TIME_MEASURES], ["category"], over=timeline)
