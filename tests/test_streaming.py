@@ -16,6 +16,8 @@ from tests.support.made_up import NOON, batch_text, line
 from tillhouse.dataset import Dataset
 from tillhouse.operators.dedup import first_copies
 from tillhouse.operators.summaries import SUMMARIES
+from tillhouse.storage.tables import known_bytes
+from tillhouse.streaming import ledger
 from tillhouse.streaming.aggregates import SlidingRevenue, SummaryRefresh
 from tillhouse.streaming.intake import BatchGate, FeedToFact, FirstCopies, LandingFolder
 from tillhouse.streaming.job import StreamJob
@@ -65,6 +67,41 @@ def test_each_transaction_is_passed_on_once(spark, odd_dir, job_of):
     assert_same_rows(job.read(), first_copies(lines))
 
 
+def test_a_backlog_goes_in_ordered_steps_and_resumes_at_the_one_that_stopped(
+    spark, odd_dir, inbox, job_of
+):
+    lines = Dataset(spark, odd_dir).table("sales_batches").drop("delivered_on")
+    job, steps = deliver(lines.repartition(3), job_of(FirstCopies)), []
+    job.step_bytes = sum(file.stat().st_size for file in inbox.glob("*.parquet")) // 3
+
+    def apply_and_crash_once(batch: DataFrame, batch_id: int) -> None:
+        FirstCopies.apply(job, batch, batch_id)
+        steps.append(sorted({line.file_name for line in batch.collect()}))
+        if len(steps) == 2:
+            raise InterruptedError("made up for the test")
+
+    job.apply = apply_and_crash_once
+    with pytest.raises(StreamingQueryException, match="made up for the test"):
+        job.catch_up()
+    job.catch_up()
+    assert steps.pop(2) == steps[1] and len(steps) >= 3
+    assert sum(steps, []) == sorted({line.file_name for line in lines.collect()})
+    assert_same_rows(job.read(), first_copies(lines))
+
+
+def test_a_growing_ledger_gets_more_buckets_and_forgets_nothing(
+    spark, odd_dir, job_of, monkeypatch
+):
+    lines = Dataset(spark, odd_dir).table("sales_batches").drop("delivered_on")
+    job = job_of(FirstCopies)
+    deliver(lines.where("file_name < 'b_2'"), job).catch_up()
+    assert job.ledger.buckets == ledger.MIN_BUCKETS
+    monkeypatch.setattr(ledger, "MAX_BUCKET_BYTES", known_bytes(job.read()) // ledger.MIN_BUCKETS)
+    crash_and_resume(deliver(lines, job))
+    assert job.ledger.buckets > ledger.HEADROOM * ledger.MIN_BUCKETS
+    assert_same_rows(job.read(), first_copies(lines))
+
+
 def test_a_running_stream_remembers_its_earlier_batches(spark, job_of):
     job = job_of(FirstCopies)
     stream = job.start(every="100 milliseconds")
@@ -88,7 +125,7 @@ def test_summaries_equal_a_rebuild(spark, odd_dir, job_of, tmp_path):
     daily_files = partial(tmp_path.glob, "*/agg_daily_sales/*/*.parquet")
     before = set(daily_files())
     deliver(made_up.lines(spark, {"transaction_id": "late"}), job).catch_up()
-    assert {file.parent.name for file in before ^ set(daily_files())} == {"period=202403"}
+    assert {file.parent.name for file in before ^ set(daily_files())} == {f"period={NOON:%Y%m%d}"}
 
 
 def test_a_late_sale_corrects_its_seven_windows(spark, job_of):

@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs. The jobs run on any session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +40,9 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, earlier)
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a while, list many paths with a task per core, where Spark would start one per path."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return setting(spark, name, spark.sparkContext.defaultParallelism)

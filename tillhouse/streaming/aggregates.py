@@ -12,8 +12,9 @@ from tillhouse.functions.labels import label
 from tillhouse.functions.money import money_sum
 from tillhouse.operators.fact import with_costs
 from tillhouse.operators.joins import look_up
-from tillhouse.operators.summaries import SUBTOTALS, SUMMARIES, periods_in, subtotals
+from tillhouse.operators.summaries import SUBTOTALS, SUMMARIES, subtotals
 from tillhouse.schemas import DATE, INT, LONG, MONEY, TEXT, WAREHOUSE_TABLES, columns_of, table
+from tillhouse.session import few_listing_tasks
 from tillhouse.storage.increments import BatchLog
 from tillhouse.storage.tables import (
     clustered,
@@ -34,11 +35,12 @@ WINDOW = table(
 )
 
 
-class MonthlyUpserts:
-    """An aggregate that is stored by month, beside a log of what each batch contributed to it.
+class Upserts:
+    """An aggregate stored by ``month``, or by its ``day`` column, beside a log of its parts.
 
-    A month that a batch touches is combined anew from the log, not added to in place. A replayed
-    or interrupted batch therefore leads to the same rows, and no sale is read a second time.
+    What a batch touches is combined anew from the log, not added to in place. A replayed or
+    interrupted batch therefore leads to the same rows, and no sale is read a second time. The log
+    is kept by month, so only the files of touched months are opened.
     """
 
     def __init__(
@@ -49,25 +51,32 @@ class MonthlyUpserts:
         part_schema: StructType,
         combine: Callable[[DataFrame], DataFrame],
         month: Column,
+        day: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.combine = combine
-        self.month = month
-        self.parts = BatchLog(spark, f"{path}_parts", table(part_schema, period=INT))
+        self.month = month.alias("logged_month")
+        digits = month if day is None else month * 100 + F.coalesce(F.dayofmonth(day), F.lit(0))
+        self.period = digits.alias("period")
+        logged = table(part_schema, period=INT, logged_month=INT)
+        self.parts = BatchLog(spark, f"{path}_parts", logged, ["logged_month"])
 
     def read(self) -> DataFrame:
         """The aggregate as it is stored now."""
-        return read_parquet_or_empty(self.spark, self.path, self.schema)
+        with few_listing_tasks(self.spark):
+            return read_parquet_or_empty(self.spark, self.path, self.schema)
 
     def add(self, parts: DataFrame, batch_id: int) -> None:
-        """Log a batch's partial aggregates and replace the months that they touch."""
-        logged = self.parts.write(parts.select("*", self.month), batch_id)
-        if touched := periods_in(logged, "period"):
-            rows = self.combine(self.parts.read().where(F.col("period").isin(touched)))
-            months = clustered(rows.select("*", self.month), ["period"])
-            replace_partitions(months, self.path, ["period"])
+        """Log a batch's partial aggregates and replace the days or months that they touch."""
+        placed = clustered(parts.select("*", self.period, self.month), ["logged_month"])
+        logged = self.parts.write(placed, batch_id)
+        if touched := dict(logged.select("period", "logged_month").distinct().collect()):
+            of_months = self.parts.read().where(F.col("logged_month").isin({*touched.values()}))
+            rows = self.combine(of_months.where(F.col("period").isin([*touched])))
+            periods = rows.select("*", self.period).repartition("period")
+            replace_partitions(periods, self.path, ["period"])
 
 
 class SummaryRefresh(SalesJob):
@@ -81,7 +90,7 @@ class SummaryRefresh(SalesJob):
         self.summaries = {name: self._stored(name) for name in SUMMARIES}
 
     def add_sales(self, sales: DataFrame, batch_id: int) -> None:
-        """Upsert the touched months of both summaries."""
+        """Upsert the touched days of the daily summary and months of the category summary."""
         fact = with_costs(sales, self.products)
         upserts = [
             partial(stored.add, subtotals(fact, *SUMMARIES[name].keys), batch_id)
@@ -93,15 +102,16 @@ class SummaryRefresh(SalesJob):
         """The daily summary. Both are in ``summaries``, by table name."""
         return self.summaries["agg_daily_sales"].read()
 
-    def _stored(self, name: str) -> MonthlyUpserts:
+    def _stored(self, name: str) -> Upserts:
         summary, schema = SUMMARIES[name], WAREHOUSE_TABLES[name]
-        return MonthlyUpserts(
+        return Upserts(
             self.spark,
             f"{self.folder}/{name}",
             schema,
             part_schema=table(columns_of(schema, summary.keys), SUBTOTALS),
             combine=summary.of_subtotals,
             month=summary.period(),
+            day="sale_date" if "sale_date" in summary.keys else None,
         )
 
 
@@ -116,7 +126,7 @@ class SlidingRevenue(SalesJob):
         super().__init__(spark, inbox, folder)
         self.stores = stores
         self.days = days
-        self.windows = MonthlyUpserts(
+        self.windows = Upserts(
             spark, f"{folder}/windows", WINDOW, WINDOW, _combine_windows, period("window_start")
         )
 

@@ -1,5 +1,6 @@
 """Streams that take sales in: landed files, feed documents, and batches to filter or to check."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from tillhouse.operators.fact import is_sound, priced_sales, with_costs
 from tillhouse.operators.joins import stack
 from tillhouse.quality.columns import MIN_ROWS
 from tillhouse.quality.gate import CRITICAL_COLUMNS
+from tillhouse.quality.keys import repeated_keys
 from tillhouse.schemas import BATCH_LINE, FACT, LONG, SALE, TEXT, table
 from tillhouse.sources.batches import BATCH_PATTERN
 from tillhouse.sources.delimited import WHOLE_FILE_BYTES, records_of_bodies, records_of_lines
@@ -21,7 +23,7 @@ from tillhouse.sources.intake import ENTRY, REJECT, Intake
 from tillhouse.sources.tabular import batch_entries
 from tillhouse.storage.increments import BatchLog
 from tillhouse.storage.processed import by_month
-from tillhouse.storage.tables import MONTH_PARTITIONS, run_together, spread
+from tillhouse.storage.tables import MONTH_PARTITIONS, run_together, tasks_for
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.ledger import Ledger
 
@@ -46,8 +48,11 @@ class LandingFolder(StreamJob):
         self.records = BatchLog(spark, f"{folder}/records", table(ENTRY, outcome=TEXT), ["outcome"])
 
     def source(self) -> DataFrame:
-        """Small files with their content, and large ones by path alone."""
-        files = self.arriving_files(BATCH_PATTERN)
+        """Small files with their content, and large ones by path alone.
+
+        Their order doesn't matter, so Spark may cut a backlog. That also bounds the list of paths.
+        """
+        files = self.arriving_files(BATCH_PATTERN, maxBytesPerTrigger=self.step_bytes)
         is_small = F.col("length") <= self.whole_file_bytes
         return stack(
             [files.where(is_small).select("path", "content"), files.where(~is_small).select("path")]
@@ -56,14 +61,20 @@ class LandingFolder(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Parse the new files and file their records. Large files are read by many tasks."""
         is_large = F.col("content").isNull()
-        small = _each_file_once(bodies_of(batch.where(~is_large)))
-        records = records_of_bodies(small, BATCH_HEADERS)
+        of_large = []
         if large := {path for (path,) in batch.where(is_large).select("path").collect()}:
-            lines = read_lines(self.spark, sorted(large))
-            records = records.unionByName(records_of_lines(lines, BATCH_HEADERS))
-        entries = batch_entries(records).where(F.col("position") > 0)
-        outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-        self.records.write(entries.withColumn("outcome", outcome), batch_id)
+            of_large.append(records_of_lines(read_lines(self.spark, sorted(large)), BATCH_HEADERS))
+        outcome = (
+            F.when(F.col("position") == 0, "file")
+            .when(F.col("reason").isNull(), "accepted")
+            .otherwise("rejected")
+        )
+
+        def log(small: DataFrame) -> DataFrame:
+            entries = batch_entries(stack([records_of_bodies(small, BATCH_HEADERS), *of_large]))
+            return self.records.write(entries.withColumn("outcome", outcome), batch_id)
+
+        _log_each_file_once(bodies_of(batch.where(~is_large)), log)
 
     def read(self) -> DataFrame:
         """The accepted records, repeats included, with their ``file_name``."""
@@ -93,7 +104,11 @@ class FeedToFact(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Parse the documents, and price the sales that are new."""
-        intake = Intake(self.entries.write(document_entries(_each_file_once(batch)), batch_id))
+
+        def log(documents: DataFrame) -> DataFrame:
+            return self.entries.write(document_entries(documents), batch_id)
+
+        intake = Intake(_log_each_file_once(batch, log))
         new = self.ledger.admit(intake.accepted(), batch_id, order=["file_name", "position"])
         self.fact.write(by_month(with_costs(priced_sales(new), self.products)), batch_id)
 
@@ -178,6 +193,12 @@ def batch_verdicts(lines: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     )
 
 
-def _each_file_once(files: DataFrame) -> DataFrame:
-    """If one file of a micro-batch has brackets in its name, Spark hands the others over twice."""
-    return spread(files, "file_name").dropDuplicates(["file_name"])
+def _log_each_file_once(files: DataFrame, log: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """If one file of a micro-batch has brackets in its name, Spark hands the others over twice.
+
+    That is rare, so the bodies are shuffled to drop repeats only once the logged entries show any.
+    """
+    entries = log(files.coalesce(tasks_for(files)))
+    if repeated_keys(entries.where(F.col("position") == 0), ["file_name"]).isEmpty():
+        return entries
+    return log(files.dropDuplicates(["file_name"]))

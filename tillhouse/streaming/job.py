@@ -1,22 +1,28 @@
 """Running a job over a stream, and the streams that the jobs read."""
 
+import math
 from abc import ABC, abstractmethod
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.dedup import DELIVERY_ORDER
 from tillhouse.operators.fact import priced_sales
 from tillhouse.schemas import BATCH_LINE, SALE, columns_of
-from tillhouse.session import setting
+from tillhouse.session import few_listing_tasks
 from tillhouse.sources.files import BINARY_FILE
-from tillhouse.storage.folders import make_folder
+from tillhouse.storage.folders import make_folder, temporary_folder
+from tillhouse.storage.journal import RunJournal
+from tillhouse.storage.tables import known_bytes, read_parquet, write_parquet
 from tillhouse.streaming.ledger import Ledger
 
+# A micro-batch is applied in at most so many steps, whose numbers follow from its own.
+MAX_STEPS = 10_000
+
 # By default Spark passes over a file that was last changed a week before the newest one.
 _ANY_AGE = "36500d"
-# By default Spark starts a task per file just to look up the files of a backlog.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _PRICING_COLUMNS = (
     "transaction_id",
@@ -33,8 +39,12 @@ class StreamJob(ABC):
 
     After a stop, Spark hands the unfinished micro-batch over again under the same number. Every
     write is keyed by that number, so nothing is lost or repeated.
+
+    A backlog is worked off in steps of about ``step_bytes``, so that a stop costs only one step.
     """
 
+    step_bytes = 2**36
+
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         self.spark = spark
         self.inbox = inbox
@@ -56,23 +66,41 @@ class StreamJob(ABC):
         """Look for arrivals at an interval such as ``"5 minutes"``, or else only once."""
         make_folder(self.spark, self.inbox)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.source().writeStream.foreachBatch(self.apply).trigger(**trigger)
+        writer = self.source().writeStream.foreachBatch(self._apply_in_steps).trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> None:
         """Process what has arrived since the last run, and stop."""
-        cores = self.spark.sparkContext.defaultParallelism
-        with setting(self.spark, _LISTING_TASKS, cores):
+        with few_listing_tasks(self.spark):
             self.start().awaitTermination()
 
     def arriving_lines(self) -> DataFrame:
         """Typed batch lines from Parquet files. A batch's files must appear together."""
         return self.spark.readStream.load(self.inbox, "parquet", BATCH_LINE, maxFileAge=_ANY_AGE)
 
-    def arriving_files(self, pattern: str = "*") -> DataFrame:
+    def arriving_files(self, pattern: str = "*", **options: object) -> DataFrame:
         """The raw files whose names match a glob. A file must appear whole, as by a rename."""
         reader = self.spark.readStream.options(pathGlobFilter=pattern, maxFileAge=_ANY_AGE)
-        return reader.load(self.inbox, "binaryFile", BINARY_FILE)
+        return reader.load(self.inbox, "binaryFile", BINARY_FILE, **options)
+
+    def _apply_in_steps(self, batch: DataFrame, batch_id: int) -> None:
+        """Each step takes whole deliveries in order of ``file_name``.
+
+        Spark's own limits on a trigger would cut between stored files, by their age.
+        """
+        journal = RunJournal(self.spark, f"{self.folder}/backlogs/{batch_id}")
+        steps = min(math.ceil(known_bytes(batch) / self.step_bytes), MAX_STEPS)
+        if "file_name" not in batch.columns or (steps <= 1 and not journal.has_finished("plan")):
+            self.apply(batch, batch_id * MAX_STEPS)
+            return
+        ends = journal.once("plan", partial(_last_names, batch, steps))
+        step = F.size(F.filter(F.lit(ends), lambda end: end < F.col("file_name")))
+        with temporary_folder(self.spark, "backlog") as folder:
+            write_parquet(batch.withColumn("step", step), folder, ["step"], mode="append")
+            for number in range(len(ends)):
+                rows = read_parquet(batch.sparkSession, f"{folder}/step={number}", batch.schema)
+                apply = partial(self.apply, rows, batch_id * MAX_STEPS + number)
+                journal.once(f"step-{number}", apply)
 
 
 class SalesJob(StreamJob):
@@ -99,3 +127,11 @@ class SalesJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Pass the sound first copies among the lines to :meth:`add_sales`."""
         self.add_sales(priced_sales(self.ledger.admit(batch, batch_id)), batch_id)
+
+
+def _last_names(rows: DataFrame, steps: int) -> list[str]:
+    """The file names after which to cut, for at most ``steps`` parts of about as many rows."""
+    size, in_order = F.col("count"), Window.orderBy("file_name")
+    before, total = F.sum(size).over(in_order) - size, F.sum(size).over(Window.partitionBy())
+    placed = rows.groupBy("file_name").count().withColumn("step", F.floor(steps * before / total))
+    return sorted(name for _, name in placed.groupBy("step").agg(F.max("file_name")).collect())

@@ -1,6 +1,7 @@
 """The memory of a stream: the first record of every transaction that it has seen."""
 
 import hashlib
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,15 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies, unseen
 from tillhouse.session import setting
-from tillhouse.storage.folders import exists, qualified, read_note, write_note
-from tillhouse.storage.tables import read_parquet_or_empty
+from tillhouse.storage.folders import count_matches, make_folder, qualified, read_note, write_note
+from tillhouse.storage.tables import known_bytes, read_parquet_or_empty
 
-# How many buckets a new ledger gets, by default one per core. It keeps that number for good.
+# How many buckets a ledger has at least, and the size that a bucket may reach.
 BUCKETS_SETTING = "spark.tillhouse.ledger.buckets"
+MIN_BUCKETS = 8
+MAX_BUCKET_BYTES = 2**28
+# New buckets have room for so many times the data, so that they seldom have to be made anew.
+HEADROOM = 4
 
 
 class Ledger:
@@ -21,48 +26,87 @@ class Ledger:
 
     A small batch is broadcast to a scan of the stored ids, and a large one is shuffled to their
     buckets. Either way the history itself stays where it is.
+
+    The number of buckets follows the data. When they would overflow, the history is copied into
+    more of them, one file each, and a note then makes that generation the current one.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = qualified(spark, path)
         self.schema = schema
-        self.name = f"ledger_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
+
+    @property
+    def buckets(self) -> int:
+        """The current number of buckets, which is 0 before the first batch."""
+        generations = self._generations()
+        return generations and int(read_note(self.spark, f"{self.path}/_generation-{generations}"))
+
+    @property
+    def name(self) -> str:
+        """The current table's name in Spark's catalog."""
+        return self._name(self.buckets)
 
     def read(self) -> DataFrame:
         """Every transaction so far."""
-        return read_parquet_or_empty(self.spark, self.path, self.schema)
+        return read_parquet_or_empty(self.spark, self._folder(self.buckets), self.schema)
 
     def admit(
         self, records: DataFrame, batch_id: int, order: Sequence[str] = DELIVERY_ORDER
     ) -> DataFrame:
         """Store and return the first copy of each transaction that no earlier batch had."""
-        session, buckets = records.sparkSession, self._declare()
-        session.catalog.refreshTable(self.name)
-        earlier = session.table(self.name).where(F.col("batch_id") < batch_id)
-        new = unseen(first_copies(records, order).select(self.schema.names), earlier)
-        insert = f"INSERT OVERWRITE {self.name} SELECT *, {batch_id} FROM {{new}}"
+        session, buckets = records.sparkSession, self._make_room(known_bytes(records), batch_id)
+        earlier = self._table(session, buckets).where(F.col("batch_id") < batch_id)
+        self._insert(unseen(first_copies(records, order), earlier), buckets, batch_id)
+        partition = f"{self._folder(buckets)}/batch_id={batch_id}"
+        return read_parquet_or_empty(self.spark, partition, self.schema)
+
+    def _make_room(self, arriving_bytes: int, batch_id: int) -> int:
+        buckets, size = self.buckets, known_bytes(self.read()) + arriving_bytes
+        if buckets and size <= buckets * MAX_BUCKET_BYTES:
+            return buckets
+        least = int(self.spark.conf.get(BUCKETS_SETTING, str(MIN_BUCKETS)))
+        enough = max(math.ceil(HEADROOM * size / MAX_BUCKET_BYTES), least)
+        if buckets:
+            # Only this batch can still be replayed, so those before it may become one.
+            settled = self._table(self.spark, buckets).where(F.col("batch_id") < batch_id)
+            self._insert(settled.repartition(enough, "transaction_id"), enough, -1)
+        write_note(self.spark, f"{self.path}/_generation-{self._generations() + 1}", str(enough))
+        return enough
+
+    def _insert(self, rows: DataFrame, buckets: int, batch_id: int) -> None:
+        self._declare(buckets)
+        insert = f"INSERT OVERWRITE {self._name(buckets)} SELECT *, {batch_id} FROM {{rows}}"
         # With one shuffle partition per bucket, deduplicating, joining and writing share a shuffle.
-        with setting(session, "spark.sql.shuffle.partitions", buckets):
-            session.sql(insert, new=new)
-        return read_parquet_or_empty(self.spark, f"{self.path}/batch_id={batch_id}", self.schema)
+        with setting(rows.sparkSession, "spark.sql.shuffle.partitions", buckets):
+            rows.sparkSession.sql(insert, rows=rows.select(self.schema.names))
 
-    def _declare(self) -> int:
+    def _table(self, session: SparkSession, buckets: int) -> DataFrame:
+        self._declare(buckets)
+        session.catalog.refreshTable(self._name(buckets))
+        return session.table(self._name(buckets))
+
+    def _declare(self, buckets: int) -> None:
         """Spark knows of buckets only through its catalog, which may be new after a restart."""
-        note = f"{self.path}/_buckets"
-        if not exists(self.spark, note):
-            cores = self.spark.sparkContext.defaultParallelism
-            write_note(self.spark, note, self.spark.conf.get(BUCKETS_SETTING, str(cores)))
-        buckets = int(read_note(self.spark, note))
-        if not self.spark.catalog.tableExists(self.name):
+        name = self._name(buckets)
+        if not self.spark.catalog.tableExists(name):
+            make_folder(self.spark, self._folder(buckets))
             self.spark.sql(
                 f"""
-                CREATE TABLE {self.name} ({self.schema.toDDL()}, batch_id BIGINT)
+                CREATE TABLE {name} ({self.schema.toDDL()}, batch_id BIGINT)
                 USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
                 PARTITIONED BY (batch_id) CLUSTERED BY (transaction_id) INTO {buckets} BUCKETS
                 LOCATION {{path}}
                 """,
-                path=self.path,
+                path=self._folder(buckets),
             )
-            self.spark.catalog.recoverPartitions(self.name)
-        return buckets
+            self.spark.catalog.recoverPartitions(name)
+
+    def _generations(self) -> int:
+        return count_matches(self.spark, self.path, "_generation-*")
+
+    def _folder(self, buckets: int) -> str:
+        return f"{self.path}/in-{buckets}-buckets"
+
+    def _name(self, buckets: int) -> str:
+        return f"ledger_{hashlib.sha256(self._folder(buckets).encode()).hexdigest()[:16]}"
