@@ -2,12 +2,14 @@
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import made_up
 from tests.support.compare import assert_same_rows
 from tillhouse.dataset import Dataset
-from tillhouse.quality import columns, gate
+from tillhouse.quality import columns, gate, reconcile
+from tillhouse.quality.health import HealthPolicy
 from tillhouse.quality.keys import key_report
 from tillhouse.schemas import FACT
 from tillhouse.storage.processed import ProcessedFolder
@@ -60,3 +62,37 @@ def test_absent_and_mistyped_columns_are_reported(spark):
     failed = columns.limit_violations({"dim_stores": stores}).where("NOT passed")
     expected = [("city", "present"), ("region", "type")]
     assert_same_rows(failed.select("column_name", "rule"), expected)
+
+
+def test_an_empty_fact_warns_and_can_be_made_to_block(spark, tmp_path, caplog):
+    processed = ProcessedFolder(spark, str(tmp_path))
+    processed.write_all(made_up.star(spark))
+    lenient = gate.check_for_publishing(processed, HealthPolicy(min_rows=1))
+    assert lenient.passed
+    assert [name for name in lenient.warnings if "fact_sales" in name] == ["fact_sales.min_rows"]
+    assert "min_rows" in caplog.text
+    strict = gate.check_for_publishing(processed, HealthPolicy(min_rows=1, blocking=["min_rows"]))
+    assert (strict.passed, strict.issues) == (False, {"fact_sales.min_rows": 1})
+    assert strict.warnings.keys() == lenient.warnings.keys() - strict.issues.keys()
+    with pytest.raises(ValueError, match="weather"):
+        HealthPolicy(blocking=["weather"])
+
+
+def test_damage_is_reported_with_its_columns(spark, tmp_path):
+    star = made_up.star(spark, {}, {}, {"store_id": "unlisted"}, {"customer_id": None})
+    # The profits of the first two sales are corrupted for the test.
+    profit = "CASE transaction_id WHEN 'T0' THEN 1 WHEN 'T1' THEN NULL ELSE gross_profit END"
+    processed = ProcessedFolder(spark, str(tmp_path))
+    processed.write_all(star)
+    fact = processed.write("fact_sales", star.fact.withColumn("gross_profit", F.expr(profit)))
+    assert reconcile.profit_integrity(fact).first().violations == 2
+
+    findings = gate.check_for_publishing(processed, HealthPolicy(min_rows=1))
+    assert findings.passed and len(findings.health) == 14
+    of_fact = [it for it in findings.health if it.table_name == "fact_sales" and it.violations]
+    assert [(it.check_name, it.violations, it.columns) for it in of_fact] == [
+        ("null_rate", 2, ["customer_id", "gross_profit"]),
+        ("schema", 2, ["customer_id", "gross_profit"]),
+        ("foreign_keys", 1, ["store_id"]),
+        ("profit_identity", 2, ["gross_profit"]),
+    ]

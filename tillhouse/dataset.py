@@ -10,7 +10,7 @@ from tillhouse.operators.dedup import first_copies
 from tillhouse.operators.fact import COST_COLUMNS, priced_sales, with_costs
 from tillhouse.operators.star import Star, labelled
 from tillhouse.schemas import DIMENSIONS, FACT, RAW_TABLES
-from tillhouse.storage.folders import work_folder
+from tillhouse.storage.folders import exists, work_folder
 from tillhouse.storage.processed import ProcessedFolder
 
 
@@ -29,16 +29,30 @@ class Dataset:
         """A raw table with its declared schema."""
         if self._stored and name in DIMENSIONS:
             return self._stored.read(name)
-        return self.spark.read.schema(RAW_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        path = f"{self.folder}/{name}.parquet"
+        if self._stored and not exists(self.spark, path):
+            raise FileNotFoundError(
+                f"This query needs the raw table {name}, but {self.folder} is a processed folder."
+            )
+        return self.spark.read.schema(RAW_TABLES[name]).parquet(path)
 
     def dimensions(self) -> dict[str, DataFrame]:
         """The master data in force, whose keys are unique."""
         return {name: self.table(name) for name in DIMENSIONS}
 
+    def deliveries(self) -> dict[str, DataFrame]:
+        """The next full delivery, not yet checked, of each dimension that has one."""
+        tables = {"dim_products": "product_reload", "dim_customers": "customer_reload"}
+        return {dimension: self.table(name) for dimension, name in tables.items()}
+
     def sales(self) -> DataFrame:
         """Each sound transaction once, dated and priced, for reports that need no costs."""
         if self._stored:
             return self._stored.read("fact_sales").drop(*COST_COLUMNS)
+        return self.delivered_sales()
+
+    def delivered_sales(self) -> DataFrame:
+        """As :meth:`sales`, with the file, line and day of delivery, which no stored fact has."""
         return priced_sales(first_copies(self.table("sales_batches")))
 
     def fact(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.operators.summaries import SUMMARIES
 from tillhouse.quality.gate import Findings, check_for_publishing
+from tillhouse.quality.health import HealthPolicy
 from tillhouse.schemas import DIMENSIONS
 from tillhouse.storage.journal import RunJournal
 from tillhouse.storage.processed import ProcessedFolder
@@ -36,13 +37,14 @@ def nightly_refresh(
     warehouse: StagedWarehouse,
     run_folder: str,
     enforce_checks: bool = True,
+    policy: HealthPolicy = HealthPolicy(),
 ) -> RunReport:
     """Build the six tables apart from the warehouse, check them, and publish them if they pass.
 
     ``build`` writes the tables to the folder that it is given. Each run needs a ``run_folder`` of
     its own; calling again with the same one retries that run, without redoing finished stages.
-    Readers see nothing of a run until its last stage. Without ``enforce_checks``, findings are
-    only logged.
+    Readers see nothing of a run until its last stage. ``policy`` says which signs of damage block
+    it beside the gate's own failures. Without ``enforce_checks``, all findings are only logged.
     """
     journal = RunJournal(spark, run_folder)
     processed = ProcessedFolder(spark, f"{run_folder}/processed")
@@ -52,7 +54,8 @@ def nightly_refresh(
         return new_name("run")
 
     release = journal.once("build", build_release)
-    findings = Findings(**journal.once("check", lambda: asdict(check_for_publishing(processed))))
+    checked = journal.once("check", lambda: asdict(check_for_publishing(processed, policy)))
+    findings = Findings.from_dict(checked)
     if not findings.passed:
         if enforce_checks:
             log.error("Run %s failed and is not published: %s", run_folder, findings.issues)

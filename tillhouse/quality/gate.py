@@ -1,7 +1,7 @@
 """The checks that decide whether a build may be published."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
 from operator import or_
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import stack
+from tillhouse.quality.health import CheckResult, HealthPolicy, check_health
 from tillhouse.quality.keys import repeated_keys
 from tillhouse.schemas import DIMENSION_KEYS, LONG, table
 from tillhouse.storage.processed import ProcessedFolder
@@ -51,23 +52,41 @@ class Findings:
     missing_tables: list[str]
     total_records: int = 0
     bad_sales: int = 0
+    health: list[CheckResult] = field(default_factory=list)
+
+    @classmethod
+    def from_dict(cls, saved: dict) -> "Findings":
+        """The findings of which :func:`dataclasses.asdict` made ``saved``."""
+        return cls(**saved | {"health": [CheckResult(**it) for it in saved.get("health", ())]})
 
     @property
     def issues(self) -> dict[str, int]:
-        """The checks that failed."""
-        return {check: count for check, count in self.violations.items() if count}
+        """The failed checks that block publishing."""
+        failed = {check: count for check, count in self.violations.items() if count}
+        return failed | self._with_outcome("block")
+
+    @property
+    def warnings(self) -> dict[str, int]:
+        """The failed checks that don't."""
+        return self._with_outcome("warn")
 
     @property
     def passed(self) -> bool:
         """The verdict."""
         return not self.issues
 
+    def _with_outcome(self, outcome: str) -> dict[str, int]:
+        chosen = (result for result in self.health if result.outcome == outcome)
+        return {f"{it.table_name}.{it.check_name}": it.violations for it in chosen}
+
 
-def check_for_publishing(processed: ProcessedFolder) -> Findings:
+def check_for_publishing(
+    processed: ProcessedFolder, policy: HealthPolicy = HealthPolicy()
+) -> Findings:
     """Check that all six tables are there and, if so, every sale and every dimension key.
 
     ``repeated_keys`` counts the ids that a dimension lists twice: they would multiply sales in
-    the views.
+    the views. The checks of :mod:`tillhouse.quality.health` run beside these, under ``policy``.
     """
     if missing := _missing_tables(processed):
         return Findings({"tables_present": len(missing)}, missing)
@@ -76,10 +95,14 @@ def check_for_publishing(processed: ProcessedFolder) -> Findings:
         for name, key in DIMENSION_KEYS.items()
     )
     faults = _fault_counts(processed.read("fact_sales"))
-    fault_counts, repeats = run_together(processed.spark, [faults.first, repeated.count])
+    checks = [faults.first, repeated.count, partial(check_health, processed.star(), policy)]
+    fault_counts, repeats, health = run_together(processed.spark, checks)
+    for result in health:
+        if result.violations:
+            log.warning("In %s: %s", processed.folder, result)
     counts = {"tables_present": 0, **fault_counts.asDict(), "repeated_keys": repeats}
     total_records, bad_sales = counts.pop("total_records"), counts.pop("bad_sales")
-    return Findings(counts, [], total_records, bad_sales)
+    return Findings(counts, [], total_records, bad_sales, health)
 
 
 def quality_report(processed: ProcessedFolder) -> DataFrame:

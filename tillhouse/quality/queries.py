@@ -10,7 +10,7 @@ from tillhouse.functions.dates import date_literal
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies
 from tillhouse.operators.fact import priced_sales, with_costs
 from tillhouse.operators.joins import stack
-from tillhouse.quality import columns, gate, keys, reconcile, spellings
+from tillhouse.quality import columns, gate, health, keys, reconcile, spellings
 from tillhouse.schemas import CUSTOMERS, PRODUCTS, SALE
 
 
@@ -27,7 +27,7 @@ def dq_thresholds(
 ) -> DataFrame:
     """The fact's and the dimensions' row counts and null rates against their thresholds."""
     data = Dataset(spark, data_dir)
-    fact = data.fact().select(*SALE.names, "calculated_total", "total_cost", "gross_profit")
+    fact = data.fact().select(*health.NULL_CHECKED_COLUMNS)
     return columns.null_rates({"fact_sales": fact, **data.dimensions()}, min_rows, max_null_rate)
 
 
@@ -87,7 +87,7 @@ def dq_profit_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_amount_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose till total disagrees with the recomputed revenue."""
-    return reconcile.amount_mismatches(Dataset(spark, data_dir).sales())
+    return reconcile.amount_mismatches(Dataset(spark, data_dir).delivered_sales())
 
 
 def dq_stale_summary(
@@ -103,7 +103,7 @@ def dq_stale_summary(
 def dq_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales that pass the gate, and list the others from their quarantine."""
     data = Dataset(spark, data_dir)
-    traceable = with_costs(data.sales(), data.table("dim_products"))
+    traceable = with_costs(data.delivered_sales(), data.table("dim_products"))
     quarantine = gate.publish_with_quarantine(traceable, data.empty_processed_folder())
     revenue = F.col("calculated_total").alias("revenue")
     return quarantine.select(

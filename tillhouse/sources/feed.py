@@ -11,7 +11,7 @@ from tillhouse.functions.parsing import parse_text
 from tillhouse.operators.joins import stack
 from tillhouse.schemas import FEED_ANSWER, LONG, SALE, TEXT, table
 from tillhouse.sources.files import InputFolder
-from tillhouse.sources.intake import ENTRY, Intake, take_in, to_entries
+from tillhouse.sources.intake import ENTRY, take_in, to_entries
 from tillhouse.storage.tables import materialize, read_parquet, run_together, spread, write_parquet
 from tillhouse.tasks import feed_client
 

@@ -65,7 +65,7 @@ def load_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many weeks each store's sales take to be delivered."""
-    return audit.delivery_delays(Dataset(spark, data_dir).sales())
+    return audit.delivery_delays(Dataset(spark, data_dir).delivered_sales())
 
 
 def _save_and_conform(
