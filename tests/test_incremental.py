@@ -5,12 +5,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import made_up
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import batch_text, line
 from tillhouse.dataset import Dataset
-from tillhouse.incremental import dimensions, sales
+from tillhouse.incremental import dimensions, placeholders, sales
 from tillhouse.incremental.uploads import UploadedSales
 from tillhouse.operators.dedup import first_copies, split_delivery
 from tillhouse.operators.star import build_star
@@ -67,11 +68,56 @@ def test_a_dimension_ends_up_as_delivered_and_then_stays(spark, odd_dir, tmp_pat
     assert_same_rows(spark.read.parquet(str(tmp_path / "set_aside")), set_aside)
 
     files = data_files(tmp_path / "processed")
-    again = dimensions.merge_dimension(processed, "dim_customers", delivery, str(tmp_path))
+    again = dimensions.merge_dimension(processed, "dim_customers", delivery, f"{tmp_path}/next")
     assert_same_rows(again.select("action").distinct(), [("keep",)])
     assert data_files(tmp_path / "processed") == files
 
 
+def test_a_dimension_merge_that_fails_in_mid_write_is_finished_by_a_retry(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    data, name = Dataset(spark, odd_dir), "dim_customers"
+    calm, troubled = (ProcessedFolder(spark, f"{tmp_path}/{it}", [name]) for it in "ab")
+    for processed in (calm, troubled):
+        processed.write(name, data.table(name))
+
+    def merge(processed: ProcessedFolder):
+        folder, delivery = ProcessedFolder(spark, processed.folder), data.table("customer_reload")
+        return dimensions.merge_dimension(folder, name, delivery, f"{processed.folder}-run")
+
+    def write_and_fail(self, table, rows, write=ProcessedFolder.write):
+        write(self, table, rows.withColumn("gender", F.raise_error("made up").cast("string")))
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made up"):
+        patch.setattr(ProcessedFolder, "write", write_and_fail)
+        merge(troubled)
+    assert not troubled.has(name)
+    assert_same_rows(merge(troubled), merge(calm))
+    assert_same_rows(troubled.read(name), calm.read(name))
+    assert troubled.for_updating().as_csv == [name]
+
+
+def test_placeholders_make_foreign_keys_hold_until_their_members_come(spark, tmp_path, monkeypatch):
+    processed = ProcessedFolder(spark, f"{tmp_path}/processed", as_csv=["dim_products"])
+    processed.write_all(made_up.star(spark, {}, {"product_id": "P2"}, {"product_id": None}))
+    stop_after(monkeypatch, placeholders, "write_parquet")
+    with pytest.raises(InterruptedError):
+        placeholders.complete_dimensions(processed, f"{tmp_path}/first")
+    for run in ("first", "second"):
+        placeholders.complete_dimensions(processed, f"{tmp_path}/{run}")
+        added = processed.read("dim_products").where("product_id != 'P1'")
+        assert_same_rows(added, [("P2", "P2", "General Retail", None, None, None)])
+
+    rows = [{"row_seq": 1, "product_id": "P2"}, {"row_seq": 2, "product_id": None}]
+    deliveries = {"dim_products": made_up.frame(spark, "product_reload", rows)}
+    members = placeholders.complete_dimensions(processed, f"{tmp_path}/third", deliveries)
+    assert_same_rows(
+        members.where("dimension = 'dim_products'").drop("dimension"),
+        [("P1", "P1", "General Retail", True, False, 1), ("P2", None, None, False, True, 1)],
+    )
+    assert spark.read.parquet(f"{tmp_path}/third/dim_products_set_aside").count() == 1
+
+
 def test_an_interrupted_restatement_ends_up_as_a_rebuild(spark, odd_dir, tmp_path, monkeypatch):
     data = Dataset(spark, odd_dir)
     processed, delivery = data.processed(), data.table("product_reload")

@@ -1,5 +1,6 @@
 """Replacing a stored dimension by its next full delivery. No history is kept."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,17 @@ from tillhouse.functions.money import money_sum
 from tillhouse.operators.dedup import split_delivery
 from tillhouse.operators.fact import with_costs
 from tillhouse.operators.summaries import periods_in
-from tillhouse.schemas import DIMENSION_KEYS, DIMENSIONS, FACT, INT, LONG, MONEY, TEXT, table
+from tillhouse.schemas import (
+    DIMENSION_KEYS,
+    DIMENSIONS,
+    FACT,
+    INT,
+    LONG,
+    MONEY,
+    TEXT,
+    columns_of,
+    table,
+)
 from tillhouse.storage.journal import RunJournal
 from tillhouse.storage.processed import ProcessedFolder
 from tillhouse.storage.tables import (
@@ -34,37 +45,36 @@ _RESTATED = table(
 
 
 def merge_dimension(
-    processed: ProcessedFolder, name: str, delivery: DataFrame, report_folder: str
+    processed: ProcessedFolder, name: str, delivery: DataFrame, run_folder: str
 ) -> DataFrame:
     """Make a stored dimension equal to a delivery, and tell the ``action`` taken on each member.
 
     The action is ``insert``, ``update``, ``delete`` or ``keep``; the structs ``old`` and ``new``
-    hold the member's attributes. The report folder gets these ``changes`` and the delivered rows
-    that were ``set_aside``. For products use :func:`restate_costs`, which also corrects the fact.
+    hold the member's attributes. These ``changes`` and the delivered rows that were ``set_aside``
+    are first written to ``run_folder``, so a run that stops can be finished by calling again with
+    the same folder. For products use :func:`restate_costs`, which also corrects the fact.
     """
     spark, key, schema = processed.spark, DIMENSION_KEYS[name], DIMENSIONS[name]
-    processed = processed.for_updating()
-    stored = processed.read(name) if processed.has(name) else literal_table(spark, [], schema)
-    members, set_aside = split_delivery(delivery, key)
+    journal, details = RunJournal(spark, run_folder), columns_of(schema, schema.names[1:])
 
-    attributes, old, new = F.struct(schema.names[1:]), F.col("old"), F.col("new")
-    action = (
-        F.when(old.isNull(), "insert")
-        .when(new.isNull(), "delete")
-        .when(old != new, "update")
-        .otherwise("keep")
-    )
-    compared = (
-        stored.select(key, attributes.alias("old"))
-        .join(members.select(key, attributes.alias("new")), key, "full")
-        .select(key, action.alias("action"), old, new)
-    )
-    reports = {f"{report_folder}/changes": compared, f"{report_folder}/set_aside": set_aside}
-    run_together(spark, [partial(write_parquet, rows, path) for path, rows in reports.items()])
+    def prepare() -> list[str]:
+        stored = processed.read(name) if processed.has(name) else literal_table(spark, [], schema)
+        members, set_aside = split_delivery(delivery, key)
+        reports = {"changes": _compared(stored, members, name), "set_aside": set_aside}
+        writes = [partial(write_parquet, reports[it], f"{run_folder}/{it}") for it in reports]
+        run_together(spark, writes)
+        return list(processed.for_updating().as_csv)
+
+    # A write that broke off leaves no trace of the table's format, so the journal keeps it.
+    target = replace(processed, as_csv=journal.once("prepare", prepare))
+    change = table(columns_of(schema, [key]), action=TEXT, old=details, new=details)
+    changes = read_parquet(spark, f"{run_folder}/changes", change)
+
+    def apply() -> None:
+        if not changes.where(F.col("action") != "keep").isEmpty():
+            target.write(name, changes.where(F.col("action") != "delete").select(key, "new.*"))
 
-    changes = read_parquet(spark, f"{report_folder}/changes", compared.schema)
-    if not changes.where(F.col("action") != "keep").isEmpty():
-        processed.write(name, changes.where(F.col("action") != "delete").select(key, "new.*"))
+    journal.once("apply", apply)
     return changes
 
 
@@ -100,6 +110,22 @@ def restate_costs(processed: ProcessedFolder, delivery: DataFrame, run_folder: s
     )
 
 
+def _compared(stored: DataFrame, delivered: DataFrame, name: str) -> DataFrame:
+    key, attributes = DIMENSION_KEYS[name], F.struct(DIMENSIONS[name].names[1:])
+    old, new = F.col("old"), F.col("new")
+    action = (
+        F.when(old.isNull(), "insert")
+        .when(new.isNull(), "delete")
+        .when(old != new, "update")
+        .otherwise("keep")
+    )
+    return (
+        stored.select(key, attributes.alias("old"))
+        .join(delivered.select(key, attributes.alias("new")), key, "full")
+        .select(key, action.alias("action"), old, new)
+    )
+
+
 def _prepare(
     processed: ProcessedFolder, delivery: DataFrame, prepared: ProcessedFolder
 ) -> list[int]:

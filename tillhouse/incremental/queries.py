@@ -1,12 +1,23 @@
 """Merges over a folder of raw tables. Each first stores the tables that it then updates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.dataset import Dataset
 from tillhouse.incremental.dimensions import merge_dimension, restate_costs
-from tillhouse.incremental.sales import merge_report, merge_sales, monthly_rows, store_history
+from tillhouse.incremental.placeholders import complete_dimensions
+from tillhouse.incremental.sales import (
+    fact_with_origins,
+    merge_collected_sales,
+    merge_report,
+    merge_sales,
+    monthly_rows,
+    store_history,
+)
 from tillhouse.sources.batches import received_batches
+from tillhouse.sources.feed import collect_answers
 from tillhouse.sources.intake import take_in
 from tillhouse.storage.folders import work_folder
 from tillhouse.storage.tables import checkpoint, run_together
@@ -31,6 +42,30 @@ def merge_new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_report(before, monthly_rows(processed.read("fact_sales")))
 
 
+def merge_feed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after the sales of the recorded feed calls are merged in, with origins."""
+    data, collected = Dataset(spark, data_dir), work_folder(spark, "feed")
+    processed, products = data.empty_processed_folder(), data.table("dim_products")
+    calls = data.table("api_calls")
+    run_together(
+        spark,
+        [
+            partial(store_history, processed, data.table("sales_batches"), products),
+            partial(collect_answers, calls, data.table("api_documents"), collected),
+        ],
+    )
+    merge_collected_sales(processed, calls, collected, products)
+    return fact_with_origins(processed)
+
+
+def infer_missing_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of dimensions that are completed before and after their next deliveries."""
+    data = Dataset(spark, data_dir)
+    processed = data.processed()
+    complete_dimensions(processed, work_folder(spark, "placeholders"))
+    return complete_dimensions(processed, work_folder(spark, "placeholders"), data.deliveries())
+
+
 def restate_product_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the next product delivery changes each product's category and stored profit."""
     data = Dataset(spark, data_dir)

@@ -23,9 +23,9 @@ from tillhouse.storage.tables import (
 )
 
 
-def by_month(fact: DataFrame) -> DataFrame:
+def by_month(fact: DataFrame, *more_columns: str) -> DataFrame:
     """Fact rows arranged for storage: clustered by month and ordered by day within each file."""
-    months = clustered(fact.select(FACT.names), MONTH_PARTITIONS)
+    months = clustered(fact.select(*FACT.names, *more_columns), MONTH_PARTITIONS)
     return months.sortWithinPartitions(*MONTH_PARTITIONS, "sale_date")
 
 
