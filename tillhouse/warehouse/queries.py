@@ -1,16 +1,24 @@
-"""Warehouse loads from a folder of raw tables. Each loads twice, to show that nothing doubles."""
+"""Warehouse jobs on a folder of raw tables. Loads run twice, to show that nothing doubles."""
 
 from contextlib import nullcontext
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.dataset import Dataset
+from tillhouse.functions.dates import date_literal
+from tillhouse.operators.dedup import first_copies, split_delivery
+from tillhouse.operators.star import build_star
 from tillhouse.reports.views import DETAILED
+from tillhouse.schemas import DIMENSION_KEYS
 from tillhouse.storage.folders import work_folder
-from tillhouse.storage.tables import materialize
+from tillhouse.storage.tables import materialize, run_together
 from tillhouse.warehouse.base import new_name
-from tillhouse.warehouse.catalog import CatalogWarehouse
+from tillhouse.warehouse.catalog import CatalogWarehouse, ReleasedWarehouse
 from tillhouse.warehouse.database import DatabaseWarehouse, embedded_warehouse
+from tillhouse.warehouse.diff import compare_releases
 
 
 def warehouse_load_database(
@@ -39,3 +47,28 @@ def warehouse_load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM {warehouse.database}.{DETAILED}
         GROUP BY store_region, product_category, loyalty_tier
     """)
+
+
+def warehouse_release_diff(
+    spark: SparkSession, data_dir: str, live_since: date = date(2025, 7, 1)
+) -> DataFrame:
+    """How a release of all batches and the next master data would differ from the live one."""
+    data = Dataset(spark, data_dir)
+    lines, dimensions = data.table("sales_batches"), data.dimensions()
+    early = lines.where(F.col("delivered_on") < date_literal(live_since))
+    delivered = {
+        name: split_delivery(
+            rows, DIMENSION_KEYS[name]
+        )[0] for name, rows in data.deliveries().items()
+    }
+    live, staged = data.empty_processed_folder(), data.empty_processed_folder()
+    builds = [
+        partial(live.write_all, build_star(first_copies(early), dimensions)),
+        partial(staged.write_all, build_star(first_copies(lines), dimensions | delivered)),
+    ]
+    run_together(spark, builds)
+
+    warehouse = ReleasedWarehouse(spark, new_name("sales"), work_folder(spark, "warehouse"))
+    warehouse.load(live)
+    warehouse.stage_all("next", staged)
+    return compare_releases(warehouse, warehouse.live_release(), "next", work_folder(spark, "diff"))
