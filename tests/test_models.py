@@ -224,6 +224,8 @@ def test_the_best_products_are_exact_and_ties_go_to_the_first(monkeypatch, at_on
     found = tastes.best_products(SimpleNamespace(value=(factors, prior)), 10, [customers])
     expected = []
     for customer, scores in enumerate(wishes @ factors.T + prior):
-        candidates = sorted(set(range(60)) - set(bought[customer]), key=lambda it: (-scores[it], it))
+        candidates = sorted(
+            set(range(60)) - set(bought[customer]), key=lambda it: (-scores[it], it)
+        )
         expected += [(customer, product, scores[product]) for product in candidates[:10]]
     assert_same_rows([row.values() for batch in found for row in batch.to_pylist()], expected)

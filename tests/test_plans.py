@@ -142,7 +142,7 @@ def test_a_night_on_the_command_line(spark, raw, odd_dir, tmp_path):
     assert main(["nightly", raw.raw, f"{tmp_path}/run", "--database", database]) == 0
     assert spark.table(f"{database}.v_regional_sales_summary").first().total_revenue == 10
     assert main(["stream", raw.raw, f"{tmp_path}/stream", "--job", "landing"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/stream/records").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/stream/records").where("position > 0").count() == 2
     assert main(["query", "dim_date", odd_dir, "--output", f"{tmp_path}/days"]) == 0
     assert spark.read.parquet(f"{tmp_path}/days").count() == 1096
 
@@ -153,3 +153,29 @@ def test_an_unreachable_feed_falls_back_on_the_command_line(spark, raw, tmp_path
     assert main(["fetch-feed", f"{tmp_path}/calls", raw.api, str(tmp_path)]) == 0
     sales = spark.read.parquet(f"{tmp_path}/feed_sales")
     assert_same_rows(sales.groupBy("origin").count(), [("fallback", 3)])
+    rejects = spark.read.parquet(f"{tmp_path}/feed_rejects")
+    assert_same_rows(rejects.select("call_id", "reason"), [(1, "bad_number")])
+
+    assert main(["build", raw.raw, f"{tmp_path}/out"]) == 0
+    for _ in range(2):
+        assert main(["merge-feed", f"{tmp_path}/calls", str(tmp_path), f"{tmp_path}/out"]) == 0
+    daily = ProcessedFolder(spark, f"{tmp_path}/out").read("agg_daily_sales")
+    assert daily.first().total_transactions == 2
+
+
+def test_a_release_is_reviewed_before_publishing_on_the_command_line(
+    spark, warehouse, tmp_path, capsys
+):
+    processed = ProcessedFolder(spark, f"{tmp_path}/out")
+    processed.write_all(made_up.star(spark, {"store_id": "S2"}))
+    warehouse.load(processed)
+    assert main(["check", processed.folder, "--block", "foreign_keys"]) == 1
+    assert main(["add-placeholders", processed.folder, f"{tmp_path}/run"]) == 0
+    assert main(["stage", processed.folder, warehouse.database, f"{tmp_path}/report"]) == 0
+    differences = spark.read.parquet(f"{tmp_path}/report/*")
+    assert_same_rows(differences, [("dim_stores", '{"store_id":"S2"}', "added", None)])
+    assert warehouse.read("dim_stores").count() == 1
+
+    release = json.loads(capsys.readouterr().out.splitlines()[-1])["release"]
+    assert main(["publish", warehouse.database, release]) == 0
+    assert warehouse.read("dim_stores").count() == 2

@@ -129,7 +129,10 @@ NOT_ONE_OBJECT = [
     json.dumps(DOCUMENT),
     f"[{DOCUMENT}]",
     DOCUMENT[:-1],
-    *(DOCUMENT + rest for rest in (" text", "]", ', "more"]', '],"x":[1', f",{DOCUMENT}", DOCUMENT)),
+    *(
+        DOCUMENT + rest
+        for rest in (" text", "]", ', "more"]', '],"x":[1', f",{DOCUMENT}", DOCUMENT)
+    ),
 ]
 
 
@@ -141,7 +144,9 @@ def test_only_real_json_objects_are_documents_and_sales(spark):
     intake = Intake(feed.document_entries(documents))
     assert_same_rows(intake.accepted().select("file_name", "transaction_id"), [(mixed, "{T1")])
     assert_same_rows(
-        intake.rejected().select("file_name", "reason"), [(it, "unreadable") for it in NOT_ONE_OBJECT]
+        intake.rejected().select("file_name", "reason"), [
+            (it, "unreadable") for it in NOT_ONE_OBJECT
+        ]
     )
 
 

@@ -79,11 +79,15 @@ def test_only_unfinished_stages_run_again(spark, tmp_path):
     assert journal.once("count", lambda: {"rows": 2}) == {"rows": 1}
 
 
-@pytest.mark.parametrize("named, used", [({}, "tables/tillhouse-work"), ({CHECKPOINT_SETTING: "/shared"}, "shared")])
+@pytest.mark.parametrize(
+    "named, used", [({}, "tables/tillhouse-work"), ({CHECKPOINT_SETTING: "/shared"}, "shared")]
+)
 def test_the_shared_folder_is_the_named_one_or_lies_in_the_warehouse(spark, named, used):
     session = SimpleNamespace(
         conf={"spark.sql.warehouse.dir": "/tables", **named},
-        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None),
+        sparkContext=SimpleNamespace(
+            getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None
+        ),
         _jvm=spark._jvm,
         _jsc=spark._jsc,
     )

@@ -5,7 +5,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import asdict, fields
 from datetime import date
 from functools import partial
 from importlib import import_module
@@ -15,27 +15,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import period
 from tillhouse.incremental.dimensions import merge_dimension, restate_costs
-from tillhouse.incremental.sales import merge_sales
+from tillhouse.incremental.placeholders import complete_dimensions
+from tillhouse.incremental.sales import merge_collected_sales, merge_sales
 from tillhouse.operators.fact import priced_sales
 from tillhouse.operators.summaries import periods_in
 from tillhouse.plans import etl
 from tillhouse.plans.bi_export import export_model
 from tillhouse.plans.nightly import nightly_refresh
 from tillhouse.quality.gate import check_for_publishing
-from tillhouse.reports.dashboard import SELECTION_LISTS, Selection, published_page
+from tillhouse.quality.health import CHECKS, HealthPolicy
+from tillhouse.reports.dashboard import published_page
+from tillhouse.reports.selections import SELECTION_LISTS, Selection
 from tillhouse.schemas import DIMENSIONS
 from tillhouse.session import build_session
 from tillhouse.sources.batches import ingest_batches
-from tillhouse.sources.feed import collect_answers, request_feeds
+from tillhouse.sources.feed import collect_answers, collected_sales, request_feeds
 from tillhouse.sources.files import InputFolder
 from tillhouse.storage.processed import ProcessedFolder
 from tillhouse.storage.tables import write_parquet
 from tillhouse.streaming.aggregates import SlidingRevenue, SummaryRefresh
 from tillhouse.streaming.intake import BatchGate, FeedToFact, FirstCopies, LandingFolder
 from tillhouse.streaming.visits import CustomerVisits
-from tillhouse.warehouse.base import StagedWarehouse
+from tillhouse.warehouse.base import StagedWarehouse, new_name
 from tillhouse.warehouse.catalog import ReleasedWarehouse
 from tillhouse.warehouse.database import DatabaseWarehouse
+from tillhouse.warehouse.diff import compare_releases
 
 QUERY_PACKAGES = (
     "sources",
@@ -69,8 +73,10 @@ def build(spark: SparkSession, args: Namespace) -> None:
 
 def check(spark: SparkSession, args: Namespace) -> bool:
     """Check the processed tables, and fail if they may not be published."""
-    findings = check_for_publishing(ProcessedFolder(spark, args.processed))
-    print(json.dumps({"passed": findings.passed, **vars(findings)}))
+    findings = check_for_publishing(ProcessedFolder(spark, args.processed), _policy(args))
+    print(
+        json.dumps({"passed": findings.passed, "warnings": findings.warnings, **asdict(findings)})
+    )
     return findings.passed
 
 
@@ -79,11 +85,27 @@ def load(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(_warehouse(spark, args).load(ProcessedFolder(spark, args.processed))))
 
 
+def stage(spark: SparkSession, args: Namespace) -> None:
+    """Store the processed tables as an unpublished release, and compare it with the live one."""
+    warehouse, release = ReleasedWarehouse(spark, args.database), new_name("staged")
+    staged = warehouse.stage_all(release, ProcessedFolder(spark, args.processed))
+    if live := warehouse.live_release():
+        compare_releases(warehouse, live, release, args.report).show(truncate=False)
+    print(json.dumps({"release": release, **staged}))
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Switch the readers of a catalog database to a staged release, or back to an earlier one."""
+    ReleasedWarehouse(spark, args.database).publish(args.release)
+
+
 def nightly(spark: SparkSession, args: Namespace) -> bool:
     """Build, check and load. Give the same run folder again to retry a run that stopped."""
     rebuild, warehouse = partial(etl.build, _raw_folders(args)), _warehouse(spark, args)
-    run = nightly_refresh(spark, rebuild, warehouse, args.run_folder, not args.warn_only)
-    print(json.dumps({"published": run.published, "issues": run.findings.issues, **run.loaded}))
+    enforce = not args.warn_only
+    run = nightly_refresh(spark, rebuild, warehouse, args.run_folder, enforce, _policy(args))
+    found = {"issues": run.findings.issues, "warnings": run.findings.warnings}
+    print(json.dumps({"published": run.published, **found, **run.loaded}))
     return run.published
 
 
@@ -96,6 +118,22 @@ def merge_batches(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps({"inserted": inserted}))
 
 
+def merge_feed(spark: SparkSession, args: Namespace) -> None:
+    """Add what fetch-feed collected to the processed tables. The calls also need called_at."""
+    processed = ProcessedFolder(spark, args.processed).for_updating()
+    calls, products = spark.read.parquet(args.calls), processed.read("dim_products")
+    inserted = merge_collected_sales(processed, calls, args.collected, products)
+    sales = priced_sales(collected_sales(spark, args.collected))
+    processed.refresh_summaries(periods_in(sales, period()))
+    print(json.dumps({"inserted": inserted}))
+
+
+def add_placeholders(spark: SparkSession, args: Namespace) -> None:
+    """Give every store, product and customer that only the sales know a placeholder."""
+    members = complete_dimensions(ProcessedFolder(spark, args.processed), args.run_folder)
+    members.groupBy("dimension", "inferred").count().show()
+
+
 def reload_dimension(spark: SparkSession, args: Namespace) -> None:
     """Replace a processed dimension by a Parquet delivery, which also has a row_seq column."""
     processed, delivery = ProcessedFolder(spark, args.processed), spark.read.parquet(args.delivery)
@@ -179,10 +217,16 @@ def _parser() -> ArgumentParser:
 
     building = command(build, "raw", "processed")
     building.add_argument("--csv", action="store_true", help="write the fact as CSV too")
-    command(check, "processed")
+    checking = command(check, "processed")
     loading = command(load, "processed")
     night = command(nightly, "raw", "run_folder")
     night.add_argument("--warn-only", action="store_true", help="publish despite failed checks")
+    for checker in (checking, night):
+        checker.add_argument("--min-rows", type=int, default=HealthPolicy.min_rows)
+        checker.add_argument("--max-null-rate", type=float, default=HealthPolicy.max_null_rate)
+        checker.add_argument(
+            "--block", nargs="+", choices=CHECKS, default=(), help="fail, not warn"
+        )
     for reader in (building, night):
         reader.add_argument("--api", help="folder of saved feed documents")
         reader.add_argument("--uploads", help="folder of users' CSV files and workbooks")
@@ -192,7 +236,12 @@ def _parser() -> ArgumentParser:
         target.add_argument("--jdbc-url", help="an SQL database")
         writer.add_argument("--jdbc-properties", type=Path, help="JSON file, for user and password")
 
+    command(stage, "processed", "database", "report")
+    command(publish, "database", "release")
+
     command(merge_batches, "batches", "processed", "run_folder")
+    command(merge_feed, "calls", "collected", "processed")
+    command(add_placeholders, "processed", "run_folder")
     reloading = command(reload_dimension, "delivery", "processed", "run_folder")
     reloading.add_argument("--dimension", choices=DIMENSIONS, required=True)
     command(fetch_feed, "calls", "saved_documents", "output")
@@ -219,6 +268,10 @@ def _raw_folders(args: Namespace) -> etl.RawFolders:
     return etl.RawFolders(args.raw, args.api, args.uploads)
 
 
+def _policy(args: Namespace) -> HealthPolicy:
+    return HealthPolicy(args.min_rows, args.max_null_rate, args.block)
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> StagedWarehouse:
     if args.database:
         return ReleasedWarehouse(spark, args.database)
