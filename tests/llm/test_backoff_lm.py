@@ -16,7 +16,9 @@ FINELY_CUT = Layout(block_bytes=200, keys_per_shard=50, passes=2)
 
 def texts(seed: int, count: int) -> list[str | None]:
     draw = Random(seed)
-    drawn = [draw.choices("a A b c d e É é f g h".split(), k=draw.randint(1, 25)) for _ in range(count)]
+    drawn = [
+        draw.choices("a A b c d e É é f g h".split(), k=draw.randint(1, 25)) for _ in range(count)
+    ]
     return [None, "", f"only{seed}", *map(" ".join, drawn), " ".join(drawn[0])]
 
 
@@ -44,7 +46,10 @@ def test_each_text_is_scored_by_all_the_others(spark, order, layout):
     scored = backoff_lm.score(documents(spark, enumerate(corpus)), order=order, layout=layout)
     assert_same_rows(
         scored.select("doc_id", "n_words", "log_score", "n_backoffs"),
-        [(at, *plain_score(it, corpus[:at] + corpus[at + 1 :], order)) for at, it in enumerate(corpus)],
+        [
+            (at, *plain_score(it, corpus[:at] + corpus[at + 1 :], order))
+            for at, it in enumerate(corpus)
+        ],
     )
 
 

@@ -48,7 +48,9 @@ def test_without_labels_the_classifiers_are_neutral(spark):
     assert toxicity.score(docs, chain).first().p_label == 0
 
 
-def test_too_many_ids_to_broadcast_select_the_same_documents(spark, without_broadcasts, monkeypatch):
+def test_too_many_ids_to_broadcast_select_the_same_documents(
+    spark, without_broadcasts, monkeypatch
+):
     docs, chosen = documents(spark, ODD_ROWS), labels(spark, [(7, 1), (7, 1), (None, 1)])
     monkeypatch.setattr(training, "MAX_BROADCAST_IDS", 0)
     assert training.among(docs, chosen).collect() == ODD_ROWS[6:8]
@@ -56,7 +58,9 @@ def test_too_many_ids_to_broadcast_select_the_same_documents(spark, without_broa
 
 def test_the_gradient_is_the_slope_of_the_loss():
     texts, truth = [prose(1, 200), "", "a a a !! " * 40], np.array([1, 0, 0])
-    network = quality_classifier.fit(examples(texts, quality=truth), training=quality_classifier.Training(steps=3))
+    network = quality_classifier.fit(
+        examples(texts, quality=truth), training=quality_classifier.Training(steps=3)
+    )
     bags = quality_classifier.passage_features(pa.array(texts))
 
     def loss() -> float:
@@ -79,7 +83,9 @@ def test_attention_finds_the_one_bad_passage_from_document_labels_alone(spark):
         return "\n".join(map(" ".join, passages))
 
     seen = range(200)
-    network = quality_classifier.fit(examples([*map(text, seen)], quality=[1 - at % 2 for at in seen]))
+    network = quality_classifier.fit(
+        examples([*map(text, seen)], quality=[1 - at % 2 for at in seen])
+    )
     unseen = documents(spark, [(at, text(at)) for at in range(200, 260)])
     for row in quality_classifier.score(unseen, network).collect():
         assert (row.score < 0.5) == bool(row.doc_id % 2)
@@ -103,7 +109,9 @@ def test_the_chain_tells_categories_apart_on_unseen_texts(spark):
     unseen = documents(spark, [(at, abusive(at)) for at in range(300, 420)])
     for row in toxicity.score(unseen, chain).collect():
         kind = row.doc_id % 6
-        assert [row[f"p_{it}"] > 0.5 for it in categories] == [kind == 0, kind == 1, kind == 2, kind < 3]
+        assert [
+            row[f"p_{it}"] > 0.5 for it in categories
+        ] == [kind == 0, kind == 1, kind == 2, kind < 3]
 
 
 def test_later_models_are_not_shown_what_an_earlier_one_only_memorised(spark, monkeypatch):

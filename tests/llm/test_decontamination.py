@@ -41,7 +41,9 @@ def test_tiles_are_the_greedy_ones():
 
 
 @pytest.mark.parametrize("filter_bits", [64, 2**28])
-def test_every_pair_over_the_threshold_is_found(spark, without_broadcasts, monkeypatch, filter_bits):
+def test_every_pair_over_the_threshold_is_found(
+    spark, without_broadcasts, monkeypatch, filter_bits
+):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", filter_bits)
     draw, preamble = Random(2), words("preamble", 12)
     items = [preamble * (number % 2) + words(number, draw.randint(3, 30)) for number in range(30)]
@@ -51,7 +53,9 @@ def test_every_pair_over_the_threshold_is_found(spark, without_broadcasts, monke
         cuts = sorted({0, len(item), *draw.choices(range(len(item)), k=3)})
         pieces = [item[start:stop] for start, stop in zip(cuts, cuts[1:])] + [preamble]
         chosen = draw.choices(pieces, k=4)
-        texts.append([word for piece in chosen for word in words(draw.random(), number % 3) + piece])
+        texts.append(
+            [word for piece in chosen for word in words(draw.random(), number % 3) + piece]
+        )
 
     expected = []
     for doc_id, text in enumerate(texts):

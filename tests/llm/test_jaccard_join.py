@@ -46,7 +46,7 @@ def brute_force(rows: list[tuple], similarity: Similarity) -> list[tuple]:
 
 
 def families() -> list[tuple]:
-    """Edited, shortened and exact copies around the bands' edges, a chain, and shared boilerplate."""
+    """Edited, shortened and exact copies around the bands' edges, a chain, and boilerplate."""
     draw, texts = Random(1), [None, "", " ", "A b", "a  B", "É", "é"]
     for length in (5, 8, 9, 20, 36, 38, 70, 133, 140, 300):
         original = words(length, length)

@@ -32,7 +32,10 @@ def test_rare_and_crowded_lines_are_treated_alike(spark, without_broadcasts):
     rare = [prose(number, 12) for number in range(700)]
     common = [NOTICE, f"\t{NOTICE.upper()} \r", f" {NOTICE}", "é" * 39, "é" * 40, "É" * 40, ""]
     rows = [
-        (doc_id, "\n".join(draw.choice(rare if draw.random() < 0.2 else common) for _ in range(size)))
+        (
+            doc_id,
+            "\n".join(draw.choice(rare if draw.random() < 0.2 else common) for _ in range(size)),
+        )
         for doc_id in range(-150, 150)
         for size in [draw.choice((1, 2, 9, 63, 64, 65, 200))]
     ]

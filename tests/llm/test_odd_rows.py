@@ -20,7 +20,9 @@ from tillhouse.llm import (
     toxicity,
 )
 
-EXAMPLES = pa.table({"text": [prose(1), "!! !!", "!! ab ab"], "label": [1, 0, 1], "weight": [1.0] * 3})
+EXAMPLES = pa.table(
+    {"text": [prose(1), "!! !!", "!! ab ab"], "label": [1, 0, 1], "weight": [1.0] * 3}
+)
 BYTES_ONLY = {bytes([byte]): byte for byte in range(256)}
 BYSTANDERS = ["variant", "_found", "_value", "_keep", "_our_doc_id", "hash", "keys", "id", "a.b"]
 
@@ -44,8 +46,16 @@ def flagged_for_leaks(docs):
 # Each operator, one of its results, and that result for ids 1 (null text), 5 (long), 7 and null.
 OPERATORS = {
     "quality classifier": (scored_for_quality, "score", None),
-    "toxicity": (lambda docs: toxicity.score(docs, toxicity.fit(EXAMPLES, ["label"])), "p_label", None),
-    "quality rules": (lambda docs: quality_rules.judge(docs, np.zeros(8)), "n_words", (0, 150_000, 60, 60)),
+    "toxicity": (
+        lambda docs: toxicity.score(docs, toxicity.fit(EXAMPLES, ["label"])),
+        "p_label",
+        None,
+    ),
+    "quality rules": (
+        lambda docs: quality_rules.judge(docs, np.zeros(8)),
+        "n_words",
+        (0, 150_000, 60, 60),
+    ),
     "byte pairs": (
         round_trip,
         "decoded",

@@ -21,7 +21,8 @@ def plain_counts(text: str | None) -> tuple:
     repeated = {at + step for at, it in enumerate(windows) if times[it] > 1 for step in range(8)}
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(found) < 20 or 100 * len(repeated) > 30 * len(found)
-    return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    dup_lines = len(lines) - len(set(lines))
+    return len(found), len("".join(found)), symbols, dup_lines, len(repeated), failed
 
 
 def ngrams(text: str) -> list[tuple]:
@@ -48,7 +49,9 @@ def test_the_ratio_is_that_of_the_two_multinomials_and_rejects_junk(spark):
     ratios = quality_rules.fit_log_ratios(docs.where("doc_id < 30"), docs, buckets=2**22)
     judged = quality_rules.judge(docs, ratios)
 
-    target, raw = (Counter(it for text in side for it in ngrams(text)) for side in (good[:30], texts))
+    target, raw = (
+        Counter(it for text in side for it in ngrams(text)) for side in (good[:30], texts)
+    )
     scale = target.total() / raw.total()
     for doc_id, ratio in by_id(judged, "log_ratio").items():
         terms = [math.log((target[it] + 2) / (raw[it] * scale + 2)) for it in ngrams(texts[doc_id])]

@@ -28,7 +28,9 @@ def test_query_matches_its_sql(spark, sample_dir, name):
 
 def test_token_digests_are_those_of_tiktoken(spark, sample_dir, vocabulary):
     ranks = {token.encode("latin-1"): rank for token, rank in vocabulary.ids.items()}
-    other = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    other = tiktoken.Encoding(
+        "test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
     expected = []
     for doc_id, text in by_id(queries.table(spark, sample_dir, "documents"), "text").items():
         ids = np.array(other.encode_ordinary(text), "<u4")
@@ -48,9 +50,14 @@ def test_page_texts_are_the_articles(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "query, verdict, label, least",
-    [(queries.quality_scores, "predicted", "quality", 0.9), (queries.toxicity_scores, "toxic", "toxic", 0.6)],
+    [
+        (queries.quality_scores, "predicted", "quality", 0.9),
+        (queries.toxicity_scores, "toxic", "toxic", 0.6),
+    ],
 )
-def test_classifiers_get_both_held_out_classes_right(spark, sample_dir, query, verdict, label, least):
+def test_classifiers_get_both_held_out_classes_right(
+    spark, sample_dir, query, verdict, label, least
+):
     rows = query(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     truth = by_id(queries.table(spark, sample_dir, "labels"), label)
@@ -68,9 +75,14 @@ def test_quality_verdicts_follow_the_labels(spark, sample_dir):
 
 
 def test_benchmark_leaks_are_the_documents_that_quote_an_item(spark, sample_dir):
-    items = [" ".join(row.text.split()) for row in queries.table(spark, sample_dir, "benchmark").collect()]
+    items = [
+        " ".join(row.text.split())
+        for row in queries.table(spark, sample_dir, "benchmark").collect()
+    ]
     texts = by_id(queries.table(spark, sample_dir, "documents"), "text")
-    quoting = {at for at, text in texts.items() if any(it in " ".join(text.split()) for it in items)}
+    quoting = {
+        at for at, text in texts.items() if any(it in " ".join(text.split()) for it in items)
+    }
     flagged = queries.benchmark_leaks(spark, sample_dir).where("contaminated")
     assert set(by_id(flagged, "coverage")) == quoting != set()
 

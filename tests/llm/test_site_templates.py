@@ -42,11 +42,14 @@ MARKUP = [
         f"Title {STORY}",
     ),
     (
-        f"<table><tr><td><a href=/>Home</a> | <a href=/>News</a><td>{STORY}<br>See <a href=/>it</a>."
-        "<td>Weather</table><p>Small print",
+        f"<table><tr><td><a href=/>Home</a> | <a href=/>News</a><td>{STORY}<br>"
+        "See <a href=/>it</a>.<td>Weather</table><p>Small print",
         f"{STORY} See it.",
     ),
-    (f"<div><div>{STORY}</div><div>End.</div><ul><li><a href=/>Next</a></ul></div>", f"{STORY} End."),
+    (
+        f"<div><div>{STORY}</div><div>End.</div><ul><li><a href=/>Next</a></ul></div>",
+        f"{STORY} End.",
+    ),
     ("<h1>Only a title</h1>", "Only a title"),
 ]
 
@@ -74,7 +77,9 @@ def test_what_recurs_on_a_host_is_deleted_there_and_only_there(spark, without_br
         )
 
     rows = [(f"https://Big.example:8/{at}", page(at), prose(at)) for at in range(9)]
-    rows += [(f"//me@big.example?{at}", page(at, quote), f"{prose(at)} {quote}") for at in range(9, 13)]
+    rows += [
+        (f"//me@big.example?{at}", page(at, quote), f"{prose(at)} {quote}") for at in range(9, 13)
+    ]
     boxed = "<article><p>{}</p><div>Only on some pages.</div></article>"
     rows += [(f"http://third.example/{at}", boxed.format(prose(at)), prose(at)) for at in range(3)]
     rows += [(f"http://third.example/{at}", prose(at), prose(at)) for at in range(3, 9)]
@@ -84,7 +89,9 @@ def test_what_recurs_on_a_host_is_deleted_there_and_only_there(spark, without_br
 
 def test_copies_of_a_page_are_not_a_template(spark):
     copies = [f"<div class=ad>{at}</div><article><p>{STORY}</p></article>" for at in range(8)]
-    assert_extracted(pages(spark, [(f"http://a.example/{at}", it, STORY) for at, it in enumerate(copies)]))
+    assert_extracted(
+        pages(spark, [(f"http://a.example/{at}", it, STORY) for at, it in enumerate(copies)])
+    )
 
 
 def test_odd_pages_get_their_defined_texts(spark):

@@ -71,7 +71,9 @@ def score(
 def _word_blocks(
     docs: DataFrame, identifier: Column, store: Store, layout: Layout
 ) -> tuple[DataFrame, int]:
-    texts = docs.select(identifier.alias("id"), variant().alias("variant"), readable().alias("text"))
+    texts = docs.select(
+        identifier.alias("id"), variant().alias("variant"), readable().alias("text")
+    )
     blocks = store(in_blocks(texts, _pack, _BLOCKS, layout))
     return blocks, blocks.agg(F.sum("n_words")).first()[0] or 0
 

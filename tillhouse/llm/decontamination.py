@@ -25,7 +25,7 @@ _NON_ASCII_MARKS = r"[^\x00-\x7f\pL\pM\pN]"
 _MAX_FILTER_BITS = 2**28
 _FILTER_BITS_PER_SEED = 512
 _FILTER_SHIFTS = (0, 32)
-# A seed that more items than this have is a stock phrase, which is not joined on if it can be spared.
+# A seed of more items than this is a stock phrase, which is not joined on if it can be spared.
 _STOCK_PHRASE_ITEMS = 8
 
 

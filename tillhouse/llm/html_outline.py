@@ -118,9 +118,9 @@ class Outline:
         page_size = sizes.of(self.elements[0])
         # A wrapper of the whole page may well be a form, or be called "with-sidebar".
         self._declared = self._within(
-            element
-            for element in self.elements
-            if element.is_furniture and not (element.has_title and 2 * sizes.of(element) > page_size)
+            it
+            for it in self.elements
+            if it.is_furniture and not (it.has_title and 2 * sizes.of(it) > page_size)
         )
 
     def subtrees(self) -> list[int]:
@@ -250,14 +250,15 @@ class _Reader(HTMLParser):
         values = {name: value or "" for name, value in attrs}
         names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
         words = {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS
-        hides = tag in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+        is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+        hides = tag in _UNSEEN or bool(is_hidden)
         if tag in _BLOCKS:
             self._begin(tag, values, words)
         elif words and tag in ("span", "ins") and not self._open_tags["pre"]:
             hides = True
-        self._open.append((tag, bool(hides)))
+        self._open.append((tag, hides))
         self._open_tags[tag] += 1
-        self._hiding += bool(hides)
+        self._hiding += hides
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:

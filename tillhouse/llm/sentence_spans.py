@@ -45,7 +45,9 @@ def repeated_passages(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFr
     found = F.inline(per_text(lambda: partial(_spans, shape), _SPANS))
     with workspace(docs.sparkSession, "spans") as store:
         spans = store(keyed(docs).select(*KEY, found))
-        counted = spans.groupBy("span").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+        counted = spans.groupBy("span").agg(
+            F.min("doc_id").alias("first_id"), F.count("*").alias("n")
+        )
         # Both sides being stored, Spark can split the partition of a very frequent span.
         repeats = spans.join(store(counted.where(F.col("n") > 1)), "span")
         later = repeats.where(F.col("seen_in_text") | (F.col("doc_id") > F.col("first_id")))
@@ -93,7 +95,9 @@ def _without(text: Column, cuts: Column) -> Column:
     def joined_gaps(data: Column) -> Column:
         starts = F.array_prepend(cuts["stop"], 0)
         stops = F.array_append(cuts["start"], F.length(data))
-        gaps = F.zip_with(starts, stops, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+        gaps = F.zip_with(
+            starts, stops, lambda a, b: F.substring(data, a + 1, b - a).cast("string")
+        )
         return F.array_join(gaps, "")
 
     # The one-element array names the bytes, which are then made once and not for every cut.
