@@ -1,5 +1,7 @@
 """Main-text extraction. All pages and sites are made up."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,7 @@ MARKUP = [
         f"{STORY} End.",
     ),
     ("<h1>Only a title</h1>", "Only a title"),
+    (f"<nav>{STORY}</nav><div class='post has-comments'><p>Short.</div>", "Short."),
 ]
 
 
@@ -94,6 +97,26 @@ def test_copies_of_a_page_are_not_a_template(spark):
     )
 
 
+def test_a_reprint_is_kept_though_only_its_comments_are_new():
+    story = f"<div><h1>Title</h1><p>{STORY}</p><p>End.</p></div>"
+    page = Outline(f"{story}<div><p>{prose(1)}</p><p>{prose(2)}</p></div>")
+    assert page.article(Outline(story).subtrees(), ()) == f"Title {STORY} End."
+
+
+def test_no_jumble_of_markup_breaks_the_outline():
+    draw = Random(1)
+    tags = "a b br div h1 li main nav p script span svg table td title tr article header".split()
+    pieces = [
+        form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} class=ad>", "<{}/>")
+    ]
+    pieces += ["<", "<!--", "-->", "<![", "&#xD800;", "&", "<p hidden>", *["word "] * 30]
+    for _ in range(3000):
+        page = Outline("".join(draw.choices(pieces, k=draw.randint(0, 25))))
+        recurring = [digest for digest in page.subtrees() if draw.random() < 0.3]
+        text = page.article(recurring, recurring[:1])
+        assert text == " ".join(text.encode().decode().split())
+
+
 def test_odd_pages_get_their_defined_texts(spark):
     rows = [(None, f"<p>{at}</p><p>Shared.</p>", f"{at} Shared.") for at in range(5)]
     rows += [("http://a.example", None, ""), ("", "", ""), (None, None, ""), ("::", "<p", "")]

@@ -50,7 +50,8 @@ _MENU_LINK_SHARE = 0.8
 _SHARE_AFTER_TITLE = 0.15
 _SHARE_WITHOUT_TITLE = 0.6
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name such as "has-comments" says nothing of what the element itself is.
+_NAME_WORD = re.compile(r"\b(?:has|with|without|no)[-_]\S*|[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKED_SECTION = re.compile(r"<!\[")
 _CUT_OFF_MARKUP = re.compile(r"<[A-Za-z/!?]")
@@ -92,6 +93,10 @@ class Block:
         is_sentence = self.element.tag in ("p", *_HEADINGS) and self.n_links == 1
         return self.link_chars >= _MENU_LINK_SHARE * len(self.text) and not is_sentence
 
+    def is_headline(self) -> bool:
+        """Whether it is a heading of the first level."""
+        return self.element.tag == "h1"
+
     def is_body(self) -> bool:
         """Whether it is anything but a heading."""
         return self.element.tag not in _HEADINGS
@@ -116,7 +121,7 @@ class Outline:
             element.holder = element.parent.holder if self._is_paragraph(element) else element
         sizes = _Totals(len(block.text) for block in self.blocks)
         page_size = sizes.of(self.elements[0])
-        # A wrapper of the whole page may well be a form, or be called "with-sidebar".
+        # A wrapper of the whole page may well be a form, or be called "sidebar-layout".
         self._declared = self._within(
             it
             for it in self.elements
@@ -137,7 +142,7 @@ class Outline:
 
         Recurring subtrees, declared furniture and rows of links are deleted, and the article is
         where the rest of the text is. Articles do quote and reprint each other, so one of its own
-        paragraphs is deleted only if it is ``site_wide``.
+        paragraphs is deleted only if it is ``site_wide``, and a recurring headline marks a reprint.
         """
         repeated = self._within(it for it in self.elements if it.digest in recurring)
         template = self._within(it for it in self.elements if it.digest in site_wide)
@@ -146,22 +151,25 @@ class Outline:
             for block, is_template, is_declared in zip(self.blocks, template, self._declared)
         ]
         own = [0 if is_repeated else size for size, is_repeated in zip(sizes, repeated)]
-        weights = own if any(own) else sizes
+        headlines = [at for at, size in enumerate(sizes) if size and self.blocks[at].is_headline()]
+        is_reprint = not any(own[at] for at in headlines or range(len(own)))
+        weights = sizes if is_reprint else own
         if not any(weights):
             return ""
 
         chosen = self._marked_article(weights, sizes) or self._first_body_of_text(weights)
         inside = self._within(chosen)
         candidates = [at for at, size in enumerate(sizes) if size and inside[at]]
+        body = [at for at in candidates if weights[at] and self.blocks[at].is_body()]
         styles: Counter[tuple] = Counter()
-        for at in [at for at in candidates if own[at] and self.blocks[at].is_body()] or candidates:
+        for at in body or candidates:
             styles[self.blocks[at].style()] += sizes[at]
         [(usual, _)] = styles.most_common(1)
         blocks = ((self.blocks[at], own[at] > 0) for at in candidates)
         return " ".join(
             block.text
             for block, is_own in blocks
-            if is_own or block.style() == usual or block.element.tag == "h1"
+            if is_own or block.style() == usual or block.is_headline()
         )
 
     def _is_paragraph(self, element: Element) -> bool:
@@ -196,7 +204,7 @@ class Outline:
         wins over a larger one.
         """
         weighed = [(block, size) for block, size in zip(self.blocks, weights) if size]
-        titles = [block.element for block, _ in weighed if block.element.tag == "h1"][:1]
+        titles = [block.element for block, _ in weighed if block.is_headline()][:1]
         start = titles[0].stop if titles else 0
         body = [(it, size) for it, size in weighed if it.is_body() and it.element.stop > start]
         held: Counter[Element] = Counter()
