@@ -79,19 +79,13 @@ def test_only_unfinished_stages_run_again(spark, tmp_path):
     assert journal.once("count", lambda: {"rows": 2}) == {"rows": 1}
 
 
-@pytest.mark.parametrize(
-    "named, used", [({}, "tables/tillhouse-work"), ({CHECKPOINT_SETTING: "/shared"}, "shared")]
-)
-def test_the_shared_folder_is_the_named_one_or_lies_in_the_warehouse(spark, named, used):
-    session = SimpleNamespace(
-        conf={"spark.sql.warehouse.dir": "/tables", **named},
-        sparkContext=SimpleNamespace(
-            getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None
-        ),
-        _jvm=spark._jvm,
-        _jsc=spark._jsc,
-    )
-    assert shared_folder(session) == f"file:/{used}"
+def test_the_shared_folder_is_the_named_one_or_lies_in_the_warehouse(spark, tmp_path):
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+    settings = {"spark.sql.warehouse.dir": f"{tmp_path}/tables"}
+    session = SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert shared_folder(session).startswith(f"file:{tmp_path}/tables/tillhouse-")
+    settings[CHECKPOINT_SETTING] = f"{tmp_path}/shared"
+    assert shared_folder(session) == f"file:{tmp_path}/shared"
 
 
 def test_a_temporary_folder_is_gone_after_a_failure(spark):

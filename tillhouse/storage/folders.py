@@ -7,18 +7,20 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_WAREHOUSE = "spark.sql.warehouse.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which every executor reaches and which outlives them.
 
-    It is the one that the session names, or else a folder in the session's warehouse.
+    It is the one that the session names, or else one in the session's warehouse that lasts as long
+    as the application.
     """
     context = spark.sparkContext
     folder = (
         spark.conf.get(CHECKPOINT_SETTING, None)
         or context.getCheckpointDir()
-        or f"{spark.conf.get('spark.sql.warehouse.dir')}/tillhouse-work"
+        or _made_until_exit(spark, f"{spark.conf.get(_WAREHOUSE)}/tillhouse-{uuid.uuid4().hex}")
     )
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
@@ -32,11 +34,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A :func:`work_folder` that is removed when the application ends."""
-    path = work_folder(spark, purpose)
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+    return _made_until_exit(spark, work_folder(spark, purpose))
 
 
 @contextmanager
@@ -100,6 +98,13 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _made_until_exit(spark: SparkSession, new_path: str) -> str:
+    file_system, location = _locate(spark, new_path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return new_path
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
