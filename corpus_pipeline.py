@@ -1,11 +1,13 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. Odd rows are treated as
-:mod:`tillhouse.llm` and the stage's operator say.
+All but the last return the columns that they were given, whatever their names, with any nulls.
+Texts are taken whole, and an empty table stays empty. Repeated rows share their fate until the
+third stage keeps one of them. A row without an id is judged only by the first stage.
 """
 
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from tillhouse.llm import bpe, decontamination, jaccard_join, line_dedup, qualit
 from tillhouse.llm.documents import readable
 from tillhouse.llm.queries import default_vocabulary, table, trusted_log_ratios
 from tillhouse.llm.scratch import stored
+from tillhouse.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,6 +77,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a folder of tables, and write the token ids to a new folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables")
+    parser.add_argument("output")
+    args = parser.parse_args(argv)
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
 def _with_same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step while other columns go by neutral names, so that no result replaces them."""
     neutral = [
@@ -81,3 +93,7 @@ def _with_same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame])
         for number, name in enumerate(docs.columns)
     ]
     return step(docs.toDF(*neutral)).select(neutral).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()
