@@ -35,8 +35,9 @@ def folder(spark, tmp_path_factory) -> str:
     return str(path)
 
 
-def test_each_stage_takes_effect_and_clean_documents_stay(spark, folder, vocabulary):
-    rows = bpe.decode(corpus_pipeline.run(spark, folder), vocabulary).collect()
+def test_each_stage_takes_effect_and_clean_documents_stay(spark, folder, vocabulary, tmp_path):
+    corpus_pipeline.main([folder, f"{tmp_path}/tokens"])
+    rows = bpe.decode(spark.read.parquet(f"{tmp_path}/tokens"), vocabulary).collect()
     assert {row.doc_id: row.decoded.decode() for row in rows} == CLEAN | {105: PLANTED[105]}
     assert len(rows) == len(CLEAN)
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in rows)

@@ -38,6 +38,9 @@ def score(
 
     ``log_score`` sums natural logarithms, and ``perplexity`` is exp(-log_score / n_words). A text
     without words, or a null one, has the score 0 and no perplexity.
+
+    Long texts are taken whole, repeated rows get equal results and an empty table stays empty.
+    Other columns pass through, unless they have the name of a result.
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")

@@ -77,6 +77,9 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
 
     Ties go to the smallest item id. A document without :func:`leaks` has no item and coverage 0,
     and so have null or empty texts and rows without an id.
+
+    Long texts are taken whole, repeated rows get equal results and an empty table stays empty.
+    Other columns pass through, unless they have the name of a result.
     """
     worst = F.min(F.struct((-F.col("coverage")).alias("negated"), "item_id")).alias("worst")
     findings = leaks(docs, benchmark, overlap).groupBy(KEY).agg(F.count("*").alias("n"), worst)

@@ -22,7 +22,11 @@ _CROWDED_IN_SAMPLE = 5
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: int = 5) -> DataFrame:
-    """Apply :func:`keep_bitmaps` to the documents that they were made from."""
+    """Apply :func:`keep_bitmaps` to the documents that they were made from.
+
+    Long texts are taken whole, repeated rows get equal results and an empty table stays empty.
+    Other columns pass through, unless they have the name of a result.
+    """
     return apply_bitmaps(docs, keep_bitmaps(docs, min_chars, min_documents))
 
 

@@ -102,6 +102,9 @@ def score(docs: DataFrame, network: Network) -> DataFrame:
     """Add each document's ``score``, the probability of label 1, and its passages' ``attention``.
 
     A null or empty text is scored as one empty passage. Nothing is shuffled.
+
+    Long texts are taken whole, repeated rows get equal results and an empty table stays empty.
+    Other columns pass through, unless they have the name of a result.
     """
 
     def kernel(texts: pa.Array) -> pa.Array:

@@ -60,6 +60,9 @@ def judge(docs: DataFrame, log_ratios: np.ndarray, rules: Rules = Rules()) -> Da
 
     ``base_failed`` marks too few words or too many repeated ones. Other documents are kept if
     their ratio reaches the threshold. A null or empty text has 0 throughout, and so too few words.
+
+    Long texts are taken whole, repeated rows get equal results and an empty table stays empty.
+    Other columns pass through, unless they have the name of a result.
     """
 
     def columns(found: Column) -> dict[str, Column]:

@@ -61,6 +61,9 @@ def drop_repeated_passages(docs: DataFrame, shape: SpanShape = SpanShape()) -> D
 
     A copy of an earlier text becomes empty. Null texts, texts shorter than a span and rows without
     an id stay as they are, and repeated rows are not held against each other.
+
+    Long texts are taken whole, repeated rows get equal results and an empty table stays empty.
+    Other columns pass through, unless they have the name of a result.
     """
 
     def columns(found: Column) -> dict[str, Column]:

@@ -31,6 +31,9 @@ def main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFr
 
     Null or empty HTML gives an empty text. Copies of a page count once, so they are not taken for
     a template. A page whose URL is null or has no host is judged by its markup alone.
+
+    Long pages are taken whole, repeated rows get equal results and an empty table stays empty.
+    Other columns pass through, unless they have the name of a result.
     """
 
     @F.arrow_udf("string")

@@ -98,6 +98,9 @@ def score(docs: DataFrame, chain: Chain) -> DataFrame:
     """Add the probability ``p_<category>`` of each category of the chain.
 
     A null or empty text is scored as one without words. Nothing is shuffled.
+
+    Long texts are taken whole, repeated rows get equal results and an empty table stays empty.
+    Other columns pass through, unless they have the name of a result.
     """
 
     def kernel(texts: pa.Array) -> pa.Array:
