@@ -76,13 +76,18 @@ def with_findings(docs: DataFrame, findings: DataFrame, derive: Derivation) -> D
 def with_looked_up(
     rows: DataFrame, key: Mapping[str, Column], table: DataFrame, derive: Derivation
 ) -> DataFrame:
-    """Like :func:`with_findings`, for any key. No name in ``table`` can clash with the rows'."""
+    """Like :func:`with_findings`, for any key. No name in ``table`` can clash with the rows'.
+
+    The table grows with the corpus, so it is never broadcast. It is hashed partition by partition,
+    which spares sorting the texts.
+    """
     ours = {name: unused_name(rows, f"_our_{name}") for name in key}
     theirs = {name: unused_name(rows, f"_their_{name}") for name in key}
     found = unused_name(rows, "_found")
     details = F.struct(*(name for name in table.columns if name not in key)).alias(found)
+    entries = table.select(*(F.col(name).alias(theirs[name]) for name in key), details)
     joined = rows.withColumns({ours[name]: value for name, value in key.items()}).join(
-        table.select(*(F.col(name).alias(theirs[name]) for name in key), details),
+        entries.hint("shuffle_hash"),
         [F.col(ours[name]) == F.col(theirs[name]) for name in key],
         "left",
     )

@@ -71,6 +71,9 @@ def link_groups(
     documents that are linked directly, copies included. Repeated rows are one document. A text
     without words, or a null one, is linked with nothing. A row without an id gets nulls.
     Shingles are compared by 64-bit hashes.
+
+    Long texts are taken whole, repeated rows get equal results and an empty table stays empty.
+    Other columns pass through, unless they have the name of a result.
     """
 
     def columns(found: Column) -> dict[str, Column]:
@@ -89,7 +92,7 @@ def drop_near_duplicates(
     doc_id, its_variant, copy = (unused_name(docs, name) for name in ("_id", "_variant", "_copy"))
     later = _groups(docs, similarity, tiling, count_links=False).where("NOT is_first").select(KEY)
     key = {doc_id: F.col("doc_id").cast("long"), its_variant: variant()}
-    firsts = docs.withColumns(key).join(later.toDF(*key), list(key), "left_anti")
+    firsts = docs.withColumns(key).join(later.toDF(*key).hint("shuffle_hash"), [*key], "left_anti")
     plain_columns = [
         F.col(f"`{name.replace('`', '``')}`") for name, kind in docs.dtypes if "<" not in kind
     ]
@@ -230,14 +233,15 @@ def _shingled(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     def shingles_of(batch: pa.Array) -> pa.Array:
         return arrays.packed(*shingle_sets(batch, similarity.shingle_words))
 
-    chosen = texts.join(cells.select("*", "first.*").drop("first", "keys"), KEY).dropDuplicates(KEY)
+    wanted = cells.select("*", "first.*").drop("first", "keys").hint("shuffle_hash")
+    chosen = texts.join(wanted, KEY).dropDuplicates(KEY)
     return chosen.withColumn("shingles", per_text(lambda: shingles_of, "binary"))
 
 
 def _verified(tiled: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare each set with its ``partner`` cell.
 
-    One that has links there gets a ``root`` that it is connected to, and its ``n_linked`` documents.
+    One with links there gets a ``root`` that it is connected to, and its ``n_linked`` documents.
     """
 
     def verify(tile: pa.Table) -> pa.Table:
