@@ -105,7 +105,14 @@ def test_similar_sets_always_share_a_join_key(gaps, percent):
         assert set(keys[a]) & set(keys[b]) or not are_linked(sets[a], sets[b], percent)
 
 
-def test_shared_boilerplate_alone_gives_no_join_keys():
-    texts = pa.array([f"{prose('boilerplate', 50)} {prose(own, 150)}" for own in range(200)])
-    sketches = sketch(*shingle_sets(texts, 5), 80)
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [f"{prose('boilerplate', 50)} {prose(own, 150)}" for own in range(200)],
+        [prose(own, 6 + own % 15) for own in range(3000)],
+    ],
+    ids=["shared boilerplate", "short texts"],
+)
+def test_unrelated_texts_get_no_join_keys(texts):
+    sketches = sketch(*shingle_sets(pa.array(texts), 5), 80)
     assert len(join_keys(sketches, arrays.occurrences(sketches.keys), len(texts)).flatten()) == 0

@@ -20,6 +20,8 @@ from tillhouse.llm.tokens import tokenize
 
 # Parts beyond d + 1 let a set pass over its commonest ones: empty parts, and mere boilerplate.
 _PARTS_PER_DIFFERENCE = 1.5
+# With these, even the few shingles of a short text hardly ever fill less than d + 1 parts.
+_SPARE_PARTS = 16
 
 
 class Sketches(NamedTuple):
@@ -63,7 +65,7 @@ def sketch(shingles: np.ndarray, offsets: np.ndarray, min_percent: int) -> Sketc
     by_set = arrays.offsets_of(np.where(all_sizes > 0, highest - lowest + 1, 0))
     set_numbers = arrays.owners(by_set)
     bands, sizes = lowest[set_numbers] + arrays.places(by_set), all_sizes[set_numbers]
-    n_parts = np.ceil(max_difference(1 << bands) * _PARTS_PER_DIFFERENCE).astype(np.int64) + 1
+    n_parts = (max_difference(1 << bands) * _PARTS_PER_DIFFERENCE).astype(np.int64) + _SPARE_PARTS
     part_offsets = arrays.offsets_of(n_parts)
 
     within_set = arrays.places(arrays.offsets_of(sizes))
