@@ -54,3 +54,9 @@ def test_one_long_sentence_is_found_inside_other_sentences(spark):
     rows = [(1, f"It begins {clauses} and ends."), (2, f"Otherwise {clauses} at last.")]
     cleaned = by_id(drop_repeated_passages(documents(spark, rows)), "text")
     assert cleaned == {1: rows[0][1], 2: f"Otherwise {clauses.split(',')[0]}, at last."}
+
+
+def test_a_long_line_without_punctuation_is_a_span_by_itself(spark):
+    line = " ".join(words("unbroken", 51))
+    rows = [(1, line), (2, f"Above\n{line}")]
+    assert by_id(drop_repeated_passages(documents(spark, rows)), "text") == {1: line, 2: "Above\n"}

@@ -13,8 +13,8 @@ from tillhouse.llm.documents import KEY, keyed, per_text, readable, with_finding
 from tillhouse.llm.scratch import stored, workspace
 from tillhouse.llm.tokens import Tokens, tokenize
 
-_SENTENCE_END = r"""[.!?]["')\]]*$"""
-_CLAUSE_END = r"[,;:]$"
+_SENTENCE_END = "[.!?][[:punct:]]*$"
+_CLAUSE_END = "[,;:][[:punct:]]*$"
 _SPANS = "array<struct<span: long, start: int, stop: int, seen_in_text: boolean>>"
 
 
@@ -23,13 +23,17 @@ class SpanShape:
     """What a span is.
 
     One starts at every sentence and takes ``sentences`` of them, or as many more as it needs to
-    reach ``min_words``, since a few short sentences can agree by chance. A sentence ends with a
-    line, or with a word that ends in ``.``, ``!`` or ``?``. In one of over ``run_on_words`` words,
-    each clause counts as a sentence, so that a passage is found even if pasted into the middle.
+    reach ``min_words``, since a few short sentences can agree by chance. Fewer do if they have
+    ``ample_words``.
+
+    A sentence ends with a line, or with a word that ends in ``.``, ``!`` or ``?`` and any further
+    marks. In one of over ``run_on_words`` words, each clause counts as a sentence, so that a
+    passage is found even if it was pasted into the middle.
     """
 
     sentences: int = 3
     min_words: int = 25
+    ample_words: int = 35
     run_on_words: int = 20
 
 
@@ -124,9 +128,10 @@ def _spans(shape: SpanShape, texts: pa.Array) -> pa.Array:
     sentences = _sentence_offsets(words, next_break < next_word, shape.run_on_words)
 
     first = sentences[:-1]
-    enough = np.maximum(
-        np.arange(len(first)) + shape.sentences, np.searchsorted(sentences, first + shape.min_words)
+    least, ample = (
+        np.searchsorted(sentences, first + n) for n in (shape.min_words, shape.ample_words)
     )
+    enough = np.maximum(np.minimum(np.arange(len(first)) + shape.sentences, ample), least)
     beyond = np.append(sentences, sentences[-1] + 1)[np.minimum(enough, len(sentences))]
     text = np.searchsorted(words.offsets, first, "right") - 1
     fits = beyond <= words.offsets[text + 1]
