@@ -19,15 +19,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.documents import per_text
+from tillhouse.llm.documents import TextKernel, per_text, with_derived
+from tillhouse.llm.tokens import chunks_of
 
 # GPT-2's rule for the pieces of a text that no token may reach across.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_IDS_AT_ONCE = 2**18
 _MEMO_BYTES = 80 * 2**20
 _MEMO_ENTRY_BYTES = 128
 
@@ -73,30 +75,68 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each ``text``. There are none for a null or empty one.
 
     There are no special tokens: their spellings are ordinary text. Nothing is shuffled.
+
+    Long texts are taken whole, repeated rows get equal results and an empty table stays empty.
+    Other columns pass through, unless they have the name of a result.
     """
     ids = per_text(lambda: Encoder(vocabulary).encode_all, "array<int>")
     return docs.withColumn("token_ids", ids)
 
 
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """As :func:`encode`, with ``round_trips``: whether the ids decode to the text.
+
+    Both ways run in one Python worker, which takes less memory than :func:`decode` afterwards.
+    """
+
+    def make_kernel() -> TextKernel:
+        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.encode_all(texts)
+            is_same = pc.equal(decoder.decode_all(ids), texts.cast(pa.binary()))
+            return arrays.records(token_ids=ids, round_trips=is_same)
+
+        return there_and_back
+
+    def columns(found: Column) -> dict[str, Column]:
+        return {"token_ids": found["token_ids"], "round_trips": found["round_trips"]}
+
+    verified = per_text(make_kernel, "token_ids array<int>, round_trips boolean")
+    return with_derived(docs, verified, columns)
+
+
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``decoded`` bytes of ``token_ids``, or null if those hold a null or unknown id.
 
     They are not text, since a slice of a document's ids can end within a character.
     """
-    by_id = {rank: token.encode("latin-1") for token, rank in vocabulary.ids.items()}
-    spellings = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+    decoder = Decoder(vocabulary)
 
     @F.arrow_udf("binary")
-    def spell(token_ids: pa.Array) -> pa.Array:
+    def decoded(token_ids: pa.Array) -> pa.Array:
+        parts = chunks_of(token_ids.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
+        return pa.concat_arrays([decoder.decode_all(token_ids[part]) for part in parts])
+
+    return rows.withColumn("decoded", decoded("token_ids"))
+
+
+class Decoder:
+    """The bytes of every token, by id."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        by_id = {rank: token.encode("latin-1") for token, rank in vocabulary.ids.items()}
+        self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
+    def decode_all(self, token_ids: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
         ids = token_ids.flatten()
-        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
-        tokens = spellings.take(pc.if_else(is_known, ids, None))
+        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
+        tokens = self._tokens.take(pc.if_else(is_known, ids, None))
         offsets = arrays.offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
         joined = pc.binary_join(arrays.listed(tokens, offsets), b"")
         return pc.if_else(token_ids.is_valid(), joined, None)
 
-    return rows.withColumn("decoded", spell("token_ids"))
-
 
 class Encoder:
     """One task's encoder. It remembers a bounded number of pieces and of token pairs.

@@ -77,9 +77,13 @@ def hashed(values: pa.Array) -> np.ndarray:
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts, of at most ``size`` bytes unless one text is longer."""
-    ends = offsets_of(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < len(texts):
+    return chunks_of(pc.binary_length(texts).to_numpy(), size)
+
+
+def chunks_of(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """The same for any sequences, given their lengths."""
+    ends, start = offsets_of(lengths), 0
+    while start < len(lengths):
         stop = max(int(np.searchsorted(ends, ends[start] + size, "right")) - 1, start + 1)
         yield slice(start, stop)
         start = stop
