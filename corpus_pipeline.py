@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe, decontamination, jaccard_join, line_dedup, quality_rules
-from tillhouse.llm.documents import readable
 from tillhouse.llm.queries import default_vocabulary, table, trusted_log_ratios
 from tillhouse.llm.scratch import stored
 from tillhouse.session import build_session
@@ -51,13 +50,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens`` and whether decoding the ids gives the text back."""
-    vocabulary = default_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == readable().cast("binary")).alias("round_trips"),
-    )
+    encoded = bpe.encode_and_verify(docs, default_vocabulary())
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", n_tokens, "round_trips")
 
 
 STAGES = [
