@@ -10,7 +10,7 @@ import base64
 import math
 import weakref
 from array import array
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from functools import partial
 from pathlib import Path
 
@@ -29,6 +29,21 @@ from tillhouse.llm.tokens import chunks_of
 # GPT-2's rule for the pieces of a text that no token may reach across.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode has added since version 16, which is the one of tiktoken.
+_NEWER_CHARACTERS = (
+    "[՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝"
+    "꟢꟱꭬-꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
+    "\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    "\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+
 _IDS_AT_ONCE = 2**18
 _MEMO_BYTES = 80 * 2**20
 _MEMO_ENTRY_BYTES = 128
@@ -74,7 +89,8 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each ``text``. There are none for a null or empty one.
 
-    There are no special tokens: their spellings are ordinary text. Nothing is shuffled.
+    There are no special tokens: their spellings are ordinary text. Letters and digits are those of
+    Unicode 16, and newer ones are split off like symbols. Nothing is shuffled.
 
     Long texts are taken whole, repeated rows get equal results and an empty table stays empty.
     Other columns pass through, unless they have the name of a result.
@@ -146,7 +162,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._ids = vocabulary.ids
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._pattern = regex.compile(vocabulary.pattern)
         self._size = size = max(self._ids.values()) + 1
         self._lengths, self._shorter, self._lefts, self._rights = ([-1] * size for _ in range(4))
         self._merges = {}
@@ -175,7 +191,7 @@ class Encoder:
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         ids_of = self._packed_ids.__getitem__
-        packed = [b"".join(map(ids_of, self._split(text))) for text in texts.to_pylist()]
+        packed = [b"".join(map(ids_of, pieces)) for pieces in self._split(texts)]
         return arrays.listed(*arrays.unpacked(pa.array(packed, pa.large_binary()), np.int32))
 
     def encode_piece(self, piece: str) -> list[int]:
@@ -201,6 +217,14 @@ class Encoder:
             at += lengths[token]
         return ids
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        stand_ins = pc.replace_substring_regex(texts, _NEWER_CHARACTERS, "�")
+        for text, stand_in in zip(texts.to_pylist(), stand_ins.to_pylist()):
+            if text == stand_in:
+                yield self._pattern.findall(text)
+            else:
+                yield [text[it.start() : it.end()] for it in self._pattern.finditer(stand_in)]
+
     def _pack(self, piece: str) -> bytes:
         return array("i", self.encode_piece(piece.encode().decode("latin-1"))).tobytes()
 
