@@ -12,6 +12,7 @@ from tillhouse.llm import backoff_lm
 from tillhouse.llm.count_tables import Layout
 
 FINELY_CUT = Layout(block_bytes=200, keys_per_shard=50, passes=2)
+IN_LANES = Layout(block_bytes=100, keys_per_shard=200, passes=1, blocks_per_lane=3)
 
 
 def texts(seed: int, count: int) -> list[str | None]:
@@ -40,7 +41,9 @@ def plain_score(text: str | None, corpus: list[str | None], order: int) -> tuple
     return len(found), total + backoffs * math.log(0.4), backoffs
 
 
-@pytest.mark.parametrize("order, layout", [(3, Layout()), (4, FINELY_CUT), (1, FINELY_CUT)])
+@pytest.mark.parametrize(
+    "order, layout", [(3, Layout()), (4, FINELY_CUT), (1, FINELY_CUT), (3, IN_LANES)]
+)
 def test_each_text_is_scored_by_all_the_others(spark, order, layout):
     corpus = texts(1, 40)
     scored = backoff_lm.score(documents(spark, enumerate(corpus)), order=order, layout=layout)
@@ -53,11 +56,13 @@ def test_each_text_is_scored_by_all_the_others(spark, order, layout):
     )
 
 
-@pytest.mark.parametrize("corpus", [texts(2, 30), []])
-def test_texts_are_scored_by_another_corpus(spark, corpus):
+@pytest.mark.parametrize(
+    "corpus, layout", [(texts(2, 30), FINELY_CUT), (texts(2, 30), IN_LANES), ([], FINELY_CUT)]
+)
+def test_texts_are_scored_by_another_corpus(spark, corpus, layout):
     docs = texts(3, 10)
     known = documents(spark, enumerate(corpus)).select("text")
-    scored = backoff_lm.score(documents(spark, enumerate(docs)), known, layout=FINELY_CUT)
+    scored = backoff_lm.score(documents(spark, enumerate(docs)), known, layout=layout)
     assert_same_rows(
         scored.select("doc_id", "n_words", "log_score", "n_backoffs"),
         [(at, *plain_score(text, corpus, 3)) for at, text in enumerate(docs)],

@@ -5,7 +5,9 @@ stored in *blocks*, and the range of hashes is cut into *shards*. One row, a *ru
 distinct keys that one block has in one shard, with their counts. Grouping runs by shard gives the
 count table; joining that to runs by shard answers them; grouping by block brings the answers home.
 
-A key leaves a block once however often it occurs there, so frequent keys make no large groups.
+A key leaves a block once however often it occurs there. But one that is in every block gives its
+shard a run from each. So beyond a number of blocks these are dealt into *lanes*, each of which adds
+up its own runs and asks for them as one. No task then holds more runs than a lane has blocks.
 """
 
 import math
@@ -29,18 +31,23 @@ KeysOf = Callable[[Block], np.ndarray]
 _COUNTS = "counts binary, large_counts binary"
 _LARGE = 255
 
+_SHARD = ["shard"]
+_LANE = ["shard", "lane"]
+
 
 @dataclass(frozen=True)
 class Layout:
     """How the work is cut up, which has no effect on results.
 
     A task holds one block of ``block_bytes`` of text, or one shard of about ``keys_per_shard``
-    keys. Shards are shuffled in ``passes``, so that only a part of the keys is on disk at a time.
+    keys from about ``blocks_per_lane`` blocks at most. Shards are shuffled in ``passes``, so that
+    only a part of the keys is on disk at a time.
     """
 
     block_bytes: int = 2**22
     keys_per_shard: int = 2**21
     passes: int = 3
+    blocks_per_lane: int = 2**19
 
 
 def in_blocks(
@@ -74,15 +81,19 @@ def look_up_counts(
     """
     partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_pass = max(math.ceil(n_keys / layout.keys_per_shard / layout.passes), partitions)
+    n_blocks = max(side.count() for side in (blocks, corpus) if side is not None)
+    n_lanes = math.ceil(n_blocks / layout.blocks_per_lane)
+    # Within one corpus, every key that is asked for occurs at least once and need not be listed.
+    unlisted = 1 if corpus is None else 0
 
     def answers(turn: int) -> DataFrame:
         shards = range(turn * per_pass, (turn + 1) * per_pass)
-        asked = _runs(blocks, keys_of, shards, per_pass * layout.passes)
-        if corpus is None:
-            # Every key that is asked for occurs at least once, so those need not be listed.
-            return _joined(asked, _count_table(asked, unlisted=1), unlisted=1)
-        known = _runs(corpus, keys_of, shards, per_pass * layout.passes)
-        return _joined(asked, _count_table(known, unlisted=0), unlisted=0)
+        asked = known = _runs(blocks, keys_of, shards, per_pass * layout.passes)
+        if corpus is not None:
+            known = _runs(corpus, keys_of, shards, per_pass * layout.passes)
+        if n_lanes > 1:
+            return _joined_by_lane(asked, known, unlisted, n_lanes)
+        return _joined(asked, _count_table(known, _SHARD, unlisted), _SHARD, unlisted, ["block"])
 
     return stack([store(answers(turn)) for turn in range(layout.passes)])
 
@@ -135,18 +146,25 @@ def _runs(blocks: DataFrame, keys_of: KeysOf, shards: range, n_shards: int) -> D
     return blocks.mapInArrow(explode, f"shard int, block long, keys binary, {_COUNTS}")
 
 
-def _count_table(runs: DataFrame, unlisted: int) -> DataFrame:
-    def add_up(shard: pa.Table) -> pa.Table:
-        keys, numbers = np.unique(unpacked(shard["keys"], np.uint64)[0], return_inverse=True)
-        totals = np.bincount(numbers, _unpacked_counts(shard)).astype(np.int64)
+def _count_table(runs: DataFrame, by: list[str], unlisted: int = 0) -> DataFrame:
+    """One run for each group of runs, with the keys whose total is above ``unlisted``."""
+
+    def add_up(group: pa.Table) -> pa.Table:
+        keys, numbers = np.unique(unpacked(group["keys"], np.uint64)[0], return_inverse=True)
+        totals = np.bincount(numbers, _unpacked_counts(group)).astype(np.int64)
         kept = totals > unlisted
         counts = _packed_counts(totals[kept], np.array([0, kept.sum()]))
-        return pa.table({"shard": shard["shard"][:1], "keys": packed(keys[kept]), **counts})
+        names = {name: group[name][:1] for name in by}
+        return pa.table({**names, "keys": packed(keys[kept]), **counts})
 
-    return runs.groupBy("shard").applyInArrow(add_up, f"shard int, keys binary, {_COUNTS}")
+    return runs.groupBy(by).applyInArrow(add_up, _with_counts(runs, [*by, "keys"]))
 
 
-def _joined(runs: DataFrame, table: DataFrame, unlisted: int) -> DataFrame:
+def _joined(
+    runs: DataFrame, table: DataFrame, by: list[str], unlisted: int, keep: list[str]
+) -> DataFrame:
+    """The columns ``by`` and ``keep`` of each run, with the table's counts of its keys."""
+
     def merge(asked: pa.Table, known: pa.Table) -> pa.Table:
         keys, offsets = unpacked(asked["keys"], np.uint64)
         listed_keys, _ = unpacked(known["keys"], np.uint64)
@@ -154,7 +172,21 @@ def _joined(runs: DataFrame, table: DataFrame, unlisted: int) -> DataFrame:
         found = np.append(listed_keys, np.uint64(0))[at] == keys
         totals = np.append(_unpacked_counts(known), unlisted)
         counts = _packed_counts(np.where(found, totals[at], unlisted), offsets)
-        return pa.table({"shard": asked["shard"], "block": asked["block"], **counts})
+        return pa.table({name: asked[name] for name in by + keep} | counts)
+
+    groups = runs.groupBy(by).cogroup(table.groupBy(by))
+    return groups.applyInArrow(merge, _with_counts(runs, by + keep))
+
+
+def _joined_by_lane(asked: DataFrame, known: DataFrame, unlisted: int, n_lanes: int) -> DataFrame:
+    """Give each lane the part of the count table that it needs, and join its runs to that."""
+    lane = F.pmod(F.xxhash64("block"), F.lit(n_lanes))
+    asked, known = asked.withColumn("lane", lane), known.withColumn("lane", lane)
+    table = _count_table(_count_table(known, _LANE), _SHARD, unlisted)
+    parts = _joined(_count_table(asked, _LANE), table, _SHARD, unlisted, ["lane", "keys"])
+    return _joined(asked, parts, _LANE, unlisted, ["block"]).drop("lane")
+
 
-    shards = runs.groupBy("shard").cogroup(table.groupBy("shard"))
-    return shards.applyInArrow(merge, f"shard int, block long, {_COUNTS}")
+def _with_counts(runs: DataFrame, columns: list[str]) -> str:
+    kinds = dict(runs.dtypes)
+    return ", ".join([*(f"{name} {kinds[name]}" for name in columns), _COUNTS])
