@@ -81,7 +81,9 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id in [*firsts, 900, None, None]])
 
 
-def test_a_large_group_of_near_copies_is_dropped_without_pairing_its_cells(spark, monkeypatch):
+@pytest.fixture
+def pairings(monkeypatch) -> list[int]:
+    """How many times each join pairs a crowd with a cell."""
     partners, counts = jaccard_join._partners, []
 
     def counted_partners(*args):
@@ -89,9 +91,29 @@ def test_a_large_group_of_near_copies_is_dropped_without_pairing_its_cells(spark
         return found
 
     monkeypatch.setattr(jaccard_join, "_partners", counted_partners)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_dropped_without_pairing_its_cells(spark, pairings):
     docs = documents(spark, [(at, f"{prose('original', 100)} {at}") for at in range(300)])
     assert [row.doc_id for row in drop_near_duplicates(docs, tiling=FINELY_CUT).collect()] == [0]
-    assert counts == [0]
+    assert pairings == [0]
+
+
+def test_the_links_of_a_tight_group_are_counted_without_pairing_its_cells(spark, pairings):
+    docs = documents(spark, [(at, f"{prose('original', 100)} {at % 280}") for at in range(300)])
+    found = link_groups(docs, tiling=FINELY_CUT).select("component_id", "n_links")
+    assert_same_rows(found, [(0, 299)] * 300)
+    assert pairings == [0]
+
+
+def test_link_counts_are_exact_from_the_core_of_a_group_to_its_fringe(spark):
+    original = words("original", 104)
+    edits = [(cut, added) for cut in range(0, 24, 2) for added in range(0, 30, 3)]
+    texts = [" ".join(original[cut:] + words((cut, added), added)) for cut, added in edits]
+    rows = list(enumerate(texts + texts[::7]))
+    found = link_groups(documents(spark, rows), tiling=FINELY_CUT).drop("text")
+    assert_same_rows(found, brute_force(rows, Similarity()))
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)

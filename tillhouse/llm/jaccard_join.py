@@ -6,9 +6,10 @@
 4. Crowds are joined on their keys. Each pair of their cells, a *tile*, is verified by one task.
 5. A tile gives link counts and a spanning forest, whose union is contracted into components.
 
-Pairs of documents never become rows, and no task holds more than two cells. Counting the links
-among *different* texts that all resemble each other does take a square number of tiles. Dropping
-near duplicates does not: there, sets that are known to be connected are not compared.
+Pairs of documents never become rows, and no task holds more than two cells. A large crowd is first
+compared with one *leader*, which leaves a *core* whose sets need no comparing with each other. For
+components it takes all that are connected to the leader. For link counts it takes those so close to
+the leader that they must all be linked, and only the looser ones cost a square number of tiles.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,8 +122,10 @@ def _groups(
         )
         cells, forests = _in_cells(store(_in_crowds(sets, store)), tiling, store), []
         large = cells.where(F.col("n_cells") > tiling.large_crowd_cells)
-        if not count_links and not large.isEmpty():
-            forests.append(store(_around_leaders(_shingled(large, texts, similarity), similarity)))
+        if not large.isEmpty():
+            hosted = _with_leaders(_shingled(large, texts, similarity))
+            find_cores = partial(_cliques, store=store) if count_links else _verified
+            forests.append(store(find_cores(hosted, similarity)))
             cells = _in_cells(store(_cores_apart(cells, forests[0])), tiling, store)
         tiled = _shingled(cells, texts, similarity).join(store(_partners(cells, store)), "crowd")
         forests.append(store(_verified(tiled, similarity)))
@@ -199,16 +203,40 @@ def _each_cell(crowd: str) -> Column:
     return F.explode(F.transform(numbers, lambda number: F.xxhash64(crowd, number)))
 
 
-def _around_leaders(shingled: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links within each cell, with the crowd's leader as a guest in all of them."""
+def _with_leaders(shingled: DataFrame) -> DataFrame:
+    """Each cell as its own ``partner``, with the crowd's leader as a guest in all of them."""
     leads = F.col("set_id") == F.col("leader")
     guests = shingled.where(leads).withColumn("cell", _each_cell("crowd"))
-    hosted = shingled.where(~leads).unionByName(guests)
-    return _verified(hosted.withColumn("partner", F.col("cell")), similarity)
+    return shingled.where(~leads).unionByName(guests).withColumn("partner", F.col("cell"))
+
+
+def _cliques(hosted: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """The links, as :func:`_verified` gives them, among the sets that are close to their leader.
+
+    Two sets share at least the leader's shingles less what each is missing, and together have at
+    most the leader's plus what each adds. So they are linked if each uses half the leeway at most.
+    """
+    percent = similarity.min_percent
+
+    def close_sets(cell: pa.Table) -> pa.Table:
+        shingles, offsets = arrays.unpacked(cell["shingles"], np.uint64)
+        leads = pc.equal(cell["set_id"], cell["leader"])
+        leading, _ = arrays.unpacked(cell["shingles"].filter(leads), np.uint64)
+        common = arrays.sums(np.isin(shingles, leading), offsets)
+        missing, added = len(leading) - common, np.diff(offsets) - common
+        is_close = 2 * (100 * missing + percent * added) <= (100 - percent) * len(leading)
+        return cell.select(["set_id", "leader", "copies"]).filter(is_close)
+
+    cells = hosted.select("cell", "set_id", "leader", "copies", "shingles").groupBy("cell")
+    close = cells.applyInArrow(close_sets, "set_id binary, leader binary, copies long")
+    close = store(close.distinct().withColumnRenamed("leader", "root"))
+    totals = store(close.groupBy("root").agg(F.sum("copies").alias("total")))
+    n_linked = (F.col("total") - F.col("copies")).alias("n_linked")
+    return close.join(totals, "root").select("set_id", "root", n_linked)
 
 
 def _cores_apart(cells: DataFrame, links: DataFrame) -> DataFrame:
-    """Make a crowd of their own, a *core*, of the sets that are connected to their leader."""
+    """Make a crowd of their own, a *core*, of the sets whose ``root`` is their leader."""
     reached = links.select("set_id", F.col("root").alias("leader"), F.lit(True).alias("is_core"))
     return (
         cells.drop("is_core")
