@@ -61,6 +61,14 @@ OPERATORS = {
         "decoded",
         [text.encode() for text in ("", LONG_TEXT, prose("repeated"), prose("nameless"))],
     ),
+    "packed byte pairs": (
+        lambda docs: bpe.pack_and_decode(docs, bpe.Vocabulary(BYTES_ONLY)),
+        "packed_ids",
+        [
+            np.array(list(text.encode()), "<u4").tobytes()
+            for text in ("", LONG_TEXT, prose("repeated"), prose("nameless"))
+        ],
+    ),
     "language model": (backoff_lm.score, "n_words", (0, 150_000, 60, 60)),
     "lines": (line_dedup.drop_repeated_lines, "n_lines", (1, 1500, 1, 1)),
     "passages": (sentence_spans.drop_repeated_passages, "n_passages", (0, 0, 0, 0)),

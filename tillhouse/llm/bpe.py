@@ -31,8 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The letters and digits that Unicode has added since version 16, which is the one of tiktoken.
 _NEWER_CHARACTERS = (
-    "[՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝"
-    "꟢꟱꭬-꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd"
+    "\ua7e2\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
     "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
     "\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
     "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
@@ -122,6 +122,29 @@ def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_derived(docs, verified, columns)
 
 
+def pack_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``packed_ids`` and the bytes ``decoded`` from them, both from one Python worker.
+
+    These are the ids of :func:`encode` as little-endian unsigned 32-bit integers, the form in which
+    a trainer maps them into memory. Both columns are empty for a null or empty text.
+    """
+
+    def make_kernel() -> TextKernel:
+        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.encode_all(texts)
+            packed = arrays.packed(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+            return arrays.records(packed_ids=packed, decoded=decoder.decode_all(ids))
+
+        return there_and_back
+
+    def columns(found: Column) -> dict[str, Column]:
+        return {"packed_ids": found["packed_ids"], "decoded": found["decoded"]}
+
+    return with_derived(docs, per_text(make_kernel, "packed_ids binary, decoded binary"), columns)
+
+
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``decoded`` bytes of ``token_ids``, or null if those hold a null or unknown id.
 
@@ -218,7 +241,7 @@ class Encoder:
         return ids
 
     def _split(self, texts: pa.Array) -> Iterator[list[str]]:
-        stand_ins = pc.replace_substring_regex(texts, _NEWER_CHARACTERS, "�")
+        stand_ins = pc.replace_substring_regex(texts, _NEWER_CHARACTERS, "\ufffd")
         for text, stand_in in zip(texts.to_pylist(), stand_ins.to_pylist()):
             if text == stand_in:
                 yield self._pattern.findall(text)

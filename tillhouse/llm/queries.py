@@ -8,12 +8,10 @@ import os
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import (
-    arrays,
     backoff_lm,
     bpe,
     decontamination,
@@ -88,18 +86,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with checksums of its ids and of their decoding."""
-
-    @F.arrow_udf("binary")
-    def little_endian(token_ids: pa.Array) -> pa.Array:
-        offsets = arrays.offsets_of(token_ids.value_lengths().to_numpy())
-        return arrays.packed(token_ids.flatten().to_numpy().astype("<i4", copy=False), offsets)
-
-    vocabulary = default_vocabulary()
-    encoded = bpe.encode(table(spark, folder, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.pack_and_decode(table(spark, folder, "documents"), default_vocabulary()).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian("token_ids"), 256).alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
