@@ -2,7 +2,9 @@
 
 from random import Random
 
-from tests.llm.support import by_id, documents, prose, words
+import pytest
+
+from tests.llm.support import by_id, documents, prose, split_words, words
 from tillhouse.llm.sentence_spans import SpanShape, drop_repeated_passages
 
 
@@ -21,6 +23,19 @@ def plain_dedup(docs: list[list[str]], shape: SpanShape) -> list[list[str]]:
     return results
 
 
+def without_later_runs(rows: list[tuple[int, str]], n: int) -> list[tuple[int, list[str]]]:
+    first_ids, results = {}, []
+    for doc_id, text in sorted(rows):
+        found, own, removed = split_words(text), set(), set()
+        for start in range(len(found) - n + 1):
+            run = tuple(found[start : start + n])
+            if first_ids.setdefault(run, doc_id) < doc_id or run in own:
+                removed.update(range(start, start + n))
+            own.add(run)
+        results.append((doc_id, [it for at, it in enumerate(found) if at not in removed]))
+    return sorted(results)
+
+
 def test_every_later_span_is_removed(spark, without_broadcasts):
     draw, shape = Random(1), SpanShape(sentences=3, min_words=12)
     pool = [" ".join(words(number, draw.randint(1, 9))) + draw.choice(".!?") for number in range(9)]
@@ -53,6 +68,13 @@ def test_one_long_sentence_is_found_inside_other_sentences(spark):
     clauses = prose("clauses").replace(".", ",")
     rows = [(1, f"It begins {clauses} and ends."), (2, f"Otherwise {clauses} at last.")]
     cleaned = by_id(drop_repeated_passages(documents(spark, rows)), "text")
+    assert cleaned == {1: rows[0][1], 2: "Otherwise at last."}
+
+
+def test_whole_clauses_are_found_in_a_sentence_shorter_than_a_run(spark):
+    clauses = prose("clauses", 50).replace(".", ",")
+    rows = [(1, f"It begins {clauses} and ends."), (2, f"Otherwise {clauses} at last.")]
+    cleaned = by_id(drop_repeated_passages(documents(spark, rows)), "text")
     assert cleaned == {1: rows[0][1], 2: f"Otherwise {clauses.split(',')[0]}, at last."}
 
 
@@ -60,3 +82,36 @@ def test_a_long_line_without_punctuation_is_a_span_by_itself(spark):
     line = " ".join(words("unbroken", 51))
     rows = [(1, line), (2, f"Above\n{line}")]
     assert by_id(drop_repeated_passages(documents(spark, rows)), "text") == {1: line, 2: "Above\n"}
+
+
+def test_over_fifty_words_are_cut_wherever_their_sentences_end(spark):
+    rows, expected = [], []
+    for count in (50, 51, 52, 78):
+        for ends in ((), (24,), (20, 25, 30)):
+            drawn = enumerate(words((count, ends), count))
+            passage = " ".join(word + "." * (at in ends) for at, word in drawn)
+            rows += [f"It begins {passage} and ends.", f"Ötherwise {passage} at last."]
+            expected += [rows[-2], "Ötherwise at last." if count > 50 else rows[-1]]
+    cleaned = drop_repeated_passages(documents(spark, enumerate(rows)))
+    assert by_id(cleaned, "text") == dict(enumerate(expected))
+
+
+@pytest.mark.parametrize("n", [4, 51])
+def test_exactly_the_later_runs_are_removed(spark, without_broadcasts, n):
+    draw = Random(n)
+    # Made up for the test: overlapping excerpts, stutters, shared ids and repeated rows.
+    sources = [words(number, 400) for number in range(30)] + [["la"] * 99, words("loop", 7) * 20]
+
+    def excerpt() -> list[str]:
+        source = draw.choice(sources)
+        return source[draw.randrange(len(source)) :][: draw.randint(30, 120)]
+
+    docs = [[word for _ in range(draw.randint(0, 4)) for word in excerpt()] for _ in range(150)]
+    docs.append(["first", *words("twice", 51), "then", *words("twice", 51), "last"])
+    texts = ["".join(it + draw.choice([" ", "\n", "  ", "\r\n"]) for it in doc) for doc in docs]
+    rows = [(draw.randrange(40), text) for text in texts]
+    rows += rows[-10:]
+    only_runs = SpanShape(min_words=1000, passage_words=n)
+    cleaned = drop_repeated_passages(documents(spark, rows), only_runs).collect()
+    kept = sorted((row.doc_id, split_words(row.text)) for row in cleaned)
+    assert kept == without_later_runs(rows, n)

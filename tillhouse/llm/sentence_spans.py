@@ -1,21 +1,29 @@
-"""Removing passages that occur earlier in the corpus, by hashes of sliding sentence spans."""
+"""Removing passages that occur earlier in the corpus, by hashes of sliding spans.
+
+A span is a few whole sentences, or a *run*: a fixed, larger number of words that start anywhere.
+Every repeated run is found without a row for each word. A run's *anchor* is the least hash among
+its n-grams, so equal runs have equal anchors, and neighbours with one anchor form a *stretch*.
+A stretch that came earlier is cut whole. Any other can hold a repeated run only if a different
+stretch has its anchor, and only then are its runs compared one by one.
+"""
 
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.documents import KEY, keyed, per_text, readable, with_findings
-from tillhouse.llm.scratch import stored, workspace
+from tillhouse.llm.scratch import Store, stored, workspace
 from tillhouse.llm.tokens import Tokens, tokenize
 
 _SENTENCE_END = "[.!?][[:punct:]]*$"
 _CLAUSE_END = "[,;:][[:punct:]]*$"
-_SPANS = "array<struct<span: long, start: int, stop: int, seen_in_text: boolean>>"
+_SPANS = "array<struct<span: long, start: int, stop: int, seen_in_text: boolean, anchor: long>>"
+_RUNS = "array<struct<span: long, start: int, stop: int>>"
 
 
 @dataclass(frozen=True)
@@ -29,12 +37,15 @@ class SpanShape:
     A sentence ends with a line, or with a word that ends in ``.``, ``!`` or ``?`` and any further
     marks. In one of over ``run_on_words`` words, each clause counts as a sentence, so that a
     passage is found even if it was pasted into the middle.
+
+    Any ``passage_words`` consecutive words are a span too, wherever their sentences start and end.
     """
 
     sentences: int = 3
     min_words: int = 25
     ample_words: int = 35
     run_on_words: int = 20
+    passage_words: int = 51
 
 
 def repeated_passages(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
@@ -44,20 +55,16 @@ def repeated_passages(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFr
     The first is the earliest under the smallest id. Rows that share an id don't precede each other.
 
     The cuts are ordered, disjoint ranges ``(start, stop)`` of the text's UTF-8 bytes. They cover
-    the sentences of those spans with the white space after them, but spare a final line break.
+    the words of those spans with the white space after them, but spare a final line break.
     """
     found = F.inline(per_text(lambda: partial(_spans, shape), _SPANS))
     with workspace(docs.sparkSession, "spans") as store:
         spans = store(keyed(docs).select(*KEY, found))
-        counted = spans.groupBy("span").agg(
-            F.min("doc_id").alias("first_id"), F.count("*").alias("n")
-        )
-        # Both sides being stored, Spark can split the partition of a very frequent span.
-        repeats = spans.join(store(counted.where(F.col("n") > 1)), "span")
-        later = repeats.where(F.col("seen_in_text") | (F.col("doc_id") > F.col("first_id")))
-        ranges = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("ranges")
-        cuts = later.groupBy(*KEY).agg(ranges).select(*KEY, _merged(F.col("ranges")).alias("cuts"))
-        return stored(cuts, "repeated-passages")
+        judged = store(_judged(spans, store).where(F.col("later") | F.col("anchor").isNotNull()))
+        unsettled = store(_cuts(_sharing_anchors(judged.where(~F.col("later")), store)))
+        runs = _judged(store(_runs_within(keyed(docs), unsettled, shape)), store)
+        later = judged.drop("anchor").unionByName(runs).where("later")
+        return stored(_cuts(later), "repeated-passages")
 
 
 def drop_repeated_passages(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
@@ -82,6 +89,51 @@ def drop_repeated_passages(docs: DataFrame, shape: SpanShape = SpanShape()) -> D
     return with_findings(docs, repeated_passages(docs, shape), columns)
 
 
+def _judged(spans: DataFrame, store: Store) -> DataFrame:
+    """Add to stored spans whether each is ``later`` than an equal one."""
+    counted = spans.groupBy("span").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    # Both sides being stored, Spark can split the partition of a very frequent span.
+    joined = spans.join(store(counted.where(F.col("n") > 1).drop("n")), "span", "left")
+    later = F.col("seen_in_text") | (F.col("doc_id") > F.coalesce("first_id", "doc_id"))
+    return joined.withColumn("later", later).drop("seen_in_text", "first_id")
+
+
+def _sharing_anchors(stretches: DataFrame, store: Store) -> DataFrame:
+    """The stretches whose anchor is also that of a stretch with other words."""
+    anchors = stretches.groupBy("anchor").agg((F.min("span") < F.max("span")).alias("shared"))
+    return stretches.join(store(anchors.where("shared").select("anchor")), "anchor", "left_semi")
+
+
+def _runs_within(texts: DataFrame, ranges: DataFrame, shape: SpanShape) -> DataFrame:
+    """Every run that lies within the ``cuts`` that ``ranges`` has for its text."""
+
+    def pieces_of(data: Column) -> Column:
+        def piece(cut: Column) -> Column:
+            text = F.substring(data, cut["start"] + 1, cut["stop"] - cut["start"]).cast("string")
+            return F.struct(cut["start"].alias("offset"), text.alias("text"))
+
+        return F.transform("cuts", piece)
+
+    pieces = F.inline(F.transform(F.array(F.col("text").cast("binary")), pieces_of)[0])
+    runs = (
+        texts.join(ranges.hint("shuffle_hash"), KEY)
+        .select(*KEY, pieces)
+        .select(*KEY, "offset", F.inline(per_text(lambda: partial(_runs, shape), _RUNS)))
+        .withColumns({edge: F.col(edge) + F.col("offset") for edge in ("start", "stop")})
+    )
+    earliest = F.min("start").over(Window.partitionBy(*KEY, "span"))
+    return runs.withColumn("seen_in_text", F.col("start") > earliest).drop("offset")
+
+
+def _cuts(spans: DataFrame) -> DataFrame:
+    """The bytes that each text's spans cover, as ordered and disjoint ``cuts``."""
+    gathered = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
+    # Sorting the starts and the stops apart keeps what is covered, and undoes any nesting.
+    edges = (F.sort_array(F.col("ranges")[edge]).alias(edge) for edge in ("start", "stop"))
+    ordered = gathered.select(*KEY, F.arrays_zip(*edges).alias("ranges"))
+    return ordered.select(*KEY, _merged(F.col("ranges")).alias("cuts"))
+
+
 def _merged(ranges: Column) -> Column:
     """Join ranges that touch. Their starts and their stops both ascend."""
     opening = F.filter(
@@ -119,32 +171,93 @@ def _sentence_offsets(words: Tokens, ends_line: np.ndarray, run_on_words: int) -
     return np.append(0, np.flatnonzero(ends) + 1)
 
 
-def _spans(shape: SpanShape, texts: pa.Array) -> pa.Array:
-    data, bounds = arrays.unpacked(texts, np.uint8)
-    words = tokenize(texts, fold_case=True)
-    breaks = np.append(np.flatnonzero(data == ord("\n")), len(data))
-    next_break = breaks[np.searchsorted(breaks, words.stops)]
-    next_word = np.append(words.starts, len(data))[1:]
-    sentences = _sentence_offsets(words, next_break < next_word, shape.run_on_words)
+class _Batch:
+    """Some texts, in which a span is the words from number ``first`` up to ``beyond``."""
+
+    def __init__(self, texts: pa.Array):
+        data, self._bounds = arrays.unpacked(texts, np.uint8)
+        self.words = tokenize(texts, fold_case=True)
+        self.rolling = arrays.RollingHash(self.words.hashes())
+        breaks = np.append(np.flatnonzero(data == ord("\n")), len(data))
+        next_break = breaks[np.searchsorted(breaks, self.words.stops)]
+        next_word = np.append(self.words.starts, len(data))[1:]
+        self.ends_line = next_break < next_word
+        self._stops = np.minimum(next_word, next_break)
 
+    def text_of(self, first: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.words.offsets, first, "right") - 1
+
+    def run_starts(self, n_words: int) -> np.ndarray:
+        offsets = self.words.offsets
+        remaining = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1])
+        return np.flatnonzero(remaining >= n_words)
+
+    def seen_in_text(self, first: np.ndarray, beyond: np.ndarray) -> np.ndarray:
+        keys = self.rolling.of(first, beyond) + self.text_of(first).astype(np.uint64)
+        seen = np.ones(len(keys), bool)
+        seen[np.unique(keys, return_index=True)[1]] = False
+        return seen
+
+    def listed(self, first: np.ndarray, beyond: np.ndarray, **more: pa.Array) -> pa.Array:
+        """For each text, the hashes and byte ranges of its spans, with any further fields."""
+        text = self.text_of(first)
+        stops = np.minimum(self._stops[beyond - 1], self._bounds[text + 1])
+        spans = arrays.records(
+            span=self.rolling.of(first, beyond).view(np.int64),
+            start=(self.words.starts[first] - self._bounds[text]).astype(np.int32),
+            stop=(stops - self._bounds[text]).astype(np.int32),
+            **more,
+        )
+        counts = np.bincount(text, minlength=len(self._bounds) - 1)
+        return arrays.listed(spans.take(np.argsort(text, kind="stable")), arrays.offsets_of(counts))
+
+
+def _sentence_spans(shape: SpanShape, batch: _Batch) -> tuple[np.ndarray, np.ndarray]:
+    sentences = _sentence_offsets(batch.words, batch.ends_line, shape.run_on_words)
     first = sentences[:-1]
     least, ample = (
         np.searchsorted(sentences, first + n) for n in (shape.min_words, shape.ample_words)
     )
     enough = np.maximum(np.minimum(np.arange(len(first)) + shape.sentences, ample), least)
     beyond = np.append(sentences, sentences[-1] + 1)[np.minimum(enough, len(sentences))]
-    text = np.searchsorted(words.offsets, first, "right") - 1
-    fits = beyond <= words.offsets[text + 1]
-    first, beyond, text = first[fits], beyond[fits], text[fits]
-
-    hashes = arrays.RollingHash(words.hashes()).of(first, beyond)
-    seen = np.ones(len(hashes), bool)
-    seen[np.unique(hashes + text.astype(np.uint64), return_index=True)[1]] = False
-    stops = np.minimum(np.minimum(next_word, next_break)[beyond - 1], bounds[text + 1])
-    spans = arrays.records(
-        span=hashes.view(np.int64),
-        start=(words.starts[first] - bounds[text]).astype(np.int32),
-        stop=(stops - bounds[text]).astype(np.int32),
-        seen_in_text=seen,
-    )
-    return arrays.listed(spans, np.searchsorted(text, np.arange(len(texts) + 1)))
+    fits = beyond <= batch.words.offsets[batch.text_of(first) + 1]
+    return first[fits], beyond[fits]
+
+
+def _least_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` consecutive hashes, where the first with the least upper half is."""
+    lower_half = np.uint64(2**32 - 1)
+    least, reach = (hashes & ~lower_half) | np.arange(len(hashes), dtype=np.uint64), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    return (least & lower_half).astype(np.int64)
+
+
+def _stretches(shape: SpanShape, batch: _Batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word, the word beyond and the anchor of each stretch. Every run is in one."""
+    n = (shape.passage_words + 1) // 2
+    places = np.arange(len(batch.words.codes) - n + 1)
+    ngrams = batch.rolling.of(places, places + n)
+    runs = batch.run_starts(shape.passage_words)
+    anchors = _least_places(ngrams, shape.passage_words - n + 1)[runs]
+    opening, closing = np.diff(anchors, prepend=-1) != 0, np.diff(anchors, append=-1) != 0
+    return runs[opening], runs[closing] + shape.passage_words, ngrams[anchors[opening]]
+
+
+def _spans(shape: SpanShape, texts: pa.Array) -> pa.Array:
+    """Each text's sentence spans, whose anchor is null, and its stretches."""
+    batch = _Batch(texts)
+    sentences = _sentence_spans(shape, batch)
+    *stretches, anchors = _stretches(shape, batch)
+    first, beyond = map(np.append, sentences, stretches)
+    # A stretch may be the very words of a sentence span, which makes it no repeat.
+    seen = np.append(batch.seen_in_text(*sentences), batch.seen_in_text(*stretches))
+    anchor = [pa.nulls(len(first) - len(anchors), pa.int64()), pa.array(anchors.view(np.int64))]
+    return batch.listed(first, beyond, seen_in_text=pa.array(seen), anchor=pa.concat_arrays(anchor))
+
+
+def _runs(shape: SpanShape, texts: pa.Array) -> pa.Array:
+    batch = _Batch(texts)
+    first = batch.run_starts(shape.passage_words)
+    return batch.listed(first, first + shape.passage_words)
