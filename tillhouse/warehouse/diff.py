@@ -1,5 +1,6 @@
 """What readers would find changed if they were switched from one release to another."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum
 from tillhouse.operators.joins import stack
+from tillhouse.operators.sieve import sieve_of
 from tillhouse.quality.keys import PRIMARY_KEYS
 from tillhouse.schemas import MONEY, WAREHOUSE_TABLES
-from tillhouse.storage.tables import read_parquet, run_together, write_parquet
+from tillhouse.session import small_tasks
+from tillhouse.storage.tables import materialize, read_parquet, run_together, write_parquet
 from tillhouse.warehouse.catalog import ReleasedWarehouse
 
 KINDS = ("added", "removed", "changed")
@@ -25,9 +28,10 @@ def compare_releases(
 ) -> DataFrame:
     """Per table, both releases' rows and revenue, and how many keys and which columns differ.
 
-    Rows are matched by primary key and compared exactly, with null equal to null. Every differing
-    ``key`` is written as JSON, with its ``table_name``, ``kind`` and ``columns``, to a subfolder of
-    ``report_folder`` for each table. The warehouse is only read.
+    Rows are matched by primary key and compared by a 128-bit digest of their exact values, with
+    null equal to null. Whole rows are shuffled only to name the columns of the changed ones. Every
+    differing ``key`` is written as JSON, with its ``table_name``, ``kind`` and ``columns``, to a
+    subfolder of ``report_folder`` for each table. The warehouse is only read.
     """
     for release in (live, staged):
         warehouse.require_staged(release)
@@ -38,27 +42,45 @@ def compare_releases(
         write_parquet(differences, path)
         return _summary(name, old, new, read_parquet(warehouse.spark, path, differences.schema))
 
-    return stack(run_together(warehouse.spark, [partial(compare, it) for it in WAREHOUSE_TABLES]))
+    comparisons = [partial(compare, name) for name in WAREHOUSE_TABLES]
+    with small_tasks(warehouse.spark):
+        return stack(run_together(warehouse.spark, comparisons))
 
 
 def _differences(name: str, live: DataFrame, staged: DataFrame) -> DataFrame:
     key, old, new = PRIMARY_KEYS[name], F.col("old"), F.col("new")
-    paired = live.select(F.struct("*").alias("old")).join(
-        staged.select(F.struct("*").alias("new")), [
-            old[it].eqNullSafe(new[it]) for it in key
-        ], "full"
-    )
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    described = [*(F.coalesce(old, new)[it].alias(it) for it in key), kind.alias("kind")]
+    digests = _unequal(_digests(live, key), _digests(staged, key), key, "full")
+    keys = materialize(digests.select(described), "differing-keys")
+
+    is_changed = F.col("kind") == "changed"
+    sieve = sieve_of(keys.where(is_changed).select(*key))
     differing = (F.when(~old[it].eqNullSafe(new[it]), it) for it in sorted(live.columns))
-    key_values = F.struct(*(F.coalesce(old, new)[it].alias(it) for it in key))
-    return paired.where(~old.eqNullSafe(new)).select(
+    changed = _unequal(sieve.split(live)[0], sieve.split(staged)[0], key, "inner")
+    changed = changed.select(*described, F.array_compact(F.array(*differing)).alias("columns"))
+    return stack([changed, keys.where(~is_changed)]).select(
         F.lit(name).alias("table_name"),
-        F.to_json(key_values, {"ignoreNullFields": "false"}).alias("key"),
-        kind.alias("kind"),
-        F.when(kind == "changed", F.array_compact(F.array(*differing))).alias("columns"),
+        F.to_json(F.struct(*key), {"ignoreNullFields": "false"}).alias("key"),
+        "kind",
+        "columns",
     )
 
 
+def _digests(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row's key and 128 bits for its values. Spark's hash skips nulls, so they are marked."""
+    values = [part for it in rows.columns for part in (F.isnull(it), F.col(it))]
+    halves = (F.xxhash64(F.lit(half), *values).alias(f"digest_{half}") for half in range(2))
+    return rows.select(*key, *halves)
+
+
+def _unequal(live: DataFrame, staged: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    old, new = F.col("old"), F.col("new")
+    olds, news = live.select(F.struct("*").alias("old")), staged.select(F.struct("*").alias("new"))
+    paired = olds.join(news, [old[it].eqNullSafe(new[it]) for it in key], how)
+    return paired.where(~old.eqNullSafe(new))
+
+
 def _summary(name: str, live: DataFrame, staged: DataFrame, differences: DataFrame) -> DataFrame:
     def totals(rows: DataFrame) -> Column:
         revenue = money_sum(REVENUE_COLUMNS.get(name, F.lit(None).cast(MONEY)))
