@@ -14,6 +14,7 @@ from tests.support.compare import assert_same_rows
 from tests.test_query_plans import plan_of
 from tillhouse.dataset import Dataset
 from tillhouse.operators import sieve
+from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies, first_per_key
 from tillhouse.session import SMALL_TASK_BYTES, setting, small_tasks
 from tillhouse.storage import tables
 from tillhouse.warehouse import diff
@@ -109,3 +110,12 @@ def test_releases_are_matched_by_digests_that_tell_nulls_and_texts_apart(spark,
     [keys] = written(writes, "differing-keys")
     found = spark.read.parquet(keys.path).drop("kind")
     assert_same_rows(found, [(None,), ("cut",), ("empty",), ("twice",), ("old",)])
+
+
+def test_only_lines_that_may_have_copies_are_ranked(spark, odd_dir):
+    lines = Dataset(spark, odd_dir).table("sales_batches")
+    firsts = first_copies(lines)
+    assert re.search(r"(?s)Union.*Exchange hashpartitioning\(transaction_id", plan_of(firsts))
+    assert_same_rows(firsts, first_per_key(lines, "transaction_id", DELIVERY_ORDER))
+    single = lines.groupBy("transaction_id").count().where("count = 1").count()
+    assert 0.9 * single < sieve.split_repeats(lines, ["transaction_id"])[1].count() <= single

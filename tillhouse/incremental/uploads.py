@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedup import first_copies
+from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.fact import is_sound
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.schemas import LONG, SALE, TEXT, table
@@ -70,5 +70,6 @@ class UploadedSales:
         versions = self.versions.read(before=instalment).unionByName(arrived)
         current = versions.groupBy("file_name").agg(F.max("upload_id").alias("upload_id"))
         contenders = contested(records).join(current, "upload_id", "left_semi")
-        winners = first_copies(contenders, ["file_name", "position"]).where(is_sound())
+        firsts = first_per_key(contenders, "transaction_id", ["file_name", "position"])
+        winners = firsts.where(is_sound())
         self.sales.replace(self.sales.read_part(contested, before=instalment), winners, instalment)
