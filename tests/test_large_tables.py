@@ -17,6 +17,7 @@ from tillhouse.operators import sieve
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies, first_per_key
 from tillhouse.session import SMALL_TASK_BYTES, setting, small_tasks
 from tillhouse.storage import tables
+from tillhouse.storage.processed import ProcessedFolder
 from tillhouse.warehouse import diff
 
 SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -119,3 +120,19 @@ def test_only_lines_that_may_have_copies_are_ranked(spark, odd_dir):
     assert_same_rows(firsts, first_per_key(lines, "transaction_id", DELIVERY_ORDER))
     single = lines.groupBy("transaction_id").count().where("count = 1").count()
     assert 0.9 * single < sieve.split_repeats(lines, ["transaction_id"])[1].count() <= single
+
+
+def is_gathered(fact: Write) -> bool:
+    return "REBALANCE" in fact.plan
+
+
+def test_a_large_fact_is_gathered_by_month_only_if_its_files_would_be_tiny(
+    spark, data, writes, monkeypatch, tmp_path
+):
+    processed, fact = ProcessedFolder(spark, str(tmp_path)), data.fact()
+    expected = fact.collect()
+    assert_same_rows(processed.write("fact_sales", fact), expected)
+    monkeypatch.setattr(tables, "MIN_ROWS_PER_FILE", 3)
+    assert_same_rows(processed.write("fact_sales", fact), expected)
+    facts = [(is_gathered(it), it.scan_size) for it in written(writes, "fact_sales")]
+    assert facts == [(False, SMALL_SCAN), (True, SMALL_SCAN)]
