@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 from contextlib import ExitStack
 from datetime import datetime
+from pathlib import Path
 from typing import NamedTuple
 
 import pytest
@@ -19,6 +20,8 @@ from tillhouse.session import SMALL_TASK_BYTES, setting, small_tasks
 from tillhouse.storage import tables
 from tillhouse.storage.processed import ProcessedFolder
 from tillhouse.warehouse import diff
+from tillhouse.warehouse.base import new_name
+from tillhouse.warehouse.catalog import CatalogWarehouse
 
 SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
 SMALL_SCAN = str(SMALL_TASK_BYTES[SCAN_SIZE])
@@ -136,3 +139,15 @@ def test_a_large_fact_is_gathered_by_month_only_if_its_files_would_be_tiny(
     assert_same_rows(processed.write("fact_sales", fact), expected)
     facts = [(is_gathered(it), it.scan_size) for it in written(writes, "fact_sales")]
     assert facts == [(False, SMALL_SCAN), (True, SMALL_SCAN)]
+
+
+def codecs(folder: Path) -> set[str]:
+    return {path.suffixes[-2] for path in folder.rglob("*.parquet")}
+
+
+def test_a_reloaded_warehouse_is_stored_compactly(spark, data, tmp_path):
+    processed = ProcessedFolder(spark, str(tmp_path / "processed"))
+    processed.write("dim_stores", data.table("dim_stores"))
+    warehouse = CatalogWarehouse(spark, new_name("sales"), str(tmp_path / "warehouse"))
+    assert warehouse.load(processed) == warehouse.load(processed) == {"dim_stores": 1}
+    assert codecs(tmp_path) == {".zstd"}
