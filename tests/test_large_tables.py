@@ -16,12 +16,13 @@ from tests.test_query_plans import plan_of
 from tillhouse.dataset import Dataset
 from tillhouse.operators import sieve
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies, first_per_key
+from tillhouse.schemas import FACT
 from tillhouse.session import SMALL_TASK_BYTES, setting, small_tasks
 from tillhouse.storage import tables
 from tillhouse.storage.processed import ProcessedFolder
 from tillhouse.warehouse import diff
 from tillhouse.warehouse.base import new_name
-from tillhouse.warehouse.catalog import CatalogWarehouse
+from tillhouse.warehouse.catalog import CatalogWarehouse, ReleasedWarehouse
 
 SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
 SMALL_SCAN = str(SMALL_TASK_BYTES[SCAN_SIZE])
@@ -151,3 +152,9 @@ def test_a_reloaded_warehouse_is_stored_compactly(spark, data, tmp_path):
     warehouse = CatalogWarehouse(spark, new_name("sales"), str(tmp_path / "warehouse"))
     assert warehouse.load(processed) == warehouse.load(processed) == {"dim_stores": 1}
     assert codecs(tmp_path) == {".zstd"}
+
+
+def test_every_release_is_stored_compactly(spark, tmp_path):
+    warehouse = ReleasedWarehouse(spark, new_name("sales"), str(tmp_path))
+    assert warehouse.stage("monday", "fact_sales", made_up.star(spark, {}).fact[FACT.names]) == 1
+    assert codecs(tmp_path) == {".zstd"}
