@@ -18,6 +18,7 @@ from tillhouse.operators import sieve
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies, first_per_key
 from tillhouse.schemas import FACT
 from tillhouse.session import SMALL_TASK_BYTES, setting, small_tasks
+from tillhouse.sources.batches import ingest_batches
 from tillhouse.storage import tables
 from tillhouse.storage.processed import ProcessedFolder
 from tillhouse.warehouse import diff
@@ -158,3 +159,11 @@ def test_every_release_is_stored_compactly(spark, tmp_path):
     warehouse = ReleasedWarehouse(spark, new_name("sales"), str(tmp_path))
     assert warehouse.stage("monday", "fact_sales", made_up.star(spark, {}).fact[FACT.names]) == 1
     assert codecs(tmp_path) == {".zstd"}
+
+
+def test_parsed_files_are_sieved_for_repeats(spark, tmp_path):
+    lines = [made_up.line(0), made_up.line(1), made_up.line(0, quantity=2)]
+    (tmp_path / "sales_batch_1.csv").write_text(made_up.batch_text(*lines))
+    firsts = ingest_batches(spark, str(tmp_path), str(tmp_path / "report"))
+    assert "Union" in plan_of(firsts)
+    assert_same_rows(firsts.select("transaction_id", "quantity"), [("T0", 1), ("T1", 1)])
