@@ -167,3 +167,18 @@ def test_parsed_files_are_sieved_for_repeats(spark, tmp_path):
     firsts = ingest_batches(spark, str(tmp_path), str(tmp_path / "report"))
     assert "Union" in plan_of(firsts)
     assert_same_rows(firsts.select("transaction_id", "quantity"), [("T0", 1), ("T1", 1)])
+
+
+def test_the_catalog_is_loaded_in_small_tasks(spark, data, monkeypatch, tmp_path):
+    processed = ProcessedFolder(spark, str(tmp_path / "processed"))
+    processed.write("dim_stores", data.table("dim_stores"))
+    warehouse = CatalogWarehouse(spark, new_name("sales"), str(tmp_path / "warehouse"))
+    sql, scan_sizes = spark.sql, []
+
+    def recorded(statement, **frames):
+        scan_sizes.append(spark.conf.get(SCAN_SIZE))
+        return sql(statement, **frames)
+
+    monkeypatch.setattr(spark, "sql", recorded)
+    warehouse.load(processed)
+    assert scan_sizes == [SMALL_SCAN]
