@@ -16,6 +16,7 @@ from tests.test_query_plans import plan_of
 from tillhouse.dataset import Dataset
 from tillhouse.operators import sieve
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies, first_per_key
+from tillhouse.reports.views import DETAILED, view
 from tillhouse.schemas import FACT
 from tillhouse.session import SMALL_TASK_BYTES, setting, small_tasks
 from tillhouse.sources.batches import ingest_batches
@@ -182,3 +183,10 @@ def test_the_catalog_is_loaded_in_small_tasks(spark, data, monkeypatch, tmp_path
     monkeypatch.setattr(spark, "sql", recorded)
     warehouse.load(processed)
     assert scan_sizes == [SMALL_SCAN]
+
+
+def test_sales_meet_their_customers_before_names_widen_them(data, without_broadcasts):
+    detailed = view(data.star(), DETAILED)
+    joins = re.findall(r"SortMergeJoin \[(\w+)", plan_of(detailed))
+    assert joins[:3] == ["product_id", "store_id", "customer_id"]
+    assert_same_rows(detailed.select("store_name"), [(None,), ("Hub",), ("Hub",), ("Hub",)])
