@@ -4,16 +4,19 @@ import re
 from collections.abc import Iterator
 from contextlib import ExitStack
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import made_up
 from tests.support.compare import assert_same_rows
 from tests.test_query_plans import plan_of
 from tillhouse.dataset import Dataset
+from tillhouse.incremental.dimensions import restate_costs
 from tillhouse.operators import sieve
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies, first_per_key
 from tillhouse.reports.views import DETAILED, view
@@ -190,3 +193,12 @@ def test_sales_meet_their_customers_before_names_widen_them(data, without_broadc
     joins = re.findall(r"SortMergeJoin \[(\w+)", plan_of(detailed))
     assert joins[:3] == ["product_id", "store_id", "customer_id"]
     assert_same_rows(detailed.select("store_name"), [(None,), ("Hub",), ("Hub",), ("Hub",)])
+
+
+def test_restated_months_are_sorted_in_small_tasks(data, writes, tmp_path):
+    processed = data.processed()
+    cheaper = {"row_seq": F.lit(1), "cost_price": F.lit(4).cast(FACT["cost_price"].dataType)}
+    restate_costs(processed, data.table("dim_products").withColumns(cheaper), str(tmp_path))
+    stored = [it.scan_size for it in writes if it.path == processed.path("fact_sales")]
+    assert stored == [SMALL_SCAN, SMALL_SCAN]
+    assert_same_rows(processed.read("fact_sales").select("gross_profit"), [(Decimal(6),)] * 4)

@@ -22,8 +22,9 @@ from tillhouse.schemas import (
     columns_of,
     table,
 )
+from tillhouse.session import small_tasks
 from tillhouse.storage.journal import RunJournal
-from tillhouse.storage.processed import ProcessedFolder
+from tillhouse.storage.processed import ProcessedFolder, by_day
 from tillhouse.storage.tables import (
     MONTH_PARTITIONS,
     literal_table,
@@ -90,8 +91,9 @@ def restate_costs(processed: ProcessedFolder, delivery: DataFrame, run_folder: s
     periods = journal.once("prepare", partial(_prepare, processed, delivery, prepared))
 
     def replace_fact_and_summaries() -> None:
-        restated = prepared.read("fact_sales").sortWithinPartitions(*MONTH_PARTITIONS, "sale_date")
-        replace_partitions(restated, processed.path("fact_sales"), MONTH_PARTITIONS)
+        with small_tasks(spark):
+            restated = by_day(prepared.read("fact_sales"))
+            replace_partitions(restated, processed.path("fact_sales"), MONTH_PARTITIONS)
         processed.refresh_summaries(periods)
 
     def apply() -> None:
