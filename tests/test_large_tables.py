@@ -19,6 +19,7 @@ from tillhouse.dataset import Dataset
 from tillhouse.incremental.dimensions import restate_costs
 from tillhouse.operators import sieve
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies, first_per_key
+from tillhouse.plans.bi_export import export_model
 from tillhouse.reports.views import DETAILED, view
 from tillhouse.schemas import FACT
 from tillhouse.session import SMALL_TASK_BYTES, setting, small_tasks
@@ -202,3 +203,10 @@ def test_restated_months_are_sorted_in_small_tasks(data, writes, tmp_path):
     stored = [it.scan_size for it in writes if it.path == processed.path("fact_sales")]
     assert stored == [SMALL_SCAN, SMALL_SCAN]
     assert_same_rows(processed.read("fact_sales").select("gross_profit"), [(Decimal(6),)] * 4)
+
+
+def test_a_model_is_exported_whole_from_a_fact_that_was_not_gathered(spark, data, writes, tmp_path):
+    export_model(data.processed(), str(tmp_path))
+    assert not is_gathered(next(written(writes, "fact_sales")))
+    exported = tables.read_csv(spark, f"{tmp_path}/fact_sales", FACT)
+    assert_same_rows(exported.select("transaction_id"), [(None,), ("T0",), ("T2",), ("T3",)])
