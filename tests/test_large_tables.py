@@ -17,6 +17,7 @@ from tests.support.compare import assert_same_rows
 from tests.test_query_plans import plan_of
 from tillhouse.dataset import Dataset
 from tillhouse.incremental.dimensions import restate_costs
+from tillhouse.incremental.sales import merge_sales, store_history
 from tillhouse.operators import sieve
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies, first_per_key
 from tillhouse.plans.bi_export import export_model
@@ -210,3 +211,11 @@ def test_a_model_is_exported_whole_from_a_fact_that_was_not_gathered(spark, data
     assert not is_gathered(next(written(writes, "fact_sales")))
     exported = tables.read_csv(spark, f"{tmp_path}/fact_sales", FACT)
     assert_same_rows(exported.select("transaction_id"), [(None,), ("T0",), ("T2",), ("T3",)])
+
+
+def test_a_history_that_was_not_gathered_knows_all_its_ids(spark, data, writes, tmp_path):
+    processed, products = ProcessedFolder(spark, str(tmp_path)), data.table("dim_products")
+    store_history(processed, data.table("sales_batches"), products)
+    assert not is_gathered(next(written(writes, "fact_sales")))
+    landed = made_up.lines(spark, *({"transaction_id": it} for it in ["T0", "T5", None, "new"]))
+    assert merge_sales(processed, landed, products) == 1
