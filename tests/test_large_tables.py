@@ -21,8 +21,9 @@ from tillhouse.incremental.sales import merge_sales, store_history
 from tillhouse.operators import sieve
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies, first_per_key
 from tillhouse.plans.bi_export import export_model
+from tillhouse.quality.keys import key_violations, repeated_keys
 from tillhouse.reports.views import DETAILED, view
-from tillhouse.schemas import FACT
+from tillhouse.schemas import FACT, SALE
 from tillhouse.session import SMALL_TASK_BYTES, setting, small_tasks
 from tillhouse.sources.batches import ingest_batches
 from tillhouse.storage import tables
@@ -219,3 +220,13 @@ def test_a_history_that_was_not_gathered_knows_all_its_ids(spark, data, writes,
     assert not is_gathered(next(written(writes, "fact_sales")))
     landed = made_up.lines(spark, *({"transaction_id": it} for it in ["T0", "T5", None, "new"]))
     assert merge_sales(processed, landed, products) == 1
+
+
+def test_keys_are_grouped_only_if_they_may_repeat_or_are_null(data):
+    lines = data.table("sales_batches")
+    violations = key_violations(lines, "transaction_id", SALE.names)
+    repeated = repeated_keys(lines, ["file_name", "transaction_id"])
+    assert_same_rows(violations, [(None, 1, 1), ("T0", 2, 2)])
+    assert_same_rows(repeated, [("sales_batch_1.csv", "T0", 2)])
+    for found in (violations, repeated):
+        assert re.search(r"(?s)partial_count.*Filter [^\n]*_bits", plan_of(found))
