@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator
 from contextlib import ExitStack
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import NamedTuple
@@ -18,6 +18,7 @@ from tests.test_query_plans import plan_of
 from tillhouse.dataset import Dataset
 from tillhouse.incremental.dimensions import restate_costs
 from tillhouse.incremental.sales import merge_sales, store_history
+from tillhouse.models.recommendations import recommend
 from tillhouse.operators import sieve
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies, first_per_key
 from tillhouse.plans.bi_export import export_model
@@ -230,3 +231,13 @@ def test_keys_are_grouped_only_if_they_may_repeat_or_are_null(data):
     assert_same_rows(repeated, [("sales_batch_1.csv", "T0", 2)])
     for found in (violations, repeated):
         assert re.search(r"(?s)partial_count.*Filter [^\n]*_bits", plan_of(found))
+
+
+def test_tastes_are_summed_where_a_customers_purchases_lie(spark, writes):
+    pairs = [(f"C{n}", f"P{(n + step) % 8}") for n in range(8) for step in range(3)]
+    sales = made_up.sales(spark, *({"customer_id": who, "product_id": it} for who, it in pairs))
+    products = made_up.frame(spark, "dim_products", [{"product_id": f"P{n}"} for n in range(8)])
+    assert recommend(sales, products, date(2025, 1, 1)).count() == 8 * 5
+    plans = [write.plan for write in written(writes, "tastes")]
+    assert plans and all("REPARTITION_BY_COL" in plan for plan in plans)
+    assert not re.search(r"hashpartitioning\(customer_id.*ENSURE_REQUIREMENTS", "".join(plans))

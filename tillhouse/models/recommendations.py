@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.customers import customer_sales
 from tillhouse.functions.dates import date_literal
 from tillhouse.operators.joins import look_up, stack
+from tillhouse.session import small_tasks
 from tillhouse.storage.tables import materialize
 from tillhouse.tasks import tastes
 
@@ -46,7 +47,8 @@ def recommend(
     """
     earlier = customer_sales(sales).where(F.col("sale_date") < date_literal(before))
     bought = look_up(earlier, products, how="left_semi").select("customer_id", "product_id")
-    bought = materialize(bought.distinct(), "purchases")
+    with small_tasks(sales.sparkSession):
+        bought = materialize(bought.distinct(), "purchases")
     stock = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")), "stock")
     n_products, most_buyers = stock.agg(F.count("*"), F.max("buyers")).first()
 
@@ -54,8 +56,8 @@ def recommend(
     if n_products:
         # As many tastes as products would only give back what each customer has bought already.
         width = min(TASTES, ceil(n_products / 4))
-        factors = _product_factors(bought, stock, width)
-        customers = _summed(bought, factors, "customer_id", width)
+        with small_tasks(sales.sparkSession):
+            factors, customers = _fitted(bought, stock, width, n_products <= products_per_shelf)
 
         shelves = _shelves_needed(stock, products_per_shelf)
         number = F.row_number().over(Window.partitionBy("shelf").orderBy("product_id")) - 1
@@ -72,25 +74,38 @@ def recommend(
     ).where(F.col("position") <= count)
 
 
-def _product_factors(bought: DataFrame, stock: DataFrame, width: int) -> DataFrame:
-    """Each product's row of orthonormal columns that span the main ``tastes``."""
+def _fitted(
+    bought: DataFrame, stock: DataFrame, width: int, fits_a_shelf: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Each product's row of orthonormal columns that span the main ``tastes``, and customers' sums.
+
+    Purchases are dealt out by customer. While the factors fit a shelf they are broadcast, so that a
+    pass shuffles only the narrow purchases, and uses each customer's sums where it makes them.
+    """
+    by_customer = bought.repartition("customer_id")
+
+    def customer_sums(factors: DataFrame) -> DataFrame:
+        shared = F.broadcast(factors) if fits_a_shelf else factors
+        return _summed(by_customer if fits_a_shelf else bought, shared, "customer_id", width)
+
     drawn = (F.hash("product_id", F.lit(column)) % _SCALE for column in range(width))
     factors = stock.select("product_id", F.array(*drawn).alias("tastes"))
     for _ in range(PASSES):
-        sums = _summed(bought, _summed(bought, factors, "customer_id", width), "product_id", width)
+        customers = customer_sums(factors).hint("merge")
+        sums = materialize(_summed(by_customer, customers, "product_id", width), "tastes")
         parts = sums.select("tastes").mapInArrow(tastes.inner_products, "cell long, value double")
         cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
         strengths, axes = np.linalg.eigh(cells["value"].to_numpy().reshape(width, width))
         real = strengths > _NEGLIGIBLE_STRENGTH * strengths[-1]
         whitening = _SCALE * (axes[:, real] / np.sqrt(strengths[real])) @ axes[:, real].T
         factors = sums.mapInArrow(partial(tastes.transformed, whitening), sums.schema)
-    return factors
+    return factors, materialize(customer_sums(factors), "tastes")
 
 
 def _summed(bought: DataFrame, others: DataFrame, key: str, width: int) -> DataFrame:
     """Per customer the sum of their products' ``tastes``, or per product that of its buyers'."""
     sums = F.array(*(F.sum(F.col("tastes")[column]) for column in range(width))).alias("tastes")
-    return materialize(bought.join(others, others.columns[0]).groupBy(key).agg(sums), "tastes")
+    return bought.join(others, others.columns[0]).groupBy(key).agg(sums)
 
 
 def _shelf(shelves: int) -> Column:
