@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.support import made_up
 from tests.support.compare import assert_same_rows
 from tests.test_query_plans import plan_of
+from tillhouse.analytics.baskets import bought_together
 from tillhouse.dataset import Dataset
 from tillhouse.incremental.dimensions import restate_costs
 from tillhouse.incremental.sales import merge_sales, store_history
@@ -241,3 +242,9 @@ def test_tastes_are_summed_where_a_customers_purchases_lie(spark, writes):
     plans = [write.plan for write in written(writes, "tastes")]
     assert plans and all("REPARTITION_BY_COL" in plan for plan in plans)
     assert not re.search(r"hashpartitioning\(customer_id.*ENSURE_REQUIREMENTS", "".join(plans))
+
+
+def test_baskets_are_formed_in_small_tasks(spark, writes):
+    items = ({"customer_id": buyer, "product_id": it} for buyer in "xy" for it in "ab")
+    assert_same_rows(bought_together(made_up.sales(spark, *items)), [("a", "b", 2, 2, 2, 1.0, 1.0)])
+    assert {write.scan_size for write in writes} == {SMALL_SCAN}
