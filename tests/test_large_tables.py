@@ -24,6 +24,7 @@ from tillhouse.operators import sieve
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies, first_per_key
 from tillhouse.plans.bi_export import export_model
 from tillhouse.quality.keys import key_violations, repeated_keys
+from tillhouse.quality.queries import dq_quarantine
 from tillhouse.reports.views import DETAILED, view
 from tillhouse.schemas import FACT, SALE
 from tillhouse.session import SMALL_TASK_BYTES, setting, small_tasks
@@ -248,3 +249,10 @@ def test_baskets_are_formed_in_small_tasks(spark, writes):
     items = ({"customer_id": buyer, "product_id": it} for buyer in "xy" for it in "ab")
     assert_same_rows(bought_together(made_up.sales(spark, *items)), [("a", "b", 2, 2, 2, 1.0, 1.0)])
     assert {write.scan_size for write in writes} == {SMALL_SCAN}
+
+
+def test_sales_that_pass_the_gate_are_published_in_small_tasks(spark, data, writes):
+    held_back = dq_quarantine(spark, data.folder).select("transaction_id", "reasons")
+    assert_same_rows(held_back, [(None, ["null_transaction_id"]), ("T3", ["null_store_id"])])
+    assert "Union" in next(written(writes, "unchecked-sales")).plan
+    assert next(written(writes, "fact_sales")).scan_size == SMALL_SCAN
