@@ -18,6 +18,7 @@ from tests.test_query_plans import plan_of
 from tillhouse.analytics.baskets import bought_together
 from tillhouse.dataset import Dataset
 from tillhouse.incremental.dimensions import restate_costs
+from tillhouse.incremental.queries import merge_feed_sales
 from tillhouse.incremental.sales import merge_sales, store_history
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators import sieve
@@ -256,3 +257,9 @@ def test_sales_that_pass_the_gate_are_published_in_small_tasks(spark, data, writ
     assert_same_rows(held_back, [(None, ["null_transaction_id"]), ("T3", ["null_store_id"])])
     assert "Union" in next(written(writes, "unchecked-sales")).plan
     assert next(written(writes, "fact_sales")).scan_size == SMALL_SCAN
+
+
+def test_the_feed_is_merged_into_a_fact_that_was_not_gathered(spark, data, writes):
+    merged = merge_feed_sales(spark, data.folder).select("transaction_id", "quantity", "origin")
+    assert_same_rows(merged, [(it, 1, "batch") for it in (None, "T0", "T2", "T3")])
+    assert not is_gathered(next(written(writes, "fact_sales")))
