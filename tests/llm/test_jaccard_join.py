@@ -107,6 +107,18 @@ def test_the_links_of_a_tight_group_are_counted_without_pairing_its_cells(spark,
     assert pairings == [0]
 
 
+def test_the_splinters_of_a_loose_group_share_its_cells(spark, pairings):
+    draw, rows = Random(2), []
+    for doc_id in range(400):
+        copy = words("original", 150)
+        for _ in range(draw.randint(1, 6)):
+            copy[draw.randrange(len(copy))] = draw.choice(["the", "of", "and"])
+        rows.append((doc_id, " ".join(copy)))
+    found = link_groups(documents(spark, rows)).drop("text")
+    assert_same_rows(found, brute_force(rows, Similarity()))
+    assert pairings[0] <= 9
+
+
 def test_link_counts_are_exact_from_the_core_of_a_group_to_its_fringe(spark):
     original = words("original", 104)
     edits = [(cut, added) for cut in range(0, 24, 2) for added in range(0, 30, 3)]

@@ -3,6 +3,7 @@
 1. Every document is sketched, and offers the rarest parts of its sketches as join keys.
 2. Documents with the same set go on as one representative, so copies make no pairs.
 3. Representatives that share keys form a *crowd*, which is dealt into *cells* of bounded size.
+   A crowd that cannot fill a cell moves in with the largest one that it shares a key with.
 4. Crowds are joined on their keys. Each pair of their cells, a *tile*, is verified by one task.
 5. A tile gives link counts and a spanning forest, whose union is contracted into components.
 
@@ -120,7 +121,8 @@ def _groups(
                 F.first("keys").alias("keys"),
             )
         )
-        cells, forests = _in_cells(store(_in_crowds(sets, store)), tiling, store), []
+        crowds = store(_gathered(store(_in_crowds(sets, store)), tiling, store))
+        cells, forests = _in_cells(crowds, tiling, store), []
         large = cells.where(F.col("n_cells") > tiling.large_crowd_cells)
         if not large.isEmpty():
             hosted = _with_leaders(_shingled(large, texts, similarity))
@@ -189,9 +191,30 @@ def _in_crowds(sets: DataFrame, store: Store) -> DataFrame:
     return sets.drop("keys").join(crowds, "set_id").withColumn("is_core", F.lit(False))
 
 
+def _gathered(sets: DataFrame, tiling: Tiling, store: Store) -> DataFrame:
+    """Move each crowd that cannot fill a cell into the largest crowd that has one of its keys.
+
+    A group of near copies sheds ever more such splinters as it grows. Left alone, each would be a
+    cell to which all sets of the group are sent.
+    """
+    sizes = store(sets.groupBy("crowd").agg(F.sum(_room(tiling)).alias("room")))
+    held = sets.select("crowd", F.explode("keys").alias("key")).distinct()
+    held = store(held.join(sizes, "crowd"))
+    largest = store(held.groupBy("key").agg(F.max(F.struct("room", "crowd")).alias("host")))
+    offers = held.where(F.col("room") < 1).join(largest, "key")
+    hosts = store(offers.groupBy("crowd").agg(F.max("host")["crowd"].alias("host")))
+    moved = sets.join(hosts, "crowd", "left").withColumn("crowd", F.coalesce("host", "crowd"))
+    return moved.drop("host")
+
+
+def _room(tiling: Tiling) -> Column:
+    """The share of a cell that a set takes."""
+    return F.greatest(F.col("n_shingles") / tiling.cell_shingles, F.lit(1 / tiling.cell_sets))
+
+
 def _in_cells(sets: DataFrame, tiling: Tiling, store: Store) -> DataFrame:
     """Add each set's ``cell``, and its crowd's ``n_cells`` and ``leader``, who shares most keys."""
-    room = F.greatest(F.col("n_shingles") / tiling.cell_shingles, F.lit(1 / tiling.cell_sets))
+    room = _room(tiling)
     leader = F.max(F.struct(F.size("keys"), "set_id"))["set_id"].alias("leader")
     crowds = store(sets.groupBy("crowd").agg(F.ceil(F.sum(room)).alias("n_cells"), leader))
     cell = F.xxhash64("crowd", F.pmod(F.xxhash64("set_id"), F.col("n_cells")))
