@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from tillhouse.models.recommendations import recommend
 from tillhouse.operators import sieve
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies, first_per_key
 from tillhouse.plans.bi_export import export_model
+from tillhouse.plans.nightly import nightly_refresh
 from tillhouse.quality.keys import key_violations, repeated_keys
 from tillhouse.quality.queries import dq_quarantine
 from tillhouse.reports.views import DETAILED, view
@@ -263,3 +265,28 @@ def test_the_feed_is_merged_into_a_fact_that_was_not_gathered(spark, data, write
     merged = merge_feed_sales(spark, data.folder).select("transaction_id", "quantity", "origin")
     assert_same_rows(merged, [(it, 1, "batch") for it in (None, "T0", "T2", "T3")])
     assert not is_gathered(next(written(writes, "fact_sales")))
+
+
+def mixed_sales() -> list[dict]:
+    """A month's sales of two products, in neither the order of products nor of quantities."""
+    return [
+        {"transaction_timestamp": datetime(2024, 5, day), "product_id": it, "quantity": quantity}
+        for day, (it, quantity) in enumerate([("P2", 1), ("P1", 2), ("P2", 1), ("P1", 1)], 1)
+    ]
+
+
+def stored_order(folder: Path) -> list[tuple]:
+    [file] = folder.rglob("month=5/*.parquet")
+    sales = pq.ParquetFile(file).read().to_pylist()
+    return [(sale["product_id"], sale["quantity"]) for sale in sales]
+
+
+def test_a_nightly_refresh_stores_like_sales_together(spark, tmp_path):
+    raw = {"sales_batches": [made_up.line(n, **sale) for n, sale in enumerate(mixed_sales())]}
+    star = Dataset(spark, made_up.write_raw_tables(tmp_path, raw)).star()
+    warehouse = ReleasedWarehouse(spark, new_name("sales"), str(tmp_path / "warehouse"))
+    nightly_refresh(
+        spark, lambda to: to.write_all(star), warehouse, str(tmp_path / "run"), enforce_checks=False
+    )
+    for copy in ("run", "warehouse"):
+        assert stored_order(tmp_path / copy) == [("P1", 1), ("P1", 2), ("P2", 1), ("P2", 1)]
