@@ -1,9 +1,11 @@
 """Folders of raw files as tables of ``(file_name, body)``, and the way back."""
 
 import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
+from pyarrow import RecordBatch
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, TimestampType
@@ -15,18 +17,22 @@ from tillhouse.tasks import file_writer
 
 BINARY_FILE = table(path=TEXT, modificationTime=TimestampType(), length=LONG, content=BinaryType())
 
+Decoder = Callable[[Iterator[RecordBatch]], Iterator[RecordBatch]]
 
-def save_files(files: DataFrame, folder: str) -> int:
+
+def save_files(files: DataFrame, folder: str, decode: Decoder = iter) -> int:
     """Save each ``body`` under its ``file_name``, replacing an earlier file of that name.
 
     Neighbouring rows of a partition that share a name are joined into one file. The executors
-    do the writing. Returns the number of files.
+    do the writing. Bodies can travel to them packed, if ``decode`` turns a task's rows into plain
+    ones. Returns the number of files.
     """
     spark = files.sparkSession
     make_folder(spark, folder)
     write = partial(file_writer.write_files, qualified(spark, folder))
     pieces = files.select("file_name", F.col("body").cast("binary"))
-    return pieces.mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
+    counts = pieces.mapInArrow(lambda batches: write(decode(batches)), "files long")
+    return counts.agg(F.sum("files")).first()[0] or 0
 
 
 def bodies_of(files: DataFrame) -> DataFrame:
