@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from contextlib import ExitStack
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -290,3 +291,13 @@ def test_a_nightly_refresh_stores_like_sales_together(spark, tmp_path):
     )
     for copy in ("run", "warehouse"):
         assert stored_order(tmp_path / copy) == [("P1", 1), ("P1", 2), ("P2", 1), ("P2", 1)]
+
+
+@pytest.mark.parametrize("kind", [CatalogWarehouse, ReleasedWarehouse])
+def test_a_load_puts_like_sales_together_however_they_were_stored(spark, kind, tmp_path):
+    processed = ProcessedFolder(spark, str(tmp_path / "processed"), as_csv=["fact_sales"])
+    star = made_up.star(spark, *mixed_sales())
+    processed.write_all(replace(star, fact=star.fact.coalesce(1)))
+    warehouse = kind(spark, new_name("sales"), str(tmp_path / "warehouse"))
+    assert warehouse.load(processed)["fact_sales"] == 4
+    assert stored_order(tmp_path / "warehouse") == [("P1", 1), ("P1", 2), ("P2", 1), ("P2", 1)]
