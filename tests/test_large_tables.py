@@ -1,5 +1,7 @@
 """What keeps shuffles, spills and files small, on made-up tables that are treated as large."""
 
+import csv
+import gzip
 import re
 from collections.abc import Iterator
 from contextlib import ExitStack
@@ -301,3 +303,22 @@ def test_a_load_puts_like_sales_together_however_they_were_stored(spark, kind, t
     warehouse = kind(spark, new_name("sales"), str(tmp_path / "warehouse"))
     assert warehouse.load(processed)["fact_sales"] == 4
     assert stored_order(tmp_path / "warehouse") == [("P1", 1), ("P1", 2), ("P2", 1), ("P2", 1)]
+
+
+def test_large_tables_are_exported_as_the_same_csv_gzipped(data, monkeypatch, tmp_path):
+    def exported(folder: str, pattern: str, decode=bytes) -> list[list[str]]:
+        records = []
+        for part in (tmp_path / folder / "fact_sales").glob(pattern):
+            header, *rows = csv.reader(decode(part.read_bytes()).decode().splitlines())
+            assert header == FACT.names
+            records += rows
+        return sorted(records)
+
+    processed = data.processed()
+    export_model(processed, str(tmp_path / "large"))
+    export_model(processed, str(tmp_path / "plain"), plain=True)
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 2**20)
+    export_model(processed, str(tmp_path / "small"))
+    unzipped = exported("large", "*.csv.gz", gzip.decompress)
+    assert len(unzipped) == 4 and not exported("large", "*.csv")
+    assert unzipped == exported("plain", "*.csv") == exported("small", "*.csv")

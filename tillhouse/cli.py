@@ -173,7 +173,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def export_bi(spark: SparkSession, args: Namespace) -> None:
     """Export the processed star schema, the daily summary and a calendar for a BI tool."""
-    export_model(ProcessedFolder(spark, args.processed), args.output)
+    export_model(ProcessedFolder(spark, args.processed), args.output, args.plain)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -255,7 +255,8 @@ def _parser() -> ArgumentParser:
         page.add_argument(bound, type=date.fromisoformat)
     for labels in SELECTION_LISTS:
         page.add_argument(f"--{labels.replace('_', '-')}", nargs="*")
-    command(export_bi, "processed", "output")
+    exporting = command(export_bi, "processed", "output")
+    exporting.add_argument("--plain", action="store_true", help="do not gzip large tables")
     named = command(query)
     named.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
     named.add_argument("data_dir")

@@ -2,25 +2,32 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from tillhouse.quality.gate import QualityError
 from tillhouse.quality.keys import key_report
 from tillhouse.reports.periods import calendar
 from tillhouse.storage.processed import ProcessedFolder
-from tillhouse.storage.tables import run_together, write_csv
+from tillhouse.storage.tables import is_large, run_together, write_csv
 
 
-def export_model(processed: ProcessedFolder, export_folder: str) -> None:
+def export_model(processed: ProcessedFolder, export_folder: str, plain: bool = False) -> None:
     """Export the stored star schema, the daily summary and a calendar as headed CSV.
 
     The tool links the fact to each dimension many-to-one, so nothing is exported if a dimension
-    lists a key twice.
+    lists a key twice. As text, a table takes several times its stored size, so the parts of a
+    large one are gzipped (``.csv.gz``), unless the tool needs them ``plain``.
     """
     star = processed.star()
     ambiguous = key_report(star.dimensions).where("repeated_keys > 0").select("table_name")
     if names := [name for (name,) in ambiguous.collect()]:
         raise QualityError(f"Links to {', '.join(names)} are not many-to-one.")
 
+    def export(name: str, rows: DataFrame) -> None:
+        compression = "gzip" if not plain and is_large(rows) else None
+        write_csv(rows, f"{export_folder}/{name}", compression)
+
     tables = {**star.tables(), "agg_daily_sales": processed.read("agg_daily_sales")}
-    exports = [partial(write_csv, rows, f"{export_folder}/{name}") for name, rows in tables.items()]
+    exports = [partial(export, *named) for named in tables.items()]
     exports.append(lambda: write_csv(calendar(star.fact), f"{export_folder}/dim_date"))
     run_together(processed.spark, exports)
