@@ -25,7 +25,7 @@ from tillhouse.incremental.dimensions import restate_costs
 from tillhouse.incremental.queries import merge_feed_sales
 from tillhouse.incremental.sales import merge_sales, store_history
 from tillhouse.models.recommendations import recommend
-from tillhouse.operators import sieve
+from tillhouse.operators import dedup, sieve
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies, first_per_key
 from tillhouse.plans.bi_export import export_model
 from tillhouse.plans.nightly import nightly_refresh
@@ -322,3 +322,18 @@ def test_large_tables_are_exported_as_the_same_csv_gzipped(data, monkeypatch, tm
     unzipped = exported("large", "*.csv.gz", gzip.decompress)
     assert len(unzipped) == 4 and not exported("large", "*.csv")
     assert unzipped == exported("plain", "*.csv") == exported("small", "*.csv")
+
+
+def test_a_merge_matches_only_the_ids_that_both_sides_may_have(spark, data, monkeypatch, tmp_path):
+    processed, products = ProcessedFolder(spark, str(tmp_path)), data.table("dim_products")
+    store_history(processed, data.table("sales_batches"), products)
+    unseen, matched = dedup.unseen, []
+
+    def recorded(*sides):
+        matched.append([{row.transaction_id for row in side.collect()} for side in sides])
+        return unseen(*sides)
+
+    monkeypatch.setattr(dedup, "unseen", recorded)
+    landed = made_up.lines(spark, *({"transaction_id": it} for it in ["T0", "T5", None, "new"]))
+    assert [merge_sales(processed, landed, products) for _ in range(2)] == [1, 0]
+    assert matched == [[{"T0", "T5", None}] * 2, [{"T0", "T5", None, "new"}] * 2]
