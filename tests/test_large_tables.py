@@ -337,3 +337,8 @@ def test_a_merge_matches_only_the_ids_that_both_sides_may_have(spark, data, monk
     landed = made_up.lines(spark, *({"transaction_id": it} for it in ["T0", "T5", None, "new"]))
     assert [merge_sales(processed, landed, products) for _ in range(2)] == [1, 0]
     assert matched == [[{"T0", "T5", None}] * 2, [{"T0", "T5", None, "new"}] * 2]
+
+
+def test_sales_are_deduplicated_for_the_gate_in_small_tasks(spark, data, writes):
+    assert dq_quarantine(spark, data.folder).count() == 2
+    assert [it.scan_size for it in written(writes, "unchecked-sales")] == [SMALL_SCAN]

@@ -12,6 +12,7 @@ from tillhouse.operators.joins import stack
 from tillhouse.quality.health import CheckResult, HealthPolicy, check_health
 from tillhouse.quality.keys import repeated_keys
 from tillhouse.schemas import DIMENSION_KEYS, LONG, table
+from tillhouse.session import small_tasks
 from tillhouse.storage.processed import ProcessedFolder
 from tillhouse.storage.tables import (
     literal_table,
@@ -129,7 +130,9 @@ def publish_with_quarantine(fact: DataFrame, processed: ProcessedFolder) -> Data
 
     Each quarantined sale keeps all its columns and gets the ``reasons`` that apply.
     """
-    sales, quarantine_path = materialize(fact, "unchecked-sales"), processed.path("quarantine")
+    with small_tasks(processed.spark):
+        sales = materialize(fact, "unchecked-sales")
+    quarantine_path = processed.path("quarantine")
     reasons = F.array_compact(F.array(*(F.when(hit, name) for name, hit in sale_faults().items())))
     held_back = sales.where(is_faulty()).withColumn("reasons", reasons)
     published, _ = run_together(
