@@ -23,7 +23,7 @@ from tillhouse.analytics.baskets import bought_together
 from tillhouse.dataset import Dataset
 from tillhouse.incremental.dimensions import restate_costs
 from tillhouse.incremental.queries import merge_feed_sales
-from tillhouse.incremental.sales import merge_sales, store_history
+from tillhouse.incremental.sales import fact_with_origins, merge_sales, store_history
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators import dedup, sieve
 from tillhouse.operators.dedup import DELIVERY_ORDER, first_copies, first_per_key
@@ -342,3 +342,16 @@ def test_a_merge_matches_only_the_ids_that_both_sides_may_have(spark, data, monk
 def test_sales_are_deduplicated_for_the_gate_in_small_tasks(spark, data, writes):
     assert dq_quarantine(spark, data.folder).count() == 2
     assert [it.scan_size for it in written(writes, "unchecked-sales")] == [SMALL_SCAN]
+
+
+def test_a_large_delivery_is_appended_without_being_gathered(spark, data, writes, tmp_path):
+    processed, products = ProcessedFolder(spark, str(tmp_path)), data.table("dim_products")
+    store_history(processed, data.table("sales_batches"), products)
+    landed = made_up.lines(spark, {"transaction_id": "T0"}, {"transaction_id": "new"})
+    lineage = {"call_id": F.lit(7).cast("long"), "origin": F.lit("live")}
+    assert merge_sales(processed, landed.withColumns(lineage), products, list(lineage)) == 1
+    _, appended = written(writes, "fact_sales")
+    assert (is_gathered(appended), appended.scan_size) == (False, SMALL_SCAN)
+    stored = [(it, None, "batch") for it in (None, "T0", "T2", "T3")]
+    merged = fact_with_origins(processed).select("transaction_id", *lineage)
+    assert_same_rows(merged, [*stored, ("new", 7, "live")])
