@@ -1,22 +1,28 @@
 """Checks of single columns: null rates, and the limits that the warehouse declares."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType, TimestampNTZType, TimestampType
 
 from tillhouse.functions.money import ratio_or_zero
 from tillhouse.operators.joins import stack
-from tillhouse.schemas import WAREHOUSE_TABLES
+from tillhouse.schemas import LONG, TEXT, WAREHOUSE_TABLES, table
+from tillhouse.storage.tables import literal_table
 
 log = logging.getLogger(__name__)
 
 MIN_ROWS = 10
 MAX_NULL_RATE = 0.05
 
+# When a row breaks each (column, rule).
+Breaches = dict[tuple[str, str], Column]
+
+_COUNTS = table(table_name=TEXT, column_name=TEXT, rule=TEXT, violations=LONG, total_rows=LONG)
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -79,13 +85,18 @@ DECLARED_LIMITS = {
 
 
 def null_rates(
-    tables: Mapping[str, DataFrame], min_rows: int = MIN_ROWS, max_null_rate: float = MAX_NULL_RATE
+    tables: Mapping[str, DataFrame],
+    min_rows: int = MIN_ROWS,
+    max_null_rate: float = MAX_NULL_RATE,
+    totals: Mapping[str, Row] | None = None,
 ) -> DataFrame:
-    """Per table and column, the share of nulls and the table's size against both thresholds."""
+    """Per table and column, the share of nulls and the table's size against both thresholds.
+
+    Given each table's ``totals`` of :func:`breach_counts`, the tables are not read again.
+    """
 
     def profile(name: str, rows: DataFrame) -> DataFrame:
-        nulls = {(column, "null"): F.col(column).isNull() for column in rows.columns}
-        return _count_breaches(name, rows, nulls)
+        return _count_breaches(name, rows, _null_breaches(rows.columns), totals)
 
     rate = ratio_or_zero("violations", "total_rows")
     return stack(profile(*named) for named in tables.items()).select(
@@ -99,27 +110,32 @@ def null_rates(
     )
 
 
-def limit_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+def limit_violations(
+    tables: Mapping[str, DataFrame], totals: Mapping[str, Row] | None = None
+) -> DataFrame:
     """Per table, column and declared rule, the number of rows that break it.
 
     A declared column that is absent, or of another kind of type, is reported instead under the
-    rule ``present`` or ``type``, which all rows break and which never passes.
+    rule ``present`` or ``type``, which all rows break and which never passes. ``totals`` are as
+    for :func:`null_rates`.
     """
 
     def check(name: str, rows: DataFrame) -> DataFrame:
-        drift = schema_drift(rows.schema, WAREHOUSE_TABLES[name])
-        if drift:
+        if drift := schema_drift(rows.schema, WAREHOUSE_TABLES[name]):
             log.warning("Columns of %s are not as declared: %s", name, drift)
-        breaches = dict.fromkeys(drift.items(), F.lit(True))
-        for column, limits in DECLARED_LIMITS[name].items():
-            if column not in drift:
-                breaches |= {(column, rule): hit for rule, hit in limits.breaches(F.col(column))}
-        return _count_breaches(name, rows, breaches)
+        return _count_breaches(name, rows, _limit_breaches(name, rows), totals)
 
     passed = (F.col("violations") == 0) & ~F.col("rule").isin("present", "type")
     return stack(check(*named) for named in tables.items()).withColumn("passed", passed)
 
 
+def breach_counts(name: str, rows: DataFrame, null_checked: Iterable[str]) -> dict[str, Column]:
+    """The named aggregates that :func:`null_rates` and :func:`limit_violations` need of a table."""
+    breaches = _null_breaches(null_checked) | _limit_breaches(name, rows)
+    counts = {_count_name(*breach): F.count_if(hit) for breach, hit in breaches.items()}
+    return {"total_rows": F.count("*"), **counts}
+
+
 def schema_drift(actual: StructType, declared: StructType) -> dict[str, str]:
     """The declared columns that are absent (``present``) or of another kind (``type``)."""
     drift = {}
@@ -137,10 +153,31 @@ def _kind(data_type: DataType) -> type:
     return TimestampNTZType if isinstance(data_type, TimestampType) else type(data_type)
 
 
+def _null_breaches(columns: Iterable[str]) -> Breaches:
+    return {(column, "null"): F.col(column).isNull() for column in columns}
+
+
+def _limit_breaches(name: str, rows: DataFrame) -> Breaches:
+    drift = schema_drift(rows.schema, WAREHOUSE_TABLES[name])
+    breaches = dict.fromkeys(drift.items(), F.lit(True))
+    for column, limits in DECLARED_LIMITS[name].items():
+        if column not in drift:
+            breaches |= {(column, rule): hit for rule, hit in limits.breaches(F.col(column))}
+    return breaches
+
+
+def _count_name(column: str, rule: str) -> str:
+    return f"{column}_{rule}"
+
+
 def _count_breaches(
-    name: str, rows: DataFrame, breaches: Mapping[tuple[str, str], Column]
+    name: str, rows: DataFrame, breaches: Breaches, known: Mapping[str, Row] | None
 ) -> DataFrame:
-    """Count the rows that meet each ``(column, rule)`` condition, all in one pass."""
+    """Count the rows that meet each condition, all in one pass, unless the counts are ``known``."""
+    if known:
+        row = known[name]
+        found = [(name, *breach, row[_count_name(*breach)], row.total_rows) for breach in breaches]
+        return literal_table(rows.sparkSession, found, _COUNTS)
     counts = F.array(
         *(
             F.struct(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import stack
-from tillhouse.quality.health import CheckResult, HealthPolicy, check_health
+from tillhouse.quality.health import CheckResult, HealthPolicy, check_health, table_totals
 from tillhouse.quality.keys import repeated_keys
 from tillhouse.schemas import DIMENSION_KEYS, LONG, table
 from tillhouse.session import small_tasks
@@ -88,20 +88,23 @@ def check_for_publishing(
 
     ``repeated_keys`` counts the ids that a dimension lists twice: they would multiply sales in
     the views. The checks of :mod:`tillhouse.quality.health` run beside these, under ``policy``.
+    The fact is read twice: once for its foreign keys, and once for all other checks together.
     """
     if missing := _missing_tables(processed):
         return Findings({"tables_present": len(missing)}, missing)
+    star, faults = processed.star(), _fault_counts()
     repeated = stack(
-        repeated_keys(processed.read(name).dropna(subset=key), [key]).select("copies")
+        repeated_keys(star.dimensions[name].dropna(subset=key), [key]).select("copies")
         for name, key in DIMENSION_KEYS.items()
     )
-    faults = _fault_counts(processed.read("fact_sales"))
-    checks = [faults.first, repeated.count, partial(check_health, processed.star(), policy)]
-    fault_counts, repeats, health = run_together(processed.spark, checks)
+    checks = [partial(table_totals, star, **faults), repeated.count]
+    totals, repeats = run_together(processed.spark, checks)
+    health = check_health(star, policy, totals)
     for result in health:
         if result.violations:
             log.warning("In %s: %s", processed.folder, result)
-    counts = {"tables_present": 0, **fault_counts.asDict(), "repeated_keys": repeats}
+    fault_counts = {name: totals["fact_sales"][name] for name in faults}
+    counts = {"tables_present": 0, **fault_counts, "repeated_keys": repeats}
     total_records, bad_sales = counts.pop("total_records"), counts.pop("bad_sales")
     return Findings(counts, [], total_records, bad_sales, health)
 
@@ -114,7 +117,7 @@ def quality_report(processed: ProcessedFolder) -> DataFrame:
     if missing := _missing_tables(processed):
         counts = literal_table(processed.spark, [(0,)], table(total_records=LONG))
     else:
-        counts = _fault_counts(processed.read("fact_sales")).drop("bad_sales")
+        counts = _count_faults(processed.read("fact_sales")).drop("bad_sales")
     counts = counts.withColumn("tables_present", F.lit(len(missing)))
     overall = sum(F.col(check) for check in counts.columns if check != "total_records")
     return (
@@ -142,7 +145,7 @@ def publish_with_quarantine(fact: DataFrame, processed: ProcessedFolder) -> Data
             partial(write_parquet, held_back, quarantine_path),
         ],
     )
-    if remaining := _fault_counts(published).first().bad_sales:
+    if remaining := _count_faults(published).first().bad_sales:
         raise QualityError(f"{remaining} faulty sales are still in {processed.folder}")
     return read_parquet(processed.spark, quarantine_path, held_back.schema)
 
@@ -153,9 +156,13 @@ def _missing_tables(processed: ProcessedFolder) -> list[str]:
     return missing
 
 
-def _fault_counts(fact: DataFrame) -> DataFrame:
-    return fact.agg(
-        F.count("*").alias("total_records"),
-        F.count_if(is_faulty()).alias("bad_sales"),
-        *(F.count_if(hit).alias(name) for name, hit in sale_faults().items()),
-    )
+def _fault_counts() -> dict[str, Column]:
+    return {
+        "total_records": F.count("*"),
+        "bad_sales": F.count_if(is_faulty()),
+        **{name: F.count_if(hit) for name, hit in sale_faults().items()},
+    }
+
+
+def _count_faults(fact: DataFrame) -> DataFrame:
+    return fact.agg(*(count.alias(name) for name, count in _fault_counts().items()))

@@ -1,11 +1,13 @@
 """Signs of an empty or damaged build. They warn, unless they are set to block publishing."""
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import stack
 from tillhouse.operators.star import Star
 from tillhouse.quality import columns, keys, reconcile
 from tillhouse.schemas import DIMENSION_KEYS, SALE
@@ -40,22 +42,47 @@ class CheckResult:
     columns: list[str]
 
 
-def check_health(star: Star, policy: HealthPolicy = HealthPolicy()) -> list[CheckResult]:
+def table_totals(star: Star, **fact_counts: Column) -> dict[str, Row]:
+    """Per table, the counts of all checks that look at one row at a time, taken in a single pass.
+
+    The fact's counts, with any further ``fact_counts``, are taken beside the monthly profit check.
+    """
+
+    def totals(name: str, rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+        named = (count.alias(label) for label, count in counts.items())
+        return rows.agg(F.lit(name).alias("table_name"), *named)
+
+    fact_counts |= columns.breach_counts("fact_sales", star.fact, NULL_CHECKED_COLUMNS)
+    months = reconcile.profit_integrity(star.fact, **fact_counts)
+    months = months.withColumnRenamed("violations", "wrong_profits")
+    sums = {label: F.coalesce(F.sum(label), F.lit(0)) for label in ["wrong_profits", *fact_counts]}
+    dimensions = (
+        totals(name, rows, columns.breach_counts(name, rows, rows.columns))
+        for name, rows in star.dimensions.items()
+    )
+    counted = stack([totals("fact_sales", months, sums), *dimensions])
+    return {row.table_name: row for row in counted.collect()}
+
+
+def check_health(
+    star: Star, policy: HealthPolicy = HealthPolicy(), totals: Mapping[str, Row] | None = None
+) -> list[CheckResult]:
     """Check each table's size, null rates and declared limits, and the fact's keys and profit.
 
     ``min_rows`` has one violation if the table is too short, and ``null_rate`` one for each column
-    with too many nulls. The other checks count values or sales.
+    with too many nulls. The other checks count values or sales. A caller that already has the
+    :func:`table_totals` passes them as ``totals``.
     """
+    totals = totals or table_totals(star)
     found = {(name, check): Counter() for name in star.tables() for check in CHECKS[:3]}
     found |= {("fact_sales", check): Counter() for check in CHECKS[3:]}
     profiled = star.tables() | {"fact_sales": star.fact.select(*NULL_CHECKED_COLUMNS)}
     reports = [
-        columns.null_rates(profiled, policy.min_rows, policy.max_null_rate),
-        columns.limit_violations(star.tables()),
+        columns.null_rates(profiled, policy.min_rows, policy.max_null_rate, totals),
+        columns.limit_violations(star.tables(), totals),
         keys.orphans(star.fact, star.dimensions).groupBy("dimension").sum("orders"),
-        reconcile.profit_integrity(star.fact).agg(F.sum("violations")),
     ]
-    rates, limits, orphans, [(wrong_profits,)] = run_together(
+    rates, limits, orphans = run_together(
         star.fact.sparkSession, [report.collect for report in reports]
     )
     for row in rates:
@@ -65,7 +92,7 @@ def check_health(star: Star, policy: HealthPolicy = HealthPolicy()) -> list[Chec
         found[row.table_name, "schema"][row.column_name] += row.violations
     for dimension, orders in orphans:
         found["fact_sales", "foreign_keys"][DIMENSION_KEYS[dimension]] = orders
-    found["fact_sales", "profit_identity"]["gross_profit"] = wrong_profits or 0
+    found["fact_sales", "profit_identity"]["gross_profit"] = totals["fact_sales"].wrong_profits
 
     def result(name: str, check: str, counts: Counter) -> CheckResult:
         outcome = "pass" if not counts.total() else "block" if check in policy.blocking else "warn"

@@ -1,6 +1,6 @@
 """Checks that compare figures which ought to agree, and find days that are missing."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import is_dated, month_start
@@ -11,10 +11,11 @@ from tillhouse.schemas import MONEY
 from tillhouse.storage.tables import checkpoint
 
 
-def profit_integrity(fact: DataFrame) -> DataFrame:
+def profit_integrity(fact: DataFrame, **more_figures: Column) -> DataFrame:
     """Per month, the sales whose profit isn't revenue minus cost, and why totals don't subtract.
 
     The ``gap`` between the three sums comes from sales that lack a revenue or a cost.
+    ``more_figures`` are further aggregates to take of each month in the same pass.
     """
     revenue, cost, profit = map(F.col, ("calculated_total", "total_cost", "gross_profit"))
     months = fact.groupBy(month_start()).agg(
@@ -25,6 +26,7 @@ def profit_integrity(fact: DataFrame) -> DataFrame:
         or_zero(F.sum(revenue)).alias("revenue"),
         or_zero(F.sum(cost)).alias("cost"),
         or_zero(F.sum(profit)).alias("profit"),
+        *(figure.alias(name) for name, figure in more_figures.items()),
     )
     gap = F.col("revenue") - F.col("cost") - F.col("profit")
     return months.withColumn("gap", gap.cast(MONEY))
