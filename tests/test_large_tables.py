@@ -134,6 +134,21 @@ def test_releases_are_matched_by_digests_that_tell_nulls_and_texts_apart(spark,
     assert_same_rows(found, [(None,), ("cut",), ("empty",), ("twice",), ("old",)])
 
 
+def test_changed_keys_are_stored_only_once(data, writes):
+    stores = data.table("dim_stores")
+    found = diff._differences("dim_stores", stores, stores.withColumn("city", F.lit("moved")))
+    assert_same_rows(found.select("kind", "columns"), [("changed", ["city"])])
+    assert not list(written(writes, "key-hashes"))
+
+
+def test_a_table_without_changed_rows_is_matched_only_once(data):
+    stores = data.table("dim_stores")
+    more = stores.union(stores.withColumn("store_id", F.lit("new")))
+    found = diff._differences("dim_stores", stores, more)
+    assert plan_of(found).count("FileScan") == 1
+    assert_same_rows(found, [("dim_stores", '{"store_id":"new"}', "added", None)])
+
+
 def test_only_lines_that_may_have_copies_are_ranked(spark, odd_dir):
     lines = Dataset(spark, odd_dir).table("sales_batches")
     firsts = first_copies(lines)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum
@@ -29,7 +29,7 @@ def compare_releases(
     """Per table, both releases' rows and revenue, and how many keys and which columns differ.
 
     Rows are matched by primary key and compared by a 128-bit digest of their exact values, with
-    null equal to null. Whole rows are shuffled only to name the columns of the changed ones. Every
+    null equal to null. A table is matched again only to name the columns of changed rows. Every
     differing ``key`` is written as JSON, with its ``table_name``, ``kind`` and ``columns``, to a
     subfolder of ``report_folder`` for each table. The warehouse is only read.
     """
@@ -52,12 +52,17 @@ def _differences(name: str, live: DataFrame, staged: DataFrame) -> DataFrame:
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     described = [*(F.coalesce(old, new)[it].alias(it) for it in key), kind.alias("kind")]
     digests = _unequal(_digests(live, key), _digests(staged, key), key, "full")
-    keys = materialize(digests.select(described), "differing-keys")
-
-    is_changed = F.col("kind") == "changed"
-    sieve = sieve_of(keys.where(is_changed).select(*key))
+    is_changed, written = F.col("kind") == "changed", Observation()
+    keys = digests.select(described).observe(written, F.count_if(is_changed).alias("changed"))
+    keys = materialize(keys, "differing-keys")
+
+    if n_changed := written.get["changed"]:
+        sieve = sieve_of(keys.where(is_changed).select(*key), n_changed)
+        suspects = sieve.split(live)[0], sieve.split(staged)[0]
+    else:
+        suspects = live.limit(0), staged.limit(0)
     differing = (F.when(~old[it].eqNullSafe(new[it]), it) for it in sorted(live.columns))
-    changed = _unequal(sieve.split(live)[0], sieve.split(staged)[0], key, "inner")
+    changed = _unequal(*suspects, key, "inner")
     changed = changed.select(*described, F.array_compact(F.array(*differing)).alias("columns"))
     return stack([changed, keys.where(~is_changed)]).select(
         F.lit(name).alias("table_name"),
