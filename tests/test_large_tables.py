@@ -158,6 +158,24 @@ def test_only_lines_that_may_have_copies_are_ranked(spark, odd_dir):
     assert 0.9 * single < sieve.split_repeats(lines, ["transaction_id"])[1].count() <= single
 
 
+@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
+def test_reused_first_copies_are_the_same_rows(spark, folder, request):
+    lines = Dataset(spark, request.getfixturevalue(folder)).table("sales_batches")
+    lines = lines.union(lines.where("line_no % 5 = 0"))
+    expected = first_per_key(lines, "transaction_id", DELIVERY_ORDER)
+    assert_same_rows(first_copies(lines, reused=True), expected)
+
+
+def test_reused_first_copies_are_ranked_once_and_cost_each_use_one_scan(spark, data, writes):
+    firsts = first_copies(data.table("sales_batches"), reused=True)
+    with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        plan = plan_of(firsts)
+    assert plan.count("sales_batches.parquet") == 1 and "hashpartitioning" not in plan
+    assert [it.scan_size for it in writes if "/first-copies-" in it.path] == [SMALL_SCAN]
+    expected = [(None, 1), ("T0", 1), ("T2", 1), ("T3", 1), ("T5", 0)]
+    assert_same_rows(firsts.select("transaction_id", "quantity"), expected)
+
+
 def is_gathered(fact: Write) -> bool:
     return "REBALANCE" in fact.plan
 

@@ -62,9 +62,10 @@ def warehouse_release_diff(
         )[0] for name, rows in data.deliveries().items()
     }
     live, staged = data.empty_processed_folder(), data.empty_processed_folder()
+    early_firsts, all_firsts = (first_copies(rows, reused=True) for rows in (early, lines))
     builds = [
-        partial(live.write_all, build_star(first_copies(early), dimensions)),
-        partial(staged.write_all, build_star(first_copies(lines), dimensions | delivered)),
+        partial(live.write_all, build_star(early_firsts, dimensions)),
+        partial(staged.write_all, build_star(all_firsts, dimensions | delivered)),
     ]
     run_together(spark, builds)
 
